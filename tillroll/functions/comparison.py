@@ -1,0 +1,12 @@
+"""Describing how two versions of a row differ."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def failed_checks(checks: Mapping[str, str]) -> Column:
+    """The names of the SQL conditions in ``checks`` that are not true, alphabetically, joined by commas."""
+    names = ", ".join(f"IF({checks[name]}, NULL, '{name}')" for name in sorted(checks))
+    return F.expr(f"concat_ws(',', {names})")
