@@ -1,0 +1,91 @@
+"""The top-level members of JSON objects, read strictly and with their JSON types intact.
+
+Left to itself, ``from_json`` cannot tell ``"12"`` from ``12`` and ignores whatever follows the first
+value. Two plain text edits ahead of it close both gaps, so one parse per row is enough:
+
+* A space goes after every quote that delimits a string. Outside a string it is mere white space;
+  inside, it marks the value as having been quoted.
+* The text is wrapped in an array whose last element has a name without that mark. No input can forge
+  that element, and it comes second only if the input was exactly one value.
+
+A member's value comes out as a *token*: a marked string, the text of a number, ``true`` or ``false``,
+the text of an object or array, or null. The helpers below build SQL over tokens.
+"""
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+
+OBJECT, NULL = "object", "null"
+
+_MARK = " "
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+
+
+def with_members(rows: DataFrame, text: str) -> DataFrame:
+    """Parse the SQL expression ``text`` and add three columns.
+
+    ``json_kind`` is OBJECT, NULL for the JSON literal, or null for anything else. ``member_names`` and
+    ``member_tokens`` run from the last member to the first, so a search finds a repeated name's last value.
+    """
+    wrapped = f"""concat('[', {_marked(text)}, ',{{"end":null}}]')"""
+    parsed = rows.selectExpr("*", f"from_json({wrapped}, 'array<map<string,string>>', {_STRICT}) AS parsed")
+    return parsed.selectExpr(
+        *rows.columns,
+        f"""CASE WHEN size(parsed) = 2 AND map_contains_key(get(parsed, 1), 'end')
+                 THEN IF(get(parsed, 0) IS NULL, '{NULL}', '{OBJECT}') END AS json_kind""",
+        "reverse(map_keys(get(parsed, 0))) AS member_names",
+        "reverse(map_values(get(parsed, 0))) AS member_tokens",
+    )
+
+
+def member(name: str) -> str:
+    """The token of the member ``name``; null if the member is absent or null."""
+    return f"get(member_tokens, CAST(array_position(member_names, '{_MARK}{name}') AS INT) - 1)"
+
+
+def has_member_beyond(names: Iterable[str]) -> str:
+    """Whether the object has a member whose name is not among ``names``."""
+    known = ", ".join(f"'{_MARK}{name}'" for name in names)
+    return f"size(array_except(member_names, array({known}))) > 0"
+
+
+def is_string(token: str) -> str:
+    return f"startswith({token}, '{_MARK}')"
+
+
+def is_number(token: str) -> str:
+    """Numbers are the only tokens that begin with a minus or a digit, and these sort next to each other."""
+    return f"({token} >= '-' AND {token} < ':')"
+
+
+def is_container(token: str) -> str:
+    return f"(startswith({token}, '{{') OR startswith({token}, '['))"
+
+
+def string_of(token: str) -> str:
+    """The characters of a string token or of a member's name."""
+    return f"substring({token}, {len(_MARK) + 1})"
+
+
+def string_token(text: str) -> str:
+    """The token that a JSON string holding ``text`` has."""
+    return f"concat('{_MARK}', {text})"
+
+
+def json_type(token: str) -> str:
+    """The name of a token's JSON type. Numbers are 'integer' without dot and exponent, else 'decimal'."""
+    return f"""CASE WHEN {token} IS NULL THEN 'null'
+                    WHEN {is_string(token)} THEN 'string'
+                    WHEN startswith({token}, '{{') THEN 'object'
+                    WHEN startswith({token}, '[') THEN 'array'
+                    WHEN {token} IN ('true', 'false') THEN 'boolean'
+                    WHEN {is_number(token)} AND NOT contains({token}, '.') THEN 'integer'
+                    ELSE 'decimal' END"""
+
+
+def _marked(text: str) -> str:
+    """Spell escaped backslashes and quotes by code point, so that every quote left is a delimiter, and mark those."""
+    for character in ("\\", '"'):
+        text = rf"replace({text}, r'\{character}', r'\u{ord(character):04x}')"
+    return f"""replace({text}, '"', '"{_MARK}')"""
