@@ -115,3 +115,11 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
 
 def in_slices(records: Sequence[dict], count: int) -> list[Sequence[dict]]:
     return [records[len(records) * i // count : len(records) * (i + 1) // count] for i in range(count)]
+
+
+def forget_last_commits(state: str) -> None:
+    """Leave a job's checkpoints as if it had died after its last writes, so that it replays those batches."""
+    for commits in Path(state).glob("*/commits"):
+        last = max((int(path.name) for path in commits.glob("[0-9]*")), default=None)
+        for name in (f"{last}", f".{last}.crc"):
+            (commits / name).unlink(missing_ok=True)

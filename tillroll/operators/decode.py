@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import AMOUNT_LIMIT
 from tillroll.functions.times import parse_time
-from tillroll.operators import json_members as members
+from tillroll.operators import strict_json
 from tillroll.schemas import (
     ARRIVAL,
     DOUBLE,
@@ -87,19 +87,14 @@ def token(column: str) -> str:
 
 def field_tokens(messages: DataFrame) -> DataFrame:
     """The first half of decoding: parse each message and pick out the JSON value of every field."""
-    return members.with_members(messages, MESSAGE_TEXT).selectExpr(
-        *MESSAGE_COLUMNS,
-        "json_kind",
-        f"{members.has_member_beyond(field.json_name for field in FIELDS)} AS has_unknown_field",
-        *(f"{members.member(field.json_name)} AS {token(field.column)}" for field in FIELDS),
-    )
+    return strict_json.with_fields(messages, MESSAGE_TEXT, {token(field.column): field.json_name for field in FIELDS})
 
 
 def judge_tokens(tokens: DataFrame) -> DataFrame:
     """The second half of decoding: give the values their types and the message its verdict."""
     judged = tokens.withColumns({field.column: _typed(field) for field in FIELDS}).withColumn("reason", _reason())
     status = f"""CASE WHEN reason IS NOT NULL THEN '{QUARANTINED}'
-                      WHEN json_kind = '{members.NULL}' THEN '{SKIPPED}' ELSE '{ACCEPTED}' END"""
+                      WHEN json_kind = '{strict_json.NULL}' THEN '{SKIPPED}' ELSE '{ACCEPTED}' END"""
     # A filter is not pushed through a generator. Without one, filtering on the verdict would copy the
     # JSON parse into the filter once for every field.
     verdict = f"inline(array(struct({status} AS status, reason, {', '.join(TRANSACTION_COLUMNS)})))"
@@ -110,29 +105,24 @@ def _typed(field: Field) -> Column:
     """The value of a field. For numbers and times, null means that the token does not fit the type."""
     value = token(field.column)
     if field.type == TIMESTAMP:
-        return parse_time(members.string_of(value))
+        return parse_time(strict_json.string_of(value))
     if field.type in (DOUBLE, INT):
         number = f"try_cast({value} AS {field.type.simpleString()})"
-        return F.expr(f"CASE WHEN {value} IS NULL THEN 0 WHEN {members.is_number(value)} THEN {number} END")
+        return F.expr(f"CASE WHEN {value} IS NULL THEN 0 WHEN {strict_json.is_number(value)} THEN {number} END")
+    as_written = strict_json.number_as_written("CAST(msg_value AS STRING)", field.json_name)
     return F.expr(
-        f"""CASE WHEN {members.is_string(value)} THEN {members.string_of(value)}
-                 WHEN {members.is_number(value)} THEN coalesce({_number_as_sent(field)}, {value})
+        f"""CASE WHEN {strict_json.is_string(value)} THEN {strict_json.string_of(value)}
+                 WHEN {strict_json.is_number(value)} THEN {as_written}
                  ELSE {value} END"""
     )
 
 
-def _number_as_sent(field: Field) -> str:
-    """A number in the sender's own spelling, which parsing loses: 1.50 is not the same id as 1.5."""
-    pattern = rf'"{field.json_name}"\s*:\s*(-?\d[-+.\deE]*)'
-    return f"try_element_at(regexp_extract_all(CAST(msg_value AS STRING), r'{pattern}'), -1)"
-
-
 def _has_wrong_type(field: Field) -> str:
     if field.type == DOUBLE:
         return f"{field.column} IS NULL OR abs({field.column}) >= {AMOUNT_LIMIT}D"
     if field.type == INT:
         return f"{field.column} IS NULL"
-    return members.is_container(token(field.column))
+    return strict_json.is_container(token(field.column))
 
 
 def _reason() -> Column:
@@ -142,8 +132,8 @@ def _reason() -> Column:
     return F.expr(
         f"""CASE WHEN msg_value IS NULL OR length(msg_value) = 0 THEN 'empty'
                  WHEN json_kind IS NULL THEN 'malformed'
-                 WHEN json_kind = '{members.NULL}' THEN NULL
-                 WHEN has_unknown_field THEN 'unknown_field'
+                 WHEN json_kind = '{strict_json.NULL}' THEN NULL
+                 WHEN has_other_members THEN 'unknown_field'
                  WHEN {wrong_type} THEN 'wrong_type'
                  WHEN {missing} THEN 'missing_field'
                  WHEN transaction_date IS NULL THEN 'bad_time'

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import cents, from_cents, money_sum
 from tillroll.functions.times import epoch_millis
-from tillroll.operators import json_members as members
+from tillroll.operators import strict_json
 from tillroll.operators.decode import MESSAGE_TEXT, accepted_once
 from tillroll.schemas import ARRIVAL, FIELDS
 
@@ -106,18 +106,9 @@ def field_usage(messages: DataFrame) -> DataFrame:
     Every message that is a JSON object counts, valid transaction or not.
     """
     declared = ", ".join(f"'{field.json_name}'" for field in FIELDS)
-    objects = members.with_members(messages.select(*ARRIVAL, "msg_value").distinct(), MESSAGE_TEXT)
     return (
-        objects.selectExpr(
-            "msg_time",
-            "member_names",
-            f"posexplode(IF(json_kind = '{members.OBJECT}', member_tokens, NULL)) AS (place, token)",
-        )
-        .where("array_position(member_names, member_names[place]) = place + 1")
-        .groupBy(
-            F.expr(f"{members.string_of('member_names[place]')} AS field_name"),
-            F.expr(f"{members.json_type('token')} AS json_type"),
-        )
+        strict_json.explode_members(messages.select(*ARRIVAL, "msg_value").distinct(), MESSAGE_TEXT)
+        .groupBy(F.expr("member_name AS field_name"), F.expr(f"{strict_json.json_type('member_token')} AS json_type"))
         .agg(
             F.count("*").alias("messages"),
             F.min("msg_time").alias("first_seen"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.comparison import failed_checks
 from tillroll.functions.money import cents, from_cents
 from tillroll.functions.times import format_time
-from tillroll.operators import json_members as members
+from tillroll.operators import strict_json
 from tillroll.operators.totals import all_totals, listed
 from tillroll.schemas import FIELDS, STRING, TIMESTAMP, Field
 
@@ -45,8 +45,8 @@ def index_disagreements(transactions: DataFrame, documents: DataFrame) -> DataFr
     Values must agree in JSON type as well. Field order, white space, escapes and extra fields are ignored.
     """
     rows = transactions.withColumn("transaction_date", format_time("transaction_date"))
-    pairs = members.with_members(rows.join(documents, F.expr("transaction_id = doc_id"), "full"), "doc")
-    tokens = pairs.selectExpr("*", *(f"{members.member(field.json_name)} AS doc_{field.column}" for field in FIELDS))
+    pairs = rows.join(documents, F.expr("transaction_id = doc_id"), "full")
+    tokens = strict_json.with_fields(pairs, "doc", {f"doc_{field.column}": field.json_name for field in FIELDS})
     differing = failed_checks({field.column: _agrees(field) for field in FIELDS})
     # The generator keeps the filter below from being rewritten in terms of the JSON parse.
     compared = tokens.select("transaction_id", "doc_id", F.explode(F.array(differing)).alias("differing"))
@@ -61,6 +61,6 @@ def index_disagreements(transactions: DataFrame, documents: DataFrame) -> DataFr
 def _agrees(field: Field) -> str:
     value, token = field.column, f"doc_{field.column}"
     if field.type in (STRING, TIMESTAMP):
-        return f"{token} <=> {members.string_token(value)}"
-    same_number = f"{members.is_number(token)} AND try_cast({token} AS DOUBLE) = {value}"
+        return f"{token} <=> {strict_json.string_token(value)}"
+    same_number = f"{strict_json.is_number(token)} AND try_cast({token} AS DOUBLE) = {value}"
     return f"IF({value} IS NULL, {token} IS NULL, {same_number})"

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import EPOCH, format_time, parse_time
-from tillroll.operators import json_members as members
+from tillroll.operators import strict_json
 from tillroll.operators.decode import field_tokens, judge_tokens, token
 
 _PLAIN_INTEGER = r"\A-?\d+\z"
@@ -27,14 +27,14 @@ def decode_with_repairs(messages: DataFrame) -> DataFrame:
     )
     mended = (
         field_tokens(messages)
-        .withColumn("meant_time", F.coalesce(_from_millis(time), _rolled_forward(members.string_of(time))))
+        .withColumn("meant_time", F.coalesce(_from_millis(time), _rolled_forward(strict_json.string_of(time))))
         .withColumn("meant_text", format_time("meant_time"))
         .withColumns(
             {
                 price: _unquoted(price, _PLAIN_DECIMAL),
                 amount: _unquoted(amount, _PLAIN_DECIMAL),
                 quantity: F.coalesce(_whole_part(quantity), _unquoted(quantity, _PLAIN_INTEGER)),
-                time: F.expr(f"coalesce({members.string_token('meant_text')}, {time})"),
+                time: F.expr(f"coalesce({strict_json.string_token('meant_text')}, {time})"),
             }
         )
     )
@@ -42,20 +42,20 @@ def decode_with_repairs(messages: DataFrame) -> DataFrame:
 
 
 def _unquoted(value: str, pattern: str) -> Column:
-    text = members.string_of(value)
-    return F.expr(f"IF({members.is_string(value)} AND {text} RLIKE r'{pattern}', {text}, {value})")
+    text = strict_json.string_of(value)
+    return F.expr(f"IF({strict_json.is_string(value)} AND {text} RLIKE r'{pattern}', {text}, {value})")
 
 
 def _whole_part(value: str) -> Column:
     whole = f"try_cast(try_cast({value} AS DOUBLE) AS INT)"
-    return F.expr(f"CASE WHEN {members.is_number(value)} THEN CAST({whole} AS STRING) END")
+    return F.expr(f"CASE WHEN {strict_json.is_number(value)} THEN CAST({whole} AS STRING) END")
 
 
 def _from_millis(value: str) -> Column:
     millis = f"try_cast({value} AS BIGINT)"
     first, last = _MILLIS_RANGE
     return F.expr(
-        f"""CASE WHEN {members.is_number(value)} AND {millis} BETWEEN {first} AND {last}
+        f"""CASE WHEN {strict_json.is_number(value)} AND {millis} BETWEEN {first} AND {last}
                  THEN timestampadd(MILLISECOND, {millis}, {EPOCH}) END"""
     )
 

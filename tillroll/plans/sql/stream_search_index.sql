@@ -1,4 +1 @@
-WITH sales AS {{last_messages}}
-SELECT 'transactions' AS index_name, transaction_id AS doc_id, doc FROM {{sales_documents}}
-UNION ALL
-SELECT 'transactions', doc_id, doc FROM index_docs ANTI JOIN sales ON doc_id = transaction_id
+SELECT 'transactions' AS index_name, doc_id, doc FROM {{indexed_documents}}

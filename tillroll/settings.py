@@ -63,6 +63,11 @@ class Database:
     retries: int = 5
     retry_seconds: float = 0.5
 
+    @property
+    def credentials(self) -> dict[str, str]:
+        given = {"user": self.user, "password": self.password}
+        return {name: value for name, value in given.items() if value is not None}
+
 
 @dataclass(frozen=True)
 class Search:

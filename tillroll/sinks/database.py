@@ -8,6 +8,7 @@ when it fails.
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 from functools import partial
 from itertools import pairwise
 
@@ -15,9 +16,11 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import UnknownException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.schemas import ARRIVAL_TYPES, STRING, TableSpec, schema_of
+from tillroll.functions.times import format_time
+from tillroll.schemas import ARRIVAL_TYPES, STRING, TIMESTAMP, TableSpec, schema_of
 from tillroll.settings import Database
 from tillroll.sinks.dialects import dialect_of
 from tillroll.sinks.retry import with_retries
@@ -26,23 +29,22 @@ _ARRIVAL_FIELDS = schema_of(**ARRIVAL_TYPES).fields
 
 
 class DatabaseTable:
-    """The table ``spec`` in ``database``, with exactly the columns of ``spec``.
+    """The table ``spec`` in ``database``.
 
     If the table follows arrival order, a companion table ``<name>_arrivals`` notes which message each row
-    came from, so that an older message cannot bring back an older version.
+    came from, so that an older message cannot bring back an older version. The table itself needs no
+    extra columns for that, and one that already exists can be used as it is.
     """
 
     def __init__(self, spark: SparkSession, database: Database, spec: TableSpec):
         self.spark = spark
         self.spec = spec
-        self.name = database.table_prefix + spec.name
         self._database = database
         self._sql = dialect_of(database.url)
-        self._arrivals = f"{self.name}_arrivals"
-        self._arrivals_schema = StructType([*(spec.schema[name] for name in spec.key), *_ARRIVAL_FIELDS])
-        credentials = {"user": database.user, "password": database.password}
-        self._credentials = {name: value for name, value in credentials.items() if value is not None}
-        self._options = {**self._credentials, "driver": self._sql.jdbc_class}
+        self._table = replace(spec, name=database.table_prefix + spec.name)
+        arrival_schema = StructType([*(spec.schema[name] for name in spec.key), *_ARRIVAL_FIELDS])
+        self._arrivals = TableSpec(f"{self._table.name}_arrivals", arrival_schema, spec.key)
+        self._options = {**database.credentials, "driver": self._sql.jdbc_class}
         self._retried = partial(
             with_retries,
             errors=(Py4JJavaError, UnknownException),
@@ -53,8 +55,8 @@ class DatabaseTable:
     def create(self, initial: DataFrame | None = None) -> None:
         """Create the table with its primary key, holding ``initial``, unless it exists."""
         if self.spec.follows_arrival:
-            self._retried(partial(self._create_if_absent, self._arrivals, self._arrivals_schema))
-        if self._retried(partial(self._create_if_absent, self.name, self.spec.schema)) and initial is not None:
+            self._retried(partial(self._create_if_absent, self._arrivals))
+        if self._retried(partial(self._create_if_absent, self._table)) and initial is not None:
             self.write(initial)
 
     def write(self, rows: DataFrame) -> None:
@@ -63,31 +65,38 @@ class DatabaseTable:
 
     def read(self) -> DataFrame:
         """The table's rows. A table keyed by text is read in parallel, by ranges of its key."""
-        options = {**self._options, "preferTimestampNTZ": "true", "fetchsize": str(self._database.batch_size)}
-        rows = self.spark.read.jdbc(self._database.url, f'"{self.name}"', predicates=self._ranges(), properties=options)
-        return rows.select(self.spec.columns)
+        options = {**self._options, "fetchsize": str(self._database.batch_size)}
+        source = f"({self._sql.select(self._table)}) stored"
+        rows = self.spark.read.jdbc(self._database.url, source, predicates=self._key_ranges(), properties=options)
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.spec.schema))
 
     def _stage_and_merge(self, rows: DataFrame) -> None:
-        database, key = self._database, self.spec.key
-        staging = f"{database.table_prefix}staging_{uuid.uuid4().hex[:12]}"
         from_messages = self.spec.follows_arrival and "msg_time" in rows.columns
         schema = StructType([*self.spec.schema, *(_ARRIVAL_FIELDS if from_messages else [])])
+        staging = TableSpec(f"{self._database.table_prefix}staging_{uuid.uuid4().hex[:12]}", schema, self.spec.key)
 
-        statements = self._sql.merge(self.name, staging, self.spec.schema, key)
+        statements = self._sql.merge(self._table, staging)
         if from_messages:
-            statements.insert(0, self._sql.discard_outdated(staging, self._arrivals, schema, key))
-            statements += self._sql.merge(self._arrivals, staging, self._arrivals_schema, key)
+            statements.insert(0, self._sql.discard_outdated(staging, self._arrivals))
+            statements += self._sql.merge(self._arrivals, staging)
 
-        options = {**self._options, "batchsize": str(database.batch_size), "numPartitions": str(database.connections)}
-        self._execute(self._sql.create_staging(staging, schema, key))
+        self._execute(self._sql.create_staging(staging))
         try:
-            rows.select(schema.names).write.jdbc(database.url, f'"{staging}"', "append", options)
-            self._execute(self._sql.prepare_staging(staging, key))
+            self._load(staging, rows)
+            self._execute(self._sql.prepare_staging(staging))
             self._execute(*statements)
         finally:
-            self._execute(f'DROP TABLE "{staging}"')
+            self._execute(f'DROP TABLE "{staging.name}"')
 
-    def _ranges(self) -> list[str] | None:
+    def _load(self, staging: TableSpec, rows: DataFrame) -> None:
+        """Shuffle down to the allowed connections. Coalescing would confine all work on ``rows`` to that few tasks."""
+        database = self._database
+        times = {field.name: format_time(field.name) for field in staging.schema if field.dataType == TIMESTAMP}
+        staged = rows.select(staging.columns).withColumns(times).repartition(database.connections, *staging.key)
+        options = {**self._options, "batchsize": str(database.batch_size)}
+        staged.write.jdbc(database.url, f'"{staging.name}"', "append", options)
+
+    def _key_ranges(self) -> list[str] | None:
         """Conditions that split hexadecimal ids evenly. Between them they cover any other text as well."""
         column, count = self.spec.key[0], self._database.connections
         if self.spec.schema[column].dataType != STRING or count < 2:
@@ -95,11 +104,11 @@ class DatabaseTable:
         below = [f""""{column}" < '{0x10000 * i // count:04x}'""" for i in range(1, count)]
         return [below[0], *(f"NOT ({low}) AND {high}" for low, high in pairwise(below)), f"NOT ({below[-1]})"]
 
-    def _create_if_absent(self, name: str, schema: StructType) -> bool:
+    def _create_if_absent(self, table: TableSpec) -> bool:
         with self._connection() as connection:
-            found = connection.getMetaData().getTables(None, connection.getSchema(), name, None).next()
+            found = connection.getMetaData().getTables(None, connection.getSchema(), table.name, None).next()
         if not found:
-            self._execute(self._sql.create_table(name, schema, self.spec.key))
+            self._execute(self._sql.create_table(table))
         return not found
 
     def _execute(self, *statements: str) -> None:
@@ -120,7 +129,7 @@ class DatabaseTable:
         java = self.spark._jvm.java
         loader = java.lang.Thread.currentThread().getContextClassLoader()
         properties = java.util.Properties()
-        for name, value in self._credentials.items():
+        for name, value in self._database.credentials.items():
             properties.setProperty(name, value)
         connection = loader.loadClass(self._sql.jdbc_class).newInstance().connect(self._database.url, properties)
         try:

@@ -1,107 +1,162 @@
-"""The SQL that creates a keyed table and merges a staging table into it, for each supported database."""
+"""The SQL that creates a keyed table and merges a staging table into it, for each supported database.
 
-from collections.abc import Iterable, Sequence
+Timestamps travel as text in both directions, because JDBC would pass them through the JVM's time zone.
+Staged rows are read with DISTINCT, because a task that is run again stages its rows again.
+"""
 
-from pyspark.sql.types import DataType, StructField, StructType
+from abc import ABC, abstractmethod
+from collections.abc import Iterable
 
-from tillroll.schemas import ARRIVAL, BIGINT, DATE, DOUBLE, INT, MAX_TEXT_LENGTH, STRING, TIMESTAMP
+from pyspark.sql.types import StructField
+
+from tillroll.schemas import ARRIVAL, BIGINT, DATE, DOUBLE, INT, MAX_TEXT_LENGTH, STRING, TIMESTAMP, TableSpec
 from tillroll.settings import SettingsError
 
 _SQL_TYPES = {INT: "INTEGER", BIGINT: "BIGINT", DOUBLE: "DOUBLE PRECISION", DATE: "DATE", TIMESTAMP: "TIMESTAMP"}
+_STAGED_AS_TEXT = (STRING, TIMESTAMP)
 
 
-def quoted(names: Iterable[str]) -> str:
-    return ", ".join(f'"{name}"' for name in names)
-
+class Dialect(ABC):
+    jdbc_class: str
+    text_type: str
 
-class PostgreSQL:
-    """Staged rows are read with DISTINCT throughout, because a task that is run again stages its rows again."""
+    @abstractmethod
+    def create_table(self, table: TableSpec) -> str:
+        """Create ``table`` with its primary key."""
 
-    jdbc_class = "org.postgresql.Driver"
-    text_type = f"VARCHAR({MAX_TEXT_LENGTH})"
+    @abstractmethod
+    def create_staging(self, staging: TableSpec) -> str:
+        """Create a table for Spark to load, with text in place of timestamps."""
 
-    def create_table(self, table: str, schema: StructType, key: Sequence[str]) -> str:
-        return f'CREATE TABLE "{table}" ({self._columns(schema)}, PRIMARY KEY ({quoted(key)}))'
+    @abstractmethod
+    def prepare_staging(self, staging: TableSpec) -> str:
+        """Make the loaded staging table quick to join."""
 
-    def create_staging(self, staging: str, schema: StructType, key: Sequence[str]) -> str:
-        return f'CREATE UNLOGGED TABLE "{staging}" ({self._columns(schema)})'
+    @abstractmethod
+    def merge(self, table: TableSpec, staging: TableSpec) -> list[str]:
+        """Insert the staged rows into ``table``, replacing those with the same key."""
 
-    def prepare_staging(self, staging: str, key: Sequence[str]) -> str:
-        return f'ANALYZE "{staging}"'
+    def select(self, table: TableSpec) -> str:
+        """Read ``table`` with text in place of timestamps."""
+        columns = (
+            f'{self._time_as_text(field.name)} AS "{field.name}"' if field.dataType == TIMESTAMP else f'"{field.name}"'
+            for field in table.schema
+        )
+        return f'SELECT {", ".join(columns)} FROM "{table.name}"'
 
-    def discard_outdated(self, staging: str, arrivals: str, schema: StructType, key: Sequence[str]) -> str:
+    def discard_outdated(self, staging: TableSpec, arrivals: TableSpec) -> str:
         """Delete the staged rows whose key is already stored from a message that arrived later."""
         later = ""
-        for column in reversed(ARRIVAL):
-            stored, staged = f'"{arrivals}"."{column}"', f'"{staging}"."{column}"'
+        for name in reversed(ARRIVAL):
+            stored, staged = f'"{arrivals.name}"."{name}"', self._staged_value(staging, arrivals.schema[name])
             later = f"{stored} > {staged}" + (later and f" OR {stored} = {staged} AND ({later})")
-        same = self._same_key(arrivals, staging, schema, key)
-        return f'DELETE FROM "{staging}" WHERE EXISTS (SELECT 1 FROM "{arrivals}" WHERE {same} AND ({later}))'
+        rivals = f'SELECT 1 FROM "{arrivals.name}" WHERE {self._same_key(arrivals, staging)} AND ({later})'
+        return f'DELETE FROM "{staging.name}" WHERE EXISTS ({rivals})'
 
-    def merge(self, table: str, staging: str, schema: StructType, key: Sequence[str]) -> list[str]:
-        columns = quoted(schema.names)
-        updates = ", ".join(f'"{name}" = EXCLUDED."{name}"' for name in schema.names if name not in key)
-        return [
-            f'INSERT INTO "{table}" ({columns}) SELECT DISTINCT {columns} FROM "{staging}" '
-            f"ON CONFLICT ({quoted(key)}) DO UPDATE SET {updates}"
-        ]
+    def _same_key(self, left: TableSpec, right: TableSpec) -> str:
+        return " AND ".join(f'"{left.name}"."{name}" = "{right.name}"."{name}"' for name in left.key)
+
+    def _staged_value(self, staging: TableSpec, field: StructField) -> str:
+        value = f'"{staging.name}"."{field.name}"'
+        return f"CAST(CAST({value} AS {self.text_type}) AS TIMESTAMP)" if field.dataType == TIMESTAMP else value
+
+    def _time_as_text(self, name: str) -> str:
+        return f'CAST("{name}" AS {self.text_type})'
+
+    def _definitions(self, table: TableSpec) -> str:
+        return ", ".join(f'"{field.name}" {self._type(field)}' for field in table.schema)
+
+    def _type(self, field: StructField) -> str:
+        return self.text_type if field.dataType == STRING else _SQL_TYPES[field.dataType]
+
+
+class PostgreSQL(Dialect):
+    jdbc_class = "org.postgresql.Driver"
+    text_type = f"VARCHAR({MAX_TEXT_LENGTH})"
+
+    def create_table(self, table: TableSpec) -> str:
+        return f'CREATE TABLE "{table.name}" ({self._definitions(table)}, PRIMARY KEY ({_quoted(table.key)}))'
 
-    def _same_key(self, left: str, right: str, schema: StructType, key: Sequence[str]) -> str:
-        return " AND ".join(f'"{left}"."{name}" = "{right}"."{name}"' for name in key)
+    def create_staging(self, staging: TableSpec) -> str:
+        columns = (
+            f'"{field.name}" {"TEXT" if field.dataType in _STAGED_AS_TEXT else self._type(field)}'
+            for field in staging.schema
+        )
+        return f'CREATE TABLE "{staging.name}" ({", ".join(columns)})'
 
-    def _columns(self, fields: Iterable[StructField]) -> str:
-        return ", ".join(f'"{field.name}" {self._type(field.dataType)}' for field in fields)
+    def prepare_staging(self, staging: TableSpec) -> str:
+        return f'ANALYZE "{staging.name}"'
 
-    def _type(self, data_type: DataType) -> str:
-        return self.text_type if data_type == STRING else _SQL_TYPES[data_type]
+    def merge(self, table: TableSpec, staging: TableSpec) -> list[str]:
+        values = ", ".join(self._staged_value(staging, field) for field in table.schema)
+        updates = ", ".join(f'"{name}" = EXCLUDED."{name}"' for name in table.columns if name not in table.key)
+        return [
+            f'INSERT INTO "{table.name}" ({_quoted(table.columns)}) SELECT DISTINCT {values} FROM "{staging.name}" '
+            f"ON CONFLICT ({_quoted(table.key)}) DO UPDATE SET {updates}"
+        ]
 
 
-class Derby(PostgreSQL):
-    """The database that ships with Spark. It departs from PostgreSQL in three ways that matter here.
+class Derby(Dialect):
+    """The database that ships with Spark, which has four habits to allow for.
 
     * It ignores trailing spaces when comparing text, so the length of a text key is part of the key.
     * It measures text in UTF-16 units, of which a character may take two.
     * Spark can send it a null text only as a CLOB, so staged text other than the key has that type.
+    * Its casts between text and timestamp move an hour that the JVM's zone skips for daylight saving.
     """
 
     jdbc_class = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
     text_type = f"VARCHAR({2 * MAX_TEXT_LENGTH})"
 
-    def create_table(self, table: str, schema: StructType, key: Sequence[str]) -> str:
-        texts = _texts(schema, key)
+    def create_table(self, table: TableSpec) -> str:
+        texts = _text_keys(table)
         lengths = "".join(f', "{name}_length" INTEGER GENERATED ALWAYS AS (LENGTH("{name}"))' for name in texts)
-        primary_key = quoted([*key, *(f"{name}_length" for name in texts)])
-        return f'CREATE TABLE "{table}" ({self._columns(schema)}{lengths}, PRIMARY KEY ({primary_key}))'
-
-    def create_staging(self, staging: str, schema: StructType, key: Sequence[str]) -> str:
-        columns = (
-            f'"{field.name}" CLOB' if field.dataType == STRING and field.name not in key else self._columns([field])
-            for field in schema
-        )
-        return f'CREATE TABLE "{staging}" ({", ".join(columns)})'
-
-    def prepare_staging(self, staging: str, key: Sequence[str]) -> str:
-        return f'CREATE INDEX "{staging}_key" ON "{staging}" ({quoted(key)})'
-
-    def merge(self, table: str, staging: str, schema: StructType, key: Sequence[str]) -> list[str]:
-        same = self._same_key(staging, table, schema, key)
-        values = ", ".join(f'CAST("{field.name}" AS {self._type(field.dataType)})' for field in schema)
+        key = _quoted([*table.key, *(f"{name}_length" for name in texts)])
+        return f'CREATE TABLE "{table.name}" ({self._definitions(table)}{lengths}, PRIMARY KEY ({key}))'
+
+    def create_staging(self, staging: TableSpec) -> str:
+        clobs = {field.name for field in staging.schema if field.dataType in _STAGED_AS_TEXT} - set(staging.key)
+        columns = (f'"{field.name}" {"CLOB" if field.name in clobs else self._type(field)}' for field in staging.schema)
+        return f'CREATE TABLE "{staging.name}" ({", ".join(columns)})'
+
+    def prepare_staging(self, staging: TableSpec) -> str:
+        return f'CREATE INDEX "{staging.name}_key" ON "{staging.name}" ({_quoted(staging.key)})'
+
+    def merge(self, table: TableSpec, staging: TableSpec) -> list[str]:
+        columns = _quoted(table.columns)
+        values = [f'{self._staged_value(staging, field)} AS "{field.name}"' for field in table.schema]
+        lengths = [f'LENGTH("{name}") AS "{name}_length"' for name in _text_keys(table)]
+        replacements = f'SELECT 1 FROM "{staging.name}" WHERE {self._same_key(staging, table)}'
+        rows = f'SELECT DISTINCT {", ".join(values + lengths)} FROM "{staging.name}"'
         return [
-            f'DELETE FROM "{table}" WHERE EXISTS (SELECT 1 FROM "{staging}" WHERE {same})',
-            f'INSERT INTO "{table}" ({quoted(schema.names)}) SELECT DISTINCT {values} FROM "{staging}"',
+            f'DELETE FROM "{table.name}" WHERE EXISTS ({replacements})',
+            f'INSERT INTO "{table.name}" ({columns}) SELECT {columns} FROM ({rows}) AS staged',
         ]
 
-    def _same_key(self, left: str, right: str, schema: StructType, key: Sequence[str]) -> str:
-        lengths = (f'LENGTH("{left}"."{name}") = LENGTH("{right}"."{name}")' for name in _texts(schema, key))
-        return " AND ".join([super()._same_key(left, right, schema, key), *lengths])
+    def _same_key(self, left: TableSpec, right: TableSpec) -> str:
+        lengths = (f'LENGTH("{left.name}"."{name}") = LENGTH("{right.name}"."{name}")' for name in _text_keys(left))
+        return " AND ".join([super()._same_key(left, right), *lengths])
 
+    def _staged_value(self, staging: TableSpec, field: StructField) -> str:
+        value = f'"{staging.name}"."{field.name}"'
+        text = f"CAST({value} AS {self.text_type})"
+        return {STRING: text, TIMESTAMP: f"TIMESTAMP({text})"}.get(field.dataType, value)
 
-def _texts(schema: StructType, names: Sequence[str]) -> list[str]:
-    return [name for name in names if schema[name].dataType == STRING]
+    def _time_as_text(self, name: str) -> str:
+        text = super()._time_as_text(name)
+        return f'SUBSTR({text}, 1, 11) || RTRIM(CHAR(HOUR("{name}"))) || SUBSTR({text}, 14)'
 
 
-def dialect_of(url: str) -> PostgreSQL:
+def dialect_of(url: str) -> Dialect:
     for prefix, dialect in (("jdbc:postgresql:", PostgreSQL), ("jdbc:derby:", Derby)):
         if url.startswith(prefix):
             return dialect()
     raise SettingsError("the database must be PostgreSQL or Derby")
+
+
+def _quoted(names: Iterable[str]) -> str:
+    return ", ".join(f'"{name}"' for name in names)
+
+
+def _text_keys(table: TableSpec) -> list[str]:
+    return [name for name in table.key if table.schema[name].dataType == STRING]
