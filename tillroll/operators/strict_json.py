@@ -38,9 +38,10 @@ def with_fields(rows: DataFrame, text: str, fields: Mapping[str, str]) -> DataFr
     strings = " + ".join(f"zeroifnull(1 + INT({is_string(column)}))" for column in fields)
     names = ", ".join(f"'{name}'" for name in fields.values())
     others = f"size(array_except(json_object_keys(json_text), array({names}))) > 0"
-    return tokens.selectExpr(
-        *rows.columns, "json_kind", f"IF(json_quotes = 2 * ({strings}), false, {others}) AS has_other_members", *fields
-    )
+    # This column goes after the tokens that it mentions. Ahead of them, it has the optimizer derive a
+    # constraint for every subset of the tokens.
+    has_others = f"IF(json_quotes = 2 * ({strings}), false, {others}) AS has_other_members"
+    return tokens.selectExpr(*rows.columns, "json_kind", *fields, has_others)
 
 
 def explode_members(rows: DataFrame, text: str) -> DataFrame:
