@@ -83,7 +83,9 @@ def messages(chance: random.Random, size: int) -> list[dict]:
         clock += chance.choice([timedelta(0)] * 12 + [timedelta(milliseconds=1)] * 12 + [timedelta(days=14)])
         row = _transaction(chance, size)
         value = _damaged(chance, row) if offsets[partition] > 40 and chance.random() < 0.25 else row
-        records += [message(offsets[partition], value, partition, clock)] * chance.choice([1, 1, 1, 1, 2, 3])
+        key = chance.choice([str(row["transaction_id"]).encode()] * 8 + [None, b""])
+        record = message(offsets[partition], value, partition, clock) | {"msg_key": key}
+        records += [record] * chance.choice([1, 1, 1, 1, 2, 3])
     return records
 
 

@@ -33,7 +33,7 @@ from tillroll.streaming.ingest import read_verdicts
 from tillroll.streaming.landing import ARCHIVE, read_landed, run_landing
 from tillroll.streaming.runner import Streams
 from tillroll.streaming.sales import run_sales_stream, start_sales_stream
-from tillroll.streaming.totals import TOTAL_UPDATES, run_total_updates
+from tillroll.streaming.totals import TOTAL_UPDATES
 
 STATEMENTS = {
     TRANSACTIONS: "stream_upsert_transactions",
@@ -162,7 +162,7 @@ def test_subscribers_get_the_new_value_of_each_total_that_a_batch_reached(spark,
     for offset, sold in enumerate(["2024-01-31", "2024-01-30"]):
         forget_last_commits(settings.state)
         deliver(settings.topic.folder, MESSAGE, [message(offset, sale(offset, time=sold))])
-        run_total_updates(spark, settings)
+        run_sales_stream(spark, replace(settings, targets=[TOTAL_UPDATES.name]))
     assert rows(folder_table(spark, settings, TOTAL_UPDATES).read()) == [
         (0, "sales_per_category", "2024-01-31|lamp", 10.0),
         (0, "sales_per_day", "2024-01-31", 10.0),

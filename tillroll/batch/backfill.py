@@ -13,11 +13,12 @@ from tillroll.operators.decode import accepted, decode, for_storage, quarantined
 from tillroll.operators.documents import as_documents
 from tillroll.operators.latest import latest_per_key
 from tillroll.operators.merge import with_outcomes
-from tillroll.operators.totals import totals_for
+from tillroll.operators.totals import rolled_up, totals_for
 from tillroll.schemas import (
     ARRIVAL,
     INDEX,
     MESSAGE,
+    SALES_PER_CATEGORY,
     TIMESTAMP,
     TOTALS,
     TRANSACTION_TYPES,
@@ -42,10 +43,11 @@ def run_backfill(spark: SparkSession, settings: Settings) -> DataFrame:
     verdicts = materialize(for_storage(decode(messages.distinct())), "verdicts")
     sales = accepted(verdicts)
     latest = materialize(latest_per_key(sales, TRANSACTIONS.key, ARRIVAL), "latest")
+    category_totals = materialize(totals_for(sales, SALES_PER_CATEGORY), "category-totals")
     incoming = {
         TRANSACTIONS: latest,
         INDEX: as_documents(latest, *ARRIVAL),
-        **{spec: totals_for(sales, spec) for spec in TOTALS},
+        **{spec: rolled_up(category_totals, spec) for spec in TOTALS},
     }
 
     folder_table(spark, settings, QUARANTINE).write(quarantined(verdicts))

@@ -70,7 +70,8 @@ def run_strict_ingest(spark: SparkSession, settings: Settings) -> DataFrame:
     """
     path = settings.required("input")
     stops = materialize(_first_faults(read_table(spark, path, MESSAGE, spread=True)), "stops")
-    messages = read_table(spark, path, MESSAGE).join(stops.drop("reason"), "msg_partition", "left")
+    # There is at most one stop per log partition, however long the log.
+    messages = read_table(spark, path, MESSAGE).join(F.broadcast(stops.drop("reason")), "msg_partition", "left")
     before_stop = messages.where("stop_offset IS NULL OR msg_offset < stop_offset")
     written = folder_table(spark, settings, DECODED).write(accepted(decode(before_stop.distinct())))
 

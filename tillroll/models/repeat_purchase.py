@@ -7,8 +7,8 @@ the customers as they are at the cut-off.
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,11 +40,13 @@ def repeat_scores(transactions: DataFrame, cut_off: date, horizon: int = 90) ->
         "visits",
     )
     customers = _customers_at(visits, 0, horizon)
-    with cached(_customers_at(visits, -horizon, horizon).selectExpr("features", "DOUBLE(bought_again) AS label")) as past:
-        examples, returned = past.selectExpr("count(*)", "count_if(label = 1)").first()
+    rehearsal = _customers_at(visits, -horizon, horizon).selectExpr("features", "DOUBLE(bought_again) AS label")
+    with cached(rehearsal):
+        examples, returned = rehearsal.selectExpr("count(*)", "count_if(label = 1)").first()
         if 0 < returned < examples:
-            model = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4).fit(past)
-            scored = model.transform(customers).withColumn("score", vector_to_array("probability")[1])
+            # With few features, Newton steps need far fewer passes than LogisticRegression's gradient steps.
+            regression = GeneralizedLinearRegression(family="binomial", regParam=0.001, tol=1e-3, predictionCol="score")
+            scored = regression.fit(rehearsal).transform(customers)
         else:
             scored = customers.withColumn("score", F.lit((returned + 1) / (examples + 2)))
     return scored.select("customer_id", "past_transactions", "bought_again", "score")

@@ -14,9 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import cents, from_cents
 from tillroll.functions.times import epoch_millis
 from tillroll.operators.latest import latest_per_key
-from tillroll.operators.totals import bookings, total_sales
+from tillroll.operators.totals import all_totals, bookings, listed, total_sales
 from tillroll.schemas import ARRIVAL, DOUBLE, INT, SALES_PER_CATEGORY, SALES_PER_DAY, TableSpec, schema_of
 
 LEGACY_CATEGORIES = TableSpec("legacy_sales_per_category", SALES_PER_CATEGORY.schema, ("category",))
@@ -62,6 +63,17 @@ def last_instants(sales: DataFrame, arrival: Sequence[str] = ARRIVAL) -> DataFra
     )
 
 
+def legacy_differences(sales: DataFrame, arrival: Sequence[str] = ARRIVAL) -> DataFrame:
+    """The rows of the three totals tables that read differently under the legacy groupings, or exist only without."""
+    legacy = listed(grouping(sales, arrival) for grouping in (category_lifetimes, last_instants, month_buckets))
+    return (
+        all_totals(sales)
+        .join(legacy.withColumnRenamed("total_sales", "legacy_sales"), ["target", "row_key"], "left")
+        .where("NOT legacy_sales <=> total_sales")
+        .withColumn("difference", from_cents(cents("zeroifnull(legacy_sales)") - cents("total_sales")))
+    )
+
+
 def instant_totals(sales: DataFrame) -> DataFrame:
     """The total of every millisecond, with the arrival of its last message.
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import cents, from_cents, money_sum
 from tillroll.functions.times import epoch_millis
 from tillroll.operators import strict_json
-from tillroll.operators.decode import MESSAGE_TEXT, accepted_once
-from tillroll.schemas import ARRIVAL, FIELDS
+from tillroll.operators.decode import ACCEPTED, MESSAGE_TEXT, accepted_once, decode
+from tillroll.schemas import ARRIVAL, FIELDS, POSITION
 
 OFFSETS_PER_BLOCK = 1 << 16
 
@@ -100,6 +100,38 @@ def day_revisions(messages: DataFrame) -> DataFrame:
     )
 
 
+def daily_verdicts(messages: DataFrame) -> DataFrame:
+    """Per day of arrival and verdict ('accepted', 'skipped' or a reason): messages, their copies and their share."""
+    return (
+        decode(messages)
+        .groupBy(*ARRIVAL, F.coalesce("reason", "status").alias("verdict"))
+        .agg(F.count("*").alias("landings"))
+        .groupBy(F.expr("CAST(msg_time AS DATE) AS arrival_date"), "verdict")
+        .agg(F.count("*").alias("messages"), F.expr("sum(landings - 1) AS copies"))
+        .withColumn("share", F.col("messages") / F.sum("messages").over(Window.partitionBy("arrival_date")))
+    )
+
+
+def misrouted_transactions(messages: DataFrame) -> DataFrame:
+    """The transactions with valid messages that are not keyed by their id or lie in several log partitions.
+
+    The log keeps order only within a partition, so for these the clocks decide which version is the last.
+    """
+    return (
+        decode(messages)
+        .where(f"status = '{ACCEPTED}'")
+        .selectExpr("transaction_id", *POSITION, "NOT msg_key <=> CAST(transaction_id AS BINARY) AS miskeyed")
+        .distinct()
+        .groupBy("transaction_id")
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_if("miskeyed").alias("miskeyed_messages"),
+            F.expr("min(msg_partition) < max(msg_partition) AS spans_partitions"),
+        )
+        .where("miskeyed_messages > 0 OR spans_partitions")
+    )
+
+
 def field_usage(messages: DataFrame) -> DataFrame:
     """Which top-level fields the senders use with which JSON type, how often, and from when to when.
 

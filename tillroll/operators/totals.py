@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import cents, from_cents
+from tillroll.functions.money import cents, from_cents, money_sum
 from tillroll.schemas import SALES_PER_CATEGORY, SALES_PER_DAY, SALES_PER_MONTH, TOTALS, TableSpec
 
 # How reports that cover several totals tables spell the key of a row.
@@ -44,6 +44,15 @@ def totals_for(sales: DataFrame, spec: TableSpec) -> DataFrame:
     return bookings(sales).groupBy(*spec.key).agg(F.count("*").alias("messages"), total_sales()).select(spec.columns)
 
 
+def rolled_up(category_totals: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows of the totals table ``spec``, summed from the totals per day and category."""
+    return (
+        category_totals.selectExpr("*", "year(transaction_date) AS year", "month(transaction_date) AS month")
+        .groupBy(*spec.key)
+        .agg(money_sum("total_sales").alias("total_sales"))
+    )
+
+
 def all_totals(sales: DataFrame) -> DataFrame:
     """The three totals in one pass over ``sales``, as (target, row_key, total_sales)."""
     level = F.expr(

@@ -53,3 +53,13 @@ def day_total_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The field names and JSON types that senders use, and since when."""
     return log_health.field_usage(read_messages(spark, data_dir))
+
+
+def daily_ingest_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What share of each day's messages is accepted, skipped or quarantined for each reason."""
+    return log_health.daily_verdicts(read_messages(spark, data_dir, spread=True))
+
+
+def message_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions whose versions the log cannot keep in order, because of their messages' keys."""
+    return log_health.misrouted_transactions(read_messages(spark, data_dir, spread=True))

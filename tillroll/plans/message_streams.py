@@ -15,7 +15,7 @@ from tillroll.sources.dataset import CHECKOUTS
 from tillroll.streaming.landing import read_landed, run_landing
 from tillroll.streaming.publish import run_publisher
 from tillroll.streaming.sales import run_sales_stream
-from tillroll.streaming.totals import TOTAL_UPDATES, run_total_updates
+from tillroll.streaming.totals import TOTAL_UPDATES
 
 
 def sales_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +74,8 @@ def stream_from_latest(spark: SparkSession, data_dir: str, first_start: datetime
 
 def stream_total_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new value of every total that changed, as published to subscribers after each micro-batch."""
-    settings = trial.on_messages(spark, data_dir)
-    run_total_updates(spark, settings)
+    settings = trial.on_messages(spark, data_dir, targets=[TOTAL_UPDATES.name])
+    run_sales_stream(spark, settings)
     return folder_table(spark, settings, TOTAL_UPDATES).read()
 
 

@@ -41,6 +41,11 @@ def month_bucket_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return legacy_totals.month_buckets(countable(read_feed(spark, data_dir)), ["seq"]).drop("bucket")
 
 
+def legacy_totals_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure that changes for readers of the totals tables when the legacy groupings are given up."""
+    return legacy_totals.legacy_differences(countable(read_feed(spark, data_dir)), ["seq"])
+
+
 def running_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals of its category, day and month just after each sale arrived."""
     return running_totals(countable(read_feed(spark, data_dir)))

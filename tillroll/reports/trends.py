@@ -54,7 +54,8 @@ def unusual_days(sales: DataFrame, days: int = 28, factor: int = 2) -> DataFrame
     follow it, so no window over the whole calendar is needed.
     """
     totals = _cents_by(sales, "transaction_date")
-    last_day = sales.agg(F.max("transaction_date").cast("date")).scalar()
+    # Asking for both columns lets the subquery share the scan and the shuffle of the totals.
+    last_day = totals.selectExpr("max(struct(transaction_date, cents)).transaction_date").scalar()
     neighbourhoods = (
         totals.selectExpr("*", f"explode(sequence(0, {days})) AS age")
         .groupBy(F.date_add("transaction_date", "age").alias("transaction_date"))

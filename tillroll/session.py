@@ -15,14 +15,21 @@ from tillroll.settings import SettingsError
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # The queries of one job generate more classes than the default holds, and would compile them for every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording call sites makes building each batch's plans several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
 def open_session(name: str = "tillroll", options: Mapping[str, str] | None = None) -> SparkSession:
     """A session for running jobs. The master and the resources are left to ``spark-submit`` or ``options``."""
-    defaults = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
-    return SparkSession.builder.appName(name).config(map={**defaults, **(options or {})}).getOrCreate()
+    return SparkSession.builder.appName(name).config(map={**_SESSION_DEFAULTS, **(options or {})}).getOrCreate()
 
 
 def is_single_process(spark: SparkSession) -> bool:

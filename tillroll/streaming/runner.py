@@ -20,6 +20,7 @@ _STATE_OPTIONS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # On a mounted file system, Spark's default way of renaming a checkpoint file starts several shell commands.
 _MOUNT_OPTIONS = {
@@ -56,12 +57,13 @@ class Streams:
         return stream_table(self.spark, self.settings.required("input"), schema, self.settings.input_options)
 
     def start(self, name: str, writer: DataStreamWriter) -> None:
-        """Start a query whose checkpoint is kept under ``name``."""
+        """Start a query whose checkpoint is kept under ``name``. Progress reports call it by that path."""
         settings = self.settings
         checkpoint = settings.state_path(name)
         trigger = {"processingTime": settings.interval} if settings.follow else {"availableNow": True}
+        writer = writer.queryName(checkpoint).option("checkpointLocation", checkpoint).trigger(**trigger)
         with session_options(self.spark, self._options(checkpoint)):
-            self.queries.append(writer.option("checkpointLocation", checkpoint).trigger(**trigger).start())
+            self.queries.append(writer.start())
 
     def for_each_batch(self, name: str, rows: DataFrame, handle: Callable[[DataFrame, Batch], object]) -> None:
         """Start a query that hands each micro-batch's new or changed rows to ``handle``.

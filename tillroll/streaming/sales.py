@@ -19,10 +19,11 @@ from tillroll.sinks.versions import Batch
 from tillroll.streaming.ingest import start_ingest
 from tillroll.streaming.runner import Streams
 from tillroll.streaming.text_log import start_text_log
-from tillroll.streaming.totals import LIVE_TOTALS, start_totals
+from tillroll.streaming.totals import LIVE_TOTALS, TOTAL_UPDATES, start_total_updates, start_totals
 
 _BY_ID = (TRANSACTIONS, INDEX)
-TARGET_NAMES = (*(spec.name for spec in (*_BY_ID, *LIVE_TOTALS)), TEXT_LOG)
+_KEYED = (*_BY_ID, *LIVE_TOTALS)
+TARGET_NAMES = (*(spec.name for spec in _KEYED), TOTAL_UPDATES.name, TEXT_LOG)
 
 
 def run_sales_stream(spark: SparkSession, settings: Settings) -> None:
@@ -36,13 +37,18 @@ def start_sales_stream(streams: Streams) -> None:
     wanted = streams.settings.targets
     if unknown := sorted(set(wanted) - set(TARGET_NAMES)):
         raise SettingsError(f"unknown targets {unknown}; choose from {list(TARGET_NAMES)}")
+    tables = [open_target(streams.spark, streams.settings, spec) for spec in _KEYED if spec.name in wanted]
+    for table in tables:
+        table.create()
 
     transactions = start_ingest(streams)
-    if by_id := [open_target(streams.spark, streams.settings, spec) for spec in _BY_ID if spec.name in wanted]:
+    if by_id := [table for table in tables if table.spec in _BY_ID]:
         start_latest_versions(streams, transactions, by_id)
-    for spec in LIVE_TOTALS:
-        if spec.name in wanted:
-            start_totals(streams, transactions, spec)
+    for table in tables:
+        if table.spec in LIVE_TOTALS:
+            start_totals(streams, transactions, table)
+    if TOTAL_UPDATES.name in wanted:
+        start_total_updates(streams, transactions)
     if TEXT_LOG in wanted:
         start_text_log(streams, transactions)
 
@@ -56,6 +62,4 @@ def start_latest_versions(streams: Streams, transactions: DataFrame, targets: Se
             for target in targets:
                 target.write(as_documents(latest, *ARRIVAL) if target.spec == INDEX else latest)
 
-    for target in targets:
-        target.create()
     streams.for_each_batch("_and_".join(target.spec.name for target in targets), transactions, upsert)
