@@ -3,6 +3,10 @@ import pytest
 from tests import awkward
 from tillroll.session import open_session
 
+ZONE = "America/Los_Angeles"
+# Thousands of tiny jobs are over before the JVM's optimizing compiler would pay off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -12,12 +16,12 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "America/Los_Angeles",
+            "spark.sql.session.timeZone": ZONE,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-Duser.timezone=America/Los_Angeles",
+            "spark.driver.extraJavaOptions": f"-Duser.timezone={ZONE} {QUICK_START}",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -37,16 +37,21 @@ TARGETS = (TRANSACTIONS, INDEX, *TOTALS)
 
 @pytest.fixture
 def with_input(tmp_path):
-    return lambda schema, records: Settings(str(tmp_path / "out"), input=write_file(tmp_path / "in.parquet", schema, records))
+    def settings(schema, records) -> Settings:
+        return Settings(str(tmp_path / "output"), input=write_file(tmp_path / "input.parquet", schema, records))
+
+    return settings
 
 
 def test_ingest_accounts_for_every_message_once_even_when_run_twice(spark, awkward_dir):
     settings = trial.on_table(spark, awkward_dir, dataset.MESSAGES)
     for _ in range(2):
         ingest.run_ingest(spark, settings)
-    decoded, held = (rows(folder_table(spark, settings, spec).read(), *POSITION) for spec in (ingest.DECODED, ingest.QUARANTINE))
+    decoded = rows(folder_table(spark, settings, ingest.DECODED).read(), *POSITION)
+    held = rows(folder_table(spark, settings, ingest.QUARANTINE).read(), *POSITION)
+    messages = read_records(awkward_dir, dataset.MESSAGES)
     assert sorted(decoded + held) == sorted(
-        {(row["msg_partition"], row["msg_offset"]) for row in read_records(awkward_dir, dataset.MESSAGES) if row["msg_value"] != b" null "}
+        {(row["msg_partition"], row["msg_offset"]) for row in messages if row["msg_value"] != b" null "}
     )
 
 
@@ -55,8 +60,9 @@ def test_recovery_releases_only_what_it_can_mend(spark, with_input):
     run_sales_stream(spark, replace(settings, topic=Topic(folder=settings.input), targets=[]))
     for _ in range(2):
         ingest.run_recovery(spark, settings)
-        assert rows(folder_table(spark, settings, ingest.RECOVERED).read(), "msg_offset", "product_quantity") == [(1, 3)]
-        assert rows(folder_table(spark, settings, ingest.QUARANTINE).read(), "msg_offset", "reason") == [(2, "malformed")]
+        recovered, held = (folder_table(spark, settings, spec).read() for spec in (ingest.RECOVERED, ingest.QUARANTINE))
+        assert rows(recovered, "msg_offset", "product_quantity") == [(1, 3)]
+        assert rows(held, "msg_offset", "reason") == [(2, "malformed")]
 
 
 def test_strict_ingest_names_the_message_and_keeps_what_came_before(spark, with_input):
@@ -134,7 +140,8 @@ def test_only_the_affected_days_are_restated(spark, with_input):
 def test_bulk_files_hold_whole_pairs_and_a_rerun_replaces_them(spark, tmp_path):
     write_bulk_requests(frame(spark, TRANSACTION, [sale(0, "earlier")]), str(tmp_path))
     ids = [f'line\n{{"index":{number}' for number in range(200)]
-    folder = write_bulk_requests(frame(spark, TRANSACTION, (sale(0, name) for name in ids)).repartition(3), str(tmp_path))
+    transactions = frame(spark, TRANSACTION, (sale(0, name) for name in ids)).repartition(3)
+    folder = write_bulk_requests(transactions, str(tmp_path))
 
     written = []
     for path in Path(folder).glob("part-*"):

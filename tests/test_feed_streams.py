@@ -39,7 +39,7 @@ from tillroll.streaming.totals import run_feed_totals
 
 @pytest.fixture
 def settings(tmp_path):
-    return Settings(str(tmp_path / "output"), state=str(tmp_path / "state"), input=str(tmp_path / "feed"), state_partitions=3)
+    return Settings(f"{tmp_path}/output", state=f"{tmp_path}/state", input=f"{tmp_path}/feed", state_partitions=3)
 
 
 @pytest.fixture
@@ -65,7 +65,7 @@ def run_over(spark, settings):
         (run_sessions, SESSIONS, "stream_customer_sessions", False),
     ],
 )
-def test_batches_restarts_and_replays_change_nothing(spark, settings, run_over, awkward_dir, job, spec, statement, needs_order):
+def test_restarts_and_replays_change_nothing(spark, settings, run_over, awkward_dir, job, spec, statement, needs_order):
     records = read_records(awkward_dir, "txn_feed")
     batches = in_slices(sorted(records, key=itemgetter("seq")) if needs_order else records, 3)
     run_over(job, [batch[::-1] for batch in batches] + [[]])
@@ -101,7 +101,7 @@ def test_a_day_that_loses_its_last_transaction_disappears(spark, settings, run_o
 
 
 def test_a_late_purchase_bridges_two_sessions(spark, settings, run_over):
-    first = [sale(1, time="2024-01-01 10:00"), sale(2, time="2024-01-01 11:00"), sale(3, time="2024-01-01 11:30:00.000001")]
+    first = [sale(seq, time=f"2024-01-01 {time}") for seq, time in enumerate(["10:00", "11:00", "11:30:00.000001"])]
     run_over(run_sessions, [first, [sale(4, time="2024-01-01 10:30")]])
     assert rows(folder_table(spark, settings, SESSIONS).read(), "session_start", "session_end", "row_count") == [
         (at("2024-01-01 10:00"), at("2024-01-01 11:00"), 3),

@@ -32,7 +32,7 @@ def test_a_returned_gift_totals_plain_zero(spark):
 def test_times_survive_formatting_and_parsing(spark):
     times = [datetime.min, at("1582-10-10 12:00"), at("2024-03-10 02:30:00.120"), at("2024-11-03 01:30"), datetime.max]
     feed = frame(spark, FEED, (sale(1, time=time) for time in times))
-    texts = feed.select(format_time("transaction_date").alias("full"), format_time_briefly("transaction_date").alias("brief"))
+    texts = feed.select(format_time("transaction_date"), format_time_briefly("transaction_date")).toDF("full", "brief")
     assert rows(texts.select("full", parse_time("full"), parse_time("brief"))) == [
         (time.isoformat(" ", "microseconds"), time, time) for time in times
     ]
@@ -49,7 +49,8 @@ def test_a_moment_with_a_zone_is_taken_to_utc(spark):
 
 
 def test_spelling_of_documents_actions_and_log_lines(spark):
-    row = sale(1, 'a"b', 12_500_000.0, "2024-01-31 10:00:00.25", product_price=20.0, product_brand=None, currency="é/\n")
+    row = sale(1, 'a"b', 12_500_000.0, "2024-01-31 10:00:00.25")
+    row |= {"product_price": 20.0, "product_brand": None, "currency": "é/\n"}
     texts = frame(spark, FEED, [row]).select(document_json(), bulk_action("shop", "transaction_id"), log_line())
     assert list(texts.first()) == [
         '{"transactionId":"a\\"b","productId":"p1","productName":"lamp","productPrice":20.0,"productQuantity":1,'

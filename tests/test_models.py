@@ -24,7 +24,7 @@ NEW_YEAR = date(2025, 1, 1)
 
 @pytest.fixture(params=["shop", "awkward"])
 def folder(request, awkward_dir):
-    """The shop's tables are large enough to judge accuracy; on the awkward ones only the exact parts are checked."""
+    """The shop's tables are large enough to measure accuracy; on the awkward ones the exact parts are checked."""
     return data_dir("sf0.1") if request.param == "shop" else awkward_dir
 
 
@@ -77,7 +77,8 @@ def test_segments_are_tight_and_customers_lie_nearest_their_own(spark, folder):
 def test_every_segment_is_used_as_far_as_customers_differ(spark, different):
     amounts = [1.0] * 40 + [1.01, 1.02, 1.03, 1e6][: different - 1]
     sales = frame(spark, FEED, (sale(n, amount=amount, customer_id=f"c{n}") for n, amount in enumerate(amounts)))
-    assert {segment for (segment,) in rows(segment_customers(sales, NEW_YEAR), "segment")} == set(range(1, different + 1))
+    used = segment_customers(sales, NEW_YEAR).select("segment").distinct()
+    assert rows(used) == [(segment,) for segment in range(1, different + 1)]
 
 
 def test_the_forecast_beats_repeating_the_last_week(spark, folder, awkward_dir):
@@ -124,14 +125,16 @@ def test_repeat_scores_tell_returning_customers_from_lost_ones(spark, folder, aw
 def test_repeat_scores_do_not_depend_on_the_future(spark):
     everything = current(read_feed(spark, data_dir("sf0.001")))
     history = everything.where(F.col("transaction_date").cast("date") < NEW_YEAR)
-    informed, blind = (dict(rows(repeat_scores(feed, NEW_YEAR), "customer_id", "score")) for feed in (everything, history))
+    informed = dict(rows(repeat_scores(everything, NEW_YEAR), "customer_id", "score"))
+    blind = dict(rows(repeat_scores(history, NEW_YEAR), "customer_id", "score"))
     assert informed == pytest.approx(blind)
 
 
 def test_recommendations_are_new_to_the_customer_and_beat_the_bestsellers(spark, folder, awkward_dir):
     purchases = exact("current_sales", folder).dropna(subset=["customer_id", "product_id"])
     is_history = purchases.sale_day < NEW_YEAR
-    owned, later = (purchases[part].groupby("customer_id").product_id.agg(set).to_dict() for part in (is_history, ~is_history))
+    owned = purchases[is_history].groupby("customer_id").product_id.agg(set).to_dict()
+    later = purchases[~is_history].groupby("customer_id").product_id.agg(set).to_dict()
     buyers = Counter(product for products in owned.values() for product in products)
     bestsellers = sorted(buyers, key=lambda product: (-buyers[product], product))
 
@@ -152,13 +155,15 @@ def test_recommendations_are_new_to_the_customer_and_beat_the_bestsellers(spark,
 def test_a_customer_who_owns_nearly_everything_gets_the_rest(spark):
     owners = {"guest": range(298), "other": range(300), "collector": range(300)}
     sales = [sale(0, customer_id=name, product_id=f"p{n}") for name, products in owners.items() for n in products]
-    assert rows(recommend(frame(spark, FEED, sales)), "customer_id", "product_id") == [("guest", "p298"), ("guest", "p299")]
+    suggested = recommend(frame(spark, FEED, sales))
+    assert rows(suggested, "customer_id", "product_id") == [("guest", "p298"), ("guest", "p299")]
 
 
 @pytest.mark.parametrize("min_split_rows", [10, 10_000])
 def test_a_purchase_is_judged_by_its_own_customers_habits(spark, min_split_rows):
     wholesale = {"customer_id": "trader", "amount": 9000.0, "product_quantity": 400, "pay_method": "wire"}
-    history = [sale(n, amount=10.0 + n % 7, customer_id=f"c{n % 20}") for n in range(2000)] + [sale(0, **wholesale)] * 60
+    history = [sale(n, amount=10.0 + n % 7, customer_id=f"c{n % 20}") for n in range(2000)]
+    history += [sale(0, **wholesale)] * 60
     arriving = [
         sale(1),
         sale(2, **wholesale),

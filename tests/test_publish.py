@@ -88,7 +88,8 @@ def test_publisher_and_consumer_each_resume(spark, tmp_path, awkward_dir):
 
 
 def test_kafka_options():
-    topic = Topic(servers="broker.invalid:9092", start="latest", options={"kafka.acks": "all", "maxOffsetsPerTrigger": 9})
+    options = {"kafka.acks": "all", "maxOffsetsPerTrigger": 9}
+    topic = Topic(servers="broker.invalid:9092", start="latest", options=options)
     common = {"kafka.bootstrap.servers": "broker.invalid:9092", "kafka.acks": "all"}
     assert topic_sink.kafka_options(topic) == common | {"topic": topic.name}
     reader = common | {"subscribe": topic.name, "groupIdPrefix": topic.group, "maxOffsetsPerTrigger": 9}

@@ -5,23 +5,19 @@ import pytest
 from tests.support import assert_same_rows, data_dir, expected_rows
 from tillroll.catalog import QUERIES
 from tillroll.plans import sql
+from tillroll.session import concurrently
 
-STATED_IN_SQL = [name for name in QUERIES if sql.exists(name)]
 
+@pytest.mark.parametrize("name", [name for name in QUERIES if sql.exists(name)])
+def test_matches_sql_on_shop_data_awkward_data_and_no_data(spark, awkward_dir, empty_dir, name):
+    def compare(folder: str) -> None:
+        expected = expected_rows(name, folder)
+        assert (expected.num_rows == 0) == (folder == empty_dir)
+        assert_same_rows(QUERIES[name](spark, folder), expected)
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_matches_sql_on_shop_data(spark, name):
-    folder = data_dir("sf0.01")
-    assert_same_rows(QUERIES[name](spark, folder), expected_rows(name, folder))
+    concurrently(spark, compare, [data_dir("sf0.01"), awkward_dir, empty_dir])
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_matches_sql_on_awkward_data(spark, awkward_dir, name):
-    expected = expected_rows(name, awkward_dir)
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
+@pytest.mark.parametrize("name", [name for name in QUERIES if not sql.exists(name)])
+def test_other_queries_give_no_rows_on_no_data(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []

@@ -61,14 +61,15 @@ def test_results_do_not_depend_on_how_keys_are_split(spark, awkward_dir, partiti
 
 
 def test_one_key_with_lopsided_order_values_is_summed_by_all_tasks(spark, large):
-    entries = spark.range(40_000).selectExpr("IF(id = 0, -9000000000000000000L, id * id) AS seq", "'k' AS key", "1L AS one")
+    entries = spark.range(40_000).selectExpr(f"IF(id = 0, {-(2**62)}, id * id) AS seq", "'k' AS key", "1L AS one")
     summed = running_sums(entries, "one", "seq", {"so_far": "key"})
     assert [so_far for _, so_far in rows(summed, "seq", "so_far")] == list(range(1, 40_001))
     assert largest_task_share(summed) < 0.2
 
 
 def test_the_history_of_one_id_is_built_by_many_tasks(spark, large):
-    history = version_history(frame(spark, FEED, (sale(n, amount=float(n // 3)) for n in range(6000))), min_split_rows=100)
+    sales = frame(spark, FEED, (sale(n, amount=float(n // 3)) for n in range(6000)))
+    history = version_history(sales, min_split_rows=100)
     assert rows(history, "version", "from_seq", "arrivals") == [(n + 1, 3 * n, 3) for n in range(2000)]
     assert largest_task_share(history) < 0.4
 
@@ -117,7 +118,8 @@ def test_running_totals_survive_tasks_that_fail_and_run_again(spark, awkward_dir
 
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query.__module__ in READ_ONLY_MODULES])
 def test_no_plan_joins_everything_with_everything_or_leaves_the_jvm(spark, awkward_dir, plan_of, name):
-    assert not re.search("CartesianProduct|NestedLoop|Python|InPandas|InArrow", plan_of(QUERIES[name](spark, awkward_dir)))
+    plan = plan_of(QUERIES[name](spark, awkward_dir))
+    assert not re.search("CartesianProduct|NestedLoop|Python|InPandas|InArrow", plan)
 
 
 def test_totals_read_four_columns_and_shuffle_only_partial_sums(spark, awkward_dir, plan_of):
@@ -134,7 +136,8 @@ def test_superseded_versions_are_dropped_ahead_of_the_shuffle(spark, awkward_dir
 
 @pytest.mark.parametrize("decoder", [decode, decode_with_repairs])
 def test_a_message_is_parsed_once_by_code_that_the_jvm_compiles(spark, awkward_dir, plan_of, decoder):
-    lamps = accepted(for_storage(decoder(read_messages(spark, awkward_dir)))).where("product_name = 'lamp' AND msg_offset > 5")
+    transactions = accepted(for_storage(decoder(read_messages(spark, awkward_dir))))
+    lamps = transactions.where("product_name = 'lamp' AND msg_offset > 5")
     plan = plan_of(lamps)
     assert plan.count("from_json(StructField(items") == 1
     assert "GreaterThan(msg_offset,5)" in plan

@@ -18,7 +18,8 @@ from tillroll.settings import Search
 from tillroll.sinks.search import DocumentsRefused, SearchIndex, post_bulk
 
 # The address and the key are made up for the test.
-SEARCH = Search("http://search.invalid:9200/", authorization="ApiKey made-up", connections=2, batch_size=3, retry_seconds=0)
+ADDRESS, KEY = "http://search.invalid:9200/", "ApiKey made-up"
+SEARCH = Search(ADDRESS, authorization=KEY, connections=2, batch_size=3, retry_seconds=0)
 
 
 def answer(*statuses: int) -> dict:
@@ -40,8 +41,9 @@ def test_executors_send_batches_with_versions_that_follow_arrival(spark, tmp_pat
         lines = [json.loads(line) for line in path.read_text().splitlines()]
         assert path.read_text().endswith("\n") and len(lines) <= 2 * SEARCH.batch_size
         for action, document in zip(lines[::2], lines[1::2], strict=True):
-            versions[action["index"].pop("version")] = document["transactionId"]
-            assert action["index"] == {"_index": "shop", "_id": document["transactionId"], "version_type": "external_gte"}
+            target, name = action["index"], document["transactionId"]
+            versions[target.pop("version")] = name
+            assert target == {"_index": "shop", "_id": name, "version_type": "external_gte"}
     assert [versions[version] for version in sorted(versions)] == [f"t{n}" for n in range(10)]
 
 
@@ -71,7 +73,7 @@ def test_the_http_request(monkeypatch):
     sent = []
     monkeypatch.setattr(urllib.request, "urlopen", lambda request, timeout: sent.append(request) or io.BytesIO(b"{}"))
     assert post_bulk(SEARCH, b"body\n") == {}
-    assert (sent[0].get_method(), sent[0].full_url, sent[0].data) == ("POST", "http://search.invalid:9200/_bulk", b"body\n")
+    assert (sent[0].get_method(), sent[0].full_url, sent[0].data) == ("POST", f"{ADDRESS}_bulk", b"body\n")
     assert sent[0].headers == {"Content-type": "application/x-ndjson", "Authorization": SEARCH.authorization}
 
 

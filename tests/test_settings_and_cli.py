@@ -8,9 +8,7 @@ from tests.support import assert_same_rows, data_dir, expected_rows, rows
 from tillroll import session
 from tillroll.catalog import JOBS, QUERIES
 from tillroll.cli import main
-from tillroll.schemas import TRANSACTIONS
 from tillroll.settings import SettingsError, load_settings
-from tillroll.sinks.targets import folder_table
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
 
@@ -59,16 +57,20 @@ def test_list_describes_every_job_and_query(capsys):
 
 
 def test_query_writes_its_result(spark, tmp_path):
-    main(["query", "sales_per_month", data_dir("sf0.001"), "--output", str(tmp_path / "result")])
-    assert_same_rows(spark.read.parquet(str(tmp_path / "result")), expected_rows("sales_per_month", data_dir("sf0.001")))
+    folder, result = data_dir("sf0.001"), str(tmp_path / "result")
+    main(["query", "sales_per_month", folder, "--output", result])
+    assert_same_rows(spark.read.parquet(result), expected_rows("sales_per_month", folder))
 
 
-def test_run_starts_the_sales_stream_from_a_settings_file(spark, tmp_path, monkeypatch):
+def test_run_starts_the_sales_stream_from_a_settings_file(spark, tmp_path, monkeypatch, capsys):
     monkeypatch.setenv("MESSAGES", f"{data_dir('sf0.001')}/txn_messages.parquet")
     monkeypatch.setenv("OUTPUT", str(tmp_path))
     main(["run", "sales_stream", str(EXAMPLES / "local.toml")])
-    stored = folder_table(spark, load_settings(EXAMPLES / "local.toml"), TRANSACTIONS).read()
+    main(["table", "transactions", str(EXAMPLES / "local.toml"), "--output", f"{tmp_path}/copy"])
+    stored = spark.read.parquet(f"{tmp_path}/copy")
     assert rows(stored) == rows(expected_rows("last_messages", data_dir("sf0.001")), *stored.columns)
+    main(["parts", f"{tmp_path}/transactions"])
+    assert spark.read.parquet(*capsys.readouterr().out.split()).count() == stored.count()
 
 
 def test_a_missing_setting_ends_the_command_with_a_message(spark, tmp_path, capsys):

@@ -68,7 +68,8 @@ def test_an_upsert_replaces_whole_rows_and_can_be_repeated(spark, open_table):
 
 
 def test_the_last_arrival_wins_in_any_order_of_writing(spark, open_table):
-    versions = [(1.0, "2024-01-01", 5, 9), (2.0, "2024-01-02", 0, 8), (3.0, "2024-01-02", 1, 2), (4.0, "2024-01-02", 1, 3)]
+    early, late = "2024-01-01", "2024-01-02"
+    versions = [(1.0, early, 5, 9), (2.0, late, 0, 8), (3.0, late, 1, 2), (4.0, late, 1, 3)]
     orders = list(permutations(versions))
     open_table(TRANSACTIONS).create(frame(spark, TRANSACTION, [sale(0, "0", 99.0)]))
     for step in range(len(versions)):
@@ -86,7 +87,8 @@ def test_a_row_without_a_message_replaces_one_from_a_message(spark, open_table):
 
 
 def test_keys_that_differ_in_trailing_spaces_stay_apart(spark, open_table):
-    totals = [{"transaction_date": date(2024, 1, 1), "category": name, "total_sales": 1.0} for name in ("", " ", "a", "a ")]
+    total = {"transaction_date": date(2024, 1, 1), "total_sales": 1.0}
+    totals = [total | {"category": name} for name in ("", " ", "a", "a ")]
     table = open_table(SALES_PER_CATEGORY)
     table.create(frame(spark, SALES_PER_CATEGORY.schema, totals))
     table.write(frame(spark, SALES_PER_CATEGORY.schema, [totals[2] | {"total_sales": None}]))
@@ -121,7 +123,8 @@ class TestFolderTable:
     def test_a_replayed_batch_takes_the_place_of_its_first_run(self, spark, tmp_path):
         log = replace(COUNTERS, key=())
         for number, value in ((0, 10), (1, 11), (1, 12), (2, 13), (2, 14)):
-            FolderTable(spark, str(tmp_path), log, max_parts=2).write(counters(spark, range(1), value), Batch("q", number))
+            restarted = FolderTable(spark, str(tmp_path), log, max_parts=2)
+            restarted.write(counters(spark, range(1), value), Batch("q", number))
         table = FolderTable(spark, str(tmp_path), log)
         assert rows(table.read(), "value") == [(10,), (12,), (14,)]
         assert rows(table.read(before=Batch("q", 2)), "value") == [(10,), (12,)]

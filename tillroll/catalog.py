@@ -1,4 +1,4 @@
-"""Every job and every ready-made query, by name."""
+"""Every job, every table that a job keeps and every ready-made query, by name."""
 
 import inspect
 from collections.abc import Callable
@@ -7,8 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.batch.backfill import run_backfill, run_restore
 from tillroll.batch.exports import run_archive_export, run_bulk_export
-from tillroll.batch.ingest import run_ingest, run_quarantine, run_recovery, run_strict_ingest
+from tillroll.batch.ingest import (
+    DECODED,
+    QUARANTINE,
+    RECOVERED,
+    run_ingest,
+    run_quarantine,
+    run_recovery,
+    run_strict_ingest,
+)
 from tillroll.batch.upsert import run_day_refresh, run_upsert
+from tillroll.operators.sessions import SESSIONS
 from tillroll.plans import (
     audits,
     exports,
@@ -20,19 +29,20 @@ from tillroll.plans import (
     totals,
     transactions,
 )
+from tillroll.schemas import INDEX, REJECTED_ROWS, TRANSACTIONS, UNPRICED_CHECKOUTS, TableSpec
 from tillroll.settings import Settings
-from tillroll.streaming.change_feed import run_change_feed
-from tillroll.streaming.heavy_hitters import run_heavy_hitters
+from tillroll.streaming.change_feed import RUNNING_SALES, run_change_feed
+from tillroll.streaming.heavy_hitters import HEAVY_HITTERS, run_heavy_hitters
 from tillroll.streaming.landing import run_landing
-from tillroll.streaming.net_sales import run_net_sales
+from tillroll.streaming.net_sales import NET_SALES, run_net_sales
 from tillroll.streaming.publish import run_publisher
-from tillroll.streaming.resends import run_resend_filter
+from tillroll.streaming.resends import FIRST_SENDINGS, run_resend_filter
 from tillroll.streaming.sales import run_sales_stream
-from tillroll.streaming.screening import run_screening
+from tillroll.streaming.screening import PURCHASE_SCORES, run_screening
 from tillroll.streaming.sessions import run_sessions
-from tillroll.streaming.sliding import run_sliding_sales
+from tillroll.streaming.sliding import SLIDING_SALES, run_sliding_sales
 from tillroll.streaming.text_log import run_text_log
-from tillroll.streaming.totals import run_feed_totals
+from tillroll.streaming.totals import LIVE_TOTALS, TOTAL_UPDATES, run_feed_totals
 
 JOBS: dict[str, Callable[[SparkSession, Settings], DataFrame | None]] = {
     "sales_stream": run_sales_stream,
@@ -59,6 +69,15 @@ JOBS: dict[str, Callable[[SparkSession, Settings], DataFrame | None]] = {
     "archive_export": run_archive_export,
 }
 
+TABLES: dict[str, TableSpec] = {
+    spec.name: spec
+    for spec in (
+        *(TRANSACTIONS, INDEX, *LIVE_TOTALS, TOTAL_UPDATES),
+        *(DECODED, QUARANTINE, RECOVERED, REJECTED_ROWS, UNPRICED_CHECKOUTS),
+        *(RUNNING_SALES, NET_SALES, FIRST_SENDINGS, SLIDING_SALES, SESSIONS, HEAVY_HITTERS, PURCHASE_SCORES),
+    )
+}
+
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
     for module in (totals, transactions, ingest, exports, message_streams, feed_streams, audits, reports, models)

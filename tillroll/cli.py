@@ -1,13 +1,16 @@
-"""Run a sales job from a settings file, or a ready-made query on a data folder."""
+"""Run a sales job from a settings file, look at its tables, or run a ready-made query on a data folder."""
 
 import argparse
 import inspect
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 from tillroll.batch.ingest import InvalidMessage
-from tillroll.catalog import JOBS, QUERIES
+from tillroll.catalog import JOBS, QUERIES, TABLES
 from tillroll.session import open_session
 from tillroll.settings import SettingsError, load_settings
+from tillroll.sinks.targets import folder_table
 from tillroll.sinks.versions import VersionedFolder
 
 
@@ -15,33 +18,43 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     arguments = parser.parse_args(argv)
     try:
-        arguments.command(arguments)
-    except (SettingsError, InvalidMessage) as error:
+        result = arguments.command(arguments)
+    except (SettingsError, InvalidMessage, FileNotFoundError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
+    if result is not None and arguments.output:
+        result.write.parquet(arguments.output)
+    elif result is not None:
+        result.show(arguments.rows, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
+    with_result = argparse.ArgumentParser(add_help=False)
+    with_result.add_argument("--output", help="write the whole result as Parquet to this new folder")
+    with_result.add_argument("--rows", type=int, default=20, help="otherwise, show this many of its rows")
+
     parser = argparse.ArgumentParser(prog="tillroll", description=__doc__)
     commands = parser.add_subparsers(required=True)
-
     commands.add_parser("list", help="list the jobs and queries").set_defaults(command=_list)
 
-    run = commands.add_parser("run", help="run a job")
+    run = commands.add_parser("run", parents=[with_result], help="run a job")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("settings", metavar="SETTINGS", help="TOML file")
-    run.add_argument("--rows", type=int, default=50, help="rows to show of a job's report")
     run.set_defaults(command=_run)
 
-    query = commands.add_parser("query", help="run a query on a data folder")
+    table = commands.add_parser("table", parents=[with_result], help="read a table in a job's output folder")
+    table.add_argument("table", choices=TABLES, metavar="TABLE")
+    table.add_argument("settings", metavar="SETTINGS", help="TOML file")
+    table.set_defaults(command=_table)
+
+    query = commands.add_parser("query", parents=[with_result], help="run a query on a data folder")
     query.add_argument("query", choices=QUERIES, metavar="QUERY")
     query.add_argument("data_dir", metavar="DATA_DIR")
-    query.add_argument("--output", help="write the whole result as Parquet to this new folder")
-    query.add_argument("--rows", type=int, default=20, help="rows to show otherwise")
     query.set_defaults(command=_query)
 
-    superseded = commands.add_parser("superseded", help="list the parts of a table or export that can be removed")
-    superseded.add_argument("folder", metavar="FOLDER")
-    superseded.set_defaults(command=_superseded)
+    parts = commands.add_parser("parts", help="list the subfolders that now make up a table or an export")
+    parts.add_argument("folder", metavar="FOLDER")
+    parts.add_argument("--superseded", action="store_true", help="list those that can be removed instead")
+    parts.set_defaults(command=_parts)
     return parser
 
 
@@ -52,21 +65,23 @@ def _list(arguments: argparse.Namespace) -> None:
             print(f"  {name:<30}{inspect.getdoc(function).splitlines()[0].replace('``', '')}")
 
 
-def _run(arguments: argparse.Namespace) -> None:
+def _run(arguments: argparse.Namespace) -> DataFrame | None:
     settings = load_settings(arguments.settings)
-    report = JOBS[arguments.job](open_session(f"tillroll {arguments.job}"), settings)
-    if report is not None:
-        report.show(arguments.rows, truncate=False)
+    return JOBS[arguments.job](open_session(f"tillroll {arguments.job}"), settings)
 
 
-def _query(arguments: argparse.Namespace) -> None:
-    result = QUERIES[arguments.query](open_session(f"tillroll {arguments.query}"), arguments.data_dir)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(arguments.rows, truncate=False)
+def _table(arguments: argparse.Namespace) -> DataFrame:
+    table = folder_table(open_session(), load_settings(arguments.settings), TABLES[arguments.table])
+    if not table.folder.exists():
+        raise FileNotFoundError(f"there is no table in {table.folder.root.path}")
+    return table.read()
+
+
+def _query(arguments: argparse.Namespace) -> DataFrame:
+    return QUERIES[arguments.query](open_session(f"tillroll {arguments.query}"), arguments.data_dir)
 
 
-def _superseded(arguments: argparse.Namespace) -> None:
-    for path in VersionedFolder(open_session(), arguments.folder).superseded_paths():
+def _parts(arguments: argparse.Namespace) -> None:
+    folder = VersionedFolder(open_session(), arguments.folder)
+    for path in folder.superseded_paths() if arguments.superseded else folder.current_paths():
         print(path)

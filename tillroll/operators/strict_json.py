@@ -45,7 +45,7 @@ def with_fields(rows: DataFrame, text: str, fields: Mapping[str, str]) -> DataFr
 
 
 def explode_members(rows: DataFrame, text: str) -> DataFrame:
-    """One row per distinct member where ``text`` is a JSON object, with ``member_name`` and its last ``member_token``."""
+    """Where ``text`` is a JSON object, one row per distinct ``member_name``, with its last ``member_token``."""
     objects = _parsed(rows, text, "map<string, string>").selectExpr(
         *rows.columns, f"IF(json_kind = '{OBJECT}', json_value, NULL) AS members", "map_keys(json_value) AS names"
     )

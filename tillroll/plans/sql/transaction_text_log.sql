@@ -7,7 +7,8 @@ SELECT seq,
        || coalesce(regexp_replace(strftime(transaction_date, '%Y-%m-%d %H:%M:%S.%f'), '0{1,5}$', ''), 'null')
        || ', payMethod=' || texts[7] || '}' AS line
 FROM (
-    SELECT *, list_transform([transaction_id, product_id, product_name, product_brand, currency, customer_id, pay_method],
+    SELECT *, list_transform([transaction_id, product_id, product_name, product_brand, currency, customer_id,
+                              pay_method],
                              lambda text: chr(39) || coalesce(text, 'null') || chr(39)) AS texts
     FROM {{spelled_sales}}
 )

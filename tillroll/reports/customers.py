@@ -48,7 +48,7 @@ def cohort_retention(transactions: DataFrame) -> DataFrame:
     return (
         months.groupBy("cohort_month", F.expr(f"{months_since} AS months_since"))
         .agg(F.count("*").alias("customers"), total_sales())
-        .withColumn("cohort_size", F.first("customers").over(Window.partitionBy("cohort_month").orderBy("months_since")))
+        .withColumn("cohort_size", F.max("customers").over(Window.partitionBy("cohort_month")))
         .selectExpr(
             "cohort_month",
             "months_since",

@@ -1,5 +1,6 @@
 """Starting, awaiting and stopping the streaming queries that make up a job."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,9 @@ from tillroll.sources.parquet import stream_table
 
 _QUERY_ID = "sql.streaming.queryId"
 
+# A query copies the session's options as it starts, so jobs that share a session take turns to set them.
+_STARTING = threading.Lock()
+
 # Sales count however late they come, so state never expires and belongs on disk, not on the heap.
 _STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -62,7 +66,7 @@ class Streams:
         checkpoint = settings.state_path(name)
         trigger = {"processingTime": settings.interval} if settings.follow else {"availableNow": True}
         writer = writer.queryName(checkpoint).option("checkpointLocation", checkpoint).trigger(**trigger)
-        with session_options(self.spark, self._options(checkpoint)):
+        with _STARTING, session_options(self.spark, self._options(checkpoint)):
             self.queries.append(writer.start())
 
     def for_each_batch(self, name: str, rows: DataFrame, handle: Callable[[DataFrame, Batch], object]) -> None:

@@ -27,9 +27,9 @@ def run_text_log(spark: SparkSession, settings: Settings) -> None:
     """
     with Streams(spark, settings) as streams:
         feed = streams.read_input(FEED)
-        records = feed.select("seq", log_line().alias("line"))
+        records = feed.select("seq", log_line().alias("line")).writeStream
         start_text_log(streams, feed)
-        streams.start(LOG_RECORDS, records.writeStream.format("parquet").option("path", settings.output_path(LOG_RECORDS)))
+        streams.start(LOG_RECORDS, records.format("parquet").option("path", settings.output_path(LOG_RECORDS)))
 
 
 def read_log_records(spark: SparkSession, settings: Settings) -> DataFrame:
