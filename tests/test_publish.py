@@ -14,9 +14,12 @@ from tests.support import (
     deliver,
     expected_rows,
     forget_last_commits,
+    frame,
     in_slices,
+    message,
     read_records,
     rows,
+    sale,
 )
 from tillroll.plans.exports import publish_transactions
 from tillroll.schemas import CHECKOUT, MESSAGE, MESSAGES_PER_CATEGORY, UNPRICED_CHECKOUTS
@@ -25,7 +28,7 @@ from tillroll.sinks import topic as topic_sink
 from tillroll.sinks.targets import folder_table
 from tillroll.sources import topic as topic_source
 from tillroll.sources.parquet import read_table
-from tillroll.streaming.publish import run_publisher
+from tillroll.streaming.publish import publish, run_publisher
 from tillroll.streaming.sales import run_sales_stream
 
 MESSAGE_FIELDS = [
@@ -87,6 +90,15 @@ def test_publisher_and_consumer_each_resume(spark, tmp_path, awkward_dir):
     assert {partition for _, partition in routes} == {0, 1, 2}
 
 
+def test_offsets_go_on_from_the_messages_already_in_the_folder(spark, tmp_path):
+    topic = Topic(folder=f"{tmp_path}/topic", partitions=1)
+    deliver(topic.folder, MESSAGE, [message(41, "null")])
+    checkouts = frame(spark, CHECKOUT, [sale(0, time=None)]).coalesce(1)
+    for _ in range(2):
+        publish(checkouts, Settings(f"{tmp_path}/output", topic=topic))
+    assert rows(read_table(spark, topic.folder, MESSAGE), "msg_offset") == [(41,), (42,), (43,)]
+
+
 def test_kafka_options():
     options = {"kafka.acks": "all", "maxOffsetsPerTrigger": 9}
     topic = Topic(servers="broker.invalid:9092", start="latest", options=options)

@@ -1,5 +1,6 @@
 """The jobs on the message stream, with many batches, restarts and failures."""
 
+import os
 from collections import Counter
 from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
@@ -19,6 +20,7 @@ from tests.support import (
     read_records,
     rows,
     sale,
+    write_file,
 )
 from tillroll import schemas
 from tillroll.operators.decode import quarantined
@@ -141,6 +143,22 @@ def test_starting_at_the_end_skips_the_backlog_only_once(spark, days_only):
     assert day_totals(spark, days_only) == [(DAY, 5.0)]
 
 
+def test_a_file_that_was_written_long_ago_is_still_read(spark, days_only):
+    deliver(days_only.topic.folder, MESSAGE, [message(1, sale(1))])
+    run_sales_stream(spark, days_only)
+    os.utime(write_file(Path(days_only.topic.folder, "old.parquet"), MESSAGE, [message(2, sale(2))]), (1e9, 1e9))
+    run_sales_stream(spark, days_only)
+    assert day_totals(spark, days_only) == [(DAY, 20.0)]
+
+
+def test_endless_copies_of_one_message_never_reach_the_shuffle(spark, days_only):
+    deliver(days_only.topic.folder, MESSAGE, [message(1, sale(1)), message(2, sale(2))] * 15_000)
+    with Streams(spark, days_only) as streams:
+        start_sales_stream(streams)
+    assert day_totals(spark, days_only) == [(DAY, 20.0)]
+    assert streams.queries[0].lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_target_added_later_catches_up(spark, days_only):
     deliver(days_only.topic.folder, MESSAGE, [message(1, sale(1))])
     run_sales_stream(spark, replace(days_only, targets=[]))

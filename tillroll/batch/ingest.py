@@ -58,8 +58,9 @@ def run_recovery(spark: SparkSession, settings: Settings) -> None:
     if Location(spark, settings.output_path(INGESTED)).exists():
         quarantine.write(quarantined(read_verdicts(spark, settings)))
     held = quarantine.read()
-    recovered = folder_table(spark, settings, RECOVERED).write(accepted(decode_with_repairs(held)))
-    quarantine.write(held.join(recovered, list(POSITION), "left_semi"), delete_where="true")
+    recovered = folder_table(spark, settings, RECOVERED)
+    recovered.write(accepted(decode_with_repairs(held)))
+    quarantine.write(held.join(recovered.read_last_write(), list(POSITION), "left_semi"), delete_where="true")
 
 
 def run_strict_ingest(spark: SparkSession, settings: Settings) -> DataFrame:
@@ -73,11 +74,15 @@ def run_strict_ingest(spark: SparkSession, settings: Settings) -> DataFrame:
     # There is at most one stop per log partition, however long the log.
     messages = read_table(spark, path, MESSAGE).join(F.broadcast(stops.drop("reason")), "msg_partition", "left")
     before_stop = messages.where("stop_offset IS NULL OR msg_offset < stop_offset")
-    written = folder_table(spark, settings, DECODED).write(accepted(decode(before_stop.distinct())))
+    decoded = folder_table(spark, settings, DECODED)
+    decoded.write(accepted(decode(before_stop.distinct())))
 
     if settings.strict and (stop := stops.orderBy("msg_partition").first()):
         raise InvalidMessage(f"partition {stop.msg_partition}, offset {stop.stop_offset}: {stop.reason}")
+    return _partition_report(messages, decoded.read_last_write())
 
+
+def _partition_report(messages: DataFrame, written: DataFrame) -> DataFrame:
     taken = written.groupBy("msg_partition").agg(
         F.count("*").alias("accepted"), money_sum("total_amount").alias("accepted_sales")
     )

@@ -135,18 +135,27 @@ def misrouted_transactions(messages: DataFrame) -> DataFrame:
 def field_usage(messages: DataFrame) -> DataFrame:
     """Which top-level fields the senders use with which JSON type, how often, and from when to when.
 
-    Every message that is a JSON object counts, valid transaction or not.
+    Every message that is a JSON object counts, valid transaction or not. Messages are counted as one bit per
+    offset, so copies count once without the raw messages being shuffled.
     """
-    declared = ", ".join(f"'{field.json_name}'" for field in FIELDS)
+    declared = F.col("field_name").isin([field.json_name for field in FIELDS])
     return (
-        strict_json.explode_members(messages.select(*ARRIVAL, "msg_value").distinct(), MESSAGE_TEXT)
-        .groupBy(F.expr("member_name AS field_name"), F.expr(f"{strict_json.json_type('member_token')} AS json_type"))
+        strict_json.explode_members(messages, MESSAGE_TEXT)
+        .groupBy(
+            F.expr("member_name AS field_name"),
+            F.expr(f"{strict_json.json_type('member_token')} AS json_type"),
+            "msg_partition",
+            F.shiftright("msg_offset", 6),
+        )
         .agg(
-            F.count("*").alias("messages"),
+            F.expr("bit_or(shiftleft(1L, INT(msg_offset & 63))) AS offsets"),
             F.min("msg_time").alias("first_seen"),
             F.max("msg_time").alias("last_seen"),
         )
-        .selectExpr(
-            "field_name", "json_type", f"field_name IN ({declared}) AS declared", "messages", "first_seen", "last_seen"
+        .groupBy("field_name", "json_type", declared.alias("declared"))
+        .agg(
+            F.sum(F.bit_count("offsets")).alias("messages"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
     )

@@ -53,22 +53,26 @@ def rolled_up(category_totals: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def all_totals(sales: DataFrame) -> DataFrame:
-    """The three totals in one pass over ``sales``, as (target, row_key, total_sales)."""
-    level = F.expr(
+def totals_by_target(sales: DataFrame) -> DataFrame:
+    """The rows of all three totals tables from one pass over ``sales``; ``target`` names each row's table."""
+    target = F.expr(
         f"""CASE WHEN grouping(category) = 0 THEN '{SALES_PER_CATEGORY.name}'
                  WHEN grouping(transaction_date) = 0 THEN '{SALES_PER_DAY.name}'
                  ELSE '{SALES_PER_MONTH.name}' END AS target"""
     )
-    row_key = " ".join(f"WHEN '{name}' THEN {key}" for name, key in _ROW_KEYS.items())
     return (
         bookings(sales)
         .groupingSets([spec.key for spec in TOTALS], "transaction_date", "category", "year", "month")
-        .agg(level, total_sales())
-        .selectExpr("target", f"CASE target {row_key} END AS row_key", "total_sales")
+        .agg(target, total_sales())
     )
 
 
+def all_totals(sales: DataFrame) -> DataFrame:
+    """``totals_by_target`` as (target, row_key, total_sales)."""
+    row_key = " ".join(f"WHEN '{name}' THEN {key}" for name, key in _ROW_KEYS.items())
+    return totals_by_target(sales).selectExpr("target", f"CASE target {row_key} END AS row_key", "total_sales")
+
+
 def listed(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of the category, day and month tables, given in that order, as (target, row_key, total_sales)."""
     return reduce(

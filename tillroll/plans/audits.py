@@ -52,7 +52,7 @@ def day_total_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The field names and JSON types that senders use, and since when."""
-    return log_health.field_usage(read_messages(spark, data_dir))
+    return log_health.field_usage(read_messages(spark, data_dir, spread=True))
 
 
 def daily_ingest_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ from tillroll.settings import SettingsError
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+_MIN_CLUSTER_CORES = 64
+
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # The queries of one job generate more classes than the default holds, and would compile them for every batch.
@@ -37,13 +39,15 @@ def is_single_process(spark: SparkSession) -> bool:
     return spark.conf.get("spark.master").partition("[")[0] == "local"
 
 
+def expected_cores(spark: SparkSession) -> int:
+    """The cores to plan for. A cluster's executors may not all have started yet, hence the floor."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_single_process(spark) else max(cores, _MIN_CLUSTER_CORES)
+
+
 def partition_count(spark: SparkSession) -> int:
     """The number of partitions for a shuffle that Spark cannot resize as it runs."""
-    configured = spark.conf.get(SHUFFLE_PARTITIONS, None)
-    if configured:
-        return int(configured)
-    cores = spark.sparkContext.defaultParallelism
-    return cores if is_single_process(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or expected_cores(spark))
 
 
 @contextmanager

@@ -30,6 +30,7 @@ class FolderTable:
         self.spec = spec
         self.folder = VersionedFolder(spark, path)
         self._max_parts = max_parts
+        self._last_written: list[str] = []
         self._arrival = ARRIVAL_TYPES if spec.follows_arrival else {}
         bookkeeping = schema_of(**self._arrival, _version=BIGINT, _deleted=BOOLEAN) if spec.key else []
         self._file_schema = StructType([*spec.schema, *bookkeeping])
@@ -40,18 +41,18 @@ class FolderTable:
             parts = [] if initial is None else [self._write_part(self._for_file(initial))]
             self.folder.publish(parts, Version())
 
-    def write(self, rows: DataFrame, batch: Batch | None = None, delete_where: str = "false") -> DataFrame:
+    def write(self, rows: DataFrame, batch: Batch | None = None, delete_where: str = "false") -> None:
         """Upsert ``rows``, of which there is one per key, or append them if the table has no key.
 
         Rows that meet the SQL condition ``delete_where`` remove their key instead. Writing the same
-        ``batch`` again takes the place of its first write. Returns ``rows`` as read back from storage.
+        ``batch`` again takes the place of its first write.
         """
         if self._arrival and "msg_time" not in rows.columns:
             rows = rows.selectExpr("*", f"{_NOW} AS msg_time")
         parent = self.folder.before(batch)
         part = self._write_part(self._for_file(rows, delete_where))
         self.folder.publish(self._folded([*parent.parts, part]), parent, batch)
-        return self._scan([part]).selectExpr(*self.spec.columns)
+        self._last_written = [part]
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole contents of the table."""
@@ -62,6 +63,10 @@ class FolderTable:
         rows = self._merged(self.folder.before(before).parts)
         return (rows.where("NOT _deleted") if self.spec.key else rows).selectExpr(*self.spec.columns)
 
+    def read_last_write(self) -> DataFrame:
+        """The rows that the last ``write`` through this object stored, which spares computing them again."""
+        return self._scan(self._last_written).selectExpr(*self.spec.columns)
+
     def _merged(self, parts: Sequence[str]) -> DataFrame:
         """The winning row of each key. Of the oldest and largest part, only keys written again are ranked."""
         key = list(self.spec.key)

@@ -1,5 +1,6 @@
 """Sending keyed messages to Kafka, or to a folder that stands in for a topic."""
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame
@@ -38,7 +39,8 @@ def _deliver(messages: DataFrame, topic: Topic, tag: str) -> None:
     """
     spark = messages.sparkSession
     folder = Location(spark, topic.folder)
-    deliveries = folder.names()
+    folder.make_folder()
+    deliveries = [name for name in folder.names() if re.match(r"\d{12}-", name)]
     if any(name.partition("-")[2] == tag for name in deliveries):
         return
     draft = folder / f"_draft-{uuid.uuid4().hex}"
@@ -57,9 +59,10 @@ def _next_number(deliveries: list[str]) -> int:
 
 
 def _next_offset(folder: Location, deliveries: list[str]) -> int:
-    """One past the highest offset, which is in the newest delivery that is not empty."""
-    for name in reversed(deliveries):
-        highest = read_table(folder.spark, f"{folder.path}/{name}", MESSAGE).agg(F.max("msg_offset")).first()[0]
+    """One past the highest offset, which is in the newest delivery that is not empty, or else in other files."""
+    for path in (*(f"{folder.path}/{name}" for name in reversed(deliveries)), folder.path):
+        messages = read_table(folder.spark, path, MESSAGE)
+        highest = messages.agg(F.max("msg_offset")).first()[0] if messages.inputFiles() else None
         if highest is not None:
             return highest + 1
     return 0

@@ -11,6 +11,9 @@ from tillroll.files import Location
 # Parquet writers close a row group at about this size, and only one task can read a row group.
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
+# By default a stream would pass over a file that is moved in more than a week after it was written.
+_STREAM_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType, spread: bool = False) -> DataFrame:
     """The rows under ``path``.
@@ -35,7 +38,7 @@ def stream_table(
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **(options or {})).parquet(path)
+    return spark.readStream.schema(schema).options(**{**_STREAM_OPTIONS, **(options or {})}).parquet(path)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -40,4 +40,4 @@ def run_heavy_hitters(spark: SparkSession, settings: Settings) -> None:
     table = folder_table(spark, settings, HEAVY_HITTERS)
     with Streams(spark, settings) as streams:
         writer = heavy_hitters(countable(streams.read_input(FEED))).writeStream.outputMode("complete")
-        streams.start(table.spec.name, writer.foreachBatch(lambda rows, _: table.replace(rows)))
+        streams.start(table.spec.name, writer.foreachBatch(lambda rows, _: table.replace(rows)), few_keys=True)

@@ -42,8 +42,10 @@ def read_landed(spark: SparkSession, settings: Settings) -> DataFrame:
 def _land(archive: Location, messages: DataFrame, batch: Batch) -> None:
     fresh = messages.distinct()
     if folders := _folders_reached(archive, messages):
-        landed = archive.spark.read.schema(MESSAGE).parquet(*folders)
-        fresh = fresh.join(landed.select(*POSITION), list(POSITION), "left_anti")
+        # The semi join picks a small batch's positions out of the scan, so a day's folder is not shuffled.
+        landed = archive.spark.read.schema(MESSAGE).parquet(*folders).select(*POSITION)
+        known = landed.join(messages.select(*POSITION).distinct(), list(POSITION), "left_semi")
+        fresh = fresh.join(known, list(POSITION), "left_anti")
     # Rebalancing gives a quiet day one file and spreads a busy day over many tasks.
     writer = fresh.hint("rebalance", "landing_date").write.options(**_COMMIT_PER_TASK)
     writer.parquet(archive.path, mode="append", partitionBy="landing_date")

@@ -1,5 +1,6 @@
 """Starting, awaiting and stopping the streaming queries that make up a job."""
 
+import math
 import threading
 from collections.abc import Callable
 
@@ -8,12 +9,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillroll.files import Location
-from tillroll.session import SHUFFLE_PARTITIONS, partition_count, session_options
+from tillroll.session import SHUFFLE_PARTITIONS, expected_cores, partition_count, session_options
 from tillroll.settings import Settings
 from tillroll.sinks.versions import Batch
 from tillroll.sources.parquet import stream_table
 
+BatchHandler = Callable[[DataFrame, Batch], None]
+
 _QUERY_ID = "sql.streaming.queryId"
+_MAX_PARTITIONS_FOR_FEW_KEYS = 32
 
 # A query copies the session's options as it starts, so jobs that share a session take turns to set them.
 _STARTING = threading.Lock()
@@ -60,16 +64,19 @@ class Streams:
         """The configured input as a stream."""
         return stream_table(self.spark, self.settings.required("input"), schema, self.settings.input_options)
 
-    def start(self, name: str, writer: DataStreamWriter) -> None:
-        """Start a query whose checkpoint is kept under ``name``. Progress reports call it by that path."""
+    def start(self, name: str, writer: DataStreamWriter, few_keys: bool = False) -> None:
+        """Start a query whose checkpoint is kept under ``name``. Progress reports call it by that path.
+
+        Pass ``few_keys`` if the query's state does not grow with the number of rows.
+        """
         settings = self.settings
         checkpoint = settings.state_path(name)
         trigger = {"processingTime": settings.interval} if settings.follow else {"availableNow": True}
         writer = writer.queryName(checkpoint).option("checkpointLocation", checkpoint).trigger(**trigger)
-        with _STARTING, session_options(self.spark, self._options(checkpoint)):
+        with _STARTING, session_options(self.spark, self._options(checkpoint, few_keys)):
             self.queries.append(writer.start())
 
-    def for_each_batch(self, name: str, rows: DataFrame, handle: Callable[[DataFrame, Batch], object]) -> None:
+    def for_each_batch(self, name: str, rows: DataFrame, handle: BatchHandler, few_keys: bool = False) -> None:
         """Start a query that hands each micro-batch's new or changed rows to ``handle``.
 
         After a failure ``handle`` is given the same batch again.
@@ -78,7 +85,7 @@ class Streams:
         def run(batch_rows: DataFrame, number: int) -> None:
             handle(batch_rows, Batch(self.spark.sparkContext.getLocalProperty(_QUERY_ID), number))
 
-        self.start(name, rows.writeStream.outputMode("update").foreachBatch(run))
+        self.start(name, rows.writeStream.outputMode("update").foreachBatch(run), few_keys)
 
     def finish_stage(self) -> None:
         """Call before starting queries that read the output of those started so far, lest they end too early."""
@@ -94,8 +101,13 @@ class Streams:
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
 
-    def _options(self, checkpoint: str) -> dict[str, str]:
+    def _options(self, checkpoint: str, few_keys: bool) -> dict[str, str]:
         """The job's preferences, where the session states none of its own."""
         preferred = _STATE_OPTIONS | (_MOUNT_OPTIONS if Location(self.spark, checkpoint).is_mounted() else {})
         options = {name: value for name, value in preferred.items() if self.spark.conf.get(name, None) is None}
-        return options | {SHUFFLE_PARTITIONS: str(self.settings.state_partitions or partition_count(self.spark))}
+        return options | {SHUFFLE_PARTITIONS: str(self.settings.state_partitions or self._partitions(few_keys))}
+
+    def _partitions(self, few_keys: bool) -> int:
+        """Every partition of state costs files in every batch, so there is at most one per core."""
+        partitions = min(partition_count(self.spark), expected_cores(self.spark))
+        return min(math.ceil(partitions / 4), _MAX_PARTITIONS_FOR_FEW_KEYS) if few_keys else partitions

@@ -4,15 +4,11 @@ Every target has its own checkpoint and every write can be repeated without harm
 at any point, also between two targets' writes.
 """
 
-from collections.abc import Sequence
-from contextlib import nullcontext
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.documents import as_documents
 from tillroll.operators.latest import latest_per_key
 from tillroll.schemas import ARRIVAL, INDEX, TRANSACTIONS
-from tillroll.session import cached
 from tillroll.settings import TEXT_LOG, Settings, SettingsError
 from tillroll.sinks.targets import Target, open_target
 from tillroll.sinks.versions import Batch
@@ -42,24 +38,20 @@ def start_sales_stream(streams: Streams) -> None:
         table.create()
 
     transactions = start_ingest(streams)
-    if by_id := [table for table in tables if table.spec in _BY_ID]:
-        start_latest_versions(streams, transactions, by_id)
     for table in tables:
-        if table.spec in LIVE_TOTALS:
-            start_totals(streams, transactions, table)
+        start = start_latest_versions if table.spec in _BY_ID else start_totals
+        start(streams, transactions, table)
     if TOTAL_UPDATES.name in wanted:
         start_total_updates(streams, transactions)
     if TEXT_LOG in wanted:
         start_text_log(streams, transactions)
 
 
-def start_latest_versions(streams: Streams, transactions: DataFrame, targets: Sequence[Target]) -> None:
-    """Upsert each batch's last version of every id. The targets themselves turn down an outdated one."""
+def start_latest_versions(streams: Streams, transactions: DataFrame, table: Target) -> None:
+    """Upsert each batch's last version of every id. The table itself turns down one that is outdated."""
 
     def upsert(rows: DataFrame, batch: Batch) -> None:
         latest = latest_per_key(rows, TRANSACTIONS.key, ARRIVAL)
-        with cached(latest) if len(targets) > 1 else nullcontext():
-            for target in targets:
-                target.write(as_documents(latest, *ARRIVAL) if target.spec == INDEX else latest)
+        table.write(as_documents(latest, *ARRIVAL) if table.spec == INDEX else latest)
 
-    streams.for_each_batch("_and_".join(target.spec.name for target in targets), transactions, upsert)
+    streams.for_each_batch(table.spec.name, transactions, upsert)
