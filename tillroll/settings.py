@@ -94,6 +94,8 @@ class Settings:
     database, search: where given, these take the keyed tables and the index instead of ``output``.
     targets: what the sales stream maintains.
     follow: keep running, with a micro-batch every ``interval``, instead of stopping once caught up.
+    ingested_retention: for how long, such as "7d", ingested files stay listed for new targets and for recovery.
+        Set it for a job that runs for months, as Spark rereads that list. By default they stay for good.
     console: also print each line of the text log.
     strict: end in an error at an invalid message, in jobs that stop at one.
     as_of: the moment at which history ends, for point-in-time recovery and for learning habits.
@@ -110,6 +112,7 @@ class Settings:
     targets: Sequence[str] = STANDARD_TARGETS
     follow: bool = False
     interval: str = "200 milliseconds"
+    ingested_retention: str | None = None
     console: bool = False
     strict: bool = False
     as_of: datetime | None = None

@@ -13,8 +13,8 @@ from pyspark.sql.types import StructType
 
 from tillroll.functions.times import EPOCH
 from tillroll.operators.latest import latest_per_key
-from tillroll.schemas import ARRIVAL, ARRIVAL_TYPES, BIGINT, BOOLEAN, TableSpec, schema_of
-from tillroll.sinks.versions import Batch, Version, VersionedFolder
+from tillroll.schemas import ARRIVAL_TYPES, BIGINT, BOOLEAN, TableSpec, schema_of
+from tillroll.sinks.versions import Batch, Part, Version, VersionedFolder
 from tillroll.sources.parquet import no_rows
 
 MAX_PARTS = 24
@@ -30,7 +30,7 @@ class FolderTable:
         self.spec = spec
         self.folder = VersionedFolder(spark, path)
         self._max_parts = max_parts
-        self._last_written: list[str] = []
+        self._last_written: list[Part] = []
         self._arrival = ARRIVAL_TYPES if spec.follows_arrival else {}
         bookkeeping = schema_of(**self._arrival, _version=BIGINT, _deleted=BOOLEAN) if spec.key else []
         self._file_schema = StructType([*spec.schema, *bookkeeping])
@@ -67,25 +67,25 @@ class FolderTable:
         """The rows that the last ``write`` through this object stored, which spares computing them again."""
         return self._scan(self._last_written).selectExpr(*self.spec.columns)
 
-    def _merged(self, parts: Sequence[str]) -> DataFrame:
-        """The winning row of each key. Of the oldest and largest part, only keys written again are ranked."""
+    def _merged(self, parts: Sequence[Part]) -> DataFrame:
+        """The winning row of each key. Of the largest part, only rows whose key occurs in another are ranked."""
         key = list(self.spec.key)
         if not key or len(parts) < 2:
             return self._scan(parts)
-        oldest, newer = self._scan(parts[:1]), self._scan(parts[1:])
-        rewritten = newer.selectExpr(*key)
-        if self._arrival:
-            rivals = oldest.where("msg_time IS NOT NULL").join(rewritten, key, "left_semi")
-            newer = latest_per_key(newer.unionByName(rivals), key, [*ARRIVAL, "_version"])
-        elif len(parts) > 2:
-            newer = latest_per_key(newer, key, ["_version"])
-        return oldest.join(rewritten, key, "left_anti").unionByName(newer)
-
-    def _folded(self, parts: list[str]) -> list[str]:
-        """``parts``, after folding the newest into one if there are too many."""
+        if len(parts) == 2 and not self._arrival:
+            older, newer = (self._scan([part]) for part in parts)
+            return older.join(newer, key, "left_anti").unionByName(newer)
+        largest = max(parts, key=lambda part: part.size)
+        bulk, others = self._scan([largest]), self._scan([part for part in parts if part != largest])
+        rivals = bulk.join(others, key, "left_semi").unionByName(others)
+        winners = latest_per_key(rivals, key, [*self._arrival, "_version"])
+        return bulk.join(others, key, "left_anti").unionByName(winners)
+
+    def _folded(self, parts: list[Part]) -> list[Part]:
+        """If there are too many ``parts``, fold from the oldest one that is outweighed by those after it."""
         if len(parts) <= self._max_parts:
             return parts
-        sizes = [(self.folder.root / part).size() for part in parts]
+        sizes = [part.size for part in parts]
         first = next((i for i in range(len(parts) - 2) if sizes[i] <= sum(sizes[i + 1 :])), len(parts) - 2)
         rows = self._merged(parts[first:])
         if self.spec.key and first == 0:
@@ -93,6 +93,7 @@ class FolderTable:
         return [*parts[:first], self._write_part(rows.hint("rebalance"))]
 
     def _for_file(self, rows: DataFrame, delete_where: str = "false") -> DataFrame:
+        """``rows`` in the schema of the files. Arrival columns that they lack are null, which ranks lowest."""
         values = {
             **dict.fromkeys(self._arrival, "NULL"),
             **{column: column for column in (*rows.columns, *self.spec.columns)},
@@ -103,10 +104,10 @@ class FolderTable:
             *(f"CAST({values[f.name]} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._file_schema)
         )
 
-    def _write_part(self, rows: DataFrame) -> str:
+    def _write_part(self, rows: DataFrame) -> Part:
         return self.folder.write_part(rows.write.parquet)
 
-    def _scan(self, parts: Sequence[str]) -> DataFrame:
+    def _scan(self, parts: Sequence[Part]) -> DataFrame:
         if not parts:
             return no_rows(self.spark, self._file_schema)
         return self.spark.read.schema(self._file_schema).parquet(*map(self.folder.part_path, parts))

@@ -22,16 +22,25 @@ class Batch(NamedTuple):
     number: int
 
 
+class Part(NamedTuple):
+    """A subfolder that one write has filled, and its size in bytes."""
+
+    name: str
+    size: int
+
+
 class Version(NamedTuple):
     """A state of the folder. If a micro-batch made it, ``parent`` is the version which that batch built on."""
 
     number: int = -1
-    parts: Sequence[str] = ()
+    parts: Sequence[Part] = ()
     parent: int = -1
     batch: Batch | None = None
 
 
 class VersionedFolder:
+    """The versions of the folder ``path``, whatever the format of the files in it."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.root = Location(spark, path)
         self._notes = self.root / "_versions"
@@ -59,13 +68,14 @@ class VersionedFolder:
             version = self._load(version.parent)
         return version
 
-    def write_part(self, write: Callable[[str], None]) -> str:
-        """Have ``write`` fill a new path, and return the name of that part. It is unseen until published."""
+    def write_part(self, write: Callable[[str], None]) -> Part:
+        """Have ``write`` fill a new path. Readers do not see that part until it is published."""
         name = f"{self.current().number + 1:012d}-{uuid.uuid4().hex[:12]}"
-        write(self.part_path(name))
-        return name
+        folder = self.root / name
+        write(folder.path)
+        return Part(name, folder.size())
 
-    def publish(self, parts: Sequence[str], parent: Version, batch: Batch | None = None) -> None:
+    def publish(self, parts: Sequence[Part], parent: Version, batch: Batch | None = None) -> None:
         """Make ``parts`` the contents. Fails if another writer has moved the folder on from ``parent``."""
         if self.before(batch).number != parent.number:
             raise FileExistsError(f"another job has written to {self.root.path} in the meantime")
@@ -80,8 +90,8 @@ class VersionedFolder:
         self.publish([part], parent)
         return self.part_path(part)
 
-    def part_path(self, part: str) -> str:
-        return f"{self.root.path}/{part}"
+    def part_path(self, part: Part) -> str:
+        return f"{self.root.path}/{part.name}"
 
     def current_paths(self) -> list[str]:
         return [self.part_path(part) for part in self.current().parts]
@@ -89,9 +99,9 @@ class VersionedFolder:
     def superseded_paths(self) -> list[str]:
         """The parts that neither the newest version nor a replay of its batch needs, for retention to remove."""
         current = self.current()
-        needed = {*current.parts, *self._load(current.parent).parts}
+        needed = {part.name for part in (*current.parts, *self._load(current.parent).parts)}
         finished = (name for name in self.root.names() if name[:12].isdigit() and int(name[:12]) <= current.number)
-        return [self.part_path(name) for name in finished if name not in needed]
+        return [f"{self.root.path}/{name}" for name in finished if name not in needed]
 
     def _note(self, number: int) -> Location:
         return self._notes / f"{number:012d}.json"
@@ -99,5 +109,6 @@ class VersionedFolder:
     def _load(self, number: int) -> Version:
         if number < 0:
             return Version()
-        version = Version(**json.loads(self._note(number).read_text()))
-        return version._replace(batch=version.batch and Batch(*version.batch))
+        note = json.loads(self._note(number).read_text())
+        parts = tuple(Part(*part) for part in note["parts"])
+        return Version(number, parts, note["parent"], note["batch"] and Batch(*note["batch"]))

@@ -19,8 +19,11 @@ def start_ingest(streams: Streams) -> DataFrame:
     """Start decoding the configured topic, and return the stream of accepted transactions."""
     spark, path = streams.spark, streams.settings.output_path(INGESTED)
     verdicts = for_storage(decode(stream_messages(spark, streams.settings)))
-    streams.start(INGESTED, verdicts.writeStream.format("parquet").partitionBy("status").option("path", path))
-    streams.finish_stage()
+    writer = verdicts.writeStream.format("parquet").partitionBy("status").option("path", path)
+    if retention := streams.settings.ingested_retention:
+        writer = writer.option("retention", retention)
+    streams.start(INGESTED, writer)
+    streams.begin_second_stage()
     return accepted(spark.readStream.schema(VERDICTS).parquet(path))
 
 

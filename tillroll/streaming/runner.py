@@ -22,13 +22,14 @@ _MAX_PARTITIONS_FOR_FEW_KEYS = 32
 # A query copies the session's options as it starts, so jobs that share a session take turns to set them.
 _STARTING = threading.Lock()
 
-# Sales count however late they come, so state never expires and belongs on disk, not on the heap.
-_STATE_OPTIONS = {
+_OPTIONS = {
+    # Sales count however late they come, so state never expires and belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.pollingDelay": "100ms",
 }
 # On a mounted file system, Spark's default way of renaming a checkpoint file starts several shell commands.
 _MOUNT_OPTIONS = {
@@ -49,6 +50,7 @@ class Streams:
         self.spark = spark
         self.settings = settings
         self.queries: list[StreamingQuery] = []
+        self._first_stage: list[StreamingQuery] = []
 
     def __enter__(self) -> "Streams":
         return self
@@ -69,10 +71,8 @@ class Streams:
 
         Pass ``few_keys`` if the query's state does not grow with the number of rows.
         """
-        settings = self.settings
-        checkpoint = settings.state_path(name)
-        trigger = {"processingTime": settings.interval} if settings.follow else {"availableNow": True}
-        writer = writer.queryName(checkpoint).option("checkpointLocation", checkpoint).trigger(**trigger)
+        checkpoint = self.settings.state_path(name)
+        writer = writer.queryName(checkpoint).option("checkpointLocation", checkpoint).trigger(**self._trigger())
         with _STARTING, session_options(self.spark, self._options(checkpoint, few_keys)):
             self.queries.append(writer.start())
 
@@ -87,23 +87,33 @@ class Streams:
 
         self.start(name, rows.writeStream.outputMode("update").foreachBatch(run), few_keys)
 
-    def finish_stage(self) -> None:
-        """Call before starting queries that read the output of those started so far, lest they end too early."""
-        if not self.settings.follow:
-            self._wait()
+    def begin_second_stage(self) -> None:
+        """Declare that later queries read the output of those started so far, and must keep up until those end."""
+        self._first_stage = list(self.queries)
 
     def stop(self) -> None:
         for query in self.queries:
             query.stop()
 
     def _wait(self) -> None:
-        running = self.queries
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        running = self._first_stage or self.queries
+        second_stage = self.queries[len(running) :]
+        while running := [query for query in running if not query.awaitTermination(1)]:
+            for query in second_stage:
+                if error := query.exception():
+                    raise error
+        for query in second_stage:
+            query.processAllAvailable()
+
+    def _trigger(self) -> dict[str, str | bool]:
+        """A second stage takes each batch as soon as the first stage has written it."""
+        if self._first_stage:
+            return {"processingTime": "0 seconds"}
+        return {"processingTime": self.settings.interval} if self.settings.follow else {"availableNow": True}
 
     def _options(self, checkpoint: str, few_keys: bool) -> dict[str, str]:
         """The job's preferences, where the session states none of its own."""
-        preferred = _STATE_OPTIONS | (_MOUNT_OPTIONS if Location(self.spark, checkpoint).is_mounted() else {})
+        preferred = _OPTIONS | (_MOUNT_OPTIONS if Location(self.spark, checkpoint).is_mounted() else {})
         options = {name: value for name, value in preferred.items() if self.spark.conf.get(name, None) is None}
         return options | {SHUFFLE_PARTITIONS: str(self.settings.state_partitions or self._partitions(few_keys))}
 
