@@ -31,11 +31,12 @@ from tillroll.schemas import INDEX, MESSAGE, SALES_PER_DAY, TOTALS, TRANSACTIONS
 from tillroll.settings import STANDARD_TARGETS, TEXT_LOG, Settings, SettingsError, Topic
 from tillroll.sinks.folder_table import FolderTable
 from tillroll.sinks.targets import folder_table, open_target
+from tillroll.sources.parquet import read_table
 from tillroll.streaming.ingest import read_verdicts
 from tillroll.streaming.landing import ARCHIVE, read_landed, run_landing
 from tillroll.streaming.runner import Streams
 from tillroll.streaming.sales import run_sales_stream, start_sales_stream
-from tillroll.streaming.totals import TOTAL_UPDATES
+from tillroll.streaming.updates import TOTAL_UPDATES, parse_updates, updates_topic
 
 STATEMENTS = {
     TRANSACTIONS: "stream_upsert_transactions",
@@ -110,6 +111,18 @@ def test_an_empty_topic_still_gets_its_tables(spark, settings):
     assert all(folder_table(spark, settings, spec).folder.exists() for spec in STATEMENTS)
 
 
+def test_an_invalid_message_stops_a_strict_job_and_is_counted_by_a_lenient_one(spark, days_only):
+    deliver(days_only.topic.folder, MESSAGE, [message(1, sale(1)), message(2, "null"), message(3, "{}", partition=4)])
+    with pytest.raises(StreamingQueryException, match="partition 4, offset 3: missing_field"):
+        run_sales_stream(spark, replace(days_only, strict=True))
+    assert day_totals(spark, days_only) == []
+
+    with Streams(spark, replace(days_only, ingested_retention="7d")) as streams:
+        start_sales_stream(streams)
+    assert day_totals(spark, days_only) == [(DAY, 10.0)]
+    assert streams.queries[0].lastProgress.observedMetrics["verdicts"].asDict() == {"accepted": 1, "quarantined": 1}
+
+
 def test_an_unknown_target_is_refused(spark, settings):
     with pytest.raises(SettingsError, match="sales_per_week"):
         run_sales_stream(spark, replace(settings, targets=["sales_per_week"]))
@@ -180,8 +193,8 @@ def test_subscribers_get_the_new_value_of_each_total_that_a_batch_reached(spark,
     for offset, sold in enumerate(["2024-01-31", "2024-01-30"]):
         forget_last_commits(settings.state)
         deliver(settings.topic.folder, MESSAGE, [message(offset, sale(offset, time=sold))])
-        run_sales_stream(spark, replace(settings, targets=[TOTAL_UPDATES.name]))
-    assert rows(folder_table(spark, settings, TOTAL_UPDATES).read()) == [
+        run_sales_stream(spark, replace(settings, targets=[TOTAL_UPDATES]))
+    assert rows(parse_updates(read_table(spark, updates_topic(settings).folder, MESSAGE))) == [
         (0, "sales_per_category", "2024-01-31|lamp", 10.0),
         (0, "sales_per_day", "2024-01-31", 10.0),
         (0, "sales_per_month", "2024-01", 10.0),

@@ -42,7 +42,7 @@ from tillroll.streaming.screening import PURCHASE_SCORES, run_screening
 from tillroll.streaming.sessions import run_sessions
 from tillroll.streaming.sliding import SLIDING_SALES, run_sliding_sales
 from tillroll.streaming.text_log import run_text_log
-from tillroll.streaming.totals import LIVE_TOTALS, TOTAL_UPDATES, run_feed_totals
+from tillroll.streaming.totals import LIVE_TOTALS, run_feed_totals
 
 JOBS: dict[str, Callable[[SparkSession, Settings], DataFrame | None]] = {
     "sales_stream": run_sales_stream,
@@ -72,7 +72,7 @@ JOBS: dict[str, Callable[[SparkSession, Settings], DataFrame | None]] = {
 TABLES: dict[str, TableSpec] = {
     spec.name: spec
     for spec in (
-        *(TRANSACTIONS, INDEX, *LIVE_TOTALS, TOTAL_UPDATES),
+        *(TRANSACTIONS, INDEX, *LIVE_TOTALS),
         *(DECODED, QUARANTINE, RECOVERED, REJECTED_ROWS, UNPRICED_CHECKOUTS),
         *(RUNNING_SALES, NET_SALES, FIRST_SENDINGS, SLIDING_SALES, SESSIONS, HEAVY_HITTERS, PURCHASE_SCORES),
     )

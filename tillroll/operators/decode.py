@@ -61,6 +61,12 @@ def quarantined(decoded: DataFrame) -> DataFrame:
     return decoded.where(f"status = '{QUARANTINED}'").selectExpr(*MESSAGE_COLUMNS, "reason")
 
 
+def failing_at_invalid(decoded: DataFrame) -> DataFrame:
+    """``decoded`` as it is, except that computing an invalid message raises an error which names it."""
+    fault = "format_string('invalid message at partition %d, offset %d: %s', msg_partition, msg_offset, reason)"
+    return decoded.withColumn("status", F.expr(f"IF(reason IS NULL, status, raise_error({fault}))"))
+
+
 def for_storage(decoded: DataFrame) -> DataFrame:
     """Decoded messages as ``VERDICTS``: accepted ones keep their columns, quarantined ones their bytes."""
     return decoded.where(f"status != '{SKIPPED}'").selectExpr(

@@ -12,10 +12,11 @@ from tillroll.plans import trial
 from tillroll.settings import INDEX_NAME, Topic
 from tillroll.sinks.targets import folder_table
 from tillroll.sources.dataset import CHECKOUTS
+from tillroll.sources.parquet import read_table
 from tillroll.streaming.landing import read_landed, run_landing
 from tillroll.streaming.publish import run_publisher
 from tillroll.streaming.sales import run_sales_stream
-from tillroll.streaming.totals import TOTAL_UPDATES
+from tillroll.streaming.updates import TOTAL_UPDATES, parse_updates, updates_topic
 
 
 def sales_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,9 +75,9 @@ def stream_from_latest(spark: SparkSession, data_dir: str, first_start: datetime
 
 def stream_total_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new value of every total that changed, as published to subscribers after each micro-batch."""
-    settings = trial.on_messages(spark, data_dir, targets=[TOTAL_UPDATES.name])
+    settings = trial.on_messages(spark, data_dir, targets=[TOTAL_UPDATES])
     run_sales_stream(spark, settings)
-    return folder_table(spark, settings, TOTAL_UPDATES).read()
+    return parse_updates(read_table(spark, updates_topic(settings).folder, schemas.MESSAGE))
 
 
 def stream_land_messages(spark: SparkSession, data_dir: str) -> DataFrame:

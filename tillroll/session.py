@@ -1,6 +1,7 @@
 """The Spark session and what jobs borrow from it: options, parallelism, caches and scratch space."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -15,7 +16,11 @@ from tillroll.settings import SettingsError
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# Held while an option is set for the sake of one call, so that jobs which share a session take turns.
+OPTIONS_LOCK = threading.Lock()
+
 _MIN_CLUSTER_CORES = 64
+_SIZE_CACHES_BY_DATA = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -89,7 +94,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in memory or on disk for the actions inside a ``with`` block."""
-    rows.persist()
+    with OPTIONS_LOCK, session_options(rows.sparkSession, _SIZE_CACHES_BY_DATA):
+        rows.persist()
     try:
         yield rows
     finally:

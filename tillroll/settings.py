@@ -92,12 +92,13 @@ class Settings:
     input: Parquet file or folder, for jobs that read a feed, checkouts or an archive.
     input_options: options for reading ``input`` as a stream, such as ``maxFilesPerTrigger``.
     database, search: where given, these take the keyed tables and the index instead of ``output``.
+    updates: the topic for changed totals, if not a folder in ``output``.
     targets: what the sales stream maintains.
     follow: keep running, with a micro-batch every ``interval``, instead of stopping once caught up.
     ingested_retention: for how long, such as "7d", ingested files stay listed for new targets and for recovery.
         Set it for a job that runs for months, as Spark rereads that list. By default they stay for good.
     console: also print each line of the text log.
-    strict: end in an error at an invalid message, in jobs that stop at one.
+    strict: have the sales stream and strict ingest end in an error that names an invalid message.
     as_of: the moment at which history ends, for point-in-time recovery and for learning habits.
     state_partitions: partitions of streaming state, fixed at a job's first start.
     """
@@ -109,6 +110,7 @@ class Settings:
     input_options: Mapping[str, Any] = field(default_factory=dict)
     database: Database | None = None
     search: Search | None = None
+    updates: Topic | None = None
     targets: Sequence[str] = STANDARD_TARGETS
     follow: bool = False
     interval: str = "200 milliseconds"
@@ -132,7 +134,7 @@ class Settings:
         return value
 
 
-_SECTIONS = {"topic": Topic, "database": Database, "search": Search}
+_SECTIONS = {"topic": Topic, "updates": Topic, "database": Database, "search": Search}
 
 
 def load_settings(path: str) -> Settings:

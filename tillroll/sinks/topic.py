@@ -3,7 +3,7 @@
 import re
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.files import Location
@@ -14,6 +14,12 @@ from tillroll.sinks.versions import Batch
 from tillroll.sources.parquet import read_table
 
 
+def create_topic(spark: SparkSession, topic: Topic) -> None:
+    """Make a topic folder readable before its first message. A Kafka topic is the cluster's to create."""
+    if topic.folder:
+        Location(spark, topic.folder).make_folder()
+
+
 def send(messages: DataFrame, topic: Topic, batch: Batch | None = None) -> None:
     """Send (msg_key, msg_value) rows. All messages with one key go to one log partition.
 
@@ -37,11 +43,12 @@ def _deliver(messages: DataFrame, topic: Topic, tag: str) -> None:
 
     Offsets rise but are not consecutive: numbering a log partition densely would take a shuffle.
     """
-    spark = messages.sparkSession
-    folder = Location(spark, topic.folder)
-    folder.make_folder()
+    create_topic(messages.sparkSession, topic)
+    folder = Location(messages.sparkSession, topic.folder)
     deliveries = [name for name in folder.names() if re.match(r"\d{12}-", name)]
     if any(name.partition("-")[2] == tag for name in deliveries):
+        # A replayed batch must still be computed, or the state behind it would not move on.
+        messages.write.format("noop").mode("append").save()
         return
     draft = folder / f"_draft-{uuid.uuid4().hex}"
     messages.selectExpr(

@@ -6,8 +6,9 @@ and can be added to a running job without going back to the topic.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.operators.decode import VERDICTS, accepted, decode, for_storage
+from tillroll.operators.decode import ACCEPTED, QUARANTINED, VERDICTS, accepted, decode, failing_at_invalid, for_storage
 from tillroll.settings import Settings
 from tillroll.sources.topic import stream_messages
 from tillroll.streaming.runner import Streams
@@ -16,12 +17,19 @@ INGESTED = "ingested"
 
 
 def start_ingest(streams: Streams) -> DataFrame:
-    """Start decoding the configured topic, and return the stream of accepted transactions."""
-    spark, path = streams.spark, streams.settings.output_path(INGESTED)
-    verdicts = for_storage(decode(stream_messages(spark, streams.settings)))
+    """Start decoding the configured topic, and return the stream of accepted transactions.
+
+    Each batch's numbers of accepted and quarantined messages appear in the query's progress as ``verdicts``.
+    """
+    spark, settings = streams.spark, streams.settings
+    path = settings.output_path(INGESTED)
+    decoded = decode(stream_messages(spark, settings))
+    verdicts = for_storage(failing_at_invalid(decoded) if settings.strict else decoded).observe(
+        "verdicts", *(F.count_if(F.col("status") == status).alias(status) for status in (ACCEPTED, QUARANTINED))
+    )
     writer = verdicts.writeStream.format("parquet").partitionBy("status").option("path", path)
-    if retention := streams.settings.ingested_retention:
-        writer = writer.option("retention", retention)
+    if settings.ingested_retention:
+        writer = writer.option("retention", settings.ingested_retention)
     streams.start(INGESTED, writer)
     streams.begin_second_stage()
     return accepted(spark.readStream.schema(VERDICTS).parquet(path))

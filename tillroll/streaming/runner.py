@@ -1,7 +1,6 @@
 """Starting, awaiting and stopping the streaming queries that make up a job."""
 
 import math
-import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillroll.files import Location
-from tillroll.session import SHUFFLE_PARTITIONS, expected_cores, partition_count, session_options
+from tillroll.session import OPTIONS_LOCK, SHUFFLE_PARTITIONS, expected_cores, partition_count, session_options
 from tillroll.settings import Settings
 from tillroll.sinks.versions import Batch
 from tillroll.sources.parquet import stream_table
@@ -19,9 +18,6 @@ BatchHandler = Callable[[DataFrame, Batch], None]
 _QUERY_ID = "sql.streaming.queryId"
 _MAX_PARTITIONS_FOR_FEW_KEYS = 32
 
-# A query copies the session's options as it starts, so jobs that share a session take turns to set them.
-_STARTING = threading.Lock()
-
 _OPTIONS = {
     # Sales count however late they come, so state never expires and belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -73,7 +69,7 @@ class Streams:
         """
         checkpoint = self.settings.state_path(name)
         writer = writer.queryName(checkpoint).option("checkpointLocation", checkpoint).trigger(**self._trigger())
-        with _STARTING, session_options(self.spark, self._options(checkpoint, few_keys)):
+        with OPTIONS_LOCK, session_options(self.spark, self._options(checkpoint, few_keys)):
             self.queries.append(writer.start())
 
     def for_each_batch(self, name: str, rows: DataFrame, handle: BatchHandler, few_keys: bool = False) -> None:

@@ -15,11 +15,12 @@ from tillroll.sinks.versions import Batch
 from tillroll.streaming.ingest import start_ingest
 from tillroll.streaming.runner import Streams
 from tillroll.streaming.text_log import start_text_log
-from tillroll.streaming.totals import LIVE_TOTALS, TOTAL_UPDATES, start_total_updates, start_totals
+from tillroll.streaming.totals import LIVE_TOTALS, start_totals
+from tillroll.streaming.updates import TOTAL_UPDATES, start_total_updates
 
 _BY_ID = (TRANSACTIONS, INDEX)
 _KEYED = (*_BY_ID, *LIVE_TOTALS)
-TARGET_NAMES = (*(spec.name for spec in _KEYED), TOTAL_UPDATES.name, TEXT_LOG)
+TARGET_NAMES = (*(spec.name for spec in _KEYED), TOTAL_UPDATES, TEXT_LOG)
 
 
 def run_sales_stream(spark: SparkSession, settings: Settings) -> None:
@@ -41,7 +42,7 @@ def start_sales_stream(streams: Streams) -> None:
     for table in tables:
         start = start_latest_versions if table.spec in _BY_ID else start_totals
         start(streams, transactions, table)
-    if TOTAL_UPDATES.name in wanted:
+    if TOTAL_UPDATES in wanted:
         start_total_updates(streams, transactions)
     if TEXT_LOG in wanted:
         start_text_log(streams, transactions)
