@@ -18,6 +18,7 @@ from tillroll.schemas import (
     INDEX,
     MESSAGE,
     POSITION,
+    QUARANTINE,
     REJECTED_ROWS,
     SALES_PER_DAY,
     TOTALS,
@@ -48,7 +49,7 @@ def test_ingest_accounts_for_every_message_once_even_when_run_twice(spark, awkwa
     for _ in range(2):
         ingest.run_ingest(spark, settings)
     decoded = rows(folder_table(spark, settings, ingest.DECODED).read(), *POSITION)
-    held = rows(folder_table(spark, settings, ingest.QUARANTINE).read(), *POSITION)
+    held = rows(folder_table(spark, settings, QUARANTINE).read(), *POSITION)
     messages = read_records(awkward_dir, dataset.MESSAGES)
     assert sorted(decoded + held) == sorted(
         {(row["msg_partition"], row["msg_offset"]) for row in messages if row["msg_value"] != b" null "}
@@ -60,7 +61,7 @@ def test_recovery_releases_only_what_it_can_mend(spark, with_input):
     run_sales_stream(spark, replace(settings, topic=Topic(folder=settings.input), targets=[]))
     for _ in range(2):
         ingest.run_recovery(spark, settings)
-        recovered, held = (folder_table(spark, settings, spec).read() for spec in (ingest.RECOVERED, ingest.QUARANTINE))
+        recovered, held = (folder_table(spark, settings, spec).read() for spec in (ingest.RECOVERED, QUARANTINE))
         assert rows(recovered, "msg_offset", "product_quantity") == [(1, 3)]
         assert rows(held, "msg_offset", "reason") == [(2, "malformed")]
 
@@ -93,7 +94,7 @@ def test_a_backfill_that_stopped_halfway_can_be_run_again(spark, awkward_dir, mo
     assert_same_rows(targets[INDEX].read(), expected_rows("indexed_documents", awkward_dir))
     for spec in TOTALS:
         assert_same_rows(targets[spec].read(), expected_rows(f"stream_{spec.name}", awkward_dir))
-    held = folder_table(spark, settings, ingest.QUARANTINE).read()
+    held = folder_table(spark, settings, QUARANTINE).read()
     assert held.count() == expected_rows("ingest_rejects", awkward_dir).num_rows
 
 

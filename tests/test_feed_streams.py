@@ -27,6 +27,7 @@ from tillroll.plans import trial
 from tillroll.schemas import FEED, REJECTED_ROWS, TOTALS
 from tillroll.settings import TEXT_LOG, Settings
 from tillroll.sinks.targets import folder_table
+from tillroll.sources import parquet
 from tillroll.streaming.change_feed import RUNNING_SALES, run_change_feed
 from tillroll.streaming.heavy_hitters import HEAVY_HITTERS, run_heavy_hitters
 from tillroll.streaming.net_sales import NET_SALES, run_net_sales
@@ -72,6 +73,22 @@ def test_restarts_and_replays_change_nothing(spark, settings, run_over, awkward_
     assert_same_rows(folder_table(spark, settings, spec).read(), expected_rows(statement, awkward_dir))
 
 
+@pytest.mark.parametrize(
+    ("job", "spec", "statement", "batches"),
+    [(run_net_sales, NET_SALES, "stream_net_sales", 2), (run_change_feed, RUNNING_SALES, "stream_running_sales", 1)],
+)
+def test_a_backlog_is_cut_up_unless_order_matters(
+    spark, settings, awkward_dir, monkeypatch, job, spec, statement, batches
+):
+    monkeypatch.setattr(parquet, "BATCH_BYTES_PER_CORE", 1)
+    for records in in_slices(read_records(awkward_dir, "txn_feed"), 2):
+        deliver(settings.input, FEED, records)
+    job(spark, settings)
+    table = folder_table(spark, settings, spec)
+    assert table.folder.current().batch.number == batches - 1
+    assert_same_rows(table.read(), expected_rows(statement, awkward_dir))
+
+
 def test_totals_in_a_database_follow_the_feed(spark, settings, run_over, awkward_dir):
     settings = replace(settings, database=trial.database(spark))
     tables = [trial.copy_of_stored(spark, awkward_dir, settings, spec) for spec in TOTALS]

@@ -23,7 +23,6 @@ from tests.support import (
     write_file,
 )
 from tillroll import schemas
-from tillroll.operators.decode import quarantined
 from tillroll.operators.legacy_totals import LEGACY_TOTALS
 from tillroll.operators.totals import listed
 from tillroll.plans import trial
@@ -32,7 +31,6 @@ from tillroll.settings import STANDARD_TARGETS, TEXT_LOG, Settings, SettingsErro
 from tillroll.sinks.folder_table import FolderTable
 from tillroll.sinks.targets import folder_table, open_target
 from tillroll.sources.parquet import read_table
-from tillroll.streaming.ingest import read_verdicts
 from tillroll.streaming.landing import ARCHIVE, read_landed, run_landing
 from tillroll.streaming.runner import Streams
 from tillroll.streaming.sales import run_sales_stream, start_sales_stream
@@ -81,7 +79,7 @@ def test_disorder_restarts_and_replays_change_nothing(spark, settings, awkward_d
     assert_same_rows(legacy, expected_rows("stream_as_coded_totals", awkward_dir))
     position_and_reason = (*schemas.POSITION, "reason")
     rejects = rows(expected_rows("ingest_rejects", awkward_dir), *position_and_reason)
-    assert rows(quarantined(read_verdicts(spark, settings)), *position_and_reason) == rejects
+    assert rows(folder_table(spark, settings, schemas.QUARANTINE).read(), *position_and_reason) == rejects
     logged = spark.read.text(settings.output_path(TEXT_LOG)).where("startswith(value, 'Transaction{')")
     assert logged.count() == expected_rows("ingest_messages", awkward_dir).num_rows
 

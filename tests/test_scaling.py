@@ -111,7 +111,7 @@ def test_running_totals_survive_tasks_that_fail_and_run_again(spark, awkward_dir
         if TaskContext.get().attemptNumber() == 0:
             raise ConnectionError("the executor is gone")
 
-    feed = read_feed(spark, awkward_dir, spread=True)
+    feed = read_feed(spark, awkward_dir).repartition(4)
     flaky = feed.mapInArrow(fail_first_attempt, feed.schema)
     assert_same_rows(running_totals(countable(flaky)), expected_rows("running_sales", awkward_dir))
 

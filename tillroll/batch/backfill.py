@@ -6,7 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.batch.ingest import QUARANTINE
 from tillroll.functions.money import money_sum
 from tillroll.functions.times import as_utc, time_literal
 from tillroll.operators.decode import accepted, decode, for_storage, quarantined
@@ -18,6 +17,7 @@ from tillroll.schemas import (
     ARRIVAL,
     INDEX,
     MESSAGE,
+    QUARANTINE,
     SALES_PER_CATEGORY,
     TIMESTAMP,
     TOTALS,

@@ -6,27 +6,15 @@ The tables written here are keyed by a message's position, so a second run adds
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.files import Location
 from tillroll.functions.money import money_sum
 from tillroll.operators.decode import accepted, decode, for_storage, quarantined
 from tillroll.operators.repair import decode_with_repairs
-from tillroll.schemas import (
-    ARRIVAL_TYPES,
-    MESSAGE,
-    MESSAGE_TYPES,
-    POSITION,
-    STRING,
-    TRANSACTION_TYPES,
-    TableSpec,
-    schema_of,
-)
+from tillroll.schemas import ARRIVAL_TYPES, MESSAGE, POSITION, QUARANTINE, TRANSACTION_TYPES, TableSpec, schema_of
 from tillroll.session import cached, materialize
 from tillroll.settings import Settings
 from tillroll.sinks.targets import folder_table
 from tillroll.sources.parquet import read_table
-from tillroll.streaming.ingest import INGESTED, read_verdicts
 
-QUARANTINE = TableSpec("quarantine", schema_of(**MESSAGE_TYPES, reason=STRING), POSITION)
 DECODED = TableSpec("decoded_transactions", schema_of(**ARRIVAL_TYPES, **TRANSACTION_TYPES), POSITION)
 RECOVERED = TableSpec("recovered_transactions", DECODED.schema, POSITION)
 
@@ -50,13 +38,8 @@ def run_quarantine(spark: SparkSession, settings: Settings) -> None:
 
 
 def run_recovery(spark: SparkSession, settings: Settings) -> None:
-    """Move the quarantined messages that can be repaired into a table of recovered transactions.
-
-    Messages that a streaming job has quarantined in the same output folder are taken in first.
-    """
+    """Move the quarantined messages that can be repaired into a table of recovered transactions."""
     quarantine = folder_table(spark, settings, QUARANTINE)
-    if Location(spark, settings.output_path(INGESTED)).exists():
-        quarantine.write(quarantined(read_verdicts(spark, settings)))
     held = quarantine.read()
     recovered = folder_table(spark, settings, RECOVERED)
     recovered.write(accepted(decode_with_repairs(held)))

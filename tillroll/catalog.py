@@ -7,15 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.batch.backfill import run_backfill, run_restore
 from tillroll.batch.exports import run_archive_export, run_bulk_export
-from tillroll.batch.ingest import (
-    DECODED,
-    QUARANTINE,
-    RECOVERED,
-    run_ingest,
-    run_quarantine,
-    run_recovery,
-    run_strict_ingest,
-)
+from tillroll.batch.ingest import DECODED, RECOVERED, run_ingest, run_quarantine, run_recovery, run_strict_ingest
 from tillroll.batch.upsert import run_day_refresh, run_upsert
 from tillroll.operators.sessions import SESSIONS
 from tillroll.plans import (
@@ -29,7 +21,7 @@ from tillroll.plans import (
     totals,
     transactions,
 )
-from tillroll.schemas import INDEX, REJECTED_ROWS, TRANSACTIONS, UNPRICED_CHECKOUTS, TableSpec
+from tillroll.schemas import INDEX, QUARANTINE, REJECTED_ROWS, TRANSACTIONS, UNPRICED_CHECKOUTS, TableSpec
 from tillroll.settings import Settings
 from tillroll.streaming.change_feed import RUNNING_SALES, run_change_feed
 from tillroll.streaming.heavy_hitters import HEAVY_HITTERS, run_heavy_hitters

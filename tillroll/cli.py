@@ -59,10 +59,11 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _list(arguments: argparse.Namespace) -> None:
+    lines = []
     for heading, entries in (("Jobs", JOBS), ("Queries", QUERIES)):
-        print(f"{heading}:")
-        for name, function in entries.items():
-            print(f"  {name:<30}{inspect.getdoc(function).splitlines()[0].replace('``', '')}")
+        lines.append(f"{heading}:")
+        lines += (f"  {name:<30}{inspect.getdoc(function).splitlines()[0]}" for name, function in entries.items())
+    print("\n".join(lines).replace("``", ""))
 
 
 def _run(arguments: argparse.Namespace) -> DataFrame | None:

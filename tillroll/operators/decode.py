@@ -28,21 +28,15 @@ from tillroll.schemas import (
     INT,
     MAX_TEXT_LENGTH,
     MESSAGE_COLUMNS,
-    MESSAGE_TYPES,
     REQUIRED_COLUMNS,
-    STRING,
     TEXT_COLUMNS,
     TIMESTAMP,
     TRANSACTION_COLUMNS,
-    TRANSACTION_TYPES,
     Field,
-    schema_of,
 )
 
 ACCEPTED, QUARANTINED, SKIPPED = "accepted", "quarantined", "skipped"
 
-VERDICTS = schema_of(**MESSAGE_TYPES, reason=STRING, **TRANSACTION_TYPES, status=STRING)
-
 MESSAGE_TEXT = "try_validate_utf8(CAST(msg_value AS STRING))"
 
 
@@ -68,7 +62,7 @@ def failing_at_invalid(decoded: DataFrame) -> DataFrame:
 
 
 def for_storage(decoded: DataFrame) -> DataFrame:
-    """Decoded messages as ``VERDICTS``: accepted ones keep their columns, quarantined ones their bytes."""
+    """What is worth keeping of decoded messages: the columns of accepted ones and the bytes of quarantined ones."""
     return decoded.where(f"status != '{SKIPPED}'").selectExpr(
         *ARRIVAL,
         *(f"IF(reason IS NULL, NULL, {column}) AS {column}" for column in ("msg_key", "msg_value")),

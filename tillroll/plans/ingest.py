@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.batch import ingest
 from tillroll.operators.checkouts import event_times
 from tillroll.plans import trial
-from tillroll.schemas import POSITION
+from tillroll.schemas import POSITION, QUARANTINE
 from tillroll.sinks.targets import folder_table
 from tillroll.sources.dataset import MESSAGES, read_checkouts
 
@@ -21,7 +21,7 @@ def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message that goes into quarantine: its position, the reason and its size."""
     settings = trial.on_table(spark, data_dir, MESSAGES)
     ingest.run_quarantine(spark, settings)
-    quarantine = folder_table(spark, settings, ingest.QUARANTINE).read()
+    quarantine = folder_table(spark, settings, QUARANTINE).read()
     return quarantine.selectExpr(*POSITION, "reason", "length(msg_value) AS value_bytes")
 
 

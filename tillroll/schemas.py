@@ -117,6 +117,7 @@ MESSAGES_PER_DAY = TableSpec(
     ("transaction_date",),
 )
 
-# What is set aside: feed rows that cannot be stored, and checkouts that cannot be priced.
+# What is set aside: invalid messages, feed rows that cannot be stored, and checkouts that cannot be priced.
+QUARANTINE = TableSpec("quarantine", schema_of(**MESSAGE_TYPES, reason=STRING), POSITION)
 REJECTED_ROWS = TableSpec("rejected_rows", schema_of(seq=BIGINT, **TRANSACTION_TYPES, reason=STRING), ("seq",))
 UNPRICED_CHECKOUTS = TableSpec("unpriced_checkouts", CHECKOUT)

@@ -36,9 +36,9 @@ def read_messages(spark: SparkSession, data_dir: str, spread: bool = False) -> D
     return read_table(spark, table_path(data_dir, MESSAGES), schemas.MESSAGE, spread)
 
 
-def read_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_checkouts(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """What the publisher is given."""
-    return read_table(spark, table_path(data_dir, CHECKOUTS), schemas.CHECKOUT)
+    return read_table(spark, table_path(data_dir, CHECKOUTS), schemas.CHECKOUT, spread)
 
 
 def read_stored(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Parquet input under a declared schema. A path may name one file or a folder of any depth."""
+"""Parquet input under a declared schema. A path may name one file or a folder of any depth.
+
+Pass ``spread`` ahead of costly work on each row. A lone small file is then dealt out over the cores,
+which the scan cannot do; anything larger is not shuffled.
+"""
 
 from collections.abc import Mapping
 from typing import Any
@@ -7,38 +11,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillroll.files import Location
+from tillroll.session import expected_cores
 
 # Parquet writers close a row group at about this size, and only one task can read a row group.
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
+_SPREAD_BYTES_PER_TASK = 256 * 1024
+
+BATCH_BYTES_PER_CORE = 2 * _ROW_GROUP_BYTES
 
 # By default a stream would pass over a file that is moved in more than a week after it was written.
 _STREAM_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, spread: bool = False) -> DataFrame:
-    """The rows under ``path``.
-
-    Pass ``spread`` ahead of costly work on each row. A lone small file is then dealt out over all
-    cores, which the scan cannot do; anything larger is not shuffled.
-    """
+    """The rows under ``path``."""
     rows = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
-    if spread and _is_small_file(Location(spark, path)):
-        return rows.repartition(spark.sparkContext.defaultParallelism)
-    return rows
+    return _spread(rows, path) if spread else rows
 
 
 def stream_table(
-    spark: SparkSession, path: str, schema: StructType, options: Mapping[str, Any] | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    options: Mapping[str, Any] | None = None,
+    spread: bool = False,
+    whole_backlog: bool = False,
 ) -> DataFrame:
     """The rows under ``path`` as a stream, oldest file first.
 
-    Unless ``options`` limit it, a micro-batch takes every file that is waiting.
+    A backlog is cut into micro-batches that suit the number of cores. A job that depends on the order of
+    rows asks for the ``whole_backlog`` at once, as its files may lie in any order. ``options`` override both.
     """
-    if Location(spark, path).is_file():
-        # A file stream takes a folder or a pattern, so a single file is named by a pattern.
-        folder, slash, name = path.rpartition("/")
-        path = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).options(**{**_STREAM_OPTIONS, **(options or {})}).parquet(path)
+    options = {**_STREAM_OPTIONS, **(options or {})}
+    if not whole_backlog and "maxFilesPerTrigger" not in options:
+        options.setdefault("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * expected_cores(spark))
+    # A file stream takes a folder or a pattern, so a single file is named by a pattern.
+    folder, slash, name = path.rpartition("/")
+    source = f"{folder}{slash}{{{name}}}" if Location(spark, path).is_file() else path
+    rows = spark.readStream.schema(schema).options(**options).parquet(source)
+    return _spread(rows, path) if spread else rows
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -47,5 +58,8 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.sql(f"SELECT {columns} LIMIT 0")
 
 
-def _is_small_file(location: Location) -> bool:
-    return location.is_file() and location.size() <= _ROW_GROUP_BYTES
+def _spread(rows: DataFrame, path: str) -> DataFrame:
+    source = Location(rows.sparkSession, path)
+    size = source.size() if source.is_file() else 0
+    tasks = min(size // _SPREAD_BYTES_PER_TASK, expected_cores(rows.sparkSession))
+    return rows.repartition(tasks) if tasks > 1 and size <= _ROW_GROUP_BYTES else rows

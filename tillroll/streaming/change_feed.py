@@ -13,7 +13,7 @@ from tillroll.functions.money import from_cents
 from tillroll.operators.feed import countable
 from tillroll.operators.running import running_sums
 from tillroll.operators.totals import bookings
-from tillroll.schemas import BIGINT, DOUBLE, FEED, STRING, TableSpec, schema_of
+from tillroll.schemas import BIGINT, DOUBLE, STRING, TableSpec, schema_of
 from tillroll.settings import Settings
 from tillroll.sinks.folder_table import FolderTable
 from tillroll.sinks.targets import folder_table
@@ -33,7 +33,7 @@ def run_change_feed(spark: SparkSession, settings: Settings) -> None:
     feed = folder_table(spark, settings, RUNNING_SALES)
     balances = FolderTable(spark, settings.state_path(_BALANCES.name), _BALANCES)
     with Streams(spark, settings) as streams:
-        sales = bookings(countable(streams.read_input(FEED)), "seq").select(_BALANCES.columns)
+        sales = bookings(countable(streams.read_feed(whole_backlog=True)), "seq").select(_BALANCES.columns)
         streams.for_each_batch(RUNNING_SALES.name, sales, partial(_extend, feed, balances))
 
 

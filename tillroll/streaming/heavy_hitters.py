@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.feed import countable
-from tillroll.schemas import BIGINT, FEED, STRING, TableSpec, schema_of
+from tillroll.schemas import BIGINT, STRING, TableSpec, schema_of
 from tillroll.settings import Settings
 from tillroll.sinks.targets import folder_table
 from tillroll.streaming.runner import Streams
@@ -39,5 +39,5 @@ def run_heavy_hitters(spark: SparkSession, settings: Settings) -> None:
     """After each batch of a feed, replace the stored list of dominant customers and products."""
     table = folder_table(spark, settings, HEAVY_HITTERS)
     with Streams(spark, settings) as streams:
-        writer = heavy_hitters(countable(streams.read_input(FEED))).writeStream.outputMode("complete")
+        writer = heavy_hitters(countable(streams.read_feed())).writeStream.outputMode("complete")
         streams.start(table.spec.name, writer.foreachBatch(lambda rows, _: table.replace(rows)), few_keys=True)

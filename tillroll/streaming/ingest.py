@@ -1,15 +1,23 @@
-"""The first stage of every job on the message stream: decode each message once and store the verdict.
+"""The first stage of the sales stream: decode each message once and store the verdict.
 
-Accepted transactions and quarantined messages are two folders of one table, committed together. Later
-stages read the accepted side, so they all see the same messages, read only the columns that they need,
-and can be added to a running job without going back to the topic.
+Every target reads the stored verdicts. So all of them see the same messages, read only the columns
+that they need, and can be added to an existing job without going back to the topic.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.decode import ACCEPTED, QUARANTINED, VERDICTS, accepted, decode, failing_at_invalid, for_storage
-from tillroll.settings import Settings
+from tillroll.operators.decode import (
+    ACCEPTED,
+    QUARANTINED,
+    accepted,
+    decode,
+    failing_at_invalid,
+    for_storage,
+    quarantined,
+)
+from tillroll.schemas import QUARANTINE
+from tillroll.sinks.targets import folder_table
 from tillroll.sources.topic import stream_messages
 from tillroll.streaming.runner import Streams
 
@@ -17,7 +25,7 @@ INGESTED = "ingested"
 
 
 def start_ingest(streams: Streams) -> DataFrame:
-    """Start decoding the configured topic, and return the stream of accepted transactions.
+    """Start decoding the configured topic and filling the quarantine. Returns the stream of accepted transactions.
 
     Each batch's numbers of accepted and quarantined messages appear in the query's progress as ``verdicts``.
     """
@@ -31,10 +39,8 @@ def start_ingest(streams: Streams) -> DataFrame:
     if settings.ingested_retention:
         writer = writer.option("retention", settings.ingested_retention)
     streams.start(INGESTED, writer)
-    streams.begin_second_stage()
-    return accepted(spark.readStream.schema(VERDICTS).parquet(path))
-
 
-def read_verdicts(spark: SparkSession, settings: Settings) -> DataFrame:
-    """What has been ingested so far, ready for ``accepted`` and ``quarantined``."""
-    return spark.read.schema(VERDICTS).parquet(settings.output_path(INGESTED))
+    streams.begin_second_stage()
+    stored = spark.readStream.schema(verdicts.schema).parquet(path)
+    streams.for_each_batch(QUARANTINE.name, quarantined(stored), folder_table(spark, settings, QUARANTINE).write)
+    return accepted(stored)

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.files import Location
 from tillroll.schemas import DATE, MESSAGE, POSITION, schema_of
+from tillroll.session import session_options
 from tillroll.settings import Settings
 from tillroll.sinks.versions import Batch
 from tillroll.sources.topic import stream_deliveries
@@ -22,6 +23,8 @@ ARCHIVE = "message_archive"
 # Tasks move their own files into place. Under version 1, the files that a killed job left waiting would
 # be moved in by the next job, on top of that job's own.
 _COMMIT_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+# A batch that spans many days costs a file per day however small it is, so it is not left to one task.
+_USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
 
 def run_landing(spark: SparkSession, settings: Settings) -> None:
@@ -48,7 +51,8 @@ def _land(archive: Location, messages: DataFrame, batch: Batch) -> None:
         fresh = fresh.join(known, list(POSITION), "left_anti")
     # Rebalancing gives a quiet day one file and spreads a busy day over many tasks.
     writer = fresh.hint("rebalance", "landing_date").write.options(**_COMMIT_PER_TASK)
-    writer.parquet(archive.path, mode="append", partitionBy="landing_date")
+    with session_options(messages.sparkSession, _USE_ALL_CORES):
+        writer.parquet(archive.path, mode="append", partitionBy="landing_date")
 
 
 def _folders_reached(archive: Location, messages: DataFrame) -> list[str]:

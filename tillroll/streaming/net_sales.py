@@ -10,7 +10,7 @@ from tillroll.operators.feed import countable
 from tillroll.operators.latest import latest_per_key
 from tillroll.operators.net_sales import day_movements, newer_versions
 from tillroll.operators.totals import bookings
-from tillroll.schemas import BIGINT, DATE, DOUBLE, FEED, STRING, TableSpec, schema_of
+from tillroll.schemas import BIGINT, DATE, DOUBLE, STRING, TableSpec, schema_of
 from tillroll.session import cached
 from tillroll.settings import Settings
 from tillroll.sinks.folder_table import FolderTable
@@ -33,7 +33,7 @@ def run_net_sales(spark: SparkSession, settings: Settings) -> None:
     days = folder_table(spark, settings, NET_SALES)
     counted = FolderTable(spark, settings.state_path(_COUNTED.name), _COUNTED)
     with Streams(spark, settings) as streams:
-        sales = bookings(countable(streams.read_input(FEED)), "transaction_id", "seq").select(_COUNTED.columns)
+        sales = bookings(countable(streams.read_feed()), "transaction_id", "seq").select(_COUNTED.columns)
         streams.for_each_batch(NET_SALES.name, sales, partial(_rebook, days, counted))
 
 

@@ -16,7 +16,7 @@ from tillroll.streaming.runner import Streams
 
 def run_publisher(spark: SparkSession, settings: Settings) -> None:
     """Publish the checkouts in the input files that earlier runs have not published."""
-    publish(stream_table(spark, settings.required("input"), CHECKOUT, settings.input_options), settings)
+    publish(stream_table(spark, settings.required("input"), CHECKOUT, settings.input_options, spread=True), settings)
 
 
 def publish(checkouts: DataFrame, settings: Settings) -> None:

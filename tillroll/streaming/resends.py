@@ -32,4 +32,5 @@ def run_resend_filter(spark: SparkSession, settings: Settings) -> None:
     """Append the rows of a feed that repeat no earlier row, however long ago that one came."""
     table = folder_table(spark, settings, FIRST_SENDINGS)
     with Streams(spark, settings) as streams:
-        streams.for_each_batch(table.spec.name, first_sendings(countable(streams.read_input(FEED))), table.write)
+        sales = countable(streams.read_feed(whole_backlog=True))
+        streams.for_each_batch(table.spec.name, first_sendings(sales), table.write)

@@ -5,9 +5,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from tillroll.files import Location
+from tillroll.schemas import FEED
 from tillroll.session import OPTIONS_LOCK, SHUFFLE_PARTITIONS, expected_cores, partition_count, session_options
 from tillroll.settings import Settings
 from tillroll.sinks.versions import Batch
@@ -58,9 +58,10 @@ class Streams:
         finally:
             self.stop()
 
-    def read_input(self, schema: StructType) -> DataFrame:
-        """The configured input as a stream."""
-        return stream_table(self.spark, self.settings.required("input"), schema, self.settings.input_options)
+    def read_feed(self, spread: bool = False, whole_backlog: bool = False) -> DataFrame:
+        """The configured input as a stream of decoded transactions; see ``stream_table``."""
+        path, options = self.settings.required("input"), self.settings.input_options
+        return stream_table(self.spark, path, FEED, options, spread, whole_backlog)
 
     def start(self, name: str, writer: DataStreamWriter, few_keys: bool = False) -> None:
         """Start a query whose checkpoint is kept under ``name``. Progress reports call it by that path.

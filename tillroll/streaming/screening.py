@@ -35,5 +35,5 @@ def run_screening(spark: SparkSession, settings: Settings) -> None:
     habits = learn_habits(current(read_table(spark, settings.required("input"), FEED)).where(is_history))
     scores = folder_table(spark, settings, PURCHASE_SCORES)
     with Streams(spark, settings) as streams:
-        arriving = countable(streams.read_input(FEED)).where(~is_history)
+        arriving = countable(streams.read_feed()).where(~is_history)
         streams.for_each_batch(PURCHASE_SCORES.name, habits.score(arriving), scores.write)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.feed import countable
 from tillroll.operators.sessions import SESSIONS, session_changes, session_fragments
-from tillroll.schemas import FEED
 from tillroll.settings import Settings
 from tillroll.sinks.targets import folder_table
 from tillroll.sinks.versions import Batch
@@ -24,5 +23,5 @@ def run_sessions(spark: SparkSession, settings: Settings) -> None:
         table.write(changes, batch, delete_where="absorbed")
 
     with Streams(spark, settings) as streams:
-        sales = countable(streams.read_input(FEED)).select("customer_id", "transaction_date", "total_amount")
+        sales = countable(streams.read_feed()).select("customer_id", "transaction_date", "total_amount")
         streams.for_each_batch(SESSIONS.name, sales, extend)

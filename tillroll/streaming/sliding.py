@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import money_sum
 from tillroll.operators.feed import countable
-from tillroll.schemas import BIGINT, DOUBLE, FEED, STRING, TIMESTAMP, TableSpec, schema_of
+from tillroll.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, TableSpec, schema_of
 from tillroll.settings import Settings
 from tillroll.sinks.targets import folder_table
 from tillroll.streaming.runner import Streams
@@ -30,4 +30,4 @@ def run_sliding_sales(spark: SparkSession, settings: Settings) -> None:
     """Upsert the hourly windows that each batch of a feed changes."""
     table = folder_table(spark, settings, SLIDING_SALES)
     with Streams(spark, settings) as streams:
-        streams.for_each_batch(table.spec.name, sliding_totals(countable(streams.read_input(FEED))), table.write)
+        streams.for_each_batch(table.spec.name, sliding_totals(countable(streams.read_feed())), table.write)

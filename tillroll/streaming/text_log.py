@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.encoding import log_line
-from tillroll.schemas import BIGINT, FEED, STRING, schema_of
+from tillroll.schemas import BIGINT, STRING, schema_of
 from tillroll.settings import TEXT_LOG, Settings
 from tillroll.streaming.runner import Streams
 
@@ -26,7 +26,7 @@ def run_text_log(spark: SparkSession, settings: Settings) -> None:
     are therefore also kept as a table, by ``seq``.
     """
     with Streams(spark, settings) as streams:
-        feed = streams.read_input(FEED)
+        feed = streams.read_feed(spread=True)
         records = feed.select("seq", log_line().alias("line")).writeStream
         start_text_log(streams, feed)
         streams.start(LOG_RECORDS, records.format("parquet").option("path", settings.output_path(LOG_RECORDS)))
