@@ -5,14 +5,16 @@ tend to buy it for the first time just before or after A. A customer's candidate
 what they own, and the most popular products fill the places that remain.
 
 Every step is linear in the purchases. Each is compared with its few neighbours in time, not with all of
-a customer's others, and a minimum confidence of 2% leaves a product at most 50 companions.
+a customer's others, and a minimum confidence of 2% leaves a product at most 50 companions. What
+is gathered for one customer or one product is bounded by the catalogue, not by the number of sales.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.running import with_rank
-from tillroll.session import materialize
+from tillroll.operators.skew import pieces_per_key, salted_lookup
+from tillroll.session import materialize, partition_count
 
 NEIGHBOURS = 3
 MIN_CONFIDENCE = 0.02
@@ -27,53 +29,55 @@ def recommend(history: DataFrame, places: int = 5) -> DataFrame:
         .agg(F.min("transaction_date").alias("since")),
         "owned-products",
     )
-    popularity = with_rank(owned.groupBy("product_id").count(), F.desc("count"), "product_id").drop("count")
-    ranked = owned.join(popularity, "product_id").select("customer_id", "rank", "since")
-
-    rules = materialize(_companions(ranked), "companions")
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "rank")
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), F.asc_nulls_last("rank"), "product_id")
     return (
-        _candidates(ranked, rules, places)
-        .withColumn("place", F.row_number().over(best_first))
+        owned.selectExpr("customer_id", "product_id", "true AS is_owned")
+        .unionByName(_companions_of(owned), allowMissingColumns=True)
+        .unionByName(_bestsellers_for(owned, places), allowMissingColumns=True)
+        .repartition("customer_id")
+        .groupBy("customer_id", "product_id")
+        .agg(F.sum("score").alias("score"), F.min("rank").alias("rank"), F.bool_or("is_owned").alias("is_owned"))
+        .where("is_owned IS NULL")
+        .select("customer_id", F.row_number().over(best_first).alias("place"), "product_id")
         .where(F.col("place") <= places)
-        .join(popularity, "rank")
-        .select("customer_id", "place", "product_id")
     )
 
 
-def _companions(owned: DataFrame) -> DataFrame:
-    """Rules (rank, companion, confidence): the share of a product's neighbours that are the companion."""
-    in_time = Window.partitionBy("customer_id").orderBy("since", "rank")
-    following = F.array(*(F.lead("rank", step).over(in_time) for step in range(1, NEIGHBOURS + 1)))
+def _rules(owned: DataFrame) -> DataFrame:
+    """Each product's ``companions``, scored by the share of its neighbours that they make up.
+
+    Scores are whole numbers so that their sums, and with them the places, do not depend on the order of rows.
+    """
+    in_time = Window.partitionBy("customer_id").orderBy("since", "product_id")
+    following = F.array(*(F.lead("product_id", step).over(in_time) for step in range(1, NEIGHBOURS + 1)))
     return (
-        owned.select("rank", following.alias("following"))
-        .selectExpr("rank AS earlier", "explode(following) AS later")
+        owned.select("product_id", following.alias("following"))
+        .selectExpr("product_id AS earlier", "explode(following) AS later")
         .where("later IS NOT NULL")
-        .selectExpr("stack(2, earlier, later, later, earlier) AS (rank, companion)")
-        .groupBy("rank", "companion")
+        .selectExpr("stack(2, earlier, later, later, earlier) AS (product_id, companion)")
+        .groupBy("product_id", "companion")
         .agg(F.count("*").alias("sightings"))
-        .withColumn("confidence", F.col("sightings") / F.sum("sightings").over(Window.partitionBy("rank")))
+        .withColumn("confidence", F.col("sightings") / F.sum("sightings").over(Window.partitionBy("product_id")))
         .where(f"sightings >= {MIN_SIGHTINGS} AND confidence >= {MIN_CONFIDENCE}")
-        .selectExpr("rank", "companion", "CAST(confidence * 1e6 AS BIGINT) AS score")
+        .groupBy("product_id")
+        .agg(F.expr("collect_list(struct(companion, BIGINT(confidence * 1e6) AS score)) AS companions"))
     )
 
 
-def _candidates(owned: DataFrame, rules: DataFrame, places: int) -> DataFrame:
-    """Per customer, the scored ranks of products not owned.
+def _companions_of(owned: DataFrame) -> DataFrame:
+    """(customer_id, product_id, score) for every companion of every product that a customer owns."""
+    rules = materialize(_rules(owned), "companions")
+    matched = salted_lookup(owned, rules, "product_id", pieces_per_key(owned, "product_id"), by="customer_id")
+    return matched.selectExpr("customer_id", "inline(companions) AS (product_id, score)")
+
 
-    Whoever owns n products finds enough others among the n + ``places`` most popular. Scores are whole
-    numbers so that their sums, and with them the places, do not depend on the order of rows.
+def _bestsellers_for(owned: DataFrame, places: int) -> DataFrame:
+    """(customer_id, product_id, rank) for the most bought products: as many as a customer owns, plus ``places``.
+
+    Everyone asks for the first ranks, so those are split among all tasks, and later ranks among ever fewer.
     """
-    suggested = owned.join(rules, "rank").selectExpr("customer_id", "companion AS rank", "score", "false AS is_owned")
-    popular = (
-        owned.groupBy("customer_id")
-        .count()
-        .selectExpr("customer_id", f"explode(sequence(1L, count + {places})) AS rank", "0L", "false")
-    )
-    return (
-        suggested.union(popular)
-        .union(owned.selectExpr("customer_id", "rank", "0L", "true"))
-        .groupBy("customer_id", "rank")
-        .agg(F.sum("score").alias("score"), F.bool_or("is_owned").alias("is_owned"))
-        .where("NOT is_owned")
-    )
+    popularity = with_rank(owned.groupBy("product_id").count(), F.desc("count"), "product_id").drop("count")
+    customers = owned.groupBy("customer_id").count()
+    wanted = customers.selectExpr("customer_id", f"explode(sequence(1L, count + {places})) AS rank")
+    pieces = F.expr(f"INT(ceil({partition_count(owned.sparkSession)} / greatest(rank - {places}, 1)))")
+    return salted_lookup(wanted, popularity, "rank", pieces, by="customer_id").where("product_id IS NOT NULL")
