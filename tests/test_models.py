@@ -160,7 +160,7 @@ def test_a_customer_who_owns_nearly_everything_gets_the_rest(spark):
 
 
 @pytest.mark.parametrize("min_split_rows", [10, 10_000])
-def test_a_purchase_is_judged_by_its_own_customers_habits(spark, min_split_rows):
+def test_a_purchase_is_scored_by_its_own_customers_habits(spark, min_split_rows):
     wholesale = {"customer_id": "trader", "amount": 9000.0, "product_quantity": 400, "pay_method": "wire"}
     history = [sale(n, amount=10.0 + n % 7, customer_id=f"c{n % 20}") for n in range(2000)]
     history += [sale(0, **wholesale)] * 60

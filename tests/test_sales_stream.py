@@ -118,7 +118,7 @@ def test_an_invalid_message_stops_a_strict_job_and_is_counted_by_a_lenient_one(s
     with Streams(spark, replace(days_only, ingested_retention="7d")) as streams:
         start_sales_stream(streams)
     assert day_totals(spark, days_only) == [(DAY, 10.0)]
-    assert streams.queries[0].lastProgress.observedMetrics["verdicts"].asDict() == {"accepted": 1, "quarantined": 1}
+    assert streams.queries[0].lastProgress.observedMetrics["outcomes"].asDict() == {"accepted": 1, "quarantined": 1}
 
 
 def test_an_unknown_target_is_refused(spark, settings):

@@ -1,6 +1,7 @@
 """Settings files, scratch space and the command line."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -8,6 +9,7 @@ from tests.support import assert_same_rows, data_dir, expected_rows, rows
 from tillroll import session
 from tillroll.catalog import JOBS, QUERIES
 from tillroll.cli import main
+from tillroll.plans import trial
 from tillroll.settings import SettingsError, load_settings
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
@@ -44,6 +46,16 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     assert first != second and first.parent == Path(spark.conf.get(session.CHECKPOINT_DIR))
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_is_never_given_a_folder_or_database_of_one_machine(master):
+    conf = SimpleNamespace(get={"spark.master": master}.get)
+    cluster = SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(getCheckpointDir=lambda: None))
+    with pytest.raises(SettingsError, match=session.CHECKPOINT_DIR):
+        session.scratch_path(cluster, "test")
+    with pytest.raises(SettingsError, match=trial.DATABASE_OPTION):
+        trial.database(cluster)
+
+
 def test_session_options_are_put_back(spark):
     with session.session_options(spark, {session.SHUFFLE_PARTITIONS: "3", "spark.tillroll.test": "x"}):
         assert session.partition_count(spark) == 3

@@ -36,12 +36,13 @@ from tillroll.sources.parquet import read_table
 def run_backfill(spark: SparkSession, settings: Settings) -> DataFrame:
     """Upsert a message archive into the transactions table, the totals and the index, and report what changed.
 
-    Totals are summed over the archive and replace the stored ones. The report counts each target's rows as
-    'inserted', 'replaced' or 'kept'. It leaves out a search cluster, which is only ever written to.
+    Totals are summed over the archive and replace the stored ones, while a transaction that is already stored
+    from a later message keeps its values. The report counts each target's keys as 'inserted', 'replaced' or
+    'kept'. It leaves out a search cluster, which is only ever written to.
     """
     messages = read_table(spark, settings.required("input"), MESSAGE)
-    verdicts = materialize(for_storage(decode(messages.distinct())), "verdicts")
-    sales = accepted(verdicts)
+    decoded = materialize(for_storage(decode(messages.distinct())), "decoded")
+    sales = accepted(decoded)
     latest = materialize(latest_per_key(sales, TRANSACTIONS.key, ARRIVAL), "latest")
     category_totals = materialize(totals_for(sales, SALES_PER_CATEGORY), "category-totals")
     incoming = {
@@ -50,7 +51,7 @@ def run_backfill(spark: SparkSession, settings: Settings) -> DataFrame:
         **{spec: rolled_up(category_totals, spec) for spec in TOTALS},
     }
 
-    folder_table(spark, settings, QUARANTINE).write(quarantined(verdicts))
+    folder_table(spark, settings, QUARANTINE).write(quarantined(decoded))
     targets = [open_target(spark, settings, spec) for spec in incoming]
     reports = concurrently(spark, lambda target: _load(target, incoming[target.spec]), targets)
     return reduce(DataFrame.unionByName, (report for report in reports if report is not None))

@@ -26,9 +26,9 @@ class InvalidMessage(ValueError):
 def run_ingest(spark: SparkSession, settings: Settings) -> None:
     """Decode archived messages into a table of typed transactions and a quarantine."""
     messages = read_table(spark, settings.required("input"), MESSAGE)
-    with cached(for_storage(decode(messages.distinct()))) as verdicts:
-        folder_table(spark, settings, DECODED).write(accepted(verdicts))
-        folder_table(spark, settings, QUARANTINE).write(quarantined(verdicts))
+    with cached(for_storage(decode(messages.distinct()))) as decoded:
+        folder_table(spark, settings, DECODED).write(accepted(decoded))
+        folder_table(spark, settings, QUARANTINE).write(quarantined(decoded))
 
 
 def run_quarantine(spark: SparkSession, settings: Settings) -> None:

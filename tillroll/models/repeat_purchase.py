@@ -31,7 +31,7 @@ _FEATURES = (
 def repeat_scores(transactions: DataFrame, cut_off: date, horizon: int = 90) -> DataFrame:
     """Score each customer known before ``cut_off`` by the probability of a purchase in the next ``horizon`` days.
 
-    ``bought_again`` tells what really happened, for judging the scores. The model never sees it.
+    ``bought_again`` tells what really happened, for evaluating the scores. The model never sees it.
     """
     visits = materialize(
         bookings(transactions.where("customer_id IS NOT NULL"), "customer_id")

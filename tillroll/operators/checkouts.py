@@ -13,7 +13,7 @@ _PRICED = "product_price IS NOT NULL AND product_quantity IS NOT NULL"
 def as_messages(checkouts: DataFrame) -> DataFrame:
     """One message per priced checkout, keyed by transaction id and carrying its line total.
 
-    Text, the time included, passes unchecked: judging it is the consumer's task.
+    Text, the time included, passes unchecked: validating it is the consumer's task.
     """
     return (
         checkouts.where(_PRICED)

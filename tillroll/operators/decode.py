@@ -42,7 +42,7 @@ MESSAGE_TEXT = "try_validate_utf8(CAST(msg_value AS STRING))"
 
 def decode(messages: DataFrame) -> DataFrame:
     """Each message with its ``status``, its ``reason`` and, where accepted, the transaction columns."""
-    return judge_tokens(field_tokens(messages))
+    return check_tokens(field_tokens(messages))
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
@@ -90,15 +90,15 @@ def field_tokens(messages: DataFrame) -> DataFrame:
     return strict_json.with_fields(messages, MESSAGE_TEXT, {token(field.column): field.json_name for field in FIELDS})
 
 
-def judge_tokens(tokens: DataFrame) -> DataFrame:
-    """The second half of decoding: give the values their types and the message its verdict."""
-    judged = tokens.withColumns({field.column: _typed(field) for field in FIELDS}).withColumn("reason", _reason())
+def check_tokens(tokens: DataFrame) -> DataFrame:
+    """The second half of decoding: give the values their types and the message its outcome."""
+    checked = tokens.withColumns({field.column: _typed(field) for field in FIELDS}).withColumn("reason", _reason())
     status = f"""CASE WHEN reason IS NOT NULL THEN '{QUARANTINED}'
                       WHEN json_kind = '{strict_json.NULL}' THEN '{SKIPPED}' ELSE '{ACCEPTED}' END"""
-    # A filter is not pushed through a generator. Without one, filtering on the verdict would copy the
+    # A filter is not pushed through a generator. Without one, filtering on the outcome would copy the
     # JSON parse into the filter once for every field.
-    verdict = f"inline(array(struct({status} AS status, reason, {', '.join(TRANSACTION_COLUMNS)})))"
-    return judged.selectExpr(*MESSAGE_COLUMNS, verdict)
+    outcome = f"inline(array(struct({status} AS status, reason, {', '.join(TRANSACTION_COLUMNS)})))"
+    return checked.selectExpr(*MESSAGE_COLUMNS, outcome)
 
 
 def _typed(field: Field) -> Column:

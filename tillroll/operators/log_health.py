@@ -100,13 +100,13 @@ def day_revisions(messages: DataFrame) -> DataFrame:
     )
 
 
-def daily_verdicts(messages: DataFrame) -> DataFrame:
-    """Per day of arrival and verdict ('accepted', 'skipped' or a reason): messages, their copies and their share."""
+def daily_outcomes(messages: DataFrame) -> DataFrame:
+    """Per day of arrival and outcome ('accepted', 'skipped' or a reason): messages, their copies and their share."""
     return (
         decode(messages)
-        .groupBy(*ARRIVAL, F.coalesce("reason", "status").alias("verdict"))
+        .groupBy(*ARRIVAL, F.coalesce("reason", "status").alias("outcome"))
         .agg(F.count("*").alias("landings"))
-        .groupBy(F.expr("CAST(msg_time AS DATE) AS arrival_date"), "verdict")
+        .groupBy(F.expr("CAST(msg_time AS DATE) AS arrival_date"), "outcome")
         .agg(F.count("*").alias("messages"), F.expr("sum(landings - 1) AS copies"))
         .withColumn("share", F.col("messages") / F.sum("messages").over(Window.partitionBy("arrival_date")))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.times import EPOCH, format_time, parse_time
 from tillroll.operators import strict_json
-from tillroll.operators.decode import field_tokens, judge_tokens, token
+from tillroll.operators.decode import field_tokens, check_tokens, token
 
 _PLAIN_INTEGER = r"\A-?\d+\z"
 _PLAIN_DECIMAL = r"\A-?\d+(\.\d+)?\z"
@@ -38,7 +38,7 @@ def decode_with_repairs(messages: DataFrame) -> DataFrame:
             }
         )
     )
-    return judge_tokens(mended)
+    return check_tokens(mended)
 
 
 def _unquoted(value: str, pattern: str) -> Column:

@@ -47,10 +47,8 @@ def session_changes(stored: DataFrame, fragments: DataFrame) -> DataFrame:
     nearby = stored.join(fragments.select("customer_id"), "customer_id", "left_semi")
     pieces = nearby.selectExpr("*", "false AS is_new").unionByName(fragments.selectExpr("*", "true AS is_new"))
     in_order = Window.partitionBy("customer_id").orderBy("session_start", "is_new")
-    joined = (
-        pieces.withColumn("opens", _opens_session(in_order))
-        .withColumn("joined_start", F.max(F.when(F.col("opens"), F.col("session_start"))).over(in_order))
-    )
+    joined_start = F.max(F.when(F.col("opens"), F.col("session_start"))).over(in_order)
+    joined = pieces.withColumn("opens", _opens_session(in_order)).withColumn("joined_start", joined_start)
     session = Window.partitionBy("customer_id", "joined_start")
     return (
         joined.select(

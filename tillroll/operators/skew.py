@@ -31,8 +31,8 @@ def with_blocks(rows: DataFrame, order: str, blocks: int) -> DataFrame:
 def pieces_per_key(rows: DataFrame, key: str, min_rows: int = MIN_SPLIT_ROWS) -> Column | None:
     """An expression for the number of pieces into which a key's rows should be split, or None if it is always 1.
 
-    Rows are counted per hash bucket of the key, which needs no shuffle of the keys themselves. There are
-    enough buckets that a key which goes unnoticed fills only a fraction of a partition.
+    Rows are counted per hash bucket of the key, so only a fixed number of counts is shuffled and collected.
+    There are enough buckets that a key which goes unnoticed fills only a fraction of a partition.
     """
     buckets = _BUCKETS_PER_PARTITION * partition_count(rows.sparkSession)
     bucket = f"pmod(xxhash64({key}), {buckets})"

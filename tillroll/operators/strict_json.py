@@ -97,7 +97,7 @@ def is_container(token: str) -> str:
 
 
 def string_of(token: str) -> str:
-    """The characters of a string token."""
+    """The characters of a string token. Cutting bytes spares counting characters."""
     return f"CAST(substring(CAST({token} AS BINARY), {len(_MARK) + 1}) AS STRING)"
 
 

@@ -55,9 +55,9 @@ def message_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_health.field_usage(read_messages(spark, data_dir, spread=True))
 
 
-def daily_ingest_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_ingest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What share of each day's messages is accepted, skipped or quarantined for each reason."""
-    return log_health.daily_verdicts(read_messages(spark, data_dir, spread=True))
+    return log_health.daily_outcomes(read_messages(spark, data_dir, spread=True))
 
 
 def message_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,5 +6,5 @@ SELECT * EXCLUDE (fault),
             WHEN len(json_keys(body)) = 0 THEN 'missing_field'
             ELSE fault END AS reason
 FROM {{message_texts}} AS message
-LEFT JOIN {{judged_members}} AS judged USING (msg_partition, msg_offset)
+LEFT JOIN {{checked_members}} AS checked USING (msg_partition, msg_offset)
 WHERE json_type(body) IS DISTINCT FROM 'NULL'

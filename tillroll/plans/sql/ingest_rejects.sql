@@ -1,3 +1,3 @@
 SELECT msg_partition, msg_offset, reason, octet_length(msg_value)::INTEGER AS value_bytes
-FROM {{judged_messages}}
+FROM {{checked_messages}}
 WHERE reason IS NOT NULL

@@ -17,5 +17,5 @@ WITH mended AS (
            CASE WHEN meant IS NULL THEN kind ELSE 'integer' END AS kind
     FROM mended
 )
-SELECT * EXCLUDE (fault) FROM {{judged_members}}
+SELECT * EXCLUDE (fault) FROM {{checked_members}}
 WHERE fault IS NULL

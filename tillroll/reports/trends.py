@@ -51,7 +51,7 @@ def unusual_days(sales: DataFrame, days: int = 28, factor: int = 2) -> DataFrame
     """The days whose sales exceed, or fall short of, the median of the ``days`` before by more than ``factor``.
 
     Days without sales count as 0 and can be flagged themselves. Each day's total is handed to the days that
-    follow it, so no window over the whole calendar is needed.
+    follow it, so a day gathers at most ``days`` numbers and no window over the whole calendar is needed.
     """
     totals = _cents_by(sales, "transaction_date")
     # Asking for both columns lets the subquery share the scan and the shuffle of the totals.

@@ -1,6 +1,6 @@
-"""The first stage of the sales stream: decode each message once and store the verdict.
+"""The first stage of the sales stream: decode each message once and store the outcome.
 
-Every target reads the stored verdicts. So all of them see the same messages, read only the columns
+Every target reads the stored outcomes. So all of them see the same messages, read only the columns
 that they need, and can be added to an existing job without going back to the topic.
 """
 
@@ -27,20 +27,20 @@ INGESTED = "ingested"
 def start_ingest(streams: Streams) -> DataFrame:
     """Start decoding the configured topic and filling the quarantine. Returns the stream of accepted transactions.
 
-    Each batch's numbers of accepted and quarantined messages appear in the query's progress as ``verdicts``.
+    Each batch's numbers of accepted and quarantined messages appear in the query's progress as ``outcomes``.
     """
     spark, settings = streams.spark, streams.settings
     path = settings.output_path(INGESTED)
     decoded = decode(stream_messages(spark, settings))
-    verdicts = for_storage(failing_at_invalid(decoded) if settings.strict else decoded).observe(
-        "verdicts", *(F.count_if(F.col("status") == status).alias(status) for status in (ACCEPTED, QUARANTINED))
+    outcomes = for_storage(failing_at_invalid(decoded) if settings.strict else decoded).observe(
+        "outcomes", *(F.count_if(F.col("status") == status).alias(status) for status in (ACCEPTED, QUARANTINED))
     )
-    writer = verdicts.writeStream.format("parquet").partitionBy("status").option("path", path)
+    writer = outcomes.writeStream.format("parquet").partitionBy("status").option("path", path)
     if settings.ingested_retention:
         writer = writer.option("retention", settings.ingested_retention)
     streams.start(INGESTED, writer)
 
     streams.begin_second_stage()
-    stored = spark.readStream.schema(verdicts.schema).parquet(path)
+    stored = spark.readStream.schema(outcomes.schema).parquet(path)
     streams.for_each_batch(QUARANTINE.name, quarantined(stored), folder_table(spark, settings, QUARANTINE).write)
     return accepted(stored)

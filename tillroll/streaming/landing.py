@@ -28,7 +28,7 @@ _USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k
 
 
 def run_landing(spark: SparkSession, settings: Settings) -> None:
-    """Archive each message of the topic once, without decoding or judging it."""
+    """Archive each message of the topic once, without decoding or validating it."""
     archive = Location(spark, settings.output_path(ARCHIVE))
     archive.make_folder()
     dated = stream_deliveries(spark, settings).selectExpr("*", "CAST(msg_time AS DATE) AS landing_date")
@@ -56,6 +56,7 @@ def _land(archive: Location, messages: DataFrame, batch: Batch) -> None:
 
 
 def _folders_reached(archive: Location, messages: DataFrame) -> list[str]:
+    """The existing folders of the days in ``messages``. What is collected is one name per calendar day."""
     existing = set(archive.names())
     if not existing:
         return []
