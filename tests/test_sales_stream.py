@@ -109,16 +109,15 @@ def test_an_empty_topic_still_gets_its_tables(spark, settings):
     assert all(folder_table(spark, settings, spec).folder.exists() for spec in STATEMENTS)
 
 
-def test_an_invalid_message_stops_a_strict_job_and_is_counted_by_a_lenient_one(spark, days_only):
+def test_an_invalid_message_stops_a_strict_job_and_is_quarantined_by_a_lenient_one(spark, days_only):
     deliver(days_only.topic.folder, MESSAGE, [message(1, sale(1)), message(2, "null"), message(3, "{}", partition=4)])
     with pytest.raises(StreamingQueryException, match="partition 4, offset 3: missing_field"):
         run_sales_stream(spark, replace(days_only, strict=True))
     assert day_totals(spark, days_only) == []
 
-    with Streams(spark, replace(days_only, ingested_retention="7d")) as streams:
-        start_sales_stream(streams)
+    run_sales_stream(spark, replace(days_only, ingested_retention="7d"))
     assert day_totals(spark, days_only) == [(DAY, 10.0)]
-    assert streams.queries[0].lastProgress.observedMetrics["outcomes"].asDict() == {"accepted": 1, "quarantined": 1}
+    assert rows(folder_table(spark, days_only, schemas.QUARANTINE).read(), *schemas.POSITION) == [(4, 3)]
 
 
 def test_an_unknown_target_is_refused(spark, settings):

@@ -18,6 +18,7 @@ and numbers and booleans in text fields become their text.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.checks import HAS_OVERLONG_TEXT
 from tillroll.functions.money import AMOUNT_LIMIT
 from tillroll.functions.times import parse_time
 from tillroll.operators import strict_json
@@ -26,10 +27,8 @@ from tillroll.schemas import (
     DOUBLE,
     FIELDS,
     INT,
-    MAX_TEXT_LENGTH,
     MESSAGE_COLUMNS,
     REQUIRED_COLUMNS,
-    TEXT_COLUMNS,
     TIMESTAMP,
     TRANSACTION_COLUMNS,
     Field,
@@ -128,7 +127,6 @@ def _has_wrong_type(field: Field) -> str:
 def _reason() -> Column:
     wrong_type = " OR ".join(_has_wrong_type(field) for field in FIELDS)
     missing = " OR ".join(f"{token(column)} IS NULL" for column in REQUIRED_COLUMNS)
-    too_long = " OR ".join(f"length({column}) > {MAX_TEXT_LENGTH}" for column in TEXT_COLUMNS)
     return F.expr(
         f"""CASE WHEN msg_value IS NULL OR length(msg_value) = 0 THEN 'empty'
                  WHEN json_kind IS NULL THEN 'malformed'
@@ -137,5 +135,5 @@ def _reason() -> Column:
                  WHEN {wrong_type} THEN 'wrong_type'
                  WHEN {missing} THEN 'missing_field'
                  WHEN transaction_date IS NULL THEN 'bad_time'
-                 WHEN {too_long} THEN 'too_long' END"""
+                 WHEN {HAS_OVERLONG_TEXT} THEN 'too_long' END"""
     )

@@ -2,16 +2,15 @@
 
 from pyspark.sql import DataFrame
 
+from tillroll.functions.checks import HAS_OVERLONG_TEXT, IS_COMPLETE
 from tillroll.operators.latest import latest_per_key
-from tillroll.schemas import MAX_TEXT_LENGTH, REQUIRED_COLUMNS, TEXT_COLUMNS
 
-_COMPLETE = " AND ".join(f"{column} IS NOT NULL" for column in REQUIRED_COLUMNS)
-_FITS = " AND ".join(f"({column} IS NULL OR length({column}) <= {MAX_TEXT_LENGTH})" for column in TEXT_COLUMNS)
+_IS_STORABLE = f"{IS_COMPLETE} AND NOT ({HAS_OVERLONG_TEXT})"
 
 
 def countable(feed: DataFrame) -> DataFrame:
     """The rows that have an id, a product name and a time. Corrections and resends stay."""
-    return feed.where(_COMPLETE)
+    return feed.where(IS_COMPLETE)
 
 
 def current(feed: DataFrame) -> DataFrame:
@@ -21,11 +20,10 @@ def current(feed: DataFrame) -> DataFrame:
 
 def storable(feed: DataFrame) -> DataFrame:
     """The countable rows whose texts all fit the transactions table."""
-    return feed.where(f"{_COMPLETE} AND {_FITS}")
+    return feed.where(_IS_STORABLE)
 
 
 def unstorable(feed: DataFrame) -> DataFrame:
     """The rows that ``storable`` leaves out, with the ``reason``."""
-    return feed.where(f"NOT ({_COMPLETE} AND {_FITS})").selectExpr(
-        "*", f"IF({_COMPLETE}, 'too_long', 'missing_field') AS reason"
-    )
+    reason = f"IF({IS_COMPLETE}, 'too_long', 'missing_field') AS reason"
+    return feed.where(f"NOT ({_IS_STORABLE})").selectExpr("*", reason)

@@ -7,7 +7,7 @@ arrival order, and each block is told the little it needs to know about the bloc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.comparison import failed_checks
+from tillroll.functions.checks import failed_checks
 from tillroll.operators.skew import MIN_SPLIT_ROWS, pieces_per_key, with_blocks
 from tillroll.schemas import TRANSACTION_COLUMNS
 from tillroll.session import partition_count

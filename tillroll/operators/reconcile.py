@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.comparison import failed_checks
+from tillroll.functions.checks import failed_checks
 from tillroll.functions.money import cents, from_cents
 from tillroll.functions.times import format_time
 from tillroll.operators import strict_json

@@ -5,17 +5,8 @@ that they need, and can be added to an existing job without going back to the to
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillroll.operators.decode import (
-    ACCEPTED,
-    QUARANTINED,
-    accepted,
-    decode,
-    failing_at_invalid,
-    for_storage,
-    quarantined,
-)
+from tillroll.operators.decode import accepted, decode, failing_at_invalid, for_storage, quarantined
 from tillroll.schemas import QUARANTINE
 from tillroll.sinks.targets import folder_table
 from tillroll.sources.topic import stream_messages
@@ -25,16 +16,11 @@ INGESTED = "ingested"
 
 
 def start_ingest(streams: Streams) -> DataFrame:
-    """Start decoding the configured topic and filling the quarantine. Returns the stream of accepted transactions.
-
-    Each batch's numbers of accepted and quarantined messages appear in the query's progress as ``outcomes``.
-    """
+    """Start decoding the configured topic and filling the quarantine; return the stream of accepted transactions."""
     spark, settings = streams.spark, streams.settings
     path = settings.output_path(INGESTED)
     decoded = decode(stream_messages(spark, settings))
-    outcomes = for_storage(failing_at_invalid(decoded) if settings.strict else decoded).observe(
-        "outcomes", *(F.count_if(F.col("status") == status).alias(status) for status in (ACCEPTED, QUARANTINED))
-    )
+    outcomes = for_storage(failing_at_invalid(decoded) if settings.strict else decoded)
     writer = outcomes.writeStream.format("parquet").partitionBy("status").option("path", path)
     if settings.ingested_retention:
         writer = writer.option("retention", settings.ingested_retention)
