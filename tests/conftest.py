@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from tests import awkward
@@ -19,6 +21,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": ZONE,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"-Duser.timezone={ZONE} {QUICK_START}",

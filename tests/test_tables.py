@@ -117,6 +117,7 @@ class TestFolderTable:
             expected |= {step + 1: step, step + 2: step}
             del expected[step]
         assert dict(rows(table.read())) == expected
+        assert dict(rows(table.look_up(spark.range(10)))) == {n: expected[n] for n in range(10) if n in expected}
         parts = table.folder.current().parts
         assert parts[0] == large and len(parts) <= 3
 

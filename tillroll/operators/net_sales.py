@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import from_cents
+from tillroll.functions.money import cents, from_cents
 from tillroll.operators.latest import latest_per_key
 from tillroll.operators.totals import bookings
 
@@ -30,19 +30,27 @@ def net_and_overcount(sales: DataFrame) -> DataFrame:
 
 
 def newer_versions(incoming: DataFrame, counted: DataFrame) -> DataFrame:
-    """The ``incoming`` bookings that are new or newer than the ``counted`` one, with that one as ``old``.
-
-    Both have one row per id. The semi join lets a small batch pick its ids out of the scan of ``counted``,
-    which is then not shuffled.
-    """
-    known = counted.join(incoming.select("transaction_id"), "transaction_id", "left_semi")
-    old = known.selectExpr("transaction_id", "struct(seq, transaction_date, cents) AS old")
+    """The ``incoming`` bookings that are new or newer than their id's ``counted`` one, with that one as ``old``."""
+    old = counted.selectExpr("transaction_id", "struct(seq, transaction_date, cents) AS old")
     return incoming.join(old, "transaction_id", "left").where("old IS NULL OR seq > old.seq")
 
 
-def day_movements(versions: DataFrame) -> DataFrame:
-    """What ``newer_versions`` add to their days and take back from the days of the versions they replace."""
-    return versions.selectExpr(
+def rebooked_days(days: DataFrame, versions: DataFrame) -> DataFrame:
+    """The new figures of the ``days`` that ``newer_versions`` add to, or take a replaced version back from."""
+    movements = versions.selectExpr(
         """stack(2, transaction_date, 1L, cents, old.transaction_date, -1L, -old.cents)
-           AS (transaction_date, transactions, cents)"""
+           AS (transaction_date, transactions, cents)""",
+        "true AS moved",
     ).where("transaction_date IS NOT NULL")
+    opening = days.select("transaction_date", "transactions", cents("net_sales").alias("cents"))
+    return (
+        movements.unionByName(opening, allowMissingColumns=True)
+        .groupBy("transaction_date")
+        .agg(
+            F.sum("transactions").alias("transactions"),
+            from_cents(F.sum("cents")).alias("net_sales"),
+            F.bool_or("moved").alias("moved"),
+        )
+        .where("moved")
+        .drop("moved")
+    )

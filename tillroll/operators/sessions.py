@@ -44,8 +44,7 @@ def session_changes(stored: DataFrame, fragments: DataFrame) -> DataFrame:
     Returns the sessions that are new or have grown and, marked ``absorbed``, the stored sessions that now
     lie inside one with an earlier start.
     """
-    nearby = stored.join(fragments.select("customer_id"), "customer_id", "left_semi")
-    pieces = nearby.selectExpr("*", "false AS is_new").unionByName(fragments.selectExpr("*", "true AS is_new"))
+    pieces = stored.selectExpr("*", "false AS is_new").unionByName(fragments.selectExpr("*", "true AS is_new"))
     in_order = Window.partitionBy("customer_id").orderBy("session_start", "is_new")
     joined_start = F.max(F.when(F.col("opens"), F.col("session_start"))).over(in_order)
     joined = pieces.withColumn("opens", _opens_session(in_order)).withColumn("joined_start", joined_start)

@@ -45,9 +45,10 @@ def is_single_process(spark: SparkSession) -> bool:
 
 
 def expected_cores(spark: SparkSession) -> int:
-    """The cores to plan for. A cluster's executors may not all have started yet, hence the floor."""
+    """The cores to plan for. There is a floor for a cluster that grows on demand or whose executors are not up yet."""
     cores = spark.sparkContext.defaultParallelism
-    return cores if is_single_process(spark) else max(cores, _MIN_CLUSTER_CORES)
+    may_grow = cores <= 2 or spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true"
+    return max(cores, _MIN_CLUSTER_CORES) if may_grow and not is_single_process(spark) else cores
 
 
 def partition_count(spark: SparkSession) -> int:

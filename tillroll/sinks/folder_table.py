@@ -63,6 +63,14 @@ class FolderTable:
         rows = self._merged(self.folder.before(before).parts)
         return (rows.where("NOT _deleted") if self.spec.key else rows).selectExpr(*self.spec.columns)
 
+    def look_up(self, keys: DataFrame, before: Batch | None = None) -> DataFrame:
+        """The rows of ``read`` that match ``keys``, which has some or all of the key columns.
+
+        They are picked out before the parts are merged, so for few keys the table is scanned but not shuffled.
+        """
+        found = self._scan(self.folder.before(before).parts).join(keys.distinct(), keys.columns, "left_semi")
+        return self._winners(found).where("NOT _deleted").selectExpr(*self.spec.columns)
+
     def read_last_write(self) -> DataFrame:
         """The rows that the last ``write`` through this object stored, which spares computing them again."""
         return self._scan(self._last_written).selectExpr(*self.spec.columns)
@@ -78,8 +86,10 @@ class FolderTable:
         largest = max(parts, key=lambda part: part.size)
         bulk, others = self._scan([largest]), self._scan([part for part in parts if part != largest])
         rivals = bulk.join(others, key, "left_semi").unionByName(others)
-        winners = latest_per_key(rivals, key, [*self._arrival, "_version"])
-        return bulk.join(others, key, "left_anti").unionByName(winners)
+        return bulk.join(others, key, "left_anti").unionByName(self._winners(rivals))
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.spec.key, [*self._arrival, "_version"])
 
     def _folded(self, parts: list[Part]) -> list[Part]:
         """If there are too many ``parts``, fold from the oldest one that is outweighed by those after it."""

@@ -1,14 +1,16 @@
-"""Live day totals that follow corrections: a new version takes back what the old one added."""
+"""Live day totals that follow corrections: a new version takes back what the old one added.
+
+The version that counts for each id is kept in a narrow table. A streaming aggregate would report a new
+version but not the one it replaces, and per-key Python state would cost a call for every transaction.
+"""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillroll.functions.money import cents, from_cents
 from tillroll.operators.feed import countable
 from tillroll.operators.latest import latest_per_key
-from tillroll.operators.net_sales import day_movements, newer_versions
+from tillroll.operators.net_sales import newer_versions, rebooked_days
 from tillroll.operators.totals import bookings
 from tillroll.schemas import BIGINT, DATE, DOUBLE, STRING, TableSpec, schema_of
 from tillroll.session import cached
@@ -38,19 +40,7 @@ def run_net_sales(spark: SparkSession, settings: Settings) -> None:
 
 
 def _rebook(days: FolderTable, counted: FolderTable, sales: DataFrame, batch: Batch) -> None:
-    incoming = latest_per_key(sales, _COUNTED.key, ["seq"])
-    with cached(newer_versions(incoming, counted.read(before=batch))) as versions:
+    known = counted.look_up(sales.select("transaction_id"), before=batch)
+    with cached(newer_versions(latest_per_key(sales, _COUNTED.key, ["seq"]), known)) as versions:
         counted.write(versions, batch)
-        opening = days.read(before=batch).select("transaction_date", "transactions", cents("net_sales"), F.lit(False))
-        totals = (
-            day_movements(versions)
-            .withColumn("moved", F.lit(True))
-            .union(opening)
-            .groupBy("transaction_date")
-            .agg(
-                F.sum("transactions").alias("transactions"),
-                from_cents(F.sum("cents")).alias("net_sales"),
-                F.bool_or("moved").alias("moved"),
-            )
-        )
-        days.write(totals.where("moved"), batch, delete_where="transactions = 0")
+        days.write(rebooked_days(days.read(before=batch), versions), batch, delete_where="transactions = 0")

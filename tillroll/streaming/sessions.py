@@ -19,8 +19,8 @@ def run_sessions(spark: SparkSession, settings: Settings) -> None:
     table = folder_table(spark, settings, SESSIONS)
 
     def extend(sales: DataFrame, batch: Batch) -> None:
-        changes = session_changes(table.read(before=batch), session_fragments(sales))
-        table.write(changes, batch, delete_where="absorbed")
+        stored = table.look_up(sales.select("customer_id"), before=batch)
+        table.write(session_changes(stored, session_fragments(sales)), batch, delete_where="absorbed")
 
     with Streams(spark, settings) as streams:
         sales = countable(streams.read_feed()).select("customer_id", "transaction_date", "total_amount")
