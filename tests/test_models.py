@@ -108,6 +108,19 @@ def test_the_forecast_follows_the_week_and_ignores_outliers_and_the_future(spark
     assert {(day.weekday() == 5, forecast) for day, forecast in found} == {(True, 30.0), (False, 10.0)}
 
 
+def test_bulk_orders_that_wander_through_the_categories_do_not_become_the_rhythm(spark):
+    times = [at("2025-01-01") - timedelta(age) for age in range(1, 99)]
+    sales = [sale(0, time=time, product_name=f"category {n}") for time in times for n in range(20)]
+    sales += [sale(0, amount=1e7, time=time, product_name=f"category {n}") for n, time in enumerate(times[::7])]
+    forecasts = rows(forecast_sales(frame(spark, FEED, sales), NEW_YEAR), "forecast_sales")
+    assert (10.0,) <= min(forecasts) <= max(forecasts) <= (11.0,)
+
+
+def test_the_forecast_follows_a_recent_rise(spark):
+    sales = [sale(0, "t", 15.0 if age <= 10 else 10.0, at("2025-01-01") - timedelta(age)) for age in range(1, 99)]
+    assert set(rows(forecast_sales(frame(spark, FEED, sales), NEW_YEAR), "forecast_sales")) == {(15.0,)}
+
+
 def test_repeat_scores_tell_returning_customers_from_lost_ones(spark, folder, awkward_dir):
     purchases = exact("current_sales", folder).dropna(subset="customer_id")
     scores = models.repeat_purchase_scores(spark, folder).toPandas().set_index("customer_id")

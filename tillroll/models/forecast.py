@@ -1,8 +1,9 @@
 """A forecast of daily sales per category.
 
-A day's forecast is the shop's typical sales on that weekday times the category's typical share of them.
-The weekly rhythm is learned from all categories together, because a small category's own is mostly noise.
-Both parts are medians, so bulk orders, sale days and closures do not move them.
+A day's forecast is the product of the shop's typical sales on that weekday, the category's typical share
+of them, and how the last two weeks compare with the longer run. The first and the last are learned from
+all categories together, because a small category's own are mostly noise. All three are medians, so bulk
+orders, sale days and closures do not move them.
 """
 
 from datetime import date
@@ -14,10 +15,13 @@ from tillroll.functions.money import from_cents
 from tillroll.operators.totals import bookings
 from tillroll.session import materialize
 
+RECENT_DAYS = 14
 ACTIVE_DAYS = 28
 SHARE_DAYS = 56
 RHYTHM_DAYS = 182
 
+_CEILING_OVER_MEDIAN = 3
+
 
 def forecast_sales(sales: DataFrame, start: date, horizon: int = 28) -> DataFrame:
     """Forecast ``horizon`` days from ``start`` for each category that sold in the four weeks before.
@@ -52,18 +56,24 @@ def forecast_sales(sales: DataFrame, start: date, horizon: int = 28) -> DataFram
             F.date_add(F.lit(start), "day").alias("forecast_date"),
             from_cents("cents").alias("actual_sales"),
             from_cents("last_week").alias("naive_sales"),
-            from_cents(F.expr("greatest(0D, rint(share * typical))")).alias("forecast_sales"),
+            from_cents(F.expr("greatest(0D, rint(share * typical * trend))")).alias("forecast_sales"),
         )
     )
 
 
 def _weekly_rhythm(daily: DataFrame) -> DataFrame:
-    """The whole shop's ``typical`` sales, in cents, on each weekday on which they are positive."""
-    return (
-        daily.where("day < 0")
-        .groupBy("day")
+    """The whole shop's ``typical`` cents on each weekday with sales, and its recent ``trend``.
+
+    In a large shop some category has a bulk order on most days, so each one's day counts only up to a ceiling.
+    """
+    ceiling = _CEILING_OVER_MEDIAN * F.percentile("cents", 0.5).over(Window.partitionBy("category"))
+    shop = (
+        daily.where("day < 0 AND cents > 0")
+        .withColumn("cents", F.least("cents", ceiling))
+        .groupBy("day", F.expr("pmod(day, 7) AS weekday"))
         .agg(F.sum("cents").alias("cents"))
-        .groupBy(F.expr("pmod(day, 7) AS weekday"))
-        .agg(F.median("cents").alias("typical"))
-        .where("typical > 0")
     )
+    rhythm = shop.groupBy("weekday").agg(F.median("cents").alias("typical"))
+    recent, usual = (f"median(IF(day >= {-days}, cents / typical, NULL))" for days in (RECENT_DAYS, SHARE_DAYS))
+    trend = shop.join(rhythm, "weekday").selectExpr(f"coalesce(try_divide({recent}, {usual}), 1)")
+    return rhythm.withColumn("trend", trend.scalar())

@@ -60,7 +60,7 @@ class Habits:
         )
 
     def _blended(self, total: str) -> str:
-        """The customer's mean of one of ``_SUMS``, drawn toward everyone's."""
+        """The customer's mean of one of ``_SUMS``, drawn toward everyone's. The added 1 keeps shares above 0."""
         common = ((self.everyone[total] or 0) + 1) / ((self.everyone.purchases or 0) + 1)
         return f"((zeroifnull({total}) + {_PRIOR_PURCHASES * common}D) / (zeroifnull(purchases) + {_PRIOR_PURCHASES}))"
 

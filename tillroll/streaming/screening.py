@@ -30,7 +30,10 @@ PURCHASE_SCORES = TableSpec(
 
 
 def run_screening(spark: SparkSession, settings: Settings) -> None:
-    """Learn habits from a feed's transactions dated before ``as_of``, and score every later row as it arrives."""
+    """Learn habits from a feed's transactions dated before ``as_of``, and score every later row as it arrives.
+
+    Habits are learned anew at every start, so on a large feed this job is best left running with ``follow``.
+    """
     is_history = F.col("transaction_date") < time_literal(settings.required("as_of"))
     habits = learn_habits(current(read_table(spark, settings.required("input"), FEED)).where(is_history))
     scores = folder_table(spark, settings, PURCHASE_SCORES)
