@@ -1,4 +1,4 @@
-"""What the batch jobs leave behind, and that they can be run again."""
+"""What the batch jobs leave behind, and that they can be run again. Broken messages are made up for the tests."""
 
 import json
 from dataclasses import replace

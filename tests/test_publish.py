@@ -6,6 +6,8 @@ from dataclasses import replace
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader
 
 from tests.support import (
     assert_same_rows,
@@ -22,7 +24,7 @@ from tests.support import (
     sale,
 )
 from tillroll.plans.exports import publish_transactions
-from tillroll.schemas import CHECKOUT, MESSAGE, MESSAGES_PER_CATEGORY, UNPRICED_CHECKOUTS
+from tillroll.schemas import CHECKOUT, MESSAGE, MESSAGES_PER_CATEGORY, SALES_PER_MONTH, UNPRICED_CHECKOUTS
 from tillroll.settings import Settings, Topic
 from tillroll.sinks import topic as topic_sink
 from tillroll.sinks.targets import folder_table
@@ -120,3 +122,21 @@ def test_kafka_records_become_messages_in_utc(spark):
     messages = topic_source.from_kafka(records)
     assert messages.schema.simpleString() == MESSAGE.simpleString()
     assert rows(messages) == [(at("2024-03-10 02:30:00.123"), 3, 4, b"\x01", b"\x02")]
+
+
+def test_checkouts_reach_the_totals_through_the_kafka_columns(spark, tmp_path, monkeypatch):
+    """Two Parquet folders take the connector's place: what is sent, and the same with the broker's columns added."""
+    sent, served = f"{tmp_path}/sent", f"{tmp_path}/served"
+    settings = Settings(f"{tmp_path}/output", topic=Topic(servers="broker.invalid:9092"), targets=["sales_per_month"])
+
+    monkeypatch.setattr(DataFrameWriter, "format", lambda writer, name: {"kafka": writer.option("path", sent)}[name])
+    checkout = sale(0, product_quantity=3, transaction_date="2024-01-31 10:00:00.5")
+    publish(frame(spark, CHECKOUT, [checkout] * 2), settings)
+
+    added = ("0 AS partition", "monotonically_increasing_id() AS offset", "current_timestamp() AS timestamp")
+    records = spark.read.parquet(sent).selectExpr("key", "value", *added)
+    records.write.parquet(served)
+    connector = spark.readStream.schema(records.schema).option("path", served)
+    monkeypatch.setattr(DataStreamReader, "format", lambda reader, name: {"kafka": connector}[name])
+    run_sales_stream(spark, settings)
+    assert rows(folder_table(spark, settings, SALES_PER_MONTH).read()) == [(2024, 1, 60.0)]

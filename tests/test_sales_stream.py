@@ -1,4 +1,4 @@
-"""The jobs on the message stream, with many batches, restarts and failures."""
+"""The jobs on the message stream, with many batches, restarts and failures. All messages are made up for the tests."""
 
 import os
 from collections import Counter

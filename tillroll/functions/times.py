@@ -48,6 +48,11 @@ def epoch_millis(time: str) -> Column:
     return F.expr(f"({_micros(time)} - pmod({_micros(time)}, 1000)) DIV 1000")
 
 
+def utc_time(instant: str) -> Column:
+    """The time in UTC at ``instant``, which is an expression of Spark's ordinary timestamp type."""
+    return F.expr(f"timestampadd(MICROSECOND, unix_micros({instant}), {EPOCH})")
+
+
 def as_utc(moment: datetime) -> datetime:
     """``moment`` in UTC; one without a zone is taken to be UTC already."""
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillroll.functions.times import EPOCH
+from tillroll.functions.times import utc_time
 from tillroll.operators.latest import latest_per_key
 from tillroll.schemas import ARRIVAL_TYPES, BIGINT, BOOLEAN, TableSpec, schema_of
 from tillroll.sinks.versions import Batch, Part, Version, VersionedFolder
@@ -19,8 +19,6 @@ from tillroll.sources.parquet import no_rows
 
 MAX_PARTS = 24
 
-_NOW = f"timestampadd(MICROSECOND, unix_micros(current_timestamp()), {EPOCH})"
-
 
 class FolderTable:
     """The table ``spec`` in the folder ``path``. Without a key in ``spec``, every row written is kept."""
@@ -45,10 +43,11 @@ class FolderTable:
         """Upsert ``rows``, of which there is one per key, or append them if the table has no key.
 
         Rows that meet the SQL condition ``delete_where`` remove their key instead. Writing the same
-        ``batch`` again takes the place of its first write.
+        ``batch`` again takes the place of its first write. In a table that follows arrival order, rows
+        without arrival columns count as arriving now.
         """
         if self._arrival and "msg_time" not in rows.columns:
-            rows = rows.selectExpr("*", f"{_NOW} AS msg_time")
+            rows = rows.withColumn("msg_time", utc_time("current_timestamp()"))
         part = self._write_part(self._for_file(rows, delete_where))
         parent = self.folder.before(batch)
         self.folder.publish(self._folded([*parent.parts, part]), parent, batch)

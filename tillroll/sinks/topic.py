@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.files import Location
-from tillroll.functions.times import EPOCH
+from tillroll.functions.times import utc_time
 from tillroll.schemas import MESSAGE
 from tillroll.settings import Topic
 from tillroll.sinks.versions import Batch
@@ -51,10 +51,10 @@ def _deliver(messages: DataFrame, topic: Topic, tag: str) -> None:
         messages.write.format("noop").mode("append").save()
         return
     draft = folder / f"_draft-{uuid.uuid4().hex}"
-    messages.selectExpr(
-        f"timestampadd(MILLISECOND, unix_millis(current_timestamp()), {EPOCH}) AS msg_time",
-        f"pmod(hash(msg_key), {topic.partitions}) AS msg_partition",
-        f"{_next_offset(folder, deliveries)}L + monotonically_increasing_id() AS msg_offset",
+    messages.select(
+        utc_time("date_trunc('MILLISECOND', current_timestamp())").alias("msg_time"),
+        F.pmod(F.hash("msg_key"), F.lit(topic.partitions)).alias("msg_partition"),
+        (F.monotonically_increasing_id() + _next_offset(folder, deliveries)).alias("msg_offset"),
         "msg_key",
         "msg_value",
     ).write.parquet(draft.path)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.files import Location
-from tillroll.functions.times import EPOCH, as_utc, time_literal
+from tillroll.functions.times import as_utc, time_literal, utc_time
 from tillroll.schemas import MESSAGE, POSITION
 from tillroll.settings import Settings, Topic
 from tillroll.sources.parquet import stream_table
@@ -61,13 +61,7 @@ def kafka_options(topic: Topic) -> dict[str, str]:
 
 def from_kafka(records: DataFrame) -> DataFrame:
     """Kafka's record columns under the names of the message log."""
-    return records.selectExpr(
-        f"timestampadd(MICROSECOND, unix_micros(timestamp), {EPOCH}) AS msg_time",
-        "partition AS msg_partition",
-        "offset AS msg_offset",
-        "key AS msg_key",
-        "value AS msg_value",
-    )
+    return records.select(utc_time("timestamp"), "partition", "offset", "key", "value").toDF(*MESSAGE.names)
 
 
 def _thinned(deliveries: DataFrame) -> DataFrame:
