@@ -17,6 +17,7 @@ from tillroll.schemas import (
     ARRIVAL,
     INDEX,
     MESSAGE,
+    POSITION,
     QUARANTINE,
     SALES_PER_CATEGORY,
     TIMESTAMP,
@@ -40,10 +41,11 @@ def run_backfill(spark: SparkSession, settings: Settings) -> DataFrame:
     from a later message keeps its values. The report counts each target's keys as 'inserted', 'replaced' or
     'kept'. It leaves out a search cluster, which is only ever written to.
     """
-    messages = read_table(spark, settings.required("input"), MESSAGE)
-    decoded = materialize(for_storage(decode(messages.distinct())), "decoded")
-    sales = accepted(decoded)
-    latest = materialize(latest_per_key(sales, TRANSACTIONS.key, ARRIVAL), "latest")
+    messages = read_table(spark, settings.required("input"), MESSAGE, spread=True)
+    decoded = materialize(for_storage(decode(messages)), "decoded")
+    # Copies of a message cannot change which version is the last, so only the totals' few columns are deduplicated.
+    latest = materialize(latest_per_key(accepted(decoded), TRANSACTIONS.key, ARRIVAL), "latest")
+    sales = accepted(decoded).select(*POSITION, "transaction_date", "product_name", "total_amount").distinct()
     category_totals = materialize(totals_for(sales, SALES_PER_CATEGORY), "category-totals")
     incoming = {
         TRANSACTIONS: latest,
@@ -51,7 +53,7 @@ def run_backfill(spark: SparkSession, settings: Settings) -> DataFrame:
         **{spec: rolled_up(category_totals, spec) for spec in TOTALS},
     }
 
-    folder_table(spark, settings, QUARANTINE).write(quarantined(decoded))
+    folder_table(spark, settings, QUARANTINE).write(quarantined(decoded).distinct())
     targets = [open_target(spark, settings, spec) for spec in incoming]
     reports = concurrently(spark, lambda target: _load(target, incoming[target.spec]), targets)
     return reduce(DataFrame.unionByName, (report for report in reports if report is not None))
