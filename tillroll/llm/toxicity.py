@@ -5,6 +5,7 @@ in one class. Characters rather than words catch inflected, joined and misspelt
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,122 +22,153 @@ from tillroll.llm.texts import Texts, lists_of
 from tillroll.llm.training import labelled_sample
 from tillroll.session import materialize
 
-MAX_TRAINING_ROWS = 30_000
-NGRAM_SIZES = range(3, 6)
+MAX_TRAINING_ROWS = 24_000
+NGRAM_SIZES = range(3, 9)
 
+# N-grams are known by 32-bit hashes, whose leading bits are their bucket.
 _BUCKET_BITS = 21
 _BUCKETS = 1 << _BUCKET_BITS
-_TRAINING_ROWS_PER_TASK = 8_000
+_TRAINING_ROWS_PER_TASK = 6_000
 
 
-def _ngrams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The row and hash bucket of every n-gram of the texts, in lower case and with a space at either end."""
-    lowered = pc.utf8_lower(texts.to_arrow().cast(pa.large_string()))
-    padded = "".join(f" {text} " for text in lowered.to_pylist())
-    characters = np.maximum(np.frombuffer(padded.encode("utf-32-le"), np.uint32), ord(" "))
-    row_of = np.repeat(np.arange(len(texts), dtype=np.int32), pc.utf8_length(lowered).to_numpy() + 2)
-    rows, buckets, hashes = [], [], np.zeros_like(characters)
-    for size in range(1, NGRAM_SIZES.stop):
-        last = characters[size - 1 :]
-        hashes = hashes[: len(last)]
-        hashes = ((hashes >> 15 ^ hashes) + last) * np.uint32(0x9E3779B1)
-        if size in NGRAM_SIZES:
-            within_text = row_of[: len(last)] == row_of[size - 1 :]
-            rows.append(row_of[size - 1 :][within_text])
-            buckets.append(hashes[within_text] >> (32 - _BUCKET_BITS))
-    return np.concatenate(rows), np.concatenate(buckets)
-
+@dataclass(frozen=True)
+class Ngrams:
+    """A choice of n-grams, as the buckets that they fall into."""
 
-def _once_per_row(rows: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(rows.astype(np.int64) << _BUCKET_BITS | buckets)
-    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-    return pairs >> _BUCKET_BITS, pairs & (_BUCKETS - 1)
+    buckets: np.ndarray
 
+    @classmethod
+    def in_buckets(cls, numbers: np.ndarray) -> "Ngrams":
+        return cls(np.bincount(numbers, minlength=_BUCKETS) > 0)
 
-def _features(texts: Texts, feature_of_bucket: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each (row, feature) pair that occurs, in order."""
-    rows, buckets = _ngrams(texts)
-    features = feature_of_bucket.take(buckets)
-    selected = np.flatnonzero(features >= 0)
-    return _once_per_row(rows[selected], features[selected])
+    def find(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """Each (row, hash) pair that occurs, once and in order."""
+        found = []
+        for rows, hashes, within_text in _all_ngrams(texts):
+            chosen = np.flatnonzero(self.buckets.take(_bucket_of(hashes)) & within_text)
+            found.append(rows[chosen].astype(np.int64) << 32 | hashes[chosen])
+        pairs = np.sort(np.concatenate(found))
+        pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+        return pairs >> 32, pairs & 0xFFFFFFFF
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``weights`` include the log-count ratios. ``feature_of_bucket`` is -1 for n-grams that play no part."""
+    """The ascending ``hashes`` of the n-grams that count, and their ``weights`` with the ratios multiplied in."""
 
-    feature_of_bucket: np.ndarray
+    ngrams: Ngrams
+    hashes: np.ndarray
     weights: np.ndarray
     intercept: float
 
+    @classmethod
+    def of(cls, hashes: np.ndarray, weights: np.ndarray, intercept: float) -> "ToxicityModel":
+        counting = weights != 0
+        return cls(Ngrams.in_buckets(_bucket_of(hashes[counting])), hashes[counting], weights[counting], intercept)
+
     def scores(self, texts: Texts) -> np.ndarray:
-        rows, features = _features(texts, self.feature_of_bucket)
-        margins = self.intercept + np.bincount(rows, self.weights[features], len(texts))
-        return (1 + np.tanh(margins / 2)) / 2
+        rows, hashes = self.ngrams.find(texts)
+        places = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        weights = np.where(self.hashes[places] == hashes, self.weights[places], 0)
+        return (1 + np.tanh((self.intercept + np.bincount(rows, weights, len(texts))) / 2)) / 2
 
 
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_rows: int = MAX_TRAINING_ROWS,
-    max_features: int = 4096,
+    max_features: int = 8192,
     penalty: float = 0.003,
 ) -> ToxicityModel:
     """Learn ``labels.toxic`` from the texts of at most ``max_rows`` documents; equal texts count once.
 
-    The ``max_features`` n-grams that best tell the classes apart enter the regression, whose elastic-net
-    ``penalty`` sets most weights to zero. With fewer than two classes every text gets the smoothed share of toxic
-    examples, which is one half if there are no labels.
+    The ``max_features`` n-grams that best tell the classes apart enter the regression, in which both classes
+    weigh the same and an elastic-net ``penalty`` sets most weights to zero. With fewer than two classes, or no text,
+    every text gets the smoothed share of toxic examples, which is one half if there are no labels.
     """
     sample = labelled_sample(docs, labels, "toxic", max_rows).select(F.make_valid_utf8("text").alias("text"), "label")
     sample = materialize(sample.distinct(), "examples")
-    total, toxic = sample.agg(F.count("*"), F.count_if("label")).first()
-    feature_of_bucket = np.full(_BUCKETS, -1, np.int32)
-    if toxic in (0, total):
-        return ToxicityModel(feature_of_bucket, np.zeros(0), math.log((toxic + 1) / (total - toxic + 1)))
-
-    buckets, ratios = _telling_ngrams(sample, max_features)
-    feature_of_bucket[buckets] = np.arange(len(buckets))
-    regression = LogisticRegression(featuresCol="scaled", regParam=penalty, elasticNetParam=0.5, standardization=False)
-    examples = _scaled_examples(sample, feature_of_bucket, ratios).repartition(math.ceil(total / _TRAINING_ROWS_PER_TASK))
-    fitted = regression.setMaxIter(60).fit(examples)
-    weights = fitted.coefficients.toArray() * ratios
-    feature_of_bucket[buckets[weights == 0]] = -1
-    return ToxicityModel(feature_of_bucket, weights, fitted.intercept)
+    clean, toxic = sample.agg(F.count_if(~F.col("label")), F.count_if("label")).first()
+    examples = materialize(_with_promising_ngrams(sample, 4 * max_features), "examples")
+    hashes, ratios = _log_count_ratios(examples, clean, toxic, max_features)
+    if not (clean and toxic and len(hashes)):
+        return ToxicityModel.of(hashes, 0 * ratios, math.log((toxic + 1) / (clean + 1)))
+
+    vectorizer = CountVectorizerModel.from_vocabulary(list(map(str, hashes)), "ngrams", "present")
+    scaler = ElementwiseProduct(scalingVec=Vectors.dense(ratios), inputCol="present", outputCol="features")
+    weight = F.when(F.col("label"), clean / toxic).otherwise(1.0).alias("weight")
+    named = examples.select(F.col("label").cast("double"), F.col("ngrams").cast("array<string>"), weight)
+    vectors = scaler.transform(vectorizer.transform(named)).select("label", "weight", "features")
+    regression = LogisticRegression(
+        maxIter=60, regParam=penalty, elasticNetParam=0.5, standardization=False, weightCol="weight"
+    )
+    fitted = regression.fit(vectors.repartition(math.ceil((clean + toxic) / _TRAINING_ROWS_PER_TASK)))
+    return ToxicityModel.of(hashes, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that ``text`` is toxic. A null or empty text gets that of the intercept."""
-    shared = share(docs.sparkSession, model)
-    return with_measures(docs, lambda texts: {"score": shared.value.scores(texts)}, "score double", F.make_valid_utf8("text"))
+    shared, text = share(docs.sparkSession, model), F.make_valid_utf8("text")
+    return with_measures(docs, lambda texts: {"score": shared.value.scores(texts)}, "score double", text)
+
+
+def _bucket_of(hashes: np.ndarray) -> np.ndarray:
+    return hashes >> (32 - _BUCKET_BITS)
+
+
+def _all_ngrams(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each size the row and hash of every n-gram, and whether it lies within one text.
 
+    Texts are read in lower case, with a space at either end and in place of control characters.
+    """
+    lowered = pc.utf8_lower(texts.to_arrow().cast(pa.large_string()))
+    padded = "".join(f" {text} " for text in lowered.to_pylist())
+    characters = np.maximum(np.frombuffer(padded.encode("utf-32-le"), np.uint32), ord(" "))
+    rows = np.repeat(np.arange(len(texts), dtype=np.int32), pc.utf8_length(lowered).to_numpy() + 2)
+    hashes = np.zeros_like(characters)
+    for size in range(1, NGRAM_SIZES.stop):
+        last = characters[size - 1 :]
+        hashes = hashes[: len(last)]
+        hashes = ((hashes >> 15 ^ hashes) + last) * np.uint32(0x9E3779B1)
+        if size in NGRAM_SIZES:
+            yield rows, hashes, rows[: len(last)] == rows[size - 1 :]
+
+
+def _significance(counts: np.ndarray, class_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From counts in the clean and the toxic class: each column's log-count ratio, and how much that says.
+
+    One added occurrence, shared out by the sizes of the classes, leaves an unseen n-gram neutral.
+    """
+    sizes = class_sizes[:, None] + 1
+    clean, toxic = (counts + sizes / sizes.sum()) / sizes
+    ratios = np.log(toxic / clean)
+    return ratios, (toxic - clean) * ratios
 
-def _telling_ngrams(sample: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets whose log-count ratios are the most significant, and those ratios."""
+
+def _with_promising_ngrams(sample: DataFrame, bucket_count: int) -> DataFrame:
+    """Each example's ``label`` and those of its ``ngrams`` whose buckets differ most between the classes."""
 
     def by_class(texts: Texts, labels: pa.Array) -> np.ndarray:
-        rows, buckets = _once_per_row(*_ngrams(texts))
-        return labels.to_numpy(zero_copy_only=False)[rows] * _BUCKETS + buckets
+        rows, hashes = Ngrams(np.ones(_BUCKETS, bool)).find(texts)
+        return labels.to_numpy(zero_copy_only=False)[rows] * _BUCKETS + _bucket_of(hashes)
 
     counts = tally(sample, by_class, 2 * _BUCKETS).reshape(2, _BUCKETS)
-    seen = np.flatnonzero(counts.any(axis=0)) if counts.any() else np.arange(1)
-    # One added occurrence, shared out by the size of the classes, leaves an unseen n-gram neutral.
-    masses = counts.sum(axis=1, keepdims=True) + 1
-    clean, toxic = (counts[:, seen] + masses / masses.sum()) / masses
-    ratios = np.log(toxic / clean)
-    best = np.argsort((clean - toxic) * ratios, kind="stable")[:count]
-    return seen[best], ratios[best]
+    _, significance = _significance(counts, counts.sum(axis=1))
+    shared = share(sample.sparkSession, Ngrams.in_buckets(np.argsort(-significance, kind="stable")[:bucket_count]))
 
+    def describe(texts: Texts) -> dict:
+        rows, hashes = shared.value.find(texts)
+        return {"ngrams": lists_of(hashes, np.bincount(rows, minlength=len(texts)))}
 
-def _scaled_examples(sample: DataFrame, feature_of_bucket: np.ndarray, ratios: np.ndarray) -> DataFrame:
-    shared = share(sample.sparkSession, feature_of_bucket)
+    return with_measures(sample, describe, "ngrams array<long>", "text").drop("text")
 
-    def present(texts: Texts) -> dict:
-        rows, features = _features(texts, shared.value)
-        return {"present": lists_of(features, np.bincount(rows, minlength=len(texts)))}
 
-    named = with_measures(sample, present, "present array<long>", "text")
-    named = named.select(F.col("label").cast("double"), F.col("present").cast("array<string>"))
-    vectorizer = CountVectorizerModel.from_vocabulary([str(n) for n in range(len(ratios))], "present", "features")
-    scaler = ElementwiseProduct(scalingVec=Vectors.dense(ratios), inputCol="features", outputCol="scaled")
-    return scaler.transform(vectorizer.transform(named)).select("label", "scaled")
+def _log_count_ratios(examples: DataFrame, clean: int, toxic: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes, ascending, of the ``count`` most telling n-grams, and their ratios."""
+    per_ngram = examples.select("label", F.explode("ngrams").alias("hash")).groupBy("hash")
+    counted = per_ngram.agg(F.count_if(~F.col("label")).alias("clean"), F.count_if("label").alias("toxic"))
+    commonest = F.desc(F.greatest(F.col("clean") * toxic, F.col("toxic") * clean))
+    table = counted.orderBy(commonest, "hash").limit(32 * count).toArrow().sort_by("hash")
+    ratios, significance = _significance(np.array([table["clean"], table["toxic"]]), np.array([clean, toxic]))
+    best = np.sort(np.argsort(-significance, kind="stable")[:count])
+    return table["hash"].to_numpy()[best], ratios[best]
