@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.frames import share, with_measures
 from tillroll.llm.texts import ALPHANUMERIC, Texts, Words, bounds_of, lists_of, ranges, window_hashes
-from tillroll.llm.words import alphanumeric_words
+from tillroll.llm.words import alphanumeric_words, ascii_lower
 from tillroll.session import materialize
 
 WINDOW_WORDS = 10
@@ -64,7 +64,8 @@ class _WindowSet:
 
 def benchmark_windows(items: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """Each distinct ``window`` of the items, its words joined by spaces, and the ``item_ids`` that have it."""
-    worded = items.select("item_id", alphanumeric_words(F.col("text")).alias("words")).where(F.size("words") > 0)
+    words = alphanumeric_words(ascii_lower(F.col("text")))
+    worded = items.select("item_id", words.alias("words")).where(F.size("words") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
     windows = F.transform(starts, lambda start: F.array_join(F.slice("words", start, window_words), " "))
     each = worded.select(F.col("item_id").cast("string"), F.explode(windows).alias("window"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.frames import with_fields
 from tillroll.llm.license_templates import FAMILY_NAMES, TEMPLATES, Template
-from tillroll.llm.words import WORD, alphanumeric_words
+from tillroll.llm.words import SEPARATORS, alphanumeric_words
 from tillroll.session import materialize
 
 MIN_SCORE = 0.6
@@ -28,7 +28,7 @@ _POSTING = "term string, template int, label string, offset int, weight double,
 
 
 def _words(text: str) -> list[str]:
-    return re.findall(WORD, text.encode().lower().decode())
+    return [word for word in re.split(SEPARATORS, text.lower()) if word]
 
 
 def _constant(value, schema: str) -> Column:
@@ -37,7 +37,7 @@ def _constant(value, schema: str) -> Column:
 
 def inverse_document_frequencies(docs: DataFrame, vocabulary: set[str]) -> dict[str, float]:
     """The smoothed IDF of each word of ``vocabulary``, over all documents."""
-    present = F.array_distinct(F.filter(alphanumeric_words(F.col("text")), lambda word: word.isin(*sorted(vocabulary))))
+    present = F.array_distinct(F.filter(alphanumeric_words(F.lower("text")), lambda word: word.isin(*sorted(vocabulary))))
     # Every document also counts for the empty word, which gives their number.
     counts = dict(docs.select(F.explode(F.array_append(present, "")).alias("word")).groupBy("word").count().collect())
     return {word: 1 + math.log((1 + counts.get("", 0)) / (1 + counts.get(word, 0))) for word in vocabulary}
@@ -55,7 +55,7 @@ def scan_licenses(
     ``mentions`` lists every ``start`` (in words from 0) of one of the ``family_names``, with its ``label``. ``notices``
     has the best match for each label of the ``templates``. Its ``score`` is the share, by IDF, of the template's rare
     words that stand in place; up to ``slack_words`` may have been added or left out between them. Words are runs of
-    letters, digits and non-ASCII characters, with A to Z in lower case. A null or empty text has none. Rows with a
+    letters, digits and non-ASCII characters, compared in lower case. A null or empty text has none. Rows with a
     null or repeated id are each scanned on their own.
     """
     families = {" ".join(_words(name)): label for name, label in family_names.items()}
@@ -65,7 +65,7 @@ def scan_licenses(
     if len(postings) > MAX_POSTINGS:
         raise ValueError(f"the templates make more than {MAX_POSTINGS} postings; scan for them in several runs")
 
-    worded = with_fields(docs.select("doc_id", "text"), F.struct(alphanumeric_words(F.col("text")).alias("words")))
+    worded = with_fields(docs.select("doc_id", "text"), F.struct(alphanumeric_words(F.lower("text")).alias("words")))
     places = _places({*families, *(posting["term"] for posting in postings)}, idf)
     files = worded.select(F.monotonically_increasing_id(), "doc_id", F.size("words").cast("long"), places)
     files = materialize(files.toDF("file", "doc_id", "n_words", "places"), "places")

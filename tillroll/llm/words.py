@@ -1,12 +1,12 @@
-"""Column expressions that normalise text the same way under every locale and Unicode version."""
+"""Column expressions that normalise text and split it into words."""
 
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Runs of lower-case ASCII letters, digits and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Runs of ASCII characters other than letters and digits. Java matches a list of characters faster than ranges.
+SEPARATORS = "[" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 
 def or_empty(text: Column | str) -> Column:
@@ -18,5 +18,5 @@ def ascii_lower(text: Column) -> Column:
 
 
 def alphanumeric_words(text: Column) -> Column:
-    """The words of ``text`` with A to Z in lower case; none for null."""
-    return F.regexp_extract_all(ascii_lower(or_empty(text)), F.lit(WORD), 0)
+    """The runs of letters, digits and non-ASCII characters in ``text``; none for null."""
+    return F.array_remove(F.split(or_empty(text), SEPARATORS), "")
