@@ -33,7 +33,7 @@ def run_ingest(spark: SparkSession, settings: Settings) -> None:
 
 def run_quarantine(spark: SparkSession, settings: Settings) -> None:
     """Put the invalid messages of an archive into quarantine, unchanged and with the reason."""
-    messages = read_table(spark, settings.required("input"), MESSAGE, spread=True)
+    messages = read_table(spark, settings.required("input"), MESSAGE)
     folder_table(spark, settings, QUARANTINE).write(quarantined(decode(messages)).distinct())
 
 
@@ -53,7 +53,7 @@ def run_strict_ingest(spark: SparkSession, settings: Settings) -> DataFrame:
     transactions are written.
     """
     path = settings.required("input")
-    stops = materialize(_first_faults(read_table(spark, path, MESSAGE, spread=True)), "stops")
+    stops = materialize(_first_faults(read_table(spark, path, MESSAGE)), "stops")
     # There is at most one stop per log partition, however long the log.
     messages = read_table(spark, path, MESSAGE).join(F.broadcast(stops.drop("reason")), "msg_partition", "left")
     before_stop = messages.where("stop_offset IS NULL OR msg_offset < stop_offset")

@@ -42,24 +42,24 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each day's messages arrived, and so how much money a limit on lateness would lose."""
-    return log_health.lateness_bands(read_messages(spark, data_dir, spread=True))
+    return log_health.lateness_bands(read_messages(spark, data_dir))
 
 
 def day_total_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each day's total changed from one day of arrival to the next."""
-    return log_health.day_revisions(read_messages(spark, data_dir, spread=True))
+    return log_health.day_revisions(read_messages(spark, data_dir))
 
 
 def message_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The field names and JSON types that senders use, and since when."""
-    return log_health.field_usage(read_messages(spark, data_dir, spread=True))
+    return log_health.field_usage(read_messages(spark, data_dir))
 
 
 def daily_ingest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What share of each day's messages is accepted, skipped or quarantined for each reason."""
-    return log_health.daily_outcomes(read_messages(spark, data_dir, spread=True))
+    return log_health.daily_outcomes(read_messages(spark, data_dir))
 
 
 def message_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions whose versions the log cannot keep in order, because of their messages' keys."""
-    return log_health.misrouted_transactions(read_messages(spark, data_dir, spread=True))
+    return log_health.misrouted_transactions(read_messages(spark, data_dir))

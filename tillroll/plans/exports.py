@@ -20,7 +20,7 @@ def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed JSON messages that publishing the checkouts puts on a topic, each with its line total."""
     settings = trial.on_table(spark, data_dir, CHECKOUTS)
     topic = Topic(folder=settings.output_path("topic"))
-    publish(read_checkouts(spark, data_dir, spread=True), replace(settings, topic=topic))
+    publish(read_checkouts(spark, data_dir), replace(settings, topic=topic))
     return read_table(spark, topic.folder, MESSAGE).selectExpr(
         "CAST(msg_key AS STRING) AS msg_key",
         "CAST(msg_value AS STRING) AS msg_value",
@@ -30,7 +30,7 @@ def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the feed as the JSON document that the search index takes."""
-    return as_documents(read_feed(spark, data_dir, spread=True), "seq")
+    return as_documents(read_feed(spark, data_dir), "seq")
 
 
 def index_bulk_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,8 +95,6 @@ class Settings:
     updates: the topic for changed totals, if not a folder in ``output``.
     targets: what the sales stream maintains.
     follow: keep running, with a micro-batch every ``interval``, instead of stopping once caught up.
-    ingested_retention: for how long, such as "7d", ingested files stay listed for targets to catch up.
-        Set it for a job that runs for months, as Spark rereads that list. By default they stay for good.
     console: also print each line of the text log.
     strict: have the sales stream and strict ingest end in an error that names an invalid message.
     as_of: the moment at which history ends, for point-in-time recovery and for learning habits.
@@ -114,7 +112,6 @@ class Settings:
     targets: Sequence[str] = STANDARD_TARGETS
     follow: bool = False
     interval: str = "200 milliseconds"
-    ingested_retention: str | None = None
     console: bool = False
     strict: bool = False
     as_of: datetime | None = None

@@ -26,19 +26,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_feed(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded transactions as they arrived, corrections and resends included."""
-    return read_table(spark, table_path(data_dir, FEED), schemas.FEED, spread)
+    return read_table(spark, table_path(data_dir, FEED), schemas.FEED)
 
 
-def read_messages(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw message log, in which a message may have landed more than once."""
-    return read_table(spark, table_path(data_dir, MESSAGES), schemas.MESSAGE, spread)
+    return read_table(spark, table_path(data_dir, MESSAGES), schemas.MESSAGE)
 
 
-def read_checkouts(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+def read_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the publisher is given."""
-    return read_table(spark, table_path(data_dir, CHECKOUTS), schemas.CHECKOUT, spread)
+    return read_table(spark, table_path(data_dir, CHECKOUTS), schemas.CHECKOUT)
 
 
 def read_stored(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:

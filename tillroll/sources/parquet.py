@@ -1,8 +1,4 @@
-"""Parquet input under a declared schema. A path may name one file or a folder of any depth.
-
-Pass ``spread`` ahead of costly work on each row. A lone small file is then dealt out over the cores,
-which the scan cannot do; anything larger is not shuffled.
-"""
+"""Parquet input under a declared schema. A path may name one file or a folder of any depth."""
 
 from collections.abc import Mapping
 from typing import Any
@@ -13,20 +9,15 @@ from pyspark.sql.types import StructType
 from tillroll.files import Location
 from tillroll.session import expected_cores
 
-# Parquet writers close a row group at about this size, and only one task can read a row group.
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
-_SPREAD_BYTES_PER_TASK = 256 * 1024
-
-BATCH_BYTES_PER_CORE = 2 * _ROW_GROUP_BYTES
+BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 # By default a stream would pass over a file that is moved in more than a week after it was written.
 _STREAM_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType, spread: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows under ``path``."""
-    rows = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
-    return _spread(rows, path) if spread else rows
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
 
 
 def stream_table(
@@ -34,7 +25,6 @@ def stream_table(
     path: str,
     schema: StructType,
     options: Mapping[str, Any] | None = None,
-    spread: bool = False,
     whole_backlog: bool = False,
 ) -> DataFrame:
     """The rows under ``path`` as a stream, oldest file first.
@@ -48,18 +38,10 @@ def stream_table(
     # A file stream takes a folder or a pattern, so a single file is named by a pattern.
     folder, slash, name = path.rpartition("/")
     source = f"{folder}{slash}{{{name}}}" if Location(spark, path).is_file() else path
-    rows = spark.readStream.schema(schema).options(**options).parquet(source)
-    return _spread(rows, path) if spread else rows
+    return spark.readStream.schema(schema).options(**options).parquet(source)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     columns = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
     return spark.sql(f"SELECT {columns} LIMIT 0")
-
-
-def _spread(rows: DataFrame, path: str) -> DataFrame:
-    source = Location(rows.sparkSession, path)
-    size = source.size() if source.is_file() else 0
-    tasks = min(size // _SPREAD_BYTES_PER_TASK, expected_cores(rows.sparkSession))
-    return rows.repartition(tasks) if tasks > 1 and size <= _ROW_GROUP_BYTES else rows

@@ -22,8 +22,6 @@ def start_ingest(streams: Streams) -> DataFrame:
     decoded = decode(stream_messages(spark, settings))
     outcomes = for_storage(failing_at_invalid(decoded) if settings.strict else decoded)
     writer = outcomes.writeStream.format("parquet").partitionBy("status").option("path", path)
-    if settings.ingested_retention:
-        writer = writer.option("retention", settings.ingested_retention)
     streams.start(INGESTED, writer)
 
     streams.begin_second_stage()

@@ -58,10 +58,10 @@ class Streams:
         finally:
             self.stop()
 
-    def read_feed(self, spread: bool = False, whole_backlog: bool = False) -> DataFrame:
+    def read_feed(self, whole_backlog: bool = False) -> DataFrame:
         """The configured input as a stream of decoded transactions; see ``stream_table``."""
         path, options = self.settings.required("input"), self.settings.input_options
-        return stream_table(self.spark, path, FEED, options, spread, whole_backlog)
+        return stream_table(self.spark, path, FEED, options, whole_backlog)
 
     def start(self, name: str, writer: DataStreamWriter, few_keys: bool = False) -> None:
         """Start a query whose checkpoint is kept under ``name``. Progress reports call it by that path.
