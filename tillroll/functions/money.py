@@ -1,11 +1,11 @@
-"""Money is stored as doubles but added as whole cents, so sums do not depend on the order of rows."""
+"""Money is stored as doubles but added as whole cents, so sums do not depend on the order of rows.
+
+A sum beyond 64 bits of cents, about 9 * 10^16, is an error rather than a wrong figure.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Amounts from this size on have more cents than a 64-bit integer can safely add up.
-AMOUNT_LIMIT = 1e15
-
 
 def cents(amount: str) -> Column:
     """The column ``amount`` in whole cents."""

@@ -5,7 +5,7 @@ The same expressions serve batches and streams. Reasons, of which the first that
 empty          the value is null or has no bytes
 malformed      it is not exactly one strict JSON object in UTF-8
 unknown_field  it has a member outside the eleven transaction fields; case matters
-wrong_type     a field holds an object or array, a price or amount is no usable number, or the
+wrong_type     a field holds an object or array, a price or amount is no finite number, or the
                quantity is no 32-bit integer literal
 missing_field  the id, the product name or the time is absent or null
 bad_time       the time is not a real one in the agreed format
@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.checks import HAS_OVERLONG_TEXT
-from tillroll.functions.money import AMOUNT_LIMIT
 from tillroll.functions.times import parse_time
 from tillroll.operators import strict_json
 from tillroll.schemas import (
@@ -28,6 +27,7 @@ from tillroll.schemas import (
     FIELDS,
     INT,
     MESSAGE_COLUMNS,
+    POSITION,
     REQUIRED_COLUMNS,
     TIMESTAMP,
     TRANSACTION_COLUMNS,
@@ -71,6 +71,11 @@ def for_storage(decoded: DataFrame) -> DataFrame:
     )
 
 
+def stored_once(decoded: DataFrame) -> DataFrame:
+    """``for_storage`` with one row per message. Each task drops its own copies before the shuffle."""
+    return for_storage(decoded).dropDuplicates(list(POSITION))
+
+
 def accepted_once(messages: DataFrame, *columns: str) -> DataFrame:
     """Arrival and ``columns`` of each valid message in a log that may hold copies.
 
@@ -111,14 +116,14 @@ def _typed(field: Field) -> Column:
     as_written = strict_json.number_as_written("CAST(msg_value AS STRING)", field.json_name)
     return F.expr(
         f"""CASE WHEN {strict_json.is_string(value)} THEN {strict_json.string_of(value)}
-                 WHEN {strict_json.is_number(value)} THEN {as_written}
+                 WHEN {strict_json.is_number(value)} OR {strict_json.is_infinite(value)} THEN {as_written}
                  ELSE {value} END"""
     )
 
 
 def _has_wrong_type(field: Field) -> str:
     if field.type == DOUBLE:
-        return f"{field.column} IS NULL OR abs({field.column}) >= {AMOUNT_LIMIT}D"
+        return f"{field.column} IS NULL OR abs({field.column}) = double('Infinity')"
     if field.type == INT:
         return f"{field.column} IS NULL"
     return strict_json.is_container(token(field.column))

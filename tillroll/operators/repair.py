@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.times import EPOCH, format_time, parse_time
 from tillroll.operators import strict_json
-from tillroll.operators.decode import field_tokens, check_tokens, token
+from tillroll.operators.decode import check_tokens, field_tokens, token
 
 _PLAIN_INTEGER = r"\A-?\d+\z"
 _PLAIN_DECIMAL = r"\A-?\d+(\.\d+)?\z"
@@ -47,8 +47,11 @@ def _unquoted(value: str, pattern: str) -> Column:
 
 
 def _whole_part(value: str) -> Column:
-    whole = f"try_cast(try_cast({value} AS DOUBLE) AS INT)"
-    return F.expr(f"CASE WHEN {strict_json.is_number(value)} THEN CAST({whole} AS STRING) END")
+    """Cut the literal's own digits, which a double would round. Only one with an exponent has to be computed."""
+    literal = strict_json.number_as_written("CAST(msg_value AS STRING)", "productQuantity")
+    whole = rf"""CASE WHEN {literal} RLIKE r'\.\d+\z' THEN substring_index({literal}, '.', 1)
+                      WHEN contains({literal}, '.') THEN STRING(BIGINT(try_cast({literal} AS DECIMAL(38, 27)))) END"""
+    return F.expr(f"CASE WHEN {strict_json.is_number(value)} AND contains({value}, '.') THEN {whole} END")
 
 
 def _from_millis(value: str) -> Column:

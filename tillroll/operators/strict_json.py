@@ -92,6 +92,11 @@ def is_number(token: str) -> str:
     return f"({token} >= '-' AND {token} < ':')"
 
 
+def is_infinite(token: str) -> str:
+    """A number beyond the range of a double comes out as its name in quotes."""
+    return f"""startswith({token}, '"')"""
+
+
 def is_container(token: str) -> str:
     return f"(startswith({token}, '{{') OR startswith({token}, '['))"
 
