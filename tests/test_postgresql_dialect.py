@@ -4,7 +4,7 @@ import duckdb
 
 from tests.support import at
 from tillroll.schemas import ARRIVAL_TYPES, STRING, TIMESTAMP, TableSpec, schema_of
-from tillroll.sinks.dialects import dialect_of
+from tillroll.sinks.dialects import KeyRange, dialect_of
 
 NOTES = TableSpec("notes", schema_of(id=STRING, note=STRING, due=TIMESTAMP), ("id",))
 ARRIVALS = TableSpec("notes_arrivals", schema_of(id=STRING, **ARRIVAL_TYPES), ("id",))
@@ -16,15 +16,18 @@ def test_a_merge_inserts_replaces_and_turns_down_outdated_rows():
     database = duckdb.connect()
 
     def merge(*staged: tuple) -> None:
-        database.execute(dialect.create_staging(STAGING))
+        database.execute("TRUNCATE TABLE staging")
         database.executemany("INSERT INTO staging VALUES (?, ?, ?, ?, ?, ?)", staged)
-        database.execute(dialect.prepare_staging(STAGING))
-        database.execute(dialect.discard_outdated(STAGING, ARRIVALS))
-        for statement in (*dialect.merge(NOTES, STAGING), *dialect.merge(ARRIVALS, STAGING), "DROP TABLE staging"):
-            database.execute(statement)
+        assert database.sql(dialect.key_at(STAGING, KeyRange("'a'"), 1)).fetchall() == [("b",)]
+        for keys in (KeyRange(through="'a'"), KeyRange(after="'a'")):
+            database.execute(dialect.discard_outdated(STAGING, ARRIVALS, keys))
+            for statement in (*dialect.merge(NOTES, STAGING, keys), *dialect.merge(ARRIVALS, STAGING, keys)):
+                database.execute(statement)
 
     database.execute(dialect.create_table(NOTES))
     database.execute(dialect.create_table(ARRIVALS))
+    database.execute(dialect.create_staging(STAGING))
+    database.execute(dialect.index_staging(STAGING))
     noon, due = "2024-01-01 12:00:00.000000", "2024-03-10 02:30:00.000001"
     merge(("a", "first", due, noon, 1, 5), ("b", "first", due, noon, 1, 5))
     merge(("a", None, None, noon, 1, 6), ("b", "older", due, noon, 0, 9), *[("c", "twice", due, noon, 0, 1)] * 2)

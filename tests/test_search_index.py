@@ -8,14 +8,15 @@ import uuid
 from dataclasses import replace
 
 import pytest
-from pyspark.sql import Row
 
-from tests.support import frame, message, sale
+from tests.support import frame, message, rows, sale
 from tillroll.operators.decode import accepted, decode
 from tillroll.operators.documents import as_documents
-from tillroll.schemas import ARRIVAL, MESSAGE
+from tillroll.schemas import ARRIVAL, INDEX, MESSAGE
 from tillroll.settings import Search
-from tillroll.sinks.search import DocumentsRefused, SearchIndex, post_bulk
+from tillroll.sinks.folder_table import FolderTable
+from tillroll.sinks.refusals import refusals_spec
+from tillroll.sinks.search import RequestRefused, SearchIndex, post_bulk, send_bulk
 
 # The address and the key are made up for the test.
 ADDRESS, KEY = "http://search.invalid:9200/", "ApiKey made-up"
@@ -27,14 +28,19 @@ def answer(*statuses: int) -> dict:
     return {"items": [{"index": result} for result in results]}
 
 
-def test_executors_send_batches_with_versions_that_follow_arrival(spark, tmp_path):
+@pytest.fixture
+def refusals(spark, tmp_path_factory):
+    return FolderTable(spark, str(tmp_path_factory.mktemp("refusals")), refusals_spec(INDEX))
+
+
+def test_executors_send_batches_with_versions_that_follow_arrival(spark, tmp_path, refusals):
     def record(search, body):
         (tmp_path / uuid.uuid4().hex).write_bytes(body)
-        return {"items": []}
+        return answer(*[201] * (body.count(b"\n") // 2))
 
     messages = [message(n, sale(n, f"t{n}"), partition=n % 2, time=f"2024-01-0{1 + n // 2}") for n in range(10)]
     documents = as_documents(accepted(decode(frame(spark, MESSAGE, messages))), *ARRIVAL)
-    SearchIndex(replace(SEARCH, index="shop"), record).write(documents)
+    SearchIndex(replace(SEARCH, index="shop"), refusals, record).write(documents)
 
     versions = {}
     for path in tmp_path.iterdir():
@@ -47,13 +53,13 @@ def test_executors_send_batches_with_versions_that_follow_arrival(spark, tmp_pat
     assert [versions[version] for version in sorted(versions)] == [f"t{n}" for n in range(10)]
 
 
-def send_one(answers: list) -> None:
-    SearchIndex(SEARCH, lambda search, body: answers.pop(0))._send_all([Row(request="action\ndocument\n")])
+def send_one(answers: list) -> list:
+    return send_bulk(SEARCH, lambda search, body: answers.pop(0), ["action\ndocument\n"])
 
 
 def test_a_busy_cluster_is_asked_again_and_a_newer_document_is_no_error():
     answers = [answer(201, 429), answer(503), answer(200, 409)]
-    send_one(answers)
+    assert send_one(answers) == [None, None]
     assert answers == []
 
 
@@ -64,9 +70,17 @@ def test_retries_come_to_an_end():
     assert len(answers) == 1
 
 
-def test_a_refused_document_is_not_sent_again():
-    with pytest.raises(DocumentsRefused, match="'t'"):
-        send_one([answer(429, 400)])
+def test_refused_documents_are_set_aside_once_and_the_others_are_indexed(spark, refusals):
+    def cluster(search, body):
+        ids = [json.loads(line)["index"]["_id"] for line in body.splitlines()[::2]]
+        assert all(1 <= len(name.encode()) <= 512 for name in ids)
+        return answer(*(400 if name == "unmappable" else 201 for name in ids))
+
+    ids = ["fine", "", "\N{ELECTRIC PLUG}" * 129, "unmappable"]
+    messages = frame(spark, MESSAGE, [message(n, sale(n, name)) for n, name in enumerate(ids)])
+    for _ in range(2):
+        SearchIndex(SEARCH, refusals, cluster).write(as_documents(accepted(decode(messages)), *ARRIVAL))
+    assert rows(refusals.read(), "msg_offset", "reason") == [(1, "unusable_id"), (2, "unusable_id"), (3, '"no"')]
 
 
 def test_the_http_request(monkeypatch):
@@ -77,7 +91,7 @@ def test_the_http_request(monkeypatch):
     assert sent[0].headers == {"Content-type": "application/x-ndjson", "Authorization": SEARCH.authorization}
 
 
-@pytest.mark.parametrize(("status", "error"), [(401, DocumentsRefused), (503, OSError)])
+@pytest.mark.parametrize(("status", "error"), [(401, RequestRefused), (503, OSError)])
 def test_http_errors(monkeypatch, status, error):
     def fail(request, timeout):
         raise urllib.error.HTTPError(request.full_url, status, "no", {}, None)

@@ -86,6 +86,23 @@ def test_a_row_without_a_message_replaces_one_from_a_message(spark, open_table):
     assert rows(table.read(), "total_amount") == [(2.0,)]
 
 
+def test_any_message_beats_a_row_without_one_that_was_stored_before(spark, open_table):
+    table = open_table(TRANSACTIONS)
+    table.create()
+    table.write(frame(spark, FROM_MESSAGES, [arrived("a", 1.0, "2024-06-01", 0, 9)]))
+    table.write(frame(spark, TRANSACTION, [sale(0, "a", 2.0)]))
+    for amount, offset, stored in ((3.0, 5, 3.0), (4.0, 4, 3.0), (5.0, 3, 3.0), (6.0, 6, 6.0)):
+        table.write(frame(spark, FROM_MESSAGES, [arrived("a", amount, "2024-01-01", 0, offset)]))
+        assert rows(table.read(), "total_amount") == [(stored,)]
+
+
+def test_rows_can_remove_their_key(spark, open_table):
+    table = open_table(COUNTERS)
+    table.create(counters(spark, range(3), 0))
+    table.write(counters(spark, range(1, 5), 1), delete_where="id IN (1, 4)")
+    assert rows(table.read()) == [(0, 0), (2, 1), (3, 1)]
+
+
 def test_keys_that_differ_in_trailing_spaces_stay_apart(spark, open_table):
     total = {"transaction_date": date(2024, 1, 1), "total_sales": 1.0}
     totals = [total | {"category": name} for name in ("", " ", "a", "a ")]
@@ -181,6 +198,27 @@ class TestDatabaseTable:
         table.write(counters(spark, range(1, 3), 1).union(counters(spark, range(1, 3), 1)))
         assert rows(table.read()) == [(0, 0), (1, 1), (2, 1)]
 
+    def test_each_range_of_keys_commits_and_retries_on_its_own(self, spark, monkeypatch):
+        table = DatabaseTable(spark, replace(trial.database(spark), retry_seconds=0, rows_per_transaction=4), COUNTERS)
+        table.create()
+        execute, stored_before = table._execute, []
+
+        def fail_third_merge(*statements):
+            if any(statement.startswith("INSERT") for statement in statements):
+                stored_before.append(table.read().count())
+                statements += ("SELECT * FROM unreachable",) * (len(stored_before) == 3)
+            execute(*statements)
+
+        monkeypatch.setattr(table, "_execute", fail_third_merge)
+        table.write(counters(spark, range(14), 1))
+        table.write(counters(spark, range(0), 1))
+        assert stored_before == [0, 4, 8, 8, 12] and table.read().count() == 14
+
+    def test_keys_with_a_common_prefix_are_read_by_all_connections(self, spark):
+        table = DatabaseTable(spark, replace(trial.database(spark), connections=4, batch_size=5), TRANSACTIONS)
+        table.create(frame(spark, TRANSACTION, [sale(0, f"shop's-{n}") for n in range(40)]))
+        assert rows(table.read().groupBy(F.spark_partition_id()).count(), "count") == [(7,), (11,), (11,), (11,)]
+
     def test_an_unknown_database_is_refused(self, spark):
         with pytest.raises(SettingsError):
             DatabaseTable(spark, Database(f"jdbc:other:{uuid.uuid4()}"), COUNTERS)

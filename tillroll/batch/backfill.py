@@ -6,12 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.encoding import JSON_OPTIONS
 from tillroll.functions.money import money_sum
 from tillroll.functions.times import as_utc, time_literal
 from tillroll.operators.decode import accepted, decode, for_storage, quarantined
 from tillroll.operators.documents import as_documents
 from tillroll.operators.latest import latest_per_key
-from tillroll.operators.merge import with_outcomes
 from tillroll.operators.totals import rolled_up, totals_for
 from tillroll.schemas import (
     ARRIVAL,
@@ -38,7 +38,7 @@ def run_backfill(spark: SparkSession, settings: Settings) -> DataFrame:
     """Upsert a message archive into the transactions table, the totals and the index, and report what changed.
 
     Totals are summed over the archive and replace the stored ones, while a transaction that is already stored
-    from a later message keeps its values. The report counts each target's keys as 'inserted', 'replaced' or
+    from a later message is kept. The report counts each target's rows, read back, as 'inserted', 'replaced' or
     'kept'. It leaves out a search cluster, which is only ever written to.
     """
     messages = read_table(spark, settings.required("input"), MESSAGE)
@@ -53,28 +53,33 @@ def run_backfill(spark: SparkSession, settings: Settings) -> DataFrame:
         **{spec: rolled_up(category_totals, spec) for spec in TOTALS},
     }
 
-    folder_table(spark, settings, QUARANTINE).write(quarantined(decoded).distinct())
+    folder_table(spark, settings, QUARANTINE).write(quarantined(decoded).dropDuplicates(list(POSITION)))
     targets = [open_target(spark, settings, spec) for spec in incoming]
     reports = concurrently(spark, lambda target: _load(target, incoming[target.spec]), targets)
     return reduce(DataFrame.unionByName, (report for report in reports if report is not None))
 
 
 def _load(target: Target, rows: DataFrame) -> DataFrame | None:
-    """Upsert ``rows``. The report is worked out first, as a database does not keep the state before."""
+    """Upsert ``rows``. The keys from before are copied first, as a database does not keep its earlier state."""
     target.create()
-    report = None
-    if not isinstance(target, SearchIndex):
-        report = materialize(_outcome_counts(target.spec, target.read(), rows), "outcomes")
+    if isinstance(target, SearchIndex):
+        return target.write(rows)
+    earlier_keys = materialize(target.read().select(*target.spec.key), "keys")
     target.write(rows)
-    return report
+    return materialize(_outcome_counts(target.spec, earlier_keys, rows, target.read()), "outcomes")
 
 
-def _outcome_counts(spec: TableSpec, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def _outcome_counts(spec: TableSpec, earlier_keys: DataFrame, incoming: DataFrame, final: DataFrame) -> DataFrame:
+    """A stored key counts as replaced only if it now holds the incoming values."""
+    key, values = list(spec.key), F.xxhash64(F.to_json(F.struct(*spec.columns), JSON_OPTIONS)).alias("values")
     amounts = [column for column in spec.columns if column in ("total_amount", "total_sales")]
     amount = money_sum(*amounts) if amounts else F.lit(None).cast("double")
+    outcome = "CASE WHEN was_stored IS NULL THEN 'inserted' WHEN offered = `values` THEN 'replaced' ELSE 'kept' END"
     return (
-        with_outcomes(stored.select(*spec.key, *amounts), incoming, spec.key)
-        .groupBy(F.expr("IF(outcome IN ('changed', 'unchanged'), 'replaced', outcome) AS outcome"))
+        final.select(*key, *amounts, values)
+        .join(earlier_keys.selectExpr("*", "true AS was_stored"), key, "left")
+        .join(incoming.select(*key, values.alias("offered")), key, "left")
+        .groupBy(F.expr(f"{outcome} AS outcome"))
         .agg(F.count("*").alias("row_count"), amount.alias("amount"))
         .selectExpr(f"'{spec.name}' AS target", "*")
     )

@@ -77,12 +77,14 @@ class TableSpec:
 
     A table with a ``key`` holds one row per key, and normally the row written last wins. If it
     ``follows_arrival``, the row from the message that arrived last wins, whenever it is written.
+    Files are ``sorted_by`` a column so that a search for some of its values can skip most of them.
     """
 
     name: str
     schema: T.StructType
     key: tuple[str, ...] = ()
     follows_arrival: bool = False
+    sorted_by: str | None = None
 
     @property
     def columns(self) -> list[str]:

@@ -60,6 +60,7 @@ class Database:
     table_prefix: str = ""
     connections: int = 8
     batch_size: int = 1000
+    rows_per_transaction: int = 50_000
     retries: int = 5
     retry_seconds: float = 0.5
 

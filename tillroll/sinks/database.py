@@ -1,49 +1,54 @@
 """Keyed tables in a SQL database.
 
-Spark's JDBC writer cannot upsert. The executors therefore load a staging table in parallel batches, and
-one transaction merges it into the target. The whole write is idempotent, so it is simply tried again
-when it fails.
+Spark's JDBC writer cannot upsert. The executors therefore load a staging table in parallel batches, which is
+then merged into the target range by range, each range of keys in a transaction of its own. Every step is
+idempotent, so one that fails is simply tried again.
 """
 
-import uuid
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial
-from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import UnknownException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.functions.times import format_time
-from tillroll.schemas import ARRIVAL_TYPES, STRING, TIMESTAMP, TableSpec, schema_of
+from tillroll.schemas import ARRIVAL_TYPES, INT, MAX_TEXT_LENGTH, STRING, TIMESTAMP, TableSpec, schema_of
+from tillroll.session import cached
 from tillroll.settings import Database
-from tillroll.sinks.dialects import dialect_of
+from tillroll.sinks.dialects import REMOVAL, KeyRange, dialect_of, literal
+from tillroll.sinks.folder_table import FolderTable
+from tillroll.sinks.refusals import as_refusals
 from tillroll.sinks.retry import with_retries
 
 _ARRIVAL_FIELDS = schema_of(**ARRIVAL_TYPES).fields
 
 
 class DatabaseTable:
-    """The table ``spec`` in ``database``.
+    """The table ``spec`` in ``database``, with one writer at a time. Rows that it cannot hold go to ``refusals``.
 
     If the table follows arrival order, a companion table ``<name>_arrivals`` notes which message each row
     came from, so that an older message cannot bring back an older version. The table itself needs no
     extra columns for that, and one that already exists can be used as it is.
     """
 
-    def __init__(self, spark: SparkSession, database: Database, spec: TableSpec):
+    def __init__(self, spark: SparkSession, database: Database, spec: TableSpec, refusals: FolderTable | None = None):
         self.spark = spark
         self.spec = spec
         self._database = database
+        self._refusals = refusals
         self._sql = dialect_of(database.url)
         self._table = replace(spec, name=database.table_prefix + spec.name)
         arrival_schema = StructType([*(spec.schema[name] for name in spec.key), *_ARRIVAL_FIELDS])
         self._arrivals = TableSpec(f"{self._table.name}_arrivals", arrival_schema, spec.key)
+        staged = [*spec.schema, *(_ARRIVAL_FIELDS if spec.follows_arrival else []), *schema_of(**{REMOVAL: INT})]
+        self._staging = TableSpec(f"{self._table.name}_staging", StructType(staged), spec.key)
         self._options = {**database.credentials, "driver": self._sql.jdbc_class}
         self._retried = partial(
             with_retries,
@@ -54,62 +59,97 @@ class DatabaseTable:
 
     def create(self, initial: DataFrame | None = None) -> None:
         """Create the table with its primary key, holding ``initial``, unless it exists."""
+        sql = self._sql
+        self._create_if_absent(self._staging, sql.create_staging(self._staging), sql.index_staging(self._staging))
         if self.spec.follows_arrival:
-            self._retried(partial(self._create_if_absent, self._arrivals))
-        if self._retried(partial(self._create_if_absent, self._table)) and initial is not None:
+            self._create_if_absent(self._arrivals, sql.create_table(self._arrivals))
+        if self._create_if_absent(self._table, sql.create_table(self._table)) and initial is not None:
             self.write(initial)
 
-    def write(self, rows: DataFrame) -> None:
-        """Upsert ``rows``, of which there is one per key. All of them are stored, or none."""
-        self._retried(partial(self._stage_and_merge, rows))
+    def write(self, rows: DataFrame, delete_where: str | None = None) -> None:
+        """Upsert ``rows``, of which there is one per key. Those that meet ``delete_where`` remove their key instead.
+
+        A row without arrival columns beats all that was written before it, and loses to any message written later.
+        """
+        from_messages = "msg_time" in rows.columns
+        marked = rows.withColumns({REMOVAL: F.expr(delete_where or "false").cast("int"), "reason": self._objection()})
+        with cached(marked):
+            self._retried(partial(self._load, self._staging, marked.where("reason IS NULL")))
+            if not (refused := marked.where("reason IS NOT NULL")).isEmpty():
+                self._refusals.write(as_refusals(refused, self.spec))
+        if self._row_count(self._staging):
+            for keys in self._key_ranges(self._staging, self._database.rows_per_transaction):
+                self._retried(partial(self._execute, *self._merge(keys, from_messages, bool(delete_where))))
 
     def read(self) -> DataFrame:
-        """The table's rows. A table keyed by text is read in parallel, by ranges of its key."""
+        """The table's rows, read in parallel by ranges of its key that are equally full."""
         options = {**self._options, "fetchsize": str(self._database.batch_size)}
-        source = f"({self._sql.select(self._table)}) stored"
-        rows = self.spark.read.jdbc(self._database.url, source, predicates=self._key_ranges(), properties=options)
+        source = f'({self._sql.select(self._table)}) "{self._table.name}"'
+        share = math.ceil((self._row_count(self._table) + 1) / self._database.connections)
+        ranges = [keys.of(self._table) for keys in self._key_ranges(self._table, max(share, self._database.batch_size))]
+        rows = self.spark.read.jdbc(self._database.url, source, predicates=ranges, properties=options)
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.spec.schema))
 
-    def _stage_and_merge(self, rows: DataFrame) -> None:
-        from_messages = self.spec.follows_arrival and "msg_time" in rows.columns
-        schema = StructType([*self.spec.schema, *(_ARRIVAL_FIELDS if from_messages else [])])
-        staging = TableSpec(f"{self._database.table_prefix}staging_{uuid.uuid4().hex[:12]}", schema, self.spec.key)
-
-        statements = self._sql.merge(self._table, staging)
-        if from_messages:
-            statements.insert(0, self._sql.discard_outdated(staging, self._arrivals))
-            statements += self._sql.merge(self._arrivals, staging)
-
-        self._execute(self._sql.create_staging(staging))
-        try:
-            self._load(staging, rows)
-            self._execute(self._sql.prepare_staging(staging))
-            self._execute(*statements)
-        finally:
-            self._execute(f'DROP TABLE "{staging.name}"')
+    def _objection(self) -> Column:
+        """Why a row cannot be stored, or null. With nowhere to set it aside, that is left to the database to say."""
+        texts = [F.col(field.name) for field in self.spec.schema if field.dataType == STRING and self._refusals]
+        overlong = (F.when(F.length(text) > MAX_TEXT_LENGTH, "too_long") for text in texts)
+        with_nul = (F.when(text.contains("\0"), "nul_character") for text in texts)
+        return F.coalesce(*overlong, *with_nul, F.lit(None).cast(STRING))
+
+    def _merge(self, keys: KeyRange, from_messages: bool, with_removals: bool) -> list[str]:
+        sql, staging = self._sql, self._staging
+        statements = sql.merge(self._table, staging, keys)
+        if with_removals:
+            statements.append(sql.delete_staged(self._table, staging, keys, removals_only=True))
+        if not self.spec.follows_arrival:
+            return statements
+        if not from_messages:
+            return [*statements, sql.delete_staged(self._arrivals, staging, keys)]
+        discard = sql.discard_outdated(staging, self._arrivals, keys)
+        return [discard, *statements, *sql.merge(self._arrivals, staging, keys)]
 
     def _load(self, staging: TableSpec, rows: DataFrame) -> None:
         """Shuffle down to the allowed connections. Coalescing would confine all work on ``rows`` to that few tasks."""
         database = self._database
-        times = {field.name: format_time(field.name) for field in staging.schema if field.dataType == TIMESTAMP}
-        staged = rows.select(staging.columns).withColumns(times).repartition(database.connections, *staging.key)
+        fields = [field for field in staging.schema if field.name in rows.columns]
+        values = (format_time(f.name).alias(f.name) if f.dataType == TIMESTAMP else f.name for f in fields)
+        staged = rows.select(*values).repartition(database.connections, *staging.key)
         options = {**self._options, "batchsize": str(database.batch_size)}
+        self._execute(f'TRUNCATE TABLE "{staging.name}"')
         staged.write.jdbc(database.url, f'"{staging.name}"', "append", options)
 
-    def _key_ranges(self) -> list[str] | None:
-        """Conditions that split hexadecimal ids evenly. Between them they cover any other text as well."""
-        column, count = self.spec.key[0], self._database.connections
-        if self.spec.schema[column].dataType != STRING or count < 2:
-            return None
-        below = [f""""{column}" < '{0x10000 * i // count:04x}'""" for i in range(1, count)]
-        return [below[0], *(f"NOT ({low}) AND {high}" for low, high in pairwise(below)), f"NOT ({below[-1]})"]
-
-    def _create_if_absent(self, table: TableSpec) -> bool:
-        with self._connection() as connection:
-            found = connection.getMetaData().getTables(None, connection.getSchema(), table.name, None).next()
-        if not found:
-            self._execute(self._sql.create_table(table))
-        return not found
+    def _key_ranges(self, table: TableSpec, size: int) -> Iterator[KeyRange]:
+        """Ranges of about ``size`` rows each that together cover every possible key."""
+        after = None
+        while (value := self._value(self._sql.key_at(table, KeyRange(after), size))) is not None:
+            through = literal(value, table.schema[table.key[0]])
+            yield KeyRange(after, through)
+            after = through
+        yield KeyRange(after)
+
+    def _row_count(self, table: TableSpec) -> int:
+        return int(self._value(f'SELECT COUNT(*) FROM "{table.name}"'))
+
+    def _value(self, query: str) -> str | None:
+        """The one value that ``query`` gives, as text, or None if it gives no row."""
+
+        def ask() -> str | None:
+            with self._connection() as connection:
+                result = connection.createStatement().executeQuery(query)
+                return result.getString(1) if result.next() else None
+
+        return self._retried(ask)
+
+    def _create_if_absent(self, table: TableSpec, *statements: str) -> bool:
+        def create() -> bool:
+            with self._connection() as connection:
+                found = connection.getMetaData().getTables(None, connection.getSchema(), table.name, None).next()
+            if not found:
+                self._execute(*statements)
+            return not found
+
+        return self._retried(create)
 
     def _execute(self, *statements: str) -> None:
         """Run ``statements`` as one transaction."""

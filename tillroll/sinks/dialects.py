@@ -6,6 +6,7 @@ Staged rows are read with DISTINCT, because a task that is run again stages its
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql.types import StructField
 
@@ -15,6 +16,20 @@ from tillroll.settings import SettingsError
 _SQL_TYPES = {INT: "INTEGER", BIGINT: "BIGINT", DOUBLE: "DOUBLE PRECISION", DATE: "DATE", TIMESTAMP: "TIMESTAMP"}
 _STAGED_AS_TEXT = (STRING, TIMESTAMP)
 
+# The column of a staging table that is 1 where the key is to be removed.
+REMOVAL = "is_removal"
+
+
+class KeyRange(NamedTuple):
+    """The rows whose first key column is above ``after`` and at most ``through``: SQL literals, or None for no limit."""
+
+    after: str | None = None
+    through: str | None = None
+
+    def of(self, table: TableSpec) -> str:
+        limits = (f'"{table.name}"."{table.key[0]}" {sign} {value}' for sign, value in zip((">", "<="), self) if value)
+        return " AND ".join(limits) or "1 = 1"
+
 
 class Dialect(ABC):
     jdbc_class: str
@@ -29,13 +44,24 @@ class Dialect(ABC):
         """Create a table for Spark to load, with text in place of timestamps."""
 
     @abstractmethod
-    def prepare_staging(self, staging: TableSpec) -> str:
-        """Make the loaded staging table quick to join."""
-
-    @abstractmethod
-    def merge(self, table: TableSpec, staging: TableSpec) -> list[str]:
+    def merge(self, table: TableSpec, staging: TableSpec, keys: KeyRange) -> list[str]:
         """Insert the staged rows into ``table``, replacing those with the same key."""
 
+    def index_staging(self, staging: TableSpec) -> str:
+        return f'CREATE INDEX "{staging.name}_key" ON "{staging.name}" ({_quoted(staging.key)})'
+
+    def key_at(self, table: TableSpec, keys: KeyRange, place: int) -> str:
+        """Read the first key column of the row that has ``place``, from 1, within ``keys``."""
+        column = f'"{table.key[0]}"'
+        rows = f'SELECT {column} FROM "{table.name}" WHERE {keys.of(table)} ORDER BY {column}'
+        return f"{rows} OFFSET {place - 1} ROWS FETCH FIRST 1 ROWS ONLY"
+
+    def delete_staged(self, table: TableSpec, staging: TableSpec, keys: KeyRange, removals_only: bool = False) -> str:
+        """Delete the rows of ``table`` whose key is staged, or staged for removal."""
+        match = self._same_key(staging, table) + (f' AND "{REMOVAL}" = 1' if removals_only else "")
+        staged = f'SELECT 1 FROM "{staging.name}" WHERE {match}'
+        return f'DELETE FROM "{table.name}" WHERE {keys.of(table)} AND EXISTS ({staged})'
+
     def select(self, table: TableSpec) -> str:
         """Read ``table`` with text in place of timestamps."""
         columns = (
@@ -44,14 +70,14 @@ class Dialect(ABC):
         )
         return f'SELECT {", ".join(columns)} FROM "{table.name}"'
 
-    def discard_outdated(self, staging: TableSpec, arrivals: TableSpec) -> str:
+    def discard_outdated(self, staging: TableSpec, arrivals: TableSpec, keys: KeyRange) -> str:
         """Delete the staged rows whose key is already stored from a message that arrived later."""
         later = ""
         for name in reversed(ARRIVAL):
             stored, staged = f'"{arrivals.name}"."{name}"', self._staged_value(staging, arrivals.schema[name])
             later = f"{stored} > {staged}" + (later and f" OR {stored} = {staged} AND ({later})")
         rivals = f'SELECT 1 FROM "{arrivals.name}" WHERE {self._same_key(arrivals, staging)} AND ({later})'
-        return f'DELETE FROM "{staging.name}" WHERE EXISTS ({rivals})'
+        return f'DELETE FROM "{staging.name}" WHERE {keys.of(staging)} AND EXISTS ({rivals})'
 
     def _same_key(self, left: TableSpec, right: TableSpec) -> str:
         return " AND ".join(f'"{left.name}"."{name}" = "{right.name}"."{name}"' for name in left.key)
@@ -84,15 +110,12 @@ class PostgreSQL(Dialect):
         )
         return f'CREATE TABLE "{staging.name}" ({", ".join(columns)})'
 
-    def prepare_staging(self, staging: TableSpec) -> str:
-        return f'ANALYZE "{staging.name}"'
-
-    def merge(self, table: TableSpec, staging: TableSpec) -> list[str]:
+    def merge(self, table: TableSpec, staging: TableSpec, keys: KeyRange) -> list[str]:
         values = ", ".join(self._staged_value(staging, field) for field in table.schema)
         updates = ", ".join(f'"{name}" = EXCLUDED."{name}"' for name in table.columns if name not in table.key)
         return [
             f'INSERT INTO "{table.name}" ({_quoted(table.columns)}) SELECT DISTINCT {values} FROM "{staging.name}" '
-            f"ON CONFLICT ({_quoted(table.key)}) DO UPDATE SET {updates}"
+            f"WHERE {keys.of(staging)} ON CONFLICT ({_quoted(table.key)}) DO UPDATE SET {updates}"
         ]
 
 
@@ -119,17 +142,13 @@ class Derby(Dialect):
         columns = (f'"{field.name}" {"CLOB" if field.name in clobs else self._type(field)}' for field in staging.schema)
         return f'CREATE TABLE "{staging.name}" ({", ".join(columns)})'
 
-    def prepare_staging(self, staging: TableSpec) -> str:
-        return f'CREATE INDEX "{staging.name}_key" ON "{staging.name}" ({_quoted(staging.key)})'
-
-    def merge(self, table: TableSpec, staging: TableSpec) -> list[str]:
+    def merge(self, table: TableSpec, staging: TableSpec, keys: KeyRange) -> list[str]:
         columns = _quoted(table.columns)
         values = [f'{self._staged_value(staging, field)} AS "{field.name}"' for field in table.schema]
         lengths = [f'LENGTH("{name}") AS "{name}_length"' for name in _text_keys(table)]
-        replacements = f'SELECT 1 FROM "{staging.name}" WHERE {self._same_key(staging, table)}'
-        rows = f'SELECT DISTINCT {", ".join(values + lengths)} FROM "{staging.name}"'
+        rows = f'SELECT DISTINCT {", ".join(values + lengths)} FROM "{staging.name}" WHERE {keys.of(staging)}'
         return [
-            f'DELETE FROM "{table.name}" WHERE EXISTS ({replacements})',
+            self.delete_staged(table, staging, keys),
             f'INSERT INTO "{table.name}" ({columns}) SELECT {columns} FROM ({rows}) AS staged',
         ]
 
@@ -154,6 +173,11 @@ def dialect_of(url: str) -> Dialect:
     raise SettingsError("the database must be PostgreSQL or Derby")
 
 
+def literal(value: str, field: StructField) -> str:
+    """The SQL for a value of ``field`` that the database has given as text."""
+    return value if field.dataType in (INT, BIGINT) else "'{}'".format(value.replace("'", "''"))
+
+
 def _quoted(names: Iterable[str]) -> str:
     return ", ".join(f'"{name}"' for name in names)
 

@@ -8,11 +8,12 @@ comparable size.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.functions.times import utc_time
 from tillroll.operators.latest import latest_per_key
+from tillroll.operators.sieve import sieve
 from tillroll.schemas import ARRIVAL_TYPES, BIGINT, BOOLEAN, TableSpec, schema_of
 from tillroll.sinks.versions import Batch, Part, Version, VersionedFolder
 from tillroll.sources.parquet import no_rows
@@ -30,7 +31,8 @@ class FolderTable:
         self._max_parts = max_parts
         self._last_written: list[Part] = []
         self._arrival = ARRIVAL_TYPES if spec.follows_arrival else {}
-        bookkeeping = schema_of(**self._arrival, _version=BIGINT, _deleted=BOOLEAN) if spec.key else []
+        ranking = {**ARRIVAL_TYPES, "_reset": BIGINT} if spec.follows_arrival else {}
+        bookkeeping = schema_of(**ranking, _version=BIGINT, _deleted=BOOLEAN) if spec.key else []
         self._file_schema = StructType([*spec.schema, *bookkeeping])
 
     def create(self, initial: DataFrame | None = None) -> None:
@@ -43,11 +45,9 @@ class FolderTable:
         """Upsert ``rows``, of which there is one per key, or append them if the table has no key.
 
         Rows that meet the SQL condition ``delete_where`` remove their key instead. Writing the same
-        ``batch`` again takes the place of its first write. In a table that follows arrival order, rows
-        without arrival columns count as arriving now.
+        ``batch`` again takes the place of its first write. In a table that follows arrival order, a row
+        without arrival columns beats all that was written before it, and loses to any message written later.
         """
-        if self._arrival and "msg_time" not in rows.columns:
-            rows = rows.withColumn("msg_time", utc_time("current_timestamp()"))
         part = self._write_part(self._for_file(rows, delete_where))
         parent = self.folder.before(batch)
         self.folder.publish(self._folded([*parent.parts, part]), parent, batch)
@@ -62,12 +62,14 @@ class FolderTable:
         rows = self._merged(self.folder.before(before).parts)
         return (rows.where("NOT _deleted") if self.spec.key else rows).selectExpr(*self.spec.columns)
 
-    def look_up(self, keys: DataFrame, before: Batch | None = None) -> DataFrame:
+    def look_up(self, keys: DataFrame, before: Batch | None = None, within: str = "true") -> DataFrame:
         """The rows of ``read`` that match ``keys``, which has some or all of the key columns.
 
-        They are picked out before the parts are merged, so for few keys the table is scanned but not shuffled.
+        They are sieved out of the scan, so the table is not shuffled. The SQL condition ``within`` lets the scan
+        skip data. It must hold for a key's newer rows wherever it holds for an older one.
         """
-        found = self._scan(self.folder.before(before).parts).join(keys.distinct(), keys.columns, "left_semi")
+        likely = sieve(self._scan(self.folder.before(before).parts).where(within), keys)
+        found = likely.join(keys.distinct(), keys.columns, "left_semi")
         return self._winners(found).where("NOT _deleted").selectExpr(*self.spec.columns)
 
     def read_last_write(self) -> DataFrame:
@@ -88,6 +90,10 @@ class FolderTable:
         return bulk.join(others, key, "left_anti").unionByName(self._winners(rivals))
 
     def _winners(self, rows: DataFrame) -> DataFrame:
+        """``_reset`` is the last version that wrote the key without a message. Nothing older competes."""
+        if self._arrival:
+            reset = F.max("_reset").over(Window.partitionBy(*self.spec.key))
+            rows = rows.withColumn("_reset", reset).where("_reset IS NULL OR _version >= _reset")
         return latest_per_key(rows, self.spec.key, [*self._arrival, "_version"])
 
     def _folded(self, parts: list[Part]) -> list[Part]:
@@ -103,10 +109,12 @@ class FolderTable:
 
     def _for_file(self, rows: DataFrame, delete_where: str = "false") -> DataFrame:
         """``rows`` in the schema of the files. Arrival columns that they lack are null, which ranks lowest."""
+        version = self.folder.current().number + 1
         values = {
             **dict.fromkeys(self._arrival, "NULL"),
             **{column: column for column in (*rows.columns, *self.spec.columns)},
-            "_version": self.folder.current().number + 1,
+            "_reset": "NULL" if "msg_time" in rows.columns else version,
+            "_version": version,
             "_deleted": delete_where,
         }
         return rows.selectExpr(
@@ -114,7 +122,8 @@ class FolderTable:
         )
 
     def _write_part(self, rows: DataFrame) -> Part:
-        return self.folder.write_part(rows.write.parquet)
+        in_order = rows.sortWithinPartitions(self.spec.sorted_by) if self.spec.sorted_by else rows
+        return self.folder.write_part(in_order.write.parquet)
 
     def _scan(self, parts: Sequence[Part]) -> DataFrame:
         if not parts:

@@ -3,27 +3,30 @@
 import json
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterator
 from functools import partial
 from http import HTTPStatus
-from itertools import islice
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.encoding import bulk_action
 from tillroll.functions.times import epoch_millis
-from tillroll.schemas import INDEX
+from tillroll.schemas import INDEX, POSITION
 from tillroll.settings import Search
+from tillroll.sinks.folder_table import FolderTable
+from tillroll.sinks.refusals import as_refusals
 from tillroll.sinks.retry import with_retries
 
 Transport = Callable[[Search, bytes], dict]
 
 _MAX_LOG_PARTITIONS = 1 << 16
+_MAX_ID_BYTES = 512
 
 
-class DocumentsRefused(RuntimeError):
-    """The search cluster refused documents for a reason that trying again will not cure."""
+class RequestRefused(RuntimeError):
+    """The search cluster refused a whole request for a reason that trying again will not cure."""
 
 
 def post_bulk(search: Search, body: bytes) -> dict:
@@ -38,16 +41,17 @@ def post_bulk(search: Search, body: bytes) -> dict:
     except urllib.error.HTTPError as error:
         if _is_passing(error.code):
             raise
-        raise DocumentsRefused(f"the bulk request was answered with {error.code} {error.reason}") from error
+        raise RequestRefused(f"the bulk request was answered with {error.code} {error.reason}") from error
 
 
 class SearchIndex:
-    """An index that the executors write to directly. It takes the place of the ``index`` table."""
+    """An index that the executors write to directly. Documents that it will not take go to ``refusals``."""
 
     spec = INDEX
 
-    def __init__(self, search: Search, transport: Transport = post_bulk):
+    def __init__(self, search: Search, refusals: FolderTable, transport: Transport = post_bulk):
         self._search = search
+        self._refusals = refusals
         self._transport = transport
 
     def create(self) -> None:
@@ -61,22 +65,38 @@ class SearchIndex:
         """
         version = epoch_millis("msg_time") * _MAX_LOG_PARTITIONS + F.col("msg_partition")
         action = bulk_action(self._search.index, "doc_id", version=version, version_type=F.lit("external_gte"))
-        requests = documents.select(F.concat(action, F.lit("\n"), "doc", F.lit("\n")).alias("request"))
-        requests.repartition(self._search.connections).foreachPartition(self._send_all)
-
-    def _send_all(self, rows: Iterable[Row]) -> None:
-        search, requests = self._search, (row.request for row in rows)
-        while body := "".join(islice(requests, search.batch_size)).encode():
-            with_retries(partial(self._send, body), (OSError,), search.retries, search.retry_seconds)
-
-    def _send(self, body: bytes) -> None:
-        results = (item["index"] for item in self._transport(self._search, body)["items"])
-        failed = [result for result in results if "error" in result and result["status"] != HTTPStatus.CONFLICT]
-        for result in failed:
-            if not _is_passing(result["status"]):
-                raise DocumentsRefused(f"document {result['_id']!r} was refused: {result['error']}")
-        if failed:
-            raise ConnectionError(f"the search cluster was too busy for {len(failed)} documents")
+        # One such id would fail its whole request.
+        reason = F.when(~F.octet_length("doc_id").between(1, _MAX_ID_BYTES), "unusable_id")
+        requests = documents.select(*POSITION, *INDEX.columns, action.alias("action"), reason.alias("reason"))
+        send = partial(_send_all, self._search, self._transport)
+        refused = requests.repartition(self._search.connections).mapInArrow(send, requests.schema)
+        self._refusals.write(as_refusals(refused, INDEX))
+
+
+def send_bulk(search: Search, transport: Transport, requests: list[str]) -> list[str | None]:
+    """Send ``requests`` until the cluster has dealt with all, and return for each why it was refused, or None."""
+
+    def send() -> list[str | None]:
+        results = [item["index"] for item in transport(search, "".join(requests).encode())["items"]]
+        if busy := sum(_is_passing(result["status"]) for result in results):
+            raise ConnectionError(f"the search cluster was too busy for {busy} documents")
+        errors = (None if result["status"] == HTTPStatus.CONFLICT else result.get("error") for result in results)
+        return [error and json.dumps(error) for error in errors]
+
+    return with_retries(send, (OSError,), search.retries, search.retry_seconds)
+
+
+def _send_all(search: Search, transport: Transport, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Send the rows that have no ``reason`` yet, and pass on all that have one afterwards."""
+    for chunk in chunks:
+        rows = chunk.to_pylist()
+        usable = [row for row in rows if not row["reason"]]
+        for start in range(0, len(usable), search.batch_size):
+            sent = usable[start : start + search.batch_size]
+            reasons = send_bulk(search, transport, [f"{row['action']}\n{row['doc']}\n" for row in sent])
+            for row, reason in zip(sent, reasons, strict=True):
+                row["reason"] = reason
+        yield pa.RecordBatch.from_pylist([row for row in rows if row["reason"]], chunk.schema)
 
 
 def _is_passing(status: int) -> bool:

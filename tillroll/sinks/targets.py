@@ -6,6 +6,7 @@ from tillroll.schemas import INDEX, TableSpec
 from tillroll.settings import Settings
 from tillroll.sinks.database import DatabaseTable
 from tillroll.sinks.folder_table import FolderTable
+from tillroll.sinks.refusals import refusals_spec
 from tillroll.sinks.search import SearchIndex
 
 Target = FolderTable | DatabaseTable | SearchIndex
@@ -13,9 +14,11 @@ Target = FolderTable | DatabaseTable | SearchIndex
 
 def open_target(spark: SparkSession, settings: Settings, spec: TableSpec) -> Target:
     """A keyed target: in the search cluster or database if one is configured, else in the output folder."""
-    if spec == INDEX:
-        return SearchIndex(settings.search) if settings.search else folder_table(spark, settings, spec)
-    return DatabaseTable(spark, settings.database, spec) if settings.database else folder_table(spark, settings, spec)
+    if spec == INDEX and settings.search:
+        return SearchIndex(settings.search, folder_table(spark, settings, refusals_spec(spec)))
+    if spec != INDEX and settings.database:
+        return DatabaseTable(spark, settings.database, spec, folder_table(spark, settings, refusals_spec(spec)))
+    return folder_table(spark, settings, spec)
 
 
 def folder_table(spark: SparkSession, settings: Settings, spec: TableSpec) -> FolderTable:
