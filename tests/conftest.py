@@ -1,9 +1,11 @@
+import uuid
 from pathlib import Path
 
 import pytest
 
 from tests import awkward
 from tillroll.session import open_session
+from tillroll.sinks import console
 
 ZONE = "America/Los_Angeles"
 # Thousands of tiny jobs are over before the JVM's optimizing compiler would pay off.
@@ -42,3 +44,11 @@ def awkward_dir(tmp_path_factory) -> str:
 def empty_dir(tmp_path_factory) -> str:
     """A data folder whose tables have no rows."""
     return awkward.write_data_folder(tmp_path_factory.mktemp("empty"), size=0)
+
+
+@pytest.fixture
+def printed(tmp_path_factory, monkeypatch):
+    """Gives the lines, sorted, that executors have printed so far."""
+    folder = tmp_path_factory.mktemp("console")
+    monkeypatch.setattr(console, "show", lambda text, flush: (folder / uuid.uuid4().hex).write_text(text))
+    return lambda: sorted(line for path in folder.iterdir() for line in path.read_text().split("\n"))

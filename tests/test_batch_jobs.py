@@ -11,8 +11,10 @@ from tests.support import assert_same_rows, at, expected_rows, frame, message, r
 from tillroll.batch import ingest
 from tillroll.batch.backfill import restored_spec, run_backfill, run_restore
 from tillroll.batch.exports import JSON_ARCHIVE, run_archive_export
+from tillroll.batch.repair import run_repair
 from tillroll.batch.upsert import run_day_refresh, run_upsert
 from tillroll.plans import trial
+from tillroll.plans.transactions import upsert_transactions
 from tillroll.schemas import (
     FEED,
     INDEX,
@@ -138,6 +140,25 @@ def test_only_the_affected_days_are_restated(spark, with_input):
     assert run_day_refresh(spark, settings).count() == 0
 
 
+def test_the_upsert_query_shows_what_is_really_stored(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(FolderTable, "_folded", lambda table, parts: parts[:1])
+    with pytest.raises(AssertionError):
+        assert_same_rows(upsert_transactions(spark, awkward_dir), expected_rows("upsert_transactions", awkward_dir))
+
+
+@pytest.mark.parametrize("storage", ["folder", "database"])
+def test_a_second_repair_finds_nothing(spark, awkward_dir, storage):
+    database = trial.database(spark) if storage == "database" else None
+    settings = trial.on_table(spark, awkward_dir, dataset.FEED, database=database)
+    for spec in TARGETS:
+        trial.copy_of_stored(spark, awkward_dir, settings, spec)
+    expected = rows(expected_rows("repair_drifted_targets", awkward_dir), "target", "row_key", "action")
+    assert rows(run_repair(spark, settings)) == [row for row in expected if row[2] != "kept"]
+    repaired = folder_table(spark, settings, INDEX).folder.current()
+    assert run_repair(spark, settings).isEmpty()
+    assert folder_table(spark, settings, INDEX).folder.current() == repaired
+
+
 def test_bulk_files_hold_whole_pairs_and_a_rerun_replaces_them(spark, tmp_path):
     write_bulk_requests(frame(spark, TRANSACTION, [sale(0, "earlier")]), str(tmp_path))
     ids = [f'line\n{{"index":{number}' for number in range(200)]

@@ -21,13 +21,15 @@ from tests.support import (
     rows,
     sale,
 )
-from tillroll.operators.sessions import SESSIONS
+from tillroll.operators.sessions import SESSION_DAYS, SESSIONS
 from tillroll.operators.totals import listed
 from tillroll.plans import trial
 from tillroll.schemas import FEED, REJECTED_ROWS, TOTALS
 from tillroll.settings import TEXT_LOG, Settings
+from tillroll.sinks.folder_table import FolderTable
 from tillroll.sinks.targets import folder_table
 from tillroll.sources import parquet
+from tillroll.streaming import ranges
 from tillroll.streaming.change_feed import RUNNING_SALES, run_change_feed
 from tillroll.streaming.heavy_hitters import HEAVY_HITTERS, run_heavy_hitters
 from tillroll.streaming.net_sales import NET_SALES, run_net_sales
@@ -70,23 +72,41 @@ def test_restarts_and_replays_change_nothing(spark, settings, run_over, awkward_
     records = read_records(awkward_dir, "txn_feed")
     batches = in_slices(sorted(records, key=itemgetter("seq")) if needs_order else records, 3)
     run_over(job, [batch[::-1] for batch in batches] + [[]])
-    assert_same_rows(folder_table(spark, settings, spec).read(), expected_rows(statement, awkward_dir))
+    stored = folder_table(spark, settings, spec).read().drop(*SESSION_DAYS)
+    assert_same_rows(stored, expected_rows(statement, awkward_dir))
 
 
 @pytest.mark.parametrize(
-    ("job", "spec", "statement", "batches"),
-    [(run_net_sales, NET_SALES, "stream_net_sales", 2), (run_change_feed, RUNNING_SALES, "stream_running_sales", 1)],
+    ("job", "spec", "statement"),
+    [
+        (run_net_sales, NET_SALES, "stream_net_sales"),
+        (run_change_feed, RUNNING_SALES, "stream_running_sales"),
+        (run_resend_filter, FIRST_SENDINGS, "stream_drop_resends"),
+    ],
 )
-def test_a_backlog_is_cut_up_unless_order_matters(
-    spark, settings, awkward_dir, monkeypatch, job, spec, statement, batches
+def test_an_unordered_backlog_is_worked_off_in_steps_that_are_saved(
+    spark, settings, awkward_dir, monkeypatch, job, spec, statement
 ):
+    write, steps = FolderTable.write, []
+
+    def fail_in_third_step(table, rows, batch, **options):
+        if table.spec == spec:
+            steps.append(batch.number)
+            if len(steps) == 3:
+                raise ConnectionError("the storage is away")
+        write(table, rows, batch, **options)
+
+    sales = expected_rows("countable_sales", awkward_dir).num_rows
     monkeypatch.setattr(parquet, "BATCH_BYTES_PER_CORE", 1)
-    for records in in_slices(read_records(awkward_dir, "txn_feed"), 2):
+    monkeypatch.setattr(ranges, "ROWS_PER_CORE", sales / 2.5 / spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(FolderTable, "write", fail_in_third_step)
+    for records in in_slices(read_records(awkward_dir, "txn_feed"), 3):
         deliver(settings.input, FEED, records)
+    with pytest.raises(StreamingQueryException, match="the storage is away"):
+        job(spark, settings)
     job(spark, settings)
-    table = folder_table(spark, settings, spec)
-    assert table.folder.current().batch.number == batches - 1
-    assert_same_rows(table.read(), expected_rows(statement, awkward_dir))
+    assert steps == [0, 1, 2, 2]
+    assert_same_rows(folder_table(spark, settings, spec).read(), expected_rows(statement, awkward_dir))
 
 
 def test_totals_in_a_database_follow_the_feed(spark, settings, run_over, awkward_dir):
@@ -107,6 +127,22 @@ def test_the_text_log_holds_every_record_once(spark, settings, run_over, awkward
     assert sorted(record + "}" for record in text.split("}\n")[:-1]) == sorted(expected["line"].to_pylist())
 
 
+def test_the_console_shows_every_record_uncut(spark, settings, run_over, printed):
+    run_over(run_text_log, [[sale(n, product_brand="x" * 5000) for n in range(30)]], replace(settings, console=True))
+    assert printed() == [line for (line,) in rows(read_log_records(spark, settings), "line")]
+    assert len(printed()) == 30 and "x" * 5000 in printed()[0]
+
+
+def test_an_original_that_comes_after_its_copy_is_not_swallowed(run_over):
+    with pytest.raises(StreamingQueryException, match="2 comes after its copy 5"):
+        run_over(run_resend_filter, [[sale(5)], [sale(2)]])
+
+
+def test_a_session_is_joined_across_midnight(spark, settings, run_over):
+    run_over(run_sessions, [[sale(1, time="2024-01-01 23:50")], [sale(2, time="2024-01-02 00:10")]])
+    assert rows(folder_table(spark, settings, SESSIONS).read(), "row_count") == [(2,)]
+
+
 def test_the_change_feed_refuses_to_rewrite_published_totals(run_over):
     with pytest.raises(StreamingQueryException, match="goes back in seq for category lamp"):
         run_over(run_change_feed, [[sale(5)], [sale(6), sale(4)]])

@@ -1,5 +1,6 @@
 """The publisher, and the topic on either side of it."""
 
+import ast
 import json
 from collections import Counter
 from dataclasses import replace
@@ -22,8 +23,11 @@ from tests.support import (
     read_records,
     rows,
     sale,
+    write_file,
 )
-from tillroll.plans.exports import publish_transactions
+from tillroll.files import Location
+from tillroll.operators.log_health import offset_gaps
+from tillroll.plans.exports import publish_transactions, publisher_delivery_log
 from tillroll.schemas import CHECKOUT, MESSAGE, MESSAGES_PER_CATEGORY, SALES_PER_MONTH, UNPRICED_CHECKOUTS
 from tillroll.settings import Settings, Topic
 from tillroll.sinks import topic as topic_sink
@@ -90,6 +94,48 @@ def test_publisher_and_consumer_each_resume(spark, tmp_path, awkward_dir):
     routes = set(rows(read_table(spark, settings.topic.folder, MESSAGE), "msg_key", "msg_partition"))
     assert len(routes) == len(dict(routes))
     assert {partition for _, partition in routes} == {0, 1, 2}
+    assert offset_gaps(read_table(spark, settings.topic.folder, MESSAGE)).isEmpty()
+
+
+@pytest.mark.parametrize("data", ["shop", "awkward"])
+def test_the_delivery_log_echoes_every_record_and_names_its_place(spark, awkward_dir, data):
+    folder = awkward_dir if data == "awkward" else data_dir("sf0.01")
+    log, echoed = rows(publisher_delivery_log(spark, folder)), []
+    for key, total, partition, offset, echo, receipt in log:
+        fields = ast.literal_eval(echo)
+        assert (list(fields), fields["totalAmount"], len(echo.splitlines())) == (MESSAGE_FIELDS, total, 1)
+        place = f"financial_transactions [{partition}] at offset {offset}"
+        assert receipt == f"User record {key} successfully produced to {place}"
+        echoed.append(tuple(fields.values())[:-1])
+    assert Counter(echoed) == Counter(tuple(row.values()) for row in read_records(folder, "checkouts") if is_priced(row))
+    sizes = Counter(row[2] for row in log)
+    assert {row[2:4] for row in log} == {(partition, n) for partition, size in sizes.items() for n in range(size)}
+
+
+@pytest.mark.parametrize("given", ["checkouts", "checkouts/all.parquet"])
+def test_versions_keep_their_order_from_a_file_and_from_a_folder(spark, tmp_path, given):
+    checkouts = [sale(0, f"t{n % 50}", float(n), time=None, customer_id=str(hash(str(n)))) for n in range(40_000)]
+    write_file(tmp_path / "checkouts" / "all.parquet", CHECKOUT, checkouts)
+    settings = Settings(f"{tmp_path}/output", input=f"{tmp_path}/{given}", topic=Topic(folder=f"{tmp_path}/topic"))
+    run_publisher(spark, settings)
+    in_order = rows(read_table(spark, settings.topic.folder, MESSAGE), "msg_key", "msg_offset", "msg_value")
+    published = [(key.decode(), json.loads(value)["totalAmount"]) for key, _, value in in_order]
+    assert published == sorted((row["transaction_id"], row["total_amount"]) for row in checkouts)
+
+
+def test_the_console_gets_receipts_only_for_what_was_delivered(spark, tmp_path, monkeypatch, printed):
+    def refuse(folder):
+        raise OSError("the topic is away")
+
+    settings = Settings(f"{tmp_path}/output", topic=Topic(folder=f"{tmp_path}/topic", partitions=1), console=True)
+    publish(frame(spark, CHECKOUT, [sale(0, "a", time=None, currency='x":null')]), settings)
+    monkeypatch.setattr(Location, "make_folder", refuse)
+    with pytest.raises(OSError):
+        publish(frame(spark, CHECKOUT, [sale(0, "b", time=None)]), settings)
+    failure, receipt, *echoes = printed()
+    assert failure == "Delivery failed for User record b: the topic is away"
+    assert receipt == "User record a successfully produced to financial_transactions [0] at offset 0"
+    assert [ast.literal_eval(echo)["currency"] for echo in echoes] == ['x":null', "AAA"]
 
 
 def test_offsets_go_on_from_the_messages_already_in_the_folder(spark, tmp_path):

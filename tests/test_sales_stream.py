@@ -4,6 +4,7 @@ import os
 from collections import Counter
 from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -23,17 +24,23 @@ from tests.support import (
     write_file,
 )
 from tillroll import schemas
+from tillroll.batch.backfill import run_backfill
+from tillroll.batch.upsert import run_upsert
 from tillroll.operators.legacy_totals import LEGACY_TOTALS
 from tillroll.operators.totals import listed
 from tillroll.plans import trial
-from tillroll.schemas import INDEX, MESSAGE, SALES_PER_DAY, TOTALS, TRANSACTIONS
+from tillroll.schemas import FEED, INDEX, MESSAGE, SALES_PER_DAY, TOTALS, TRANSACTIONS
 from tillroll.settings import STANDARD_TARGETS, TEXT_LOG, Settings, SettingsError, Topic
 from tillroll.sinks.folder_table import FolderTable
+from tillroll.sinks.refusals import refusals_spec
 from tillroll.sinks.targets import folder_table, open_target
+from tillroll.sources import parquet
 from tillroll.sources.parquet import read_table
+from tillroll.streaming import ranges
+from tillroll.streaming.change_feed import RUNNING_TOTALS
 from tillroll.streaming.landing import ARCHIVE, read_landed, run_landing
 from tillroll.streaming.runner import Streams
-from tillroll.streaming.sales import run_sales_stream, start_sales_stream
+from tillroll.streaming.sales import run_history_load, run_sales_stream, start_sales_stream
 from tillroll.streaming.updates import TOTAL_UPDATES, parse_updates, updates_topic
 
 STATEMENTS = {
@@ -161,35 +168,107 @@ def test_a_file_that_was_written_long_ago_is_still_read(spark, days_only):
     assert day_totals(spark, days_only) == [(DAY, 20.0)]
 
 
-def test_endless_copies_of_one_message_never_reach_the_shuffle(spark, days_only):
+def test_endless_copies_of_one_message_count_once_and_leave_no_state(spark, days_only):
     deliver(days_only.topic.folder, MESSAGE, [message(1, sale(1)), message(2, sale(2))] * 15_000)
     with Streams(spark, days_only) as streams:
         start_sales_stream(streams)
     assert day_totals(spark, days_only) == [(DAY, 20.0)]
-    assert streams.queries[0].lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+    assert streams.queries[0].lastProgress.stateOperators == []
 
 
-def test_a_target_added_later_catches_up(spark, days_only):
-    deliver(days_only.topic.folder, MESSAGE, [message(1, sale(1))])
-    run_sales_stream(spark, replace(days_only, targets=[]))
+def test_a_target_added_later_gets_the_full_total_in_bounded_batches(spark, days_only, monkeypatch):
+    for offset in range(3):
+        deliver(days_only.topic.folder, MESSAGE, [message(offset, sale(1))])
+        run_sales_stream(spark, replace(days_only, targets=[]))
+    monkeypatch.setattr(parquet, "BATCH_BYTES_PER_CORE", 1)
     run_sales_stream(spark, days_only)
-    assert day_totals(spark, days_only) == [(DAY, 10.0)]
+    assert day_totals(spark, days_only) == [(DAY, 30.0)]
+    assert len(folder_table(spark, days_only, SALES_PER_DAY).folder.current().parts) == 3
 
 
-@pytest.mark.parametrize(("memory", "total"), [("1 hour", 20.0), ("never", 30.0)])
-def test_copies_are_dropped_while_positions_are_remembered(spark, days_only, memory, total):
-    settings = replace(days_only, topic=replace(days_only.topic, remember_positions=memory))
+def test_a_copy_is_dropped_however_long_ago_its_message_came(spark, days_only):
     first, much_older = message(9, sale(1)), message(1, sale(2), time="2001-01-01")
-    for records in ([first], [first, much_older]):
-        deliver(settings.topic.folder, MESSAGE, records)
-        run_sales_stream(spark, settings)
-    assert day_totals(spark, settings) == [(DAY, total)]
+    for records in ([first], [first, much_older], [much_older]):
+        deliver(days_only.topic.folder, MESSAGE, records)
+        run_sales_stream(spark, days_only)
+    assert day_totals(spark, days_only) == [(DAY, 20.0)]
+
+
+def test_a_quoted_amount_is_delivered_once_across_a_restart(spark, days_only):
+    quoted = message(1, sale(1, total_amount="2.50"))
+    for records in ([quoted, message(2, "{")], [quoted, message(3, sale(3))]):
+        forget_last_commits(days_only.state)
+        deliver(days_only.topic.folder, MESSAGE, records)
+        run_sales_stream(spark, replace(days_only, repair=True))
+    assert day_totals(spark, days_only) == [(DAY, 12.5)]
+    assert rows(folder_table(spark, days_only, schemas.QUARANTINE).read(), "msg_offset") == [(2,)]
+
+
+def test_the_stream_goes_on_from_loaded_history_without_the_archive(spark, days_only, tmp_path):
+    overlap = [message(2, sale(2)), message(3, "{")]
+    archive = Path(write_file(tmp_path / "archive.parquet", MESSAGE, [message(1, sale(1)), *overlap]))
+    for _ in range(2):
+        run_history_load(spark, replace(days_only, input=str(archive)))
+        assert day_totals(spark, days_only) == [(DAY, 20.0)]
+    archive.unlink()
+    deliver(days_only.topic.folder, MESSAGE, [*overlap, message(4, sale(4))])
+    run_sales_stream(spark, days_only)
+    assert day_totals(spark, days_only) == [(DAY, 30.0)]
+    assert folder_table(spark, days_only, schemas.QUARANTINE).read().count() == 1
+
+
+def test_running_totals_carry_over_restarts_and_unordered_backlogs(spark, settings, awkward_dir, monkeypatch):
+    monkeypatch.setattr(parquet, "BATCH_BYTES_PER_CORE", 1)
+    expected = expected_rows("stream_running_totals", awkward_dir)
+    monkeypatch.setattr(ranges, "ROWS_PER_CORE", expected.num_rows / 3 / spark.sparkContext.defaultParallelism)
+    for half in in_slices(sorted(read_records(awkward_dir, "txn_messages"), key=itemgetter(*schemas.ARRIVAL)), 2):
+        forget_last_commits(settings.state)
+        for records in (half[1::2], half[::2]):
+            deliver(settings.topic.folder, MESSAGE, records)
+        run_sales_stream(spark, replace(settings, targets=[RUNNING_TOTALS.name]))
+    feed = folder_table(spark, settings, RUNNING_TOTALS)
+    assert_same_rows(feed.read(), expected)
+    assert len(feed.folder.current().parts) == 4
+
+
+@pytest.mark.parametrize("storage", ["folder", "database"])
+def test_upsert_stream_and_backfill_take_turns_at_one_table(spark, settings, tmp_path, storage):
+    database = trial.database(spark) if storage == "database" else None
+    settings = replace(settings, database=database, targets=[TRANSACTIONS.name])
+
+    def amounts() -> list[float]:
+        return [amount for _, amount in rows(table.read(), "transaction_id", "total_amount")]
+
+    def with_input(name: str, schema, records) -> Settings:
+        return replace(settings, input=write_file(tmp_path / f"{name}.parquet", schema, records))
+
+    table = open_target(spark, settings, TRANSACTIONS)
+    run_upsert(spark, with_input("first", FEED, [sale(1, "a", 1.0)]))
+    deliver(settings.topic.folder, MESSAGE, [message(8, sale(1, "a", 2.0)), message(9, sale(1, "b", 3.0))])
+    run_sales_stream(spark, settings)
+    assert amounts() == [2.0, 3.0]
+    run_upsert(spark, with_input("second", FEED, [sale(1, "b", 4.0)]))
+    assert amounts() == [2.0, 4.0]
+
+    older = [message(offset, sale(1, name, 5.0)) for offset, name in enumerate("abc")]
+    report = run_backfill(spark, with_input("archive", MESSAGE, older)).where("target = 'transactions'")
+    assert amounts() == [2.0, 5.0, 5.0]
+    assert rows(report, "outcome", "amount") == [("inserted", 5.0), ("kept", 2.0), ("replaced", 5.0)]
+
+
+def test_a_row_that_the_database_cannot_hold_does_not_stop_the_job(spark, settings):
+    settings = replace(settings, database=trial.database(spark), targets=[TRANSACTIONS.name])
+    deliver(settings.topic.folder, MESSAGE, [message(1, sale(1, "a", currency="A\0A")), message(2, sale(2, "b"))])
+    run_sales_stream(spark, settings)
+    assert rows(open_target(spark, settings, TRANSACTIONS).read(), "transaction_id") == [("b",)]
+    refused = folder_table(spark, settings, refusals_spec(TRANSACTIONS)).read()
+    assert rows(refused, *schemas.POSITION, "reason") == [(0, 1, "nul_character")]
 
 
-def test_subscribers_get_the_new_value_of_each_total_that_a_batch_reached(spark, settings):
-    for offset, sold in enumerate(["2024-01-31", "2024-01-30"]):
+def test_subscribers_get_the_new_value_of_each_total_that_a_batch_changed(spark, settings):
+    for offset, (sold, amount) in enumerate([("2024-01-31", 10.0), ("2024-01-30", 10.0), ("2024-01-30", 0.0)]):
         forget_last_commits(settings.state)
-        deliver(settings.topic.folder, MESSAGE, [message(offset, sale(offset, time=sold))])
+        deliver(settings.topic.folder, MESSAGE, [message(offset, sale(offset, "t", amount, sold))])
         run_sales_stream(spark, replace(settings, targets=[TOTAL_UPDATES]))
     assert rows(parse_updates(read_table(spark, updates_topic(settings).folder, MESSAGE))) == [
         (0, "sales_per_category", "2024-01-31|lamp", 10.0),
@@ -218,6 +297,6 @@ def test_the_landed_archive_can_be_replayed_as_a_topic(spark, days_only):
     times = [at("2024-02-01") + timedelta(days=offset) for offset in range(3)]
     deliver(days_only.topic.folder, MESSAGE, [message(offset, sale(1), time=t) for offset, t in enumerate(times)] * 2)
     run_landing(spark, days_only)
-    archive = Topic(folder=days_only.output_path(ARCHIVE), remember_positions="never")
+    archive = Topic(folder=days_only.output_path(ARCHIVE))
     run_sales_stream(spark, replace(days_only, topic=archive))
     assert day_totals(spark, days_only) == [(DAY, 30.0)]

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import money_sum
-from tillroll.operators.decode import accepted, decode, for_storage, quarantined
+from tillroll.operators.decode import accepted, decode, quarantined, stored_once
 from tillroll.operators.repair import decode_with_repairs
 from tillroll.schemas import ARRIVAL_TYPES, MESSAGE, POSITION, QUARANTINE, TRANSACTION_TYPES, TableSpec, schema_of
-from tillroll.session import cached, materialize
+from tillroll.session import materialize
 from tillroll.settings import Settings
 from tillroll.sinks.targets import folder_table
 from tillroll.sources.parquet import read_table
@@ -26,15 +26,15 @@ class InvalidMessage(ValueError):
 def run_ingest(spark: SparkSession, settings: Settings) -> None:
     """Decode archived messages into a table of typed transactions and a quarantine."""
     messages = read_table(spark, settings.required("input"), MESSAGE)
-    with cached(for_storage(decode(messages.distinct()))) as decoded:
-        folder_table(spark, settings, DECODED).write(accepted(decoded))
-        folder_table(spark, settings, QUARANTINE).write(quarantined(decoded))
+    outcomes = materialize(stored_once(decode(messages)), "outcomes")
+    folder_table(spark, settings, DECODED).write(accepted(outcomes))
+    folder_table(spark, settings, QUARANTINE).write(quarantined(outcomes))
 
 
 def run_quarantine(spark: SparkSession, settings: Settings) -> None:
     """Put the invalid messages of an archive into quarantine, unchanged and with the reason."""
     messages = read_table(spark, settings.required("input"), MESSAGE)
-    folder_table(spark, settings, QUARANTINE).write(quarantined(decode(messages)).distinct())
+    folder_table(spark, settings, QUARANTINE).write(quarantined(decode(messages)).dropDuplicates(list(POSITION)))
 
 
 def run_recovery(spark: SparkSession, settings: Settings) -> None:
@@ -52,17 +52,17 @@ def run_strict_ingest(spark: SparkSession, settings: Settings) -> DataFrame:
     With ``settings.strict`` the job ends in ``InvalidMessage`` if any partition stops, once the accepted
     transactions are written.
     """
-    path = settings.required("input")
-    stops = materialize(_first_faults(read_table(spark, path, MESSAGE)), "stops")
-    # There is at most one stop per log partition, however long the log.
-    messages = read_table(spark, path, MESSAGE).join(F.broadcast(stops.drop("reason")), "msg_partition", "left")
-    before_stop = messages.where("stop_offset IS NULL OR msg_offset < stop_offset")
+    messages = read_table(spark, settings.required("input"), MESSAGE)
+    outcomes = materialize(stored_once(decode(messages)), "outcomes")
+    stops = materialize(_first_faults(outcomes), "stops")
+    stop_offsets = stops.drop("reason")
+    with_stops = accepted(outcomes).join(stop_offsets, "msg_partition", "left")
     decoded = folder_table(spark, settings, DECODED)
-    decoded.write(accepted(decode(before_stop.distinct())))
+    decoded.write(with_stops.where("stop_offset IS NULL OR msg_offset < stop_offset"))
 
     if settings.strict and (stop := stops.orderBy("msg_partition").first()):
         raise InvalidMessage(f"partition {stop.msg_partition}, offset {stop.stop_offset}: {stop.reason}")
-    return _partition_report(messages, decoded.read_last_write())
+    return _partition_report(messages.join(stop_offsets, "msg_partition", "left"), decoded.read_last_write())
 
 
 def _partition_report(messages: DataFrame, written: DataFrame) -> DataFrame:
@@ -81,9 +81,9 @@ def _partition_report(messages: DataFrame, written: DataFrame) -> DataFrame:
     )
 
 
-def _first_faults(messages: DataFrame) -> DataFrame:
+def _first_faults(outcomes: DataFrame) -> DataFrame:
     return (
-        quarantined(decode(messages))
+        quarantined(outcomes)
         .groupBy("msg_partition")
         .agg(F.min("msg_offset").alias("stop_offset"), F.min_by("reason", "msg_offset").alias("reason"))
     )

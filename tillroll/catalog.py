@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.batch.backfill import run_backfill, run_restore
 from tillroll.batch.exports import run_archive_export, run_bulk_export
 from tillroll.batch.ingest import DECODED, RECOVERED, run_ingest, run_quarantine, run_recovery, run_strict_ingest
+from tillroll.batch.repair import run_repair
 from tillroll.batch.upsert import run_day_refresh, run_upsert
 from tillroll.operators.sessions import SESSIONS
 from tillroll.plans import (
@@ -23,13 +24,14 @@ from tillroll.plans import (
 )
 from tillroll.schemas import INDEX, QUARANTINE, REJECTED_ROWS, TRANSACTIONS, UNPRICED_CHECKOUTS, TableSpec
 from tillroll.settings import Settings
-from tillroll.streaming.change_feed import RUNNING_SALES, run_change_feed
+from tillroll.sinks.refusals import refusals_spec
+from tillroll.streaming.change_feed import RUNNING_SALES, RUNNING_TOTALS, run_change_feed
 from tillroll.streaming.heavy_hitters import HEAVY_HITTERS, run_heavy_hitters
 from tillroll.streaming.landing import run_landing
 from tillroll.streaming.net_sales import NET_SALES, run_net_sales
 from tillroll.streaming.publish import run_publisher
 from tillroll.streaming.resends import FIRST_SENDINGS, run_resend_filter
-from tillroll.streaming.sales import run_sales_stream
+from tillroll.streaming.sales import run_history_load, run_sales_stream
 from tillroll.streaming.screening import PURCHASE_SCORES, run_screening
 from tillroll.streaming.sessions import run_sessions
 from tillroll.streaming.sliding import SLIDING_SALES, run_sliding_sales
@@ -50,6 +52,8 @@ JOBS: dict[str, Callable[[SparkSession, Settings], DataFrame | None]] = {
     "screening": run_screening,
     "text_log": run_text_log,
     "backfill": run_backfill,
+    "history_load": run_history_load,
+    "repair": run_repair,
     "restore": run_restore,
     "ingest": run_ingest,
     "strict_ingest": run_strict_ingest,
@@ -64,7 +68,8 @@ JOBS: dict[str, Callable[[SparkSession, Settings], DataFrame | None]] = {
 TABLES: dict[str, TableSpec] = {
     spec.name: spec
     for spec in (
-        *(TRANSACTIONS, INDEX, *LIVE_TOTALS),
+        *(TRANSACTIONS, INDEX, *LIVE_TOTALS, RUNNING_TOTALS),
+        *map(refusals_spec, (TRANSACTIONS, INDEX, *LIVE_TOTALS)),
         *(DECODED, QUARANTINE, RECOVERED, REJECTED_ROWS, UNPRICED_CHECKOUTS),
         *(RUNNING_SALES, NET_SALES, FIRST_SENDINGS, SLIDING_SALES, SESSIONS, HEAVY_HITTERS, PURCHASE_SCORES),
     )

@@ -1,6 +1,7 @@
 """Names and small notes on any file system that Spark can reach. Rows never pass through here."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -71,3 +72,14 @@ class Location:
         finally:
             stream.close()
         draft.move_to(self)
+
+
+def last_number(location_of: Callable[[int], Location], known: int = -1) -> int:
+    """The highest number in a series of locations without gaps, or -1. A few probes find it without a listing."""
+    step = 1
+    while step:
+        if location_of(known + step).exists():
+            known, step = known + step, step * 2
+        else:
+            step //= 2
+    return known

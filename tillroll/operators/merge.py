@@ -9,17 +9,16 @@ from tillroll.functions.money import cents, from_cents
 
 
 def with_outcomes(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of ``stored`` once ``incoming`` is merged in, each with its ``outcome``.
+    """The keys of ``stored`` once ``incoming`` is merged in, each with its ``outcome``.
 
     That is 'inserted' for a new key, 'changed' or 'unchanged' for a replaced row, and 'kept' for a row that
     was left alone. Both sides have one row per key.
     """
     return _paired(stored, incoming, key).selectExpr(
         *key,
-        "coalesce(new, old) AS merged",
         """CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'kept'
                 WHEN old <=> new THEN 'unchanged' ELSE 'changed' END AS outcome""",
-    ).select(*key, "merged.*", "outcome")
+    )
 
 
 def affected_days(stored: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -13,32 +13,39 @@ from tillroll.operators.totals import all_totals, listed
 from tillroll.schemas import FIELDS, STRING, TIMESTAMP, Field
 
 
-def totals_disagreements(transactions: DataFrame, stored_totals: Sequence[DataFrame]) -> DataFrame:
-    """The keys of the stored category, day and month totals that the transactions do not bear out.
+def bookable(transactions: DataFrame) -> DataFrame:
+    """The stored transactions that belong to some total."""
+    return transactions.where("product_name IS NOT NULL AND transaction_date IS NOT NULL")
+
+
+def with_total_status(stored: DataFrame, computed: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each ``key`` of two tables of totals with both figures and a ``status``, which is null where they agree.
 
     A key is 'missing' if it has transactions but no stored row, an 'orphan' if it has a row but no
     transactions, and 'differs' if the stored total is null or off by a cent or more.
     """
-    bookable = transactions.where("product_name IS NOT NULL AND transaction_date IS NOT NULL")
-    computed = all_totals(bookable).withColumnRenamed("total_sales", "computed_sales")
-    stored = listed(stored_totals).selectExpr("target", "row_key", "total_sales AS stored_sales", "true AS is_stored")
     difference = from_cents(cents("zeroifnull(stored_sales)") - cents("zeroifnull(computed_sales)"))
     return (
-        stored.join(computed, ["target", "row_key"], "full")
+        stored.selectExpr(*key, "total_sales AS stored_sales", "true AS is_stored")
+        .join(computed.withColumnRenamed("total_sales", "computed_sales"), list(key), "full")
         .withColumn("difference", difference)
         .selectExpr(
-            "target",
-            "row_key",
+            *key,
             """CASE WHEN is_stored IS NULL THEN 'missing' WHEN computed_sales IS NULL THEN 'orphan'
                     WHEN stored_sales IS NULL OR difference != 0 THEN 'differs' END AS status""",
             "stored_sales",
             "computed_sales",
             "difference",
         )
-        .where("status IS NOT NULL")
     )
 
 
+def totals_disagreements(transactions: DataFrame, stored_totals: Sequence[DataFrame]) -> DataFrame:
+    """The keys of the stored category, day and month totals that the transactions do not bear out."""
+    compared = with_total_status(listed(stored_totals), all_totals(bookable(transactions)), ["target", "row_key"])
+    return compared.where("status IS NOT NULL")
+
+
 def index_disagreements(transactions: DataFrame, documents: DataFrame) -> DataFrame:
     """The ids whose row has no document ('missing'), whose document has no row ('orphan'), or that differ.
 

@@ -4,7 +4,8 @@ A window per key would sort each key in a single task. Here the rows are cut int
 order instead. Each block is given an opening balance for every key in it, and then runs on its own.
 """
 
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,28 +15,32 @@ from tillroll.operators.skew import with_blocks
 from tillroll.operators.totals import bookings
 from tillroll.session import materialize, partition_count
 
+ROWS_PER_BLOCK = 2_000_000
+
+RUNNING_KEYS = {"category_running": "category", "day_running": "transaction_date", "month_running": "year_month"}
+YEAR_MONTH = "year(transaction_date) * 100 + month(transaction_date) AS year_month"
+
 
 def running_totals(sales: DataFrame) -> DataFrame:
     """After each sale, in ``seq`` order, the totals so far of its category, its day and its month."""
-    keys = {"category_running": "category", "day_running": "transaction_date", "month_running": "year_month"}
-    booked = bookings(sales, "seq").selectExpr(
-        "seq", "category", "transaction_date", "year * 100 + month AS year_month", "cents"
-    )
-    return running_sums(booked, "cents", "seq", keys).select(
-        "seq", "category", "transaction_date", *(from_cents(name).alias(name) for name in keys)
+    booked = bookings(sales, "seq").selectExpr("seq", "category", "transaction_date", YEAR_MONTH, "cents")
+    return running_sums(booked, "cents", "seq", RUNNING_KEYS).select(
+        "seq", "category", "transaction_date", *(from_cents(name).alias(name) for name in RUNNING_KEYS)
     )
 
 
-def running_sums(rows: DataFrame, value: str, order: str, keys: Mapping[str, str]) -> DataFrame:
+def running_sums(
+    rows: DataFrame, value: str, order: str, keys: Mapping[str, str], ties: Sequence[str] = ()
+) -> DataFrame:
     """Add, for each ``name: column`` in ``keys``, the running sum of ``value`` among rows equal in that column.
 
-    ``order`` is a unique number, and neither it nor a key is null. However many sums are asked for, the
-    rows are shuffled once.
+    ``order`` is a number, unique together with the columns ``ties``, and neither it nor a key is null. However many
+    sums are asked for, the rows are shuffled once.
     """
-    blocks = partition_count(rows.sparkSession)
+    blocks = max(partition_count(rows.sparkSession), math.ceil(rows.count() / ROWS_PER_BLOCK))
     blocked = with_blocks(rows, order, blocks)
     balances = _opening_balances(blocked, value, list(keys.values()))
-    so_far = Window.orderBy(F.col(order).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.orderBy(F.col(order).asc_nulls_first(), *ties).rowsBetween(Window.unboundedPreceding, 0)
     return (
         blocked.unionByName(balances, allowMissingColumns=True)
         .repartitionById(blocks, "block")

@@ -9,16 +9,24 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import cents, from_cents, money_sum
 from tillroll.functions.times import epoch_millis
-from tillroll.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, TableSpec, schema_of
+from tillroll.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, TableSpec, schema_of
 
 PAUSE_MINUTES = 30
 
+# Scans can skip data by dates but not by times without a zone, so a session's days are stored as well.
+SESSION_DAYS = {"first_day": "session_start", "last_day": "session_end"}
 SESSIONS = TableSpec(
     "customer_sessions",
     schema_of(
-        customer_id=STRING, session_start=TIMESTAMP, session_end=TIMESTAMP, row_count=BIGINT, total_sales=DOUBLE
+        customer_id=STRING,
+        session_start=TIMESTAMP,
+        session_end=TIMESTAMP,
+        row_count=BIGINT,
+        total_sales=DOUBLE,
+        **dict.fromkeys(SESSION_DAYS, DATE),
     ),
     ("customer_id", "session_start"),
+    sorted_by="first_day",
 )
 
 

@@ -1,10 +1,13 @@
 """Keeping most of a large table out of a join's shuffle when only some of its keys are wanted."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # What is broadcast has at most this many 64-bit words, however many keys there are.
 _WORDS = 1 << 21
+_MAX_PERIODS = 16
 
 
 def sieve(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -14,3 +17,18 @@ def sieve(rows: DataFrame, keys: DataFrame) -> DataFrame:
     bits = " | ".join(f"shiftleft(1L, INT(shiftrightunsigned({hashed}, {shift}) & 63))" for shift in (40, 46, 52))
     marks = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
     return rows.join(F.broadcast(marks), F.expr(f"_word = {word} AND ({bits}) & ~_bits = 0"), "left_semi")
+
+
+def on_days_reached(rows: DataFrame, time: str, first_day: str, last_day: str, margin: int = 0) -> str:
+    """A condition that a scan can apply: a stored span of days comes within ``margin`` days of a ``time`` in ``rows``.
+
+    The days, one number each, are collected and joined into a few periods across their smallest gaps.
+    """
+    days = sorted(day for (day,) in rows.selectExpr(f"unix_date(DATE({time}))").distinct().dropna().collect())
+    widest = sorted(pairwise(days), key=lambda gap: gap[0] - gap[1])[: _MAX_PERIODS - 1]
+    edges = sorted([*days[:1], *(day for gap in widest for day in gap), *days[-1:]])
+    periods = (
+        f"{last_day} >= date_from_unix_date({start - margin}) AND {first_day} <= date_from_unix_date({end + margin})"
+        for start, end in zip(edges[::2], edges[1::2], strict=True)
+    )
+    return " OR ".join(periods) or "false"

@@ -14,7 +14,7 @@ from tillroll.functions.money import cents, from_cents, money_sum
 from tillroll.schemas import SALES_PER_CATEGORY, SALES_PER_DAY, SALES_PER_MONTH, TOTALS, TableSpec
 
 # How reports that cover several totals tables spell the key of a row.
-_ROW_KEYS = {
+ROW_KEYS = {
     SALES_PER_CATEGORY.name: "concat(CAST(transaction_date AS STRING), '|', category)",
     SALES_PER_DAY.name: "CAST(transaction_date AS STRING)",
     SALES_PER_MONTH.name: "format_string('%04d-%02d', year, month)",
@@ -69,7 +69,7 @@ def totals_by_target(sales: DataFrame) -> DataFrame:
 
 def all_totals(sales: DataFrame) -> DataFrame:
     """``totals_by_target`` as (target, row_key, total_sales)."""
-    row_key = " ".join(f"WHEN '{name}' THEN {key}" for name, key in _ROW_KEYS.items())
+    row_key = " ".join(f"WHEN '{name}' THEN {key}" for name, key in ROW_KEYS.items())
     return totals_by_target(sales).selectExpr("target", f"CASE target {row_key} END AS row_key", "total_sales")
 
 
@@ -78,7 +78,7 @@ def listed(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(
         DataFrame.unionByName,
         (
-            rows.selectExpr(f"'{spec.name}' AS target", f"{_ROW_KEYS[spec.name]} AS row_key", "total_sales")
+            rows.selectExpr(f"'{spec.name}' AS target", f"{ROW_KEYS[spec.name]} AS row_key", "total_sales")
             for spec, rows in zip(TOTALS, tables, strict=True)
         ),
     )

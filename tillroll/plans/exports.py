@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.batch.exports import BULK_REQUESTS, run_archive_export, run_bulk_export
 from tillroll.operators.documents import as_documents
+from tillroll.operators.receipts import delivery_log
 from tillroll.plans import trial
 from tillroll.schemas import MESSAGE
 from tillroll.settings import Topic
@@ -18,16 +19,19 @@ from tillroll.streaming.text_log import read_log_records, run_text_log
 
 def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed JSON messages that publishing the checkouts puts on a topic, each with its line total."""
-    settings = trial.on_table(spark, data_dir, CHECKOUTS)
-    topic = Topic(folder=settings.output_path("topic"))
-    publish(read_checkouts(spark, data_dir), replace(settings, topic=topic))
-    return read_table(spark, topic.folder, MESSAGE).selectExpr(
+    return read_table(spark, _published(spark, data_dir).folder, MESSAGE).selectExpr(
         "CAST(msg_key AS STRING) AS msg_key",
         "CAST(msg_value AS STRING) AS msg_value",
         "from_json(CAST(msg_value AS STRING), 'totalAmount DOUBLE').totalAmount AS total_amount",
     )
 
 
+def publisher_delivery_log(spark: SparkSession, data_dir: str, topic_name: str = Topic.name) -> DataFrame:
+    """Every published checkout as the publisher echoes it, with the receipt for its log partition and offset."""
+    topic = _published(spark, data_dir, topic_name)
+    return delivery_log(read_table(spark, topic.folder, MESSAGE), topic.name)
+
+
 def export_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the feed as the JSON document that the search index takes."""
     return as_documents(read_feed(spark, data_dir), "seq")
@@ -50,3 +54,10 @@ def transaction_text_log(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = trial.on_table(spark, data_dir, FEED)
     run_text_log(spark, settings)
     return read_log_records(spark, settings)
+
+
+def _published(spark: SparkSession, data_dir: str, topic_name: str = Topic.name) -> Topic:
+    settings = trial.on_table(spark, data_dir, CHECKOUTS)
+    topic = Topic(folder=settings.output_path("topic"), name=topic_name)
+    publish(read_checkouts(spark, data_dir), replace(settings, topic=topic))
+    return topic

@@ -4,18 +4,21 @@ from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll import schemas
+from tillroll.functions.times import time_literal
 from tillroll.operators.legacy_totals import LEGACY_TOTALS
 from tillroll.operators.totals import listed
 from tillroll.plans import trial
-from tillroll.settings import INDEX_NAME, Topic
+from tillroll.settings import INDEX_NAME, Settings, Topic
 from tillroll.sinks.targets import folder_table
-from tillroll.sources.dataset import CHECKOUTS
+from tillroll.sources.dataset import CHECKOUTS, read_messages
 from tillroll.sources.parquet import read_table
+from tillroll.streaming.change_feed import RUNNING_TOTALS
 from tillroll.streaming.landing import read_landed, run_landing
 from tillroll.streaming.publish import run_publisher
-from tillroll.streaming.sales import run_sales_stream
+from tillroll.streaming.sales import run_history_load, run_sales_stream
 from tillroll.streaming.updates import TOTAL_UPDATES, parse_updates, updates_topic
 
 
@@ -23,15 +26,38 @@ def sales_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row and document that the whole sales stream stores, with its amount."""
     settings = trial.on_messages(spark, data_dir)
     run_sales_stream(spark, settings)
-    transactions, index, *totals = (
-        folder_table(spark, settings, spec).read() for spec in (schemas.TRANSACTIONS, schemas.INDEX, *schemas.TOTALS)
-    )
-    return (
-        listed(totals)
-        .withColumnRenamed("total_sales", "amount")
-        .union(transactions.selectExpr("'transactions'", "transaction_id", "total_amount"))
-        .union(index.selectExpr("'index'", "doc_id", "from_json(doc, 'totalAmount DOUBLE').totalAmount"))
-    )
+    return _stored_amounts(spark, settings)
+
+
+def deliver_recovered_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the sales stream stores when it also delivers the messages that can be mended."""
+    settings = trial.on_messages(spark, data_dir, repair=True)
+    run_sales_stream(spark, settings)
+    return _stored_amounts(spark, settings)
+
+
+def backfill_to_live_handover(
+    spark: SparkSession,
+    data_dir: str,
+    archive_before: datetime = datetime(2024, 10, 16),
+    live_from: datetime = datetime(2024, 10, 9),
+) -> DataFrame:
+    """Each stored amount after an archive was loaded, and after the stream went on from a log that overlaps it."""
+    settings, messages = trial.on_messages(spark, data_dir), read_messages(spark, data_dir)
+    settings = replace(settings, input=settings.output_path("archive"), topic=Topic(settings.output_path("live")))
+    messages.where(F.col("msg_time") < time_literal(archive_before)).write.parquet(settings.input)
+    messages.where(F.col("msg_time") >= time_literal(live_from)).write.parquet(settings.topic.folder)
+    run_history_load(spark, settings)
+    loaded = _stored_amounts(spark, settings).withColumnRenamed("amount", "backfill_amount")
+    run_sales_stream(spark, settings)
+    return loaded.join(_stored_amounts(spark, settings), ["target", "row_key"], "right")
+
+
+def stream_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change feed of the message stream: the category's, day's and month's new total after every sale."""
+    settings = trial.on_messages(spark, data_dir, targets=[RUNNING_TOTALS.name])
+    run_sales_stream(spark, settings)
+    return folder_table(spark, settings, RUNNING_TOTALS).read()
 
 
 def stream_upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +118,7 @@ def stream_land_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def checkout_to_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per day and category after the checkouts have gone through publisher, topic and consumer."""
     settings = trial.on_table(spark, data_dir, CHECKOUTS, targets=[schemas.MESSAGES_PER_CATEGORY.name])
-    settings = replace(settings, topic=Topic(folder=settings.output_path("topic"), remember_positions="never"))
+    settings = replace(settings, topic=Topic(folder=settings.output_path("topic")))
     run_publisher(spark, settings)
     run_sales_stream(spark, settings)
     return folder_table(spark, settings, schemas.MESSAGES_PER_CATEGORY).read()
@@ -103,3 +129,15 @@ def _streamed_into_stored(spark: SparkSession, data_dir: str, spec: schemas.Tabl
     table = trial.copy_of_stored(spark, data_dir, settings, spec)
     run_sales_stream(spark, settings)
     return table.read()
+
+
+def _stored_amounts(spark: SparkSession, settings: Settings) -> DataFrame:
+    transactions, index, *totals = (
+        folder_table(spark, settings, spec).read() for spec in (schemas.TRANSACTIONS, schemas.INDEX, *schemas.TOTALS)
+    )
+    return (
+        listed(totals)
+        .withColumnRenamed("total_sales", "amount")
+        .union(transactions.selectExpr("'transactions'", "transaction_id", "total_amount"))
+        .union(index.selectExpr("'index'", "doc_id", "from_json(doc, 'totalAmount DOUBLE').totalAmount"))
+    )

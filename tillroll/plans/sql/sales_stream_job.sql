@@ -1,4 +1,2 @@
 WITH sales AS {{valid_messages}}
-SELECT target, row_key, total_sales AS amount FROM {{listed_totals}}
-UNION ALL
-SELECT unnest(['transactions', 'index']), transaction_id, max_by(total_amount, seq) FROM sales GROUP BY transaction_id
+FROM {{stored_amounts}}

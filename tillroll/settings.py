@@ -25,10 +25,6 @@ class Topic:
 
     ``start`` applies to a job's first start only. With "latest", what the log took before
     ``start_time`` (by default the moment of that start) is skipped.
-
-    A folder may hold a message more than once, so its readers remember the positions they have seen.
-    ``remember_positions`` says for how long: "always", an interval such as "7 days", or "never" for
-    a folder known to hold no copies. Kafka delivers each position once and needs no such memory.
     """
 
     folder: str | None = None
@@ -38,7 +34,6 @@ class Topic:
     partitions: int = 8
     start: str = "earliest"
     start_time: datetime | None = None
-    remember_positions: str = "always"
     options: Mapping[str, Any] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
@@ -96,9 +91,11 @@ class Settings:
     updates: the topic for changed totals, if not a folder in ``output``.
     targets: what the sales stream maintains.
     follow: keep running, with a micro-batch every ``interval``, instead of stopping once caught up.
-    console: also print each line of the text log.
+    console: also print each line of the text log, and the publisher's records and receipts.
+    repair: have the sales stream deliver the messages that can be mended instead of quarantining them.
     strict: have the sales stream and strict ingest end in an error that names an invalid message.
-    as_of: the moment at which history ends, for point-in-time recovery and for learning habits.
+    as_of: the moment at which history ends, for point-in-time recovery.
+    learn_through: the last ``seq`` from which screening learns. Every later arrival is scored.
     state_partitions: partitions of streaming state, fixed at a job's first start.
     """
 
@@ -114,8 +111,10 @@ class Settings:
     follow: bool = False
     interval: str = "200 milliseconds"
     console: bool = False
+    repair: bool = False
     strict: bool = False
     as_of: datetime | None = None
+    learn_through: int | None = None
     state_partitions: int | None = None
 
     def output_path(self, name: str) -> str:

@@ -24,3 +24,8 @@ def open_target(spark: SparkSession, settings: Settings, spec: TableSpec) -> Tar
 def folder_table(spark: SparkSession, settings: Settings, spec: TableSpec) -> FolderTable:
     """A table in the output folder."""
     return FolderTable(spark, settings.output_path(spec.name), spec)
+
+
+def state_table(spark: SparkSession, settings: Settings, spec: TableSpec) -> FolderTable:
+    """A table that a job keeps for itself, beside its checkpoints."""
+    return FolderTable(spark, settings.state_path(spec.name), spec)

@@ -1,18 +1,22 @@
 """Sending keyed messages to Kafka, or to a folder that stands in for a topic."""
 
-import re
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.files import Location
+from tillroll.files import Location, last_number
 from tillroll.functions.times import utc_time
+from tillroll.operators.running import running_sums
 from tillroll.schemas import MESSAGE
+from tillroll.session import materialize
 from tillroll.settings import Topic
 from tillroll.sinks.versions import Batch
 from tillroll.sources.parquet import read_table
 
+_LEDGER = "_ledger.json"
+
 
 def create_topic(spark: SparkSession, topic: Topic) -> None:
     """Make a topic folder readable before its first message. A Kafka topic is the cluster's to create."""
@@ -20,16 +24,17 @@ def create_topic(spark: SparkSession, topic: Topic) -> None:
         Location(spark, topic.folder).make_folder()
 
 
-def send(messages: DataFrame, topic: Topic, batch: Batch | None = None) -> None:
+def send(messages: DataFrame, topic: Topic, batch: Batch | None = None) -> DataFrame | None:
     """Send (msg_key, msg_value) rows. All messages with one key go to one log partition.
 
-    A folder takes a ``batch`` only once. Spark's Kafka writer may repeat messages after a failure.
+    A folder takes a ``batch`` only once, and gives back the messages as they now lie in it. Spark's Kafka writer
+    may repeat messages after a failure, and does not tell where they went.
     """
-    if topic.servers:
-        records = messages.selectExpr("msg_key AS key", "msg_value AS value")
-        records.write.format("kafka").options(**kafka_options(topic)).save()
-    else:
-        _deliver(messages, topic, "-".join(map(str, batch)) if batch else uuid.uuid4().hex)
+    if topic.folder:
+        return read_table(messages.sparkSession, _deliver(messages, topic, batch).path, MESSAGE)
+    records = messages.selectExpr("msg_key AS key", "msg_value AS value")
+    records.write.format("kafka").options(**kafka_options(topic)).save()
+    return None
 
 
 def kafka_options(topic: Topic) -> dict[str, str]:
@@ -38,38 +43,52 @@ def kafka_options(topic: Topic) -> dict[str, str]:
     return {"kafka.bootstrap.servers": topic.servers, "topic": topic.name, **client}
 
 
-def _deliver(messages: DataFrame, topic: Topic, tag: str) -> None:
+def _deliver(messages: DataFrame, topic: Topic, batch: Batch | None) -> Location:
     """Write a numbered subfolder under a hidden name, then reveal it.
 
-    Offsets rise but are not consecutive: numbering a log partition densely would take a shuffle.
+    Its ledger says where each log partition ends and what each stream delivered last, so that the next delivery
+    needs no other.
     """
     create_topic(messages.sparkSession, topic)
     folder = Location(messages.sparkSession, topic.folder)
-    deliveries = [name for name in folder.names() if re.match(r"\d{12}-", name)]
-    if any(name.partition("-")[2] == tag for name in deliveries):
-        # A replayed batch must still be computed, or the state behind it would not move on.
-        messages.write.format("noop").mode("append").save()
-        return
-    draft = folder / f"_draft-{uuid.uuid4().hex}"
-    messages.select(
-        utc_time("date_trunc('MILLISECOND', current_timestamp())").alias("msg_time"),
-        F.pmod(F.hash("msg_key"), F.lit(topic.partitions)).alias("msg_partition"),
-        (F.monotonically_increasing_id() + _next_offset(folder, deliveries)).alias("msg_offset"),
-        "msg_key",
-        "msg_value",
-    ).write.parquet(draft.path)
-    draft.move_to(folder / f"{_next_number(deliveries):012d}-{tag}")
 
+    def delivery(number: int) -> Location:
+        return folder / f"delivery-{number:012d}"
 
-def _next_number(deliveries: list[str]) -> int:
-    return int(deliveries[-1].partition("-")[0]) + 1 if deliveries else 0
+    last = last_number(delivery)
+    ledger = json.loads((delivery(last) / _LEDGER).read_text()) if last >= 0 else {"ends": _ends(folder), "streams": {}}
+    if batch:
+        delivered_batch, number = ledger["streams"].get(batch.query, (None, None))
+        if delivered_batch == batch.number:
+            return delivery(number)
+        ledger["streams"][batch.query] = (batch.number, last + 1)
+
+    draft = folder / f"_draft-{uuid.uuid4().hex}"
+    _with_positions(messages, topic, ledger["ends"]).write.parquet(draft.path)
+    ledger["ends"] |= _ends(draft)
+    (draft / _LEDGER).create_text(json.dumps(ledger))
+    draft.move_to(delivery(last + 1))
+    return delivery(last + 1)
 
 
-def _next_offset(folder: Location, deliveries: list[str]) -> int:
-    """One past the highest offset, which is in the newest delivery that is not empty, or else in other files."""
-    for path in (*(f"{folder.path}/{name}" for name in reversed(deliveries)), folder.path):
-        messages = read_table(folder.spark, path, MESSAGE)
-        highest = messages.agg(F.max("msg_offset")).first()[0] if messages.inputFiles() else None
-        if highest is not None:
-            return highest + 1
-    return 0
+def _with_positions(messages: DataFrame, topic: Topic, ends: dict[str, int]) -> DataFrame:
+    """Number each log partition's messages without gaps, in the order in which they are read."""
+    routed = messages.select(
+        F.pmod(F.hash("msg_key"), F.lit(topic.partitions)).alias("msg_partition"),
+        F.monotonically_increasing_id().alias("order"),
+        F.lit(1).alias("one"),
+        "msg_key",
+        "msg_value",
+    )
+    counted = running_sums(materialize(routed, "outbox"), "one", "order", {"place": "msg_partition"})
+    end = F.lit([ends.get(str(partition), 0) for partition in range(topic.partitions)])[F.col("msg_partition")]
+    now = utc_time("date_trunc('MILLISECOND', current_timestamp())")
+    return counted.withColumns({"msg_time": now, "msg_offset": end + F.col("place") - 1}).select(MESSAGE.names)
+
+
+def _ends(folder: Location) -> dict[str, int]:
+    """One past the highest offset of each log partition that has messages in ``folder``."""
+    if not folder.names():
+        return {}
+    messages = read_table(folder.spark, folder.path, MESSAGE)
+    return dict(messages.groupBy(F.col("msg_partition").cast("string")).agg(F.max("msg_offset") + 1).collect())

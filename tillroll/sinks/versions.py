@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from tillroll.files import Location
+from tillroll.files import Location, last_number
 
 
 class Batch(NamedTuple):
@@ -50,13 +50,7 @@ class VersionedFolder:
         return self.current().number >= 0
 
     def current(self) -> Version:
-        """The newest version. Notes are numbered without gaps, so a few probes find it without a listing."""
-        number, step = self._newest.number, 1
-        while step:
-            if self._note(number + step).exists():
-                number, step = number + step, step * 2
-            else:
-                step //= 2
+        number = last_number(self._note, self._newest.number)
         if number != self._newest.number:
             self._newest = self._load(number)
         return self._newest

@@ -1,38 +1,19 @@
-"""The message log as a stream in which every message appears once."""
+"""The message log as a stream."""
 
 from datetime import UTC, datetime
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.files import Location
 from tillroll.functions.times import as_utc, time_literal, utc_time
-from tillroll.schemas import MESSAGE, POSITION
+from tillroll.schemas import MESSAGE
 from tillroll.settings import Settings, Topic
 from tillroll.sources.parquet import stream_table
 
 _EARLIEST = "earliest"
 
 
-def stream_messages(spark: SparkSession, settings: Settings) -> DataFrame:
-    """Each message of the configured topic once, from its starting position on."""
-    topic = settings.required("topic")
-    deliveries = stream_deliveries(spark, settings)
-    if topic.servers or topic.remember_positions == "never":
-        return deliveries
-    thinned = _thinned(deliveries)
-    if topic.remember_positions == "always":
-        return thinned.dropDuplicates(list(POSITION))
-    # Positions expire by the time they were read, not by message time, so no message is ever too late.
-    return (
-        thinned.withColumn("read_at", F.current_timestamp())
-        .withWatermark("read_at", topic.remember_positions)
-        .dropDuplicatesWithinWatermark(list(POSITION))
-        .drop("read_at")
-    )
-
-
 def stream_deliveries(spark: SparkSession, settings: Settings) -> DataFrame:
     """The rows of the configured topic from its starting position on, copies included."""
     topic = settings.required("topic")
@@ -64,22 +45,6 @@ def from_kafka(records: DataFrame) -> DataFrame:
     return records.select(utc_time("timestamp"), "partition", "offset", "key", "value").toDF(*MESSAGE.names)
 
 
-def _thinned(deliveries: DataFrame) -> DataFrame:
-    """Drop the copies that lie close together, so that a message landed without end cannot swamp one task.
-
-    A stream's ``dropDuplicates`` shuffles every row as it is, and no built-in operator can combine rows ahead of it.
-    """
-
-    def without_copies(chunks):
-        for chunk in chunks:
-            positions = np.stack([chunk[column].to_numpy() for column in POSITION])
-            order = np.lexsort(positions)
-            is_copy = ~np.diff(positions[:, order]).any(axis=0)
-            yield chunk.take(np.delete(order, np.flatnonzero(is_copy)))
-
-    return deliveries.mapInArrow(without_copies, deliveries.schema)
-
-
 def _first_start(note: Location, topic: Topic) -> datetime | None:
     """The message time from which a folder is read. It is noted at the first start and never moves."""
     if not note.exists():

@@ -1,4 +1,4 @@
-"""A change feed with the category's new total after every single sale.
+"""Change feeds with the new totals after every single sale.
 
 Per-key state would lead all of a category's sales through one task. Each batch instead goes through the
 parallel running sum, opened by the balances that the batch before it left behind.
@@ -10,31 +10,65 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import from_cents
+from tillroll.functions.times import epoch_micros
 from tillroll.operators.feed import countable
-from tillroll.operators.running import running_sums
+from tillroll.operators.running import RUNNING_KEYS, YEAR_MONTH, running_sums
 from tillroll.operators.totals import bookings
-from tillroll.schemas import BIGINT, DOUBLE, STRING, TableSpec, schema_of
+from tillroll.schemas import BIGINT, DATE, DOUBLE, INT, POSITION, STRING, TableSpec, schema_of
 from tillroll.settings import Settings
 from tillroll.sinks.folder_table import FolderTable
-from tillroll.sinks.targets import folder_table
+from tillroll.sinks.targets import folder_table, state_table
 from tillroll.sinks.versions import Batch
+from tillroll.streaming.ranges import for_each_range
 from tillroll.streaming.runner import Streams
 
 RUNNING_SALES = TableSpec("running_sales", schema_of(category=STRING, seq=BIGINT, running_sales=DOUBLE))
+RUNNING_TOTALS = TableSpec(
+    "running_totals",
+    schema_of(
+        msg_partition=INT,
+        msg_offset=BIGINT,
+        category=STRING,
+        transaction_date=DATE,
+        **dict.fromkeys(RUNNING_KEYS, DOUBLE),
+    ),
+)
 _BALANCES = TableSpec("category_balances", schema_of(category=STRING, seq=BIGINT, cents=BIGINT), ("category",))
+_DAY_BALANCES = TableSpec(
+    "day_balances", schema_of(category=STRING, transaction_date=DATE, cents=BIGINT), ("category", "transaction_date")
+)
+_BEFORE_ALL = -(2**62)
 
 
 def run_change_feed(spark: SparkSession, settings: Settings) -> None:
     """Append the category's running total after each sale of a feed.
 
-    Rows may lie in any order within a batch. A batch that reaches back behind totals which are already
-    published ends the job with an error.
+    The rows that wait at a start may lie in any order. A later file that reaches back behind totals which are
+    already published ends the job with an error.
     """
-    feed = folder_table(spark, settings, RUNNING_SALES)
-    balances = FolderTable(spark, settings.state_path(_BALANCES.name), _BALANCES)
+    extend = partial(_extend, folder_table(spark, settings, RUNNING_SALES), state_table(spark, settings, _BALANCES))
     with Streams(spark, settings) as streams:
         sales = bookings(countable(streams.read_feed(whole_backlog=True)), "seq").select(_BALANCES.columns)
-        streams.for_each_batch(RUNNING_SALES.name, sales, partial(_extend, feed, balances))
+        for_each_range(streams, RUNNING_SALES.name, sales, "seq", extend)
+
+
+def start_running_totals(streams: Streams, transactions: DataFrame) -> None:
+    """Append the category's, day's and month's running total after each message, in order of arrival.
+
+    Log partitions run apart, so a message may turn up after later ones were booked. It is then booked after them.
+    """
+    feed = folder_table(streams.spark, streams.settings, RUNNING_TOTALS)
+    balances = state_table(streams.spark, streams.settings, _DAY_BALANCES)
+
+    def extend(sales: DataFrame, batch: Batch) -> None:
+        opening = balances.read(before=batch).withColumn("arrival", F.lit(_BEFORE_ALL))
+        entries = sales.unionByName(opening, allowMissingColumns=True).selectExpr("*", YEAR_MONTH)
+        balances.write(entries.groupBy(*_DAY_BALANCES.key).agg(F.sum("cents").alias("cents")), batch)
+        running = running_sums(entries, "cents", "arrival", RUNNING_KEYS, POSITION).where("msg_offset IS NOT NULL")
+        feed.write(running.withColumns({name: from_cents(name) for name in RUNNING_KEYS}), batch)
+
+    sales = bookings(transactions, *POSITION, epoch_micros("msg_time").alias("arrival")).drop("year", "month")
+    for_each_range(streams, RUNNING_TOTALS.name, sales, "arrival", extend)
 
 
 def _extend(feed: FolderTable, balances: FolderTable, sales: DataFrame, batch: Batch) -> None:

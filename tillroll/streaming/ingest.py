@@ -2,29 +2,63 @@
 
 Every target reads the stored outcomes. So all of them see the same messages, read only the columns
 that they need, and can be added to an existing job without going back to the topic.
+
+The outcomes are also the job's memory. They are filed by the arrival days that their batch spans, and copies
+of a message share its time, so a batch is checked only against the positions stored for its own days.
 """
 
-from pyspark.sql import DataFrame
+import uuid
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators.decode import accepted, decode, failing_at_invalid, for_storage, quarantined
-from tillroll.schemas import QUARANTINE
-from tillroll.sinks.targets import folder_table
-from tillroll.sources.topic import stream_messages
+from tillroll.files import Location
+from tillroll.operators.decode import ACCEPTED, QUARANTINED, decode, failing_at_invalid, stored_once
+from tillroll.operators.repair import decode_with_repairs
+from tillroll.operators.sieve import sieve
+from tillroll.schemas import ARRIVAL_TYPES, POSITION, QUARANTINE, TRANSACTION_TYPES, schema_of
+from tillroll.settings import Settings
+from tillroll.sinks.versions import Batch
+from tillroll.sources.parquet import stream_table
+from tillroll.sources.topic import stream_deliveries
 from tillroll.streaming.runner import Streams
 
 INGESTED = "ingested"
 
+_COLUMNS = {ACCEPTED: schema_of(**ARRIVAL_TYPES, **TRANSACTION_TYPES), QUARANTINED: QUARANTINE.schema}
 
-def start_ingest(streams: Streams) -> DataFrame:
-    """Start decoding the configured topic and filling the quarantine; return the stream of accepted transactions."""
-    spark, settings = streams.spark, streams.settings
-    path = settings.output_path(INGESTED)
-    decoded = decode(stream_messages(spark, settings))
-    outcomes = for_storage(failing_at_invalid(decoded) if settings.strict else decoded)
-    writer = outcomes.writeStream.format("parquet").partitionBy("status").option("path", path)
-    streams.start(INGESTED, writer)
 
+def start_ingest(streams: Streams) -> None:
+    """Start admitting the configured topic. Queries that are started later keep up with it."""
+    deliveries = stream_deliveries(streams.spark, streams.settings)
+    streams.for_each_batch(INGESTED, deliveries, partial(admit, streams.settings))
     streams.begin_second_stage()
-    stored = spark.readStream.schema(outcomes.schema).parquet(path)
-    streams.for_each_batch(QUARANTINE.name, quarantined(stored), folder_table(spark, settings, QUARANTINE).write)
-    return accepted(stored)
+
+
+def admit(settings: Settings, messages: DataFrame, batch: Batch | None = None) -> None:
+    """Store, all at once, the outcomes of those ``messages`` that are not stored yet. A replay adds nothing."""
+    root = Location(messages.sparkSession, settings.output_path(INGESTED))
+    extent = ("STRING(DATE(min(msg_time)))", "STRING(DATE(max(msg_time)))", "min(msg_offset)", "max(msg_offset)")
+    first_day, last_day, lowest, highest = messages.selectExpr(*extent).first()
+    if first_day is None:
+        return
+    decoded = decode_with_repairs(messages) if settings.repair else decode(messages)
+    outcomes = stored_once(failing_at_invalid(decoded) if settings.strict else decoded)
+
+    spans = {f"{root.path}/{name}": name.split("_") for name in root.names()}
+    if reached := [path for path, (first, last) in spans.items() if first <= last_day and first_day <= last]:
+        stored = root.spark.read.schema(schema_of(**ARRIVAL_TYPES)).option("recursiveFileLookup", True).parquet(*reached)
+        known = sieve(stored.where(f"msg_offset BETWEEN {lowest} AND {highest}"), messages.select(*POSITION))
+        outcomes = outcomes.join(known.selectExpr(*POSITION, "true AS is_known"), list(POSITION), "left")
+        outcomes = outcomes.where("is_known IS NULL").drop("is_known")
+
+    draft, days = root / f"_draft-{uuid.uuid4().hex}", root / f"{first_day}_{last_day}"
+    outcomes.write.partitionBy("status").parquet(draft.path)
+    days.make_folder()
+    draft.move_to(days / uuid.uuid4().hex)
+
+
+def stream_outcomes(spark: SparkSession, settings: Settings, status: str, whole_backlog: bool = False) -> DataFrame:
+    """The accepted transactions or the quarantined messages, from the first ever admitted; see ``stream_table``."""
+    path = f"{settings.output_path(INGESTED)}/[0-9]*/*/status={status}"
+    return stream_table(spark, path, _COLUMNS[status], whole_backlog=whole_backlog)

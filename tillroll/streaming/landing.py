@@ -5,12 +5,15 @@ the folders of its own days, which serves as the job's memory: it keeps no state
 replayed adds just the messages that its first run did not get to.
 """
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.files import Location
+from tillroll.operators.sieve import sieve
 from tillroll.schemas import DATE, MESSAGE, POSITION, schema_of
 from tillroll.session import session_options
 from tillroll.settings import Settings
@@ -25,6 +28,7 @@ ARCHIVE = "message_archive"
 _COMMIT_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 # A batch that spans many days costs a file per day however small it is, so it is not left to one task.
 _USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+_MESSAGES_PER_BLOCK = 4096
 
 
 def run_landing(spark: SparkSession, settings: Settings) -> None:
@@ -43,22 +47,21 @@ def read_landed(spark: SparkSession, settings: Settings) -> DataFrame:
 
 
 def _land(archive: Location, messages: DataFrame, batch: Batch) -> None:
-    fresh = messages.distinct()
-    if folders := _folders_reached(archive, messages):
-        # The semi join picks a small batch's positions out of the scan, so a day's folder is not shuffled.
-        landed = archive.spark.read.schema(MESSAGE).parquet(*folders).select(*POSITION)
-        known = landed.join(messages.select(*POSITION).distinct(), list(POSITION), "left_semi")
-        fresh = fresh.join(known, list(POSITION), "left_anti")
-    # Rebalancing gives a quiet day one file and spreads a busy day over many tasks.
-    writer = fresh.hint("rebalance", "landing_date").write.options(**_COMMIT_PER_TASK)
+    """Payloads are shuffled once, in blocks of a day: a quiet day gets one file, and a busy one many tasks."""
+    per_day = dict(messages.groupBy(F.col("landing_date").cast("string")).count().collect())
+    if not per_day:
+        return
+    busy = [f"'{day}', {math.ceil(n / _MESSAGES_PER_BLOCK)}" for day, n in per_day.items() if n > _MESSAGES_PER_BLOCK]
+    blocks = f"coalesce(try_element_at(map({', '.join(busy)}), STRING(landing_date)), 1)" if busy else "1"
+    block = F.expr("DATE(msg_time) AS landing_date"), F.expr(f"pmod(hash(msg_partition, msg_offset), {blocks}) AS block")
+    fresh = messages.groupBy(*block).agg(F.collect_set(F.struct(*MESSAGE.names)).alias("messages"))
+
+    if reached := [f"{archive.path}/{name}" for name in archive.names() if name.partition("=")[2] in per_day]:
+        landed = sieve(archive.spark.read.schema(MESSAGE).parquet(*reached), messages.select(*POSITION))
+        landed = landed.join(messages.select(*POSITION).distinct(), list(POSITION), "left_semi")
+        known = landed.groupBy(*block).agg(F.collect_list(F.struct(*POSITION)).alias("known"))
+        unknown = "filter(messages, m -> known IS NULL OR NOT array_contains(known, (m.msg_partition, m.msg_offset)))"
+        fresh = fresh.join(known, ["landing_date", "block"], "left").withColumn("messages", F.expr(unknown))
+    writer = fresh.select(F.inline("messages"), "landing_date").write.options(**_COMMIT_PER_TASK)
     with session_options(messages.sparkSession, _USE_ALL_CORES):
         writer.parquet(archive.path, mode="append", partitionBy="landing_date")
-
-
-def _folders_reached(archive: Location, messages: DataFrame) -> list[str]:
-    """The existing folders of the days in ``messages``. What is collected is one name per calendar day."""
-    existing = set(archive.names())
-    if not existing:
-        return []
-    days = messages.selectExpr("concat('landing_date=', CAST(landing_date AS STRING))").distinct().collect()
-    return [f"{archive.path}/{name}" for (name,) in days if name in existing]

@@ -16,7 +16,7 @@ from tillroll.schemas import BIGINT, DATE, DOUBLE, STRING, TableSpec, schema_of
 from tillroll.session import cached
 from tillroll.settings import Settings
 from tillroll.sinks.folder_table import FolderTable
-from tillroll.sinks.targets import folder_table
+from tillroll.sinks.targets import folder_table, state_table
 from tillroll.sinks.versions import Batch
 from tillroll.streaming.runner import Streams
 
@@ -33,7 +33,7 @@ _COUNTED = TableSpec(
 def run_net_sales(spark: SparkSession, settings: Settings) -> None:
     """Keep day totals in which each transaction of a feed counts once, in its highest ``seq`` so far."""
     days = folder_table(spark, settings, NET_SALES)
-    counted = FolderTable(spark, settings.state_path(_COUNTED.name), _COUNTED)
+    counted = state_table(spark, settings, _COUNTED)
     with Streams(spark, settings) as streams:
         sales = bookings(countable(streams.read_feed()), "transaction_id", "seq").select(_COUNTED.columns)
         streams.for_each_batch(NET_SALES.name, sales, partial(_rebook, days, counted))

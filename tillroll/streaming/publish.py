@@ -5,8 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.checkouts import as_messages, unpriced
+from tillroll.operators.receipts import delivery_log, echo, failure_notice
 from tillroll.schemas import CHECKOUT, UNPRICED_CHECKOUTS
 from tillroll.settings import Settings
+from tillroll.sinks.console import print_lines
 from tillroll.sinks.targets import folder_table
 from tillroll.sinks.topic import send
 from tillroll.sinks.versions import Batch
@@ -20,7 +22,11 @@ def run_publisher(spark: SparkSession, settings: Settings) -> None:
 
 
 def publish(checkouts: DataFrame, settings: Settings) -> None:
-    """Send a table or a stream of checkouts to the topic, setting aside those without price or quantity."""
+    """Send a table or a stream of checkouts to the topic, setting aside those without price or quantity.
+
+    With ``settings.console`` every record is printed, and every receipt that the topic gives. A delivery that
+    fails is printed key by key in any case, and ends the job.
+    """
     if not checkouts.isStreaming:
         _publish_batch(settings, checkouts)
         return
@@ -31,4 +37,13 @@ def publish(checkouts: DataFrame, settings: Settings) -> None:
 def _publish_batch(settings: Settings, checkouts: DataFrame, batch: Batch | None = None) -> None:
     topic = settings.required("topic")
     folder_table(checkouts.sparkSession, settings, UNPRICED_CHECKOUTS).write(unpriced(checkouts), batch)
-    send(as_messages(checkouts), topic, batch)
+    messages = as_messages(checkouts)
+    if settings.console:
+        print_lines(messages.select(echo()))
+    try:
+        delivered = send(messages, topic, batch)
+    except Exception as error:
+        print_lines(messages.select(failure_notice(str(error).partition("\n")[0])))
+        raise
+    if settings.console and delivered is not None:
+        print_lines(delivery_log(delivered, topic.name).select("receipt"))

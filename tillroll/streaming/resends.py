@@ -1,36 +1,52 @@
-"""Removing resent copies from a feed while letting corrections through."""
+"""Removing resent copies from a feed while letting corrections through.
+
+Of every row seen, only a SHA-256 digest is kept. Copies share their day of sale, so a batch is checked against
+the digests of its own days.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.encoding import JSON_OPTIONS
 from tillroll.operators.feed import countable
-from tillroll.schemas import FEED, TRANSACTION_COLUMNS, TableSpec
+from tillroll.operators.latest import latest_per_key
+from tillroll.operators.sieve import on_days_reached
+from tillroll.schemas import BIGINT, BINARY, DATE, DOUBLE, FEED, FIELDS, TableSpec, schema_of
 from tillroll.settings import Settings
-from tillroll.sinks.targets import folder_table
+from tillroll.sinks.folder_table import FolderTable
+from tillroll.sinks.targets import folder_table, state_table
+from tillroll.sinks.versions import Batch
+from tillroll.streaming.ranges import for_each_range
 from tillroll.streaming.runner import Streams
 
 FIRST_SENDINGS = TableSpec("first_sendings", FEED)
+_SEEN = TableSpec("seen_rows", schema_of(digest=BINARY, day=DATE, seq=BIGINT), ("digest",), sorted_by="day")
 
 
-def first_sendings(sales: DataFrame) -> DataFrame:
-    """Of the rows of a stream that agree in all transaction columns, the one that came first.
+def run_resend_filter(spark: SparkSession, settings: Settings) -> None:
+    """Append the rows of a feed that repeat no earlier row, however long ago that one came.
 
-    ``dropDuplicates`` would keep an arbitrary one of the copies inside a batch. An aggregate keeps the lowest
-    ``seq``, but reports its group again whenever another copy arrives. A stream's clock stands still during
-    a batch, also on replay, so a group is new exactly when it has seen only one reading of that clock.
+    The rows that wait at a start may lie in any order. A later file with the original of a row that was already
+    let through ends the job with an error.
     """
-    return (
-        sales.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*TRANSACTION_COLUMNS)
-        .agg(F.min("seq").alias("seq"), F.expr("min(batch_time) = max(batch_time) AS is_new"))
-        .where("is_new")
-        .select(FEED.names)
-    )
+    let_through = partial(_let_through, folder_table(spark, settings, FIRST_SENDINGS), state_table(spark, settings, _SEEN))
+    with Streams(spark, settings) as streams:
+        for_each_range(streams, FIRST_SENDINGS.name, countable(streams.read_feed(whole_backlog=True)), "seq", let_through)
 
 
-def run_resend_filter(spark: SparkSession, settings: Settings) -> None:
-    """Append the rows of a feed that repeat no earlier row, however long ago that one came."""
-    table = folder_table(spark, settings, FIRST_SENDINGS)
-    with Streams(spark, settings) as streams:
-        sales = countable(streams.read_feed(whole_backlog=True))
-        streams.for_each_batch(table.spec.name, first_sendings(sales), table.write)
+def _let_through(table: FolderTable, seen: FolderTable, sales: DataFrame, batch: Batch) -> None:
+    marked = _with_digest(sales)
+    known = seen.look_up(marked.select("digest"), batch, on_days_reached(sales, "transaction_date", "day", "day"))
+    firsts = latest_per_key(marked, ["digest"], ["~seq"]).join(known.selectExpr("digest", "seq AS seen"), "digest", "left")
+    complaint = "raise_error(concat('the feed goes back in seq: ', seq, ' comes after its copy ', seen))"
+    table.write(firsts.where(f"IF(seq < seen, {complaint}, seen IS NULL)"), batch)
+    seen.write(_with_digest(table.read_last_write()), batch)
+
+
+def _with_digest(sales: DataFrame) -> DataFrame:
+    """Adding zero gives a negative zero the digest of a plain one."""
+    values = (F.expr(f"{field.column} + 0D" if field.type == DOUBLE else field.column) for field in FIELDS)
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*values), JSON_OPTIONS), 256))
+    return sales.withColumns({"digest": digest, "day": F.col("transaction_date").cast("date")})

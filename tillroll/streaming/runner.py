@@ -88,6 +88,11 @@ class Streams:
         """Declare that later queries read the output of those started so far, and must keep up until those end."""
         self._first_stage = list(self.queries)
 
+    def await_backlog(self) -> None:
+        """Wait until the first stage has worked off what has arrived, unless it follows its source without end."""
+        for query in () if self.settings.follow else self._first_stage:
+            query.awaitTermination()
+
     def stop(self) -> None:
         for query in self.queries:
             query.stop()

@@ -4,15 +4,20 @@ Every target has its own checkpoint and every write can be repeated without harm
 at any point, also between two targets' writes.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators.decode import ACCEPTED, QUARANTINED
 from tillroll.operators.documents import as_documents
 from tillroll.operators.latest import latest_per_key
-from tillroll.schemas import ARRIVAL, INDEX, TRANSACTIONS
+from tillroll.schemas import ARRIVAL, INDEX, MESSAGE, QUARANTINE, TRANSACTIONS
 from tillroll.settings import TEXT_LOG, Settings, SettingsError
-from tillroll.sinks.targets import Target, open_target
+from tillroll.sinks.targets import Target, folder_table, open_target
 from tillroll.sinks.versions import Batch
-from tillroll.streaming.ingest import start_ingest
+from tillroll.sources.parquet import read_table
+from tillroll.streaming.change_feed import RUNNING_TOTALS, start_running_totals
+from tillroll.streaming.ingest import admit, start_ingest, stream_outcomes
 from tillroll.streaming.runner import Streams
 from tillroll.streaming.text_log import start_text_log
 from tillroll.streaming.totals import LIVE_TOTALS, start_totals
@@ -20,7 +25,7 @@ from tillroll.streaming.updates import TOTAL_UPDATES, start_total_updates
 
 _BY_ID = (TRANSACTIONS, INDEX)
 _KEYED = (*_BY_ID, *LIVE_TOTALS)
-TARGET_NAMES = (*(spec.name for spec in _KEYED), TOTAL_UPDATES, TEXT_LOG)
+TARGET_NAMES = (*(spec.name for spec in _KEYED), RUNNING_TOTALS.name, TOTAL_UPDATES, TEXT_LOG)
 
 
 def run_sales_stream(spark: SparkSession, settings: Settings) -> None:
@@ -29,23 +34,48 @@ def run_sales_stream(spark: SparkSession, settings: Settings) -> None:
         start_sales_stream(streams)
 
 
+def run_history_load(spark: SparkSession, settings: Settings) -> None:
+    """Load a message archive into the targets so that the sales stream can carry on from there.
+
+    The stream then adds to these totals, and passes over the messages that were in the archive as well.
+    """
+    tables = _create_tables(spark, settings)
+    admit(settings, read_table(spark, settings.required("input"), MESSAGE))
+    with Streams(spark, replace(settings, follow=False)) as streams:
+        _start_targets(streams, tables)
+
+
 def start_sales_stream(streams: Streams) -> None:
     """Create the configured targets where they are absent, and start the queries that maintain them."""
-    wanted = streams.settings.targets
-    if unknown := sorted(set(wanted) - set(TARGET_NAMES)):
+    tables = _create_tables(streams.spark, streams.settings)
+    start_ingest(streams)
+    _start_targets(streams, tables)
+
+
+def _create_tables(spark: SparkSession, settings: Settings) -> list[Target]:
+    if unknown := sorted(set(settings.targets) - set(TARGET_NAMES)):
         raise SettingsError(f"unknown targets {unknown}; choose from {list(TARGET_NAMES)}")
-    tables = [open_target(streams.spark, streams.settings, spec) for spec in _KEYED if spec.name in wanted]
+    tables = [open_target(spark, settings, spec) for spec in _KEYED if spec.name in settings.targets]
     for table in tables:
         table.create()
+    return tables
+
 
-    transactions = start_ingest(streams)
+def _start_targets(streams: Streams, tables: list[Target]) -> None:
+    spark, settings = streams.spark, streams.settings
+    quarantine = folder_table(spark, settings, QUARANTINE)
+    streams.for_each_batch(QUARANTINE.name, stream_outcomes(spark, settings, QUARANTINED), quarantine.write)
+    transactions = stream_outcomes(spark, settings, ACCEPTED)
     for table in tables:
         start = start_latest_versions if table.spec in _BY_ID else start_totals
         start(streams, transactions, table)
-    if TOTAL_UPDATES in wanted:
+    if TOTAL_UPDATES in settings.targets:
         start_total_updates(streams, transactions)
-    if TEXT_LOG in wanted:
+    if TEXT_LOG in settings.targets:
         start_text_log(streams, transactions)
+    if RUNNING_TOTALS.name in settings.targets:
+        streams.await_backlog()
+        start_running_totals(streams, stream_outcomes(spark, settings, ACCEPTED, whole_backlog=True))
 
 
 def start_latest_versions(streams: Streams, transactions: DataFrame, table: Target) -> None:

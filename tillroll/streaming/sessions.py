@@ -1,13 +1,16 @@
 """Live shopping sessions.
 
 Spark's ``session_window`` only reports a session once a watermark has closed it, and drops purchases
-that come later. Here the stored sessions are the state, so a purchase of any age can still join two.
+that come later. Here the stored sessions are the state, so a purchase of any age can still join two. A batch
+reads only the sessions of its own customers on the days that it reaches and their neighbours.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators.feed import countable
-from tillroll.operators.sessions import SESSIONS, session_changes, session_fragments
+from tillroll.operators.sessions import SESSION_DAYS, SESSIONS, session_changes, session_fragments
+from tillroll.operators.sieve import on_days_reached
 from tillroll.settings import Settings
 from tillroll.sinks.targets import folder_table
 from tillroll.sinks.versions import Batch
@@ -19,8 +22,10 @@ def run_sessions(spark: SparkSession, settings: Settings) -> None:
     table = folder_table(spark, settings, SESSIONS)
 
     def extend(sales: DataFrame, batch: Batch) -> None:
-        stored = table.look_up(sales.select("customer_id"), before=batch)
-        table.write(session_changes(stored, session_fragments(sales)), batch, delete_where="absorbed")
+        nearby = on_days_reached(sales, "transaction_date", *SESSION_DAYS, margin=1)
+        stored = table.look_up(sales.select("customer_id"), batch, nearby).drop(*SESSION_DAYS)
+        days = {day: F.col(time).cast("date") for day, time in SESSION_DAYS.items()}
+        table.write(session_changes(stored, session_fragments(sales)).withColumns(days), batch, delete_where="absorbed")
 
     with Streams(spark, settings) as streams:
         sales = countable(streams.read_feed()).select("customer_id", "transaction_date", "total_amount")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.functions.encoding import log_line
 from tillroll.schemas import BIGINT, STRING, schema_of
 from tillroll.settings import TEXT_LOG, Settings
+from tillroll.sinks.console import print_lines
 from tillroll.streaming.runner import Streams
 
 LOG_RECORDS = "text_log_records"
@@ -15,8 +16,7 @@ def start_text_log(streams: Streams, transactions: DataFrame) -> None:
     lines = transactions.select(log_line().alias("line"))
     streams.start(TEXT_LOG, lines.writeStream.format("text").option("path", streams.settings.output_path(TEXT_LOG)))
     if streams.settings.console:
-        # Spark's console sink would gather each batch in one process and show only its first rows.
-        streams.start("console", lines.writeStream.foreach(lambda row: print(row.line + "\n", end="", flush=True)))
+        streams.for_each_batch("console", lines, lambda rows, batch: print_lines(rows))
 
 
 def run_text_log(spark: SparkSession, settings: Settings) -> None:

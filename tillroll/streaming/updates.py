@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.totals import all_totals
-from tillroll.schemas import BIGINT, DOUBLE, STRING, schema_of
+from tillroll.schemas import BIGINT, DOUBLE, STRING, TableSpec, schema_of
 from tillroll.settings import Settings, Topic
+from tillroll.sinks.targets import state_table
 from tillroll.sinks.topic import create_topic, send
 from tillroll.sinks.versions import Batch
 from tillroll.streaming.runner import Streams
 
 TOTAL_UPDATES = "total_updates"
 UPDATE = schema_of(batch=BIGINT, target=STRING, row_key=STRING, total_sales=DOUBLE)
+_PUBLISHED = TableSpec("published_totals", UPDATE, ("target", "row_key"))
 
 
 def updates_topic(settings: Settings) -> Topic:
@@ -24,11 +26,14 @@ def updates_topic(settings: Settings) -> Topic:
 
 
 def start_total_updates(streams: Streams, sales: DataFrame) -> None:
-    """Publish, after each batch of ``sales``, the new value of every total that the batch added to."""
+    """Publish, after each batch of ``sales``, the new value of every total that is new or has changed."""
     topic = updates_topic(streams.settings)
+    published = state_table(streams.spark, streams.settings, _PUBLISHED)
 
-    def publish(changed: DataFrame, batch: Batch) -> None:
-        messages = changed.withColumn("batch", F.lit(batch.number)).select(
+    def publish(reached: DataFrame, batch: Batch) -> None:
+        changed = reached.join(published.read(before=batch), reached.columns, "left_anti")
+        published.write(changed.withColumn("batch", F.lit(batch.number)), batch)
+        messages = published.read_last_write().select(
             F.concat_ws("|", "target", "row_key").cast("binary").alias("msg_key"),
             F.to_json(F.struct(*UPDATE.names)).cast("binary").alias("msg_value"),
         )
