@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, data_dir, expected_rows, frame, rows, sale
+from tests.support import at, data_dir, expected_rows, frame, read_records, rows, sale
 from tillroll.models.forecast import forecast_sales
 from tillroll.models.habits import learn_habits
 from tillroll.models.recommendations import recommend
@@ -193,10 +193,20 @@ def test_a_purchase_is_scored_by_its_own_customers_habits(spark, min_split_rows)
     assert flagged == [(5, "amount"), (6, "quantity"), (7, "hour"), (8, "pay_method")]
 
 
+def test_an_unseen_payment_method_is_noticed_however_many_there_are(spark):
+    history = [sale(n, customer_id=f"c{n % 7}", pay_method=f"method {n % 7}") for n in range(1400)]
+    history += [sale(0, customer_id="loner", pay_method="eighth")] * 50
+    arriving = [sale(n, customer_id="loner", pay_method=method) for n, method in enumerate(["eighth", "ninth", None])]
+    scored = learn_habits(frame(spark, FEED, history)).score(frame(spark, FEED, arriving))
+    assert rows(scored.where("suspicious"), "seq", "main_reason") == [(1, "pay_method"), (2, "pay_method")]
+
+
 def test_screening_scores_every_arriving_sale_and_flags_the_bulk_orders(spark, folder, awkward_dir):
     sales = exact("countable_sales", folder)
     scores = feed_streams.suspicious_transactions(spark, folder).toPandas()
-    assert sorted(scores.seq) == sorted(sales[sales.transaction_date >= at("2025-01-01")].seq)
+    arrivals = [record["seq"] for record in read_records(folder, "txn_feed")]
+    assert sorted(scores.seq) == sorted(sales[sales.seq > (min(arrivals) + 3 * max(arrivals)) // 4].seq)
+    assert scores.transaction_date.min() < at("2024-06-01")
     assert np.isfinite(scores.score).all() and (scores.score >= 0).all()
     if folder != awkward_dir:
         assert scores[scores.product_quantity >= 100].suspicious.mean() == 1

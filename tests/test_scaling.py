@@ -12,17 +12,20 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, expected_rows, frame, rows, sale
 from tillroll.catalog import QUERIES
-from tillroll.operators.decode import accepted, decode, for_storage
+from tillroll.operators import running
+from tillroll.operators.decode import accepted, decode, for_storage, stored_once
 from tillroll.operators.feed import countable
 from tillroll.operators.history import version_history
 from tillroll.operators.log_health import offset_gaps
 from tillroll.operators.repair import decode_with_repairs
 from tillroll.operators.running import running_sums, running_totals, with_rank
+from tillroll.operators.sieve import on_days_reached, sieve
 from tillroll.operators.skew import pieces_per_key, salted_lookup
 from tillroll.plans import audits, reports, totals
-from tillroll.reports.baskets import frequent_sets
-from tillroll.schemas import FEED
+from tillroll.reports.baskets import extended, frequent_sets
+from tillroll.schemas import BIGINT, DATE, FEED, TableSpec, schema_of
 from tillroll.session import SHUFFLE_PARTITIONS, session_options
+from tillroll.sinks.folder_table import FolderTable
 from tillroll.sources.dataset import read_feed, read_messages
 
 AS_ON_LARGE_DATA = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -67,6 +70,37 @@ def test_one_key_with_lopsided_order_values_is_summed_by_all_tasks(spark, large)
     assert largest_task_share(summed) < 0.2
 
 
+def test_running_sums_get_more_blocks_as_the_rows_grow(spark, large, monkeypatch):
+    monkeypatch.setattr(running, "ROWS_PER_BLOCK", 1000)
+    entries = spark.range(40_000).selectExpr("id AS seq", "'k' AS key", "1L AS one")
+    assert largest_task_share(running_sums(entries, "one", "seq", {"so_far": "key"})) < 0.04
+
+
+def test_the_pairs_of_one_huge_basket_are_made_by_all_tasks(spark, large):
+    basket = spark.range(600).selectExpr("'guest' AS customer_id", "0 AS stretch", "id AS item_1", "1L AS days")
+    pairs = extended(basket, ["item_1"])
+    assert pairs.count() == 600 * 599 // 2 and largest_task_share(pairs) < 0.3
+
+
+def test_a_lookup_shuffles_next_to_nothing_of_the_stored_table(spark, tmp_path, plan_of):
+    table = FolderTable(spark, str(tmp_path), TableSpec("dated", schema_of(id=BIGINT, day=DATE), ("id",), sorted_by="day"))
+    table.create(spark.range(500_000).selectExpr("id", "date_from_unix_date(INT(id DIV 1000)) AS day"))
+    wanted = table.read().where("id % 50000 = 7")
+    keys = spark.range(7, 500_000, 50_000)
+    found = table.look_up(keys, within=on_days_reached(wanted, "day", "day", "day"))
+    assert rows(found) == rows(wanted) and sieve(table.read(), keys).count() == 10
+
+    above_scan = plan_of(found, "simple").partition("FileScan")[0]
+    assert above_scan.rindex("BroadcastHashJoin") > above_scan.rindex("Exchange hashpartitioning")
+    assert "GreaterThanOrEqual(day," in plan_of(found)
+
+
+def test_copies_of_a_message_are_dropped_by_position_ahead_of_the_shuffle(spark, awkward_dir, plan_of):
+    plan = plan_of(stored_once(decode(read_messages(spark, awkward_dir))))
+    assert re.search(r"hashpartitioning\(msg_partition#\d+, msg_offset#\d+L, \d+\)", plan)
+    assert plan.count(") Exchange") == 1 and "partial_first" in plan
+
+
 def test_the_history_of_one_id_is_built_by_many_tasks(spark, large):
     sales = frame(spark, FEED, (sale(n, amount=float(n // 3)) for n in range(6000)))
     history = version_history(sales, min_split_rows=100)

@@ -1,9 +1,9 @@
 """A forecast of daily sales per category.
 
 A day's forecast is the product of the shop's typical sales on that weekday, the category's typical share
-of them, and how the last two weeks compare with the longer run. The first and the last are learned from
-all categories together, because a small category's own are mostly noise. All three are medians, so bulk
-orders, sale days and closures do not move them.
+of them, and how the last days compare with the longer run. The first and the last are learned from
+all categories together, because a small category's own are mostly noise. All three are medians over the whole
+history, so bulk orders, sale days and closures do not move them, and in each a day weighs less as it ages.
 """
 
 from datetime import date
@@ -15,10 +15,12 @@ from tillroll.functions.money import from_cents
 from tillroll.operators.totals import bookings
 from tillroll.session import materialize
 
-RECENT_DAYS = 14
 ACTIVE_DAYS = 28
-SHARE_DAYS = 56
-RHYTHM_DAYS = 182
+
+# The days after which a day's weight has halved.
+RECENT_HALF_LIFE = 5
+SHARE_HALF_LIFE = 21
+RHYTHM_HALF_LIFE = 63
 
 _CEILING_OVER_MEDIAN = 3
 
@@ -32,21 +34,22 @@ def forecast_sales(sales: DataFrame, start: date, horizon: int = 28) -> DataFram
     daily = materialize(
         bookings(sales)
         .withColumn("day", F.datediff("transaction_date", F.lit(start)))
-        .where(F.col("day").between(-RHYTHM_DAYS, horizon - 1))
+        .where(F.col("day") < horizon)
         .groupBy("category", "day")
         .agg(F.sum("cents").alias("cents")),
         "daily-sales",
     )
+    rhythm = materialize(_weekly_rhythm(daily), "rhythm")
     calendar = (
-        daily.where(F.col("day").between(-ACTIVE_DAYS, -1))
-        .select("category")
-        .distinct()
-        .selectExpr("category", f"explode(sequence({-SHARE_DAYS}, {horizon - 1})) AS day")
+        daily.groupBy("category")
+        .agg(F.min("day").alias("first_day"), F.bool_or(F.col("day").between(-ACTIVE_DAYS, -1)).alias("is_active"))
+        .where("is_active")
+        .selectExpr("category", f"explode(sequence(least(first_day, -7), {horizon - 1})) AS day")
         .join(daily, ["category", "day"], "left")
         .selectExpr("category", "day", "pmod(day, 7) AS weekday", "zeroifnull(cents) AS cents")
-        .join(_weekly_rhythm(daily), "weekday", "left")
+        .join(rhythm, "weekday", "left")
     )
-    share = F.expr("percentile(IF(day < 0, cents / typical, NULL), 0.5)").over(Window.partitionBy("category"))
+    share = F.expr(_fading_median("cents / typical", SHARE_HALF_LIFE)).over(Window.partitionBy("category"))
     last_week = F.expr("max(IF(day BETWEEN -7 AND -1, cents, NULL))").over(Window.partitionBy("category", "weekday"))
     return (
         calendar.withColumns({"share": share, "last_week": last_week})
@@ -73,7 +76,12 @@ def _weekly_rhythm(daily: DataFrame) -> DataFrame:
         .groupBy("day", F.expr("pmod(day, 7) AS weekday"))
         .agg(F.sum("cents").alias("cents"))
     )
-    rhythm = shop.groupBy("weekday").agg(F.median("cents").alias("typical"))
-    recent, usual = (f"median(IF(day >= {-days}, cents / typical, NULL))" for days in (RECENT_DAYS, SHARE_DAYS))
+    rhythm = shop.groupBy("weekday").agg(F.expr(_fading_median("cents", RHYTHM_HALF_LIFE)).alias("typical"))
+    recent, usual = (_fading_median("cents / typical", days) for days in (RECENT_HALF_LIFE, SHARE_HALF_LIFE))
     trend = shop.join(rhythm, "weekday").selectExpr(f"coalesce(try_divide({recent}, {usual}), 1)")
     return rhythm.withColumn("trend", trend.scalar())
+
+
+def _fading_median(value: str, half_life: int) -> str:
+    """Aggregate: the weighted median of ``value`` over all past days. Even the oldest keeps a weight of 1."""
+    return f"percentile({value}, 0.5, IF(day < 0, 1 + BIGINT(1e6 * pow(2, day / {half_life})), 0))"

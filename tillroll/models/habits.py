@@ -22,34 +22,36 @@ SUSPICIOUS_SCORE = math.log(10_000)
 _PRIOR_PURCHASES = 8
 _MIN_VARIANCE = 0.05
 _DEGREES_OF_FREEDOM = 8
-_NAMED_METHODS = 7
+_PERIODS_OF_DAY = 6
 
 _MEASURES = ("amount", "quantity")
-_CHOICES = {"hour": 6, "pay_method": _NAMED_METHODS + 1}
 _SUMS = {
     "purchases": "1",
     **{f"{name}_sum": f"{name}_trait" for name in _MEASURES},
     **{f"{name}_squares": f"{name}_trait * {name}_trait" for name in _MEASURES},
-    **{f"{name}_{i}": f"INT({name}_trait = {i})" for name, options in _CHOICES.items() for i in range(options)},
+    **{f"hour_{i}": f"INT(hour_trait = {i})" for i in range(_PERIODS_OF_DAY)},
 }
 
 
 @dataclass(frozen=True)
 class Habits:
-    """Sums over each customer's purchases, and the same sums over everyone's."""
+    """Sums over each customer's purchases and over everyone's, and likewise the uses of each payment method."""
 
     customers: DataFrame
     everyone: Row
-    methods: list[str]
+    own_methods: DataFrame
+    common_methods: DataFrame
     pieces: Column | None
 
     def score(self, sales: DataFrame) -> DataFrame:
         """Add ``score``, the habit that adds most to it as ``main_reason``, and ``suspicious`` to a feed or stream."""
         surprises = {name: self._measure_surprise(name) for name in _MEASURES}
-        surprises |= {name: self._choice_surprise(name) for name in _CHOICES}
+        surprises |= {"hour": self._hour_surprise(), "pay_method": self._method_surprise()}
         reasons = ", ".join(f"struct({name}_surprise AS surprise, '{name}' AS reason)" for name in surprises)
+        known = salted_lookup(_with_traits(sales), self.customers, "customer_id", self.pieces, by="seq")
         return (
-            salted_lookup(_with_traits(sales, self.methods), self.customers, "customer_id", self.pieces, by="seq")
+            salted_lookup(known, self.own_methods, ["customer_id", "method"], self.pieces, by="seq")
+            .join(self.common_methods, "method", "left")
             .selectExpr(*sales.columns, *(f"{surprise} AS {name}_surprise" for name, surprise in surprises.items()))
             .selectExpr(
                 *sales.columns,
@@ -71,32 +73,44 @@ class Habits:
         distance = f"pow({name}_trait - {mean}, 2) / {variance}"
         return f"{(_DEGREES_OF_FREEDOM + 1) / 2}D * log1p({distance} / {_DEGREES_OF_FREEDOM})"
 
-    def _choice_surprise(self, name: str) -> str:
-        shares = f"array({', '.join(self._blended(f'{name}_{i}') for i in range(_CHOICES[name]))})"
-        return f"log(array_max({shares}) / {shares}[{name}_trait])"
+    def _hour_surprise(self) -> str:
+        shares = f"array({', '.join(self._blended(f'hour_{i}') for i in range(_PERIODS_OF_DAY))})"
+        return f"log(array_max({shares}) / {shares}[hour_trait])"
+
+    def _method_surprise(self) -> str:
+        commonest = _method_weight(self.everyone, "0", str(self.everyone.most_uses or 0))
+        return f"log(greatest(favourite, {commonest}) / {_method_weight(self.everyone)})"
 
 
 def learn_habits(history: DataFrame, min_split_rows: int = MIN_SPLIT_ROWS) -> Habits:
     """Learn from past transactions. Purchases without a customer count toward everyone's habits only."""
     columns = ("customer_id", "total_amount", "product_quantity", "transaction_date", "pay_method")
     with cached(history.select(*columns)) as purchases:
-        uses = purchases.where("pay_method IS NOT NULL").groupBy("pay_method").count()
-        methods = [row.pay_method for row in uses.orderBy(F.desc("count"), "pay_method").take(_NAMED_METHODS)]
-        sums = (F.expr(f"sum({term}) AS {name}") for name, term in _SUMS.items())
-        customers = materialize(_with_traits(purchases, methods).groupBy("customer_id").agg(*sums), "habits")
+        terms = (F.expr(f"sum({term}) AS {name}") for name, term in _SUMS.items())
+        per_method = materialize(_with_traits(purchases).groupBy("customer_id", "method").agg(*terms), "habits")
         pieces = pieces_per_key(purchases, "customer_id", min_split_rows)
-    everyone = customers.selectExpr(*(f"sum({name}) AS {name}" for name in _SUMS)).first()
-    return Habits(customers, everyone, methods, pieces)
+    sums = [F.sum(name).alias(name) for name in _SUMS]
+    common = materialize(per_method.groupBy("method").agg(*sums), "methods")
+    everyone = common.agg(*sums, F.max("purchases").alias("most_uses")).first()
+    common_methods = common.selectExpr("method", "purchases AS all_uses")
+    uses = per_method.withColumn("own_uses", F.col("purchases"))
+    favourite = F.expr(f"max({_method_weight(everyone)}) AS favourite")
+    customers = materialize(uses.join(common_methods, "method").groupBy("customer_id").agg(*sums, favourite), "habits")
+    return Habits(customers, everyone, uses.select("customer_id", "method", "own_uses"), common_methods, pieces)
+
+
+def _method_weight(everyone: Row, own_uses: str = "own_uses", all_uses: str = "all_uses") -> str:
+    """A customer's uses of a payment method, plus what everyone's uses add. The added 1 keeps that above 0."""
+    return f"(zeroifnull({own_uses}) + {_PRIOR_PURCHASES} * (zeroifnull({all_uses}) + 1) / {(everyone.purchases or 0) + 1})"
 
 
-def _with_traits(sales: DataFrame, methods: list[str]) -> DataFrame:
-    """Sizes on a signed logarithmic scale, the four-hour period of the day, and the method (0 for a rare one)."""
-    method = F.array_position(F.lit(methods).cast("array<string>"), F.col("pay_method"))
+def _with_traits(sales: DataFrame) -> DataFrame:
+    """Sizes on a signed logarithmic scale, the four-hour period of the day, and the method in a form that is never null."""
     return sales.withColumns(
         {
             "amount_trait": F.asinh("total_amount"),
             "quantity_trait": F.asinh("product_quantity"),
-            "hour_trait": F.expr(f"INT(hour(transaction_date) * {_CHOICES['hour']} DIV 24)"),
-            "pay_method_trait": F.zeroifnull(method).cast("int"),
+            "hour_trait": F.expr(f"INT(hour(transaction_date) * {_PERIODS_OF_DAY} DIV 24)"),
+            "method": F.to_json(F.array("pay_method")),
         }
     )

@@ -1,83 +1,68 @@
 """Products that a customer has not bought yet and is likely to.
 
-The model is a set of association rules over shopping histories: product B *accompanies* A if customers
-tend to buy it for the first time just before or after A. A customer's candidates are the companions of
-what they own, and the most popular products fill the places that remain.
-
-Every step is linear in the purchases. Each is compared with its few neighbours in time, not with all of
-a customer's others, and a minimum confidence of 2% leaves a product at most 50 companions. What
-is gathered for one customer or one product is bounded by the catalogue, not by the number of sales.
+Who owns what is factorised by alternating least squares for implicit feedback (Hu, Koren and Volinsky, 2008).
+That learns from every purchase, at a cost linear in their number. The products' factors are then broadcast, and
+each task scores its customers against the whole catalogue. What is gathered for one customer is bounded by the
+catalogue, not by the number of sales.
 """
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.running import with_rank
 from tillroll.operators.skew import pieces_per_key, salted_lookup
+from tillroll.schemas import INT, STRING, schema_of
 from tillroll.session import materialize, partition_count
+from tillroll.sources.parquet import no_rows
+
+FACTORS = 16
+# The factors of this many products take 128 MB.
+MAX_PRODUCTS = 2_000_000
 
-NEIGHBOURS = 3
-MIN_CONFIDENCE = 0.02
-MIN_SIGHTINGS = 3
+_RECOMMENDATION = schema_of(customer_id=STRING, place=INT, product_id=STRING)
+_PURCHASES_PER_BLOCK = 1_000_000
 
 
 def recommend(history: DataFrame, places: int = 5) -> DataFrame:
     """For each customer in ``history``, the best ``places`` of its products that they have not bought."""
-    owned = materialize(
-        history.where("customer_id IS NOT NULL AND product_id IS NOT NULL")
-        .groupBy("customer_id", "product_id")
-        .agg(F.min("transaction_date").alias("since")),
-        "owned-products",
-    )
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), F.asc_nulls_last("rank"), "product_id")
-    return (
-        owned.selectExpr("customer_id", "product_id", "true AS is_owned")
-        .unionByName(_companions_of(owned), allowMissingColumns=True)
-        .unionByName(_bestsellers_for(owned, places), allowMissingColumns=True)
-        .repartition("customer_id")
-        .groupBy("customer_id", "product_id")
-        .agg(F.sum("score").alias("score"), F.min("rank").alias("rank"), F.bool_or("is_owned").alias("is_owned"))
-        .where("is_owned IS NULL")
-        .select("customer_id", F.row_number().over(best_first).alias("place"), "product_id")
-        .where(F.col("place") <= places)
-    )
-
+    spark = history.sparkSession
+    owned = materialize(history.select("customer_id", "product_id").dropna().distinct(), "owned-products")
+    if not (purchases := owned.count()):
+        return no_rows(spark, _RECOMMENDATION)
+    products = with_rank(owned.select("product_id").distinct(), "product_id").withColumnRenamed("rank", "item")
+    if products.count() > MAX_PRODUCTS:
+        raise ValueError(f"more than {MAX_PRODUCTS} products; recommend within each department instead")
+    customers = with_rank(owned.select("customer_id").distinct(), "customer_id").withColumnRenamed("rank", "user")
+    numbered = salted_lookup(owned, products, "product_id", pieces_per_key(owned, "product_id"), by="customer_id")
+    numbered = materialize(numbered.join(customers, "customer_id").withColumn("rating", F.lit(1.0)), "ownership")
 
-def _rules(owned: DataFrame) -> DataFrame:
-    """Each product's ``companions``, scored by the share of its neighbours that they make up.
+    blocks = max(min(partition_count(spark), 4), purchases // _PURCHASES_PER_BLOCK)
+    als = ALS(implicitPrefs=True, rank=FACTORS, alpha=20, regParam=3, maxIter=8, seed=0).setNumBlocks(blocks)
+    model = als.fit(numbered)
+    catalogue = products.join(model.itemFactors.toDF("item", "factors"), "item").toArrow().sort_by("item")
+    bought = numbered.groupBy("user", "customer_id").agg(F.collect_list(F.col("item") - 1).alias("bought"))
+    return _best_unbought(bought.join(model.userFactors.toDF("user", "factors"), "user"), catalogue, places)
 
-    Scores are whole numbers so that their sums, and with them the places, do not depend on the order of rows.
-    """
-    in_time = Window.partitionBy("customer_id").orderBy("since", "product_id")
-    following = F.array(*(F.lead("product_id", step).over(in_time) for step in range(1, NEIGHBOURS + 1)))
-    return (
-        owned.select("product_id", following.alias("following"))
-        .selectExpr("product_id AS earlier", "explode(following) AS later")
-        .where("later IS NOT NULL")
-        .selectExpr("stack(2, earlier, later, later, earlier) AS (product_id, companion)")
-        .groupBy("product_id", "companion")
-        .agg(F.count("*").alias("sightings"))
-        .withColumn("confidence", F.col("sightings") / F.sum("sightings").over(Window.partitionBy("product_id")))
-        .where(f"sightings >= {MIN_SIGHTINGS} AND confidence >= {MIN_CONFIDENCE}")
-        .groupBy("product_id")
-        .agg(F.expr("collect_list(struct(companion, BIGINT(confidence * 1e6) AS score)) AS companions"))
-    )
 
+def _best_unbought(customers: DataFrame, catalogue: pa.Table, places: int) -> DataFrame:
+    factors = catalogue["factors"].combine_chunks().flatten().to_numpy().reshape(-1, FACTORS)
+    shared = customers.sparkSession.sparkContext.broadcast((catalogue["product_id"].combine_chunks(), factors))
 
-def _companions_of(owned: DataFrame) -> DataFrame:
-    """(customer_id, product_id, score) for every companion of every product that a customer owns."""
-    rules = materialize(_rules(owned), "companions")
-    matched = salted_lookup(owned, rules, "product_id", pieces_per_key(owned, "product_id"), by="customer_id")
-    return matched.selectExpr("customer_id", "inline(companions) AS (product_id, score)")
+    @F.arrow_udf("array<string>")
+    def best(tastes: pa.Array, bought: pa.Array) -> pa.Array:
+        names, factors = shared.value
 
+        def choose(taste: pa.Scalar, own: pa.Scalar) -> list[str]:
+            scores = factors @ taste.values.to_numpy()
+            scores[own.values.to_numpy()] = -np.inf
+            count = min(places, len(scores) - len(own))
+            leading = np.sort(np.argpartition(-scores, count - 1)[:count])
+            return names.take(leading[np.argsort(-scores[leading], kind="stable")]).to_pylist()
 
-def _bestsellers_for(owned: DataFrame, places: int) -> DataFrame:
-    """(customer_id, product_id, rank) for the most bought products: as many as a customer owns, plus ``places``.
+        return pa.array(map(choose, tastes, bought), pa.list_(pa.string()))
 
-    Everyone asks for the first ranks, so those are split among all tasks, and later ranks among ever fewer.
-    """
-    popularity = with_rank(owned.groupBy("product_id").count(), F.desc("count"), "product_id").drop("count")
-    customers = owned.groupBy("customer_id").count()
-    wanted = customers.selectExpr("customer_id", f"explode(sequence(1L, count + {places})) AS rank")
-    pieces = F.expr(f"INT(ceil({partition_count(owned.sparkSession)} / greatest(rank - {places}, 1)))")
-    return salted_lookup(wanted, popularity, "rank", pieces, by="customer_id").where("product_id IS NOT NULL")
+    chosen = customers.select("customer_id", F.posexplode_outer(best("factors", "bought")).alias("place", "product_id"))
+    return chosen.where("place IS NOT NULL").withColumn("place", F.col("place") + 1)

@@ -19,6 +19,7 @@ from tillroll.functions.times import epoch_millis
 from tillroll.operators.latest import latest_per_key
 from tillroll.operators.totals import all_totals, bookings, listed, total_sales
 from tillroll.schemas import ARRIVAL, DOUBLE, INT, SALES_PER_CATEGORY, SALES_PER_DAY, TableSpec, schema_of
+from tillroll.session import materialize
 
 LEGACY_CATEGORIES = TableSpec("legacy_sales_per_category", SALES_PER_CATEGORY.schema, ("category",))
 LEGACY_DAYS = TableSpec("legacy_sales_per_day", SALES_PER_DAY.schema, SALES_PER_DAY.key, follows_arrival=True)
@@ -65,9 +66,14 @@ def last_instants(sales: DataFrame, arrival: Sequence[str] = ARRIVAL) -> DataFra
 
 def legacy_differences(sales: DataFrame, arrival: Sequence[str] = ARRIVAL) -> DataFrame:
     """The rows of the three totals tables that read differently under the legacy groupings, or exist only without."""
-    legacy = listed(grouping(sales, arrival) for grouping in (category_lifetimes, last_instants, month_buckets))
+    booked = bookings(sales, _order(arrival)).groupBy("transaction_date", "category")
+    # One sale per day and category that arrives with the first of them gives all the same totals but the legacy days'.
+    daily = materialize(booked.agg(total_sales(), F.min("arrival").alias("first_arrival")), "daily-sales")
+    daily = daily.withColumnsRenamed({"category": "product_name", "total_sales": "total_amount"})
+    by_first = ["first_arrival"]
+    legacy = listed([category_lifetimes(daily, by_first), last_instants(sales, arrival), month_buckets(daily, by_first)])
     return (
-        all_totals(sales)
+        all_totals(daily)
         .join(legacy.withColumnRenamed("total_sales", "legacy_sales"), ["target", "row_key"], "left")
         .where("NOT legacy_sales <=> total_sales")
         .withColumn("difference", from_cents(cents("zeroifnull(legacy_sales)") - cents("total_sales")))

@@ -42,10 +42,11 @@ def pieces_per_key(rows: DataFrame, key: str, min_rows: int = MIN_SPLIT_ROWS) ->
     return F.expr(f"coalesce(try_element_at(map({', '.join(crowded)}), {bucket}), 1)") if crowded else None
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, pieces: Column | None, by: str) -> DataFrame:
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str | list[str], pieces: Column | None, by: str) -> DataFrame:
     """Left-join ``table``, which has one row per ``key``, dealing a crowded key's rows out by the column ``by``."""
+    key = [key] if isinstance(key, str) else key
     if pieces is None:
         return rows.join(table, key, "left")
     salted = rows.withColumn("salt", F.pmod(F.hash(by), pieces))
     repeated = table.withColumn("salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(repeated, [key, "salt"], "left").drop("salt")
+    return salted.join(repeated, [*key, "salt"], "left").drop("salt")

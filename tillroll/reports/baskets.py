@@ -1,25 +1,26 @@
 """Sets of products that customers often buy on the same day, counted exactly.
 
-Sets grow by one product at a time, and only from two frequent sets that differ in their last product
-(Zaki, "Scalable algorithms for association mining", 2000). MLlib's FP-growth has no limit on the size
-of a set, so a few huge baskets make it enumerate without end.
+Sets grow by one product at a time, from two frequent sets that differ in their last product (Zaki, "Scalable
+algorithms for association mining", 2000), and are counted only if all their subsets are frequent. MLlib's
+FP-growth has no limit on the size of a set, so a few huge baskets make it enumerate without end.
 
 A customer's baskets are handled 64 days at a time, as the bits of one number. That matters for a guest
 account, which buys nearly everything every day: its work is bounded by the frequent products and the
-calendar, whatever its number of rows.
+calendar, whatever its number of rows, and is shared out among the tasks by product.
 """
 
 import math
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.session import materialize
 
 _STRETCH = ["customer_id", "stretch"]
 _BASKETS = "sum(bit_count(days))"
+_SETS_PER_PIECE = 16
 
 
 def frequent_sets(
@@ -36,8 +37,13 @@ def frequent_sets(
     frequent = _frequent(occurrences, items, needed)
     while len(items) < max_size:
         survivors = materialize(occurrences.join(frequent, items, "left_semi"), "occurrences")
-        occurrences = _extended(survivors, items)
+        occurrences = extended(survivors, items)
         items = [*items, f"item_{len(items) + 1}"]
+        for left_out in items[:-2]:
+            subset = [item for item in items if item != left_out]
+            occurrences = occurrences.join(frequent.toDF(*subset, "baskets"), subset, "left_semi")
+        if len(items) < max_size:
+            occurrences = materialize(occurrences, "candidates")
         frequent = _frequent(occurrences, items, needed)
         found.append(frequent.select(F.array(*items).alias("products"), F.lit(len(items)).alias("set_size"), "baskets"))
         if frequent.isEmpty():
@@ -60,13 +66,17 @@ def _frequent(occurrences: DataFrame, items: list[str], needed: int) -> DataFram
     return materialize(counts.where(F.col("baskets") >= needed), "frequent-sets")
 
 
-def _extended(survivors: DataFrame, items: list[str]) -> DataFrame:
+def extended(survivors: DataFrame, items: list[str]) -> DataFrame:
     """Extend each frequent set by the last product of a later frequent set with the same beginning."""
     *beginning, last = items
     following = f"item_{len(items) + 1}"
-    partners = survivors.withColumnsRenamed({last: following, "days": "partner_days"})
+    pieces = F.ceil(F.count("*").over(Window.partitionBy(*_STRETCH, *beginning)) / _SETS_PER_PIECE)
+    sized, key = survivors.withColumn("pieces", pieces), [*_STRETCH, *beginning, "piece"]
+    dealt = sized.withColumn("piece", F.pmod(F.hash(last), "pieces"))
+    partners = sized.withColumn("piece", F.expr("explode(sequence(0L, pieces - 1))"))
     return (
-        survivors.join(partners, [*_STRETCH, *beginning])
+        dealt.repartition(*key)
+        .join(partners.withColumnsRenamed({last: following, "days": "partner_days"}).repartition(*key), key)
         .where(f"{last} < {following} AND (days & partner_days) != 0")
         .selectExpr(*_STRETCH, *items, following, "days & partner_days AS days")
     )

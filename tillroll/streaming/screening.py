@@ -3,7 +3,6 @@
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.times import time_literal
 from tillroll.models.habits import learn_habits
 from tillroll.operators.feed import countable, current
 from tillroll.schemas import BIGINT, BOOLEAN, DOUBLE, FEED, INT, STRING, TIMESTAMP, TableSpec, schema_of
@@ -30,13 +29,13 @@ PURCHASE_SCORES = TableSpec(
 
 
 def run_screening(spark: SparkSession, settings: Settings) -> None:
-    """Learn habits from a feed's transactions dated before ``as_of``, and score every later row as it arrives.
+    """Learn habits from a feed up to the ``seq`` in ``learn_through``, and score every later arrival, whatever its date.
 
     Habits are learned anew at every start, so on a large feed this job is best left running with ``follow``.
     """
-    is_history = F.col("transaction_date") < time_literal(settings.required("as_of"))
-    habits = learn_habits(current(read_table(spark, settings.required("input"), FEED)).where(is_history))
+    is_history = F.col("seq") <= settings.required("learn_through")
+    habits = learn_habits(current(read_table(spark, settings.required("input"), FEED).where(is_history)))
     scores = folder_table(spark, settings, PURCHASE_SCORES)
     with Streams(spark, settings) as streams:
         arriving = countable(streams.read_feed()).where(~is_history)
-        streams.for_each_batch(PURCHASE_SCORES.name, habits.score(arriving), scores.write)
+        streams.for_each_batch(scores.spec.name, arriving, lambda rows, batch: scores.write(habits.score(rows), batch))
