@@ -107,7 +107,8 @@ def test_the_delivery_log_echoes_every_record_and_names_its_place(spark, awkward
         place = f"financial_transactions [{partition}] at offset {offset}"
         assert receipt == f"User record {key} successfully produced to {place}"
         echoed.append(tuple(fields.values())[:-1])
-    assert Counter(echoed) == Counter(tuple(row.values()) for row in read_records(folder, "checkouts") if is_priced(row))
+    priced = filter(is_priced, read_records(folder, "checkouts"))
+    assert Counter(echoed) == Counter(tuple(row.values()) for row in priced)
     sizes = Counter(row[2] for row in log)
     assert {row[2:4] for row in log} == {(partition, n) for partition, size in sizes.items() for n in range(size)}
 

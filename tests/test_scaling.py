@@ -83,7 +83,8 @@ def test_the_pairs_of_one_huge_basket_are_made_by_all_tasks(spark, large):
 
 
 def test_a_lookup_shuffles_next_to_nothing_of_the_stored_table(spark, tmp_path, plan_of):
-    table = FolderTable(spark, str(tmp_path), TableSpec("dated", schema_of(id=BIGINT, day=DATE), ("id",), sorted_by="day"))
+    spec = TableSpec("dated", schema_of(id=BIGINT, day=DATE), ("id",), sorted_by="day")
+    table = FolderTable(spark, str(tmp_path), spec)
     table.create(spark.range(500_000).selectExpr("id", "date_from_unix_date(INT(id DIV 1000)) AS day"))
     wanted = table.read().where("id % 50000 = 7")
     keys = spark.range(7, 500_000, 50_000)

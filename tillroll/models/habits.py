@@ -101,11 +101,12 @@ def learn_habits(history: DataFrame, min_split_rows: int = MIN_SPLIT_ROWS) -> Ha
 
 def _method_weight(everyone: Row, own_uses: str = "own_uses", all_uses: str = "all_uses") -> str:
     """A customer's uses of a payment method, plus what everyone's uses add. The added 1 keeps that above 0."""
-    return f"(zeroifnull({own_uses}) + {_PRIOR_PURCHASES} * (zeroifnull({all_uses}) + 1) / {(everyone.purchases or 0) + 1})"
+    common_share = f"(zeroifnull({all_uses}) + 1) / {(everyone.purchases or 0) + 1}"
+    return f"(zeroifnull({own_uses}) + {_PRIOR_PURCHASES} * {common_share})"
 
 
 def _with_traits(sales: DataFrame) -> DataFrame:
-    """Sizes on a signed logarithmic scale, the four-hour period of the day, and the method in a form that is never null."""
+    """Sizes on a signed logarithmic scale, the four-hour period of the day, and the method, null included, as text."""
     return sales.withColumns(
         {
             "amount_trait": F.asinh("total_amount"),

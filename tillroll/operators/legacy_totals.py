@@ -71,7 +71,8 @@ def legacy_differences(sales: DataFrame, arrival: Sequence[str] = ARRIVAL) -> Da
     daily = materialize(booked.agg(total_sales(), F.min("arrival").alias("first_arrival")), "daily-sales")
     daily = daily.withColumnsRenamed({"category": "product_name", "total_sales": "total_amount"})
     by_first = ["first_arrival"]
-    legacy = listed([category_lifetimes(daily, by_first), last_instants(sales, arrival), month_buckets(daily, by_first)])
+    days = last_instants(sales, arrival)
+    legacy = listed([category_lifetimes(daily, by_first), days, month_buckets(daily, by_first)])
     return (
         all_totals(daily)
         .join(legacy.withColumnRenamed("total_sales", "legacy_sales"), ["target", "row_key"], "left")

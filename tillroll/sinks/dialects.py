@@ -21,7 +21,7 @@ REMOVAL = "is_removal"
 
 
 class KeyRange(NamedTuple):
-    """The rows whose first key column is above ``after`` and at most ``through``: SQL literals, or None for no limit."""
+    """The rows whose first key column is above ``after`` and at most ``through``, each a SQL literal or None."""
 
     after: str | None = None
     through: str | None = None

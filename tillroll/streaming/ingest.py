@@ -47,7 +47,8 @@ def admit(settings: Settings, messages: DataFrame, batch: Batch | None = None) -
 
     spans = {f"{root.path}/{name}": name.split("_") for name in root.names()}
     if reached := [path for path, (first, last) in spans.items() if first <= last_day and first_day <= last]:
-        stored = root.spark.read.schema(schema_of(**ARRIVAL_TYPES)).option("recursiveFileLookup", True).parquet(*reached)
+        reader = root.spark.read.schema(schema_of(**ARRIVAL_TYPES)).option("recursiveFileLookup", True)
+        stored = reader.parquet(*reached)
         known = sieve(stored.where(f"msg_offset BETWEEN {lowest} AND {highest}"), messages.select(*POSITION))
         outcomes = outcomes.join(known.selectExpr(*POSITION, "true AS is_known"), list(POSITION), "left")
         outcomes = outcomes.where("is_known IS NULL").drop("is_known")

@@ -53,7 +53,8 @@ def _land(archive: Location, messages: DataFrame, batch: Batch) -> None:
         return
     busy = [f"'{day}', {math.ceil(n / _MESSAGES_PER_BLOCK)}" for day, n in per_day.items() if n > _MESSAGES_PER_BLOCK]
     blocks = f"coalesce(try_element_at(map({', '.join(busy)}), STRING(landing_date)), 1)" if busy else "1"
-    block = F.expr("DATE(msg_time) AS landing_date"), F.expr(f"pmod(hash(msg_partition, msg_offset), {blocks}) AS block")
+    number = F.expr(f"pmod(hash(msg_partition, msg_offset), {blocks}) AS block")
+    block = F.expr("DATE(msg_time) AS landing_date"), number
     fresh = messages.groupBy(*block).agg(F.collect_set(F.struct(*MESSAGE.names)).alias("messages"))
 
     if reached := [f"{archive.path}/{name}" for name in archive.names() if name.partition("=")[2] in per_day]:

@@ -38,7 +38,8 @@ def for_each_range(streams: Streams, name: str, rows: DataFrame, order: str, han
             draft.move_to(dealt)
         for block in sorted(int(name.removeprefix("block=")) for name in dealt.names()):
             if not (done := folder / f"done-{block}").exists():
-                handle(read_table(spark, f"{dealt.path}/block={block}", backlog.schema), Batch(batch.query, first + block))
+                in_range = read_table(spark, f"{dealt.path}/block={block}", backlog.schema)
+                handle(in_range, Batch(batch.query, first + block))
                 done.create_text("")
 
     streams.for_each_batch(name, rows, run)

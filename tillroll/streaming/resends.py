@@ -31,15 +31,17 @@ def run_resend_filter(spark: SparkSession, settings: Settings) -> None:
     The rows that wait at a start may lie in any order. A later file with the original of a row that was already
     let through ends the job with an error.
     """
-    let_through = partial(_let_through, folder_table(spark, settings, FIRST_SENDINGS), state_table(spark, settings, _SEEN))
+    table, seen = folder_table(spark, settings, FIRST_SENDINGS), state_table(spark, settings, _SEEN)
     with Streams(spark, settings) as streams:
-        for_each_range(streams, FIRST_SENDINGS.name, countable(streams.read_feed(whole_backlog=True)), "seq", let_through)
+        sales = countable(streams.read_feed(whole_backlog=True))
+        for_each_range(streams, table.spec.name, sales, "seq", partial(_let_through, table, seen))
 
 
 def _let_through(table: FolderTable, seen: FolderTable, sales: DataFrame, batch: Batch) -> None:
     marked = _with_digest(sales)
     known = seen.look_up(marked.select("digest"), batch, on_days_reached(sales, "transaction_date", "day", "day"))
-    firsts = latest_per_key(marked, ["digest"], ["~seq"]).join(known.selectExpr("digest", "seq AS seen"), "digest", "left")
+    earliest = latest_per_key(marked, ["digest"], ["-1 - seq"])
+    firsts = earliest.join(known.selectExpr("digest", "seq AS seen"), "digest", "left")
     complaint = "raise_error(concat('the feed goes back in seq: ', seq, ' comes after its copy ', seen))"
     table.write(firsts.where(f"IF(seq < seen, {complaint}, seen IS NULL)"), batch)
     seen.write(_with_digest(table.read_last_write()), batch)

@@ -29,7 +29,7 @@ PURCHASE_SCORES = TableSpec(
 
 
 def run_screening(spark: SparkSession, settings: Settings) -> None:
-    """Learn habits from a feed up to the ``seq`` in ``learn_through``, and score every later arrival, whatever its date.
+    """Learn habits from a feed up to the seq ``learn_through``, and score every later arrival, whatever its date.
 
     Habits are learned anew at every start, so on a large feed this job is best left running with ``follow``.
     """
