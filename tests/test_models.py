@@ -198,7 +198,9 @@ def test_an_unseen_payment_method_is_noticed_however_many_there_are(spark):
     history += [sale(0, customer_id="loner", pay_method="eighth")] * 50
     arriving = [sale(n, customer_id="loner", pay_method=method) for n, method in enumerate(["eighth", "ninth", None])]
     scored = learn_habits(frame(spark, FEED, history)).score(frame(spark, FEED, arriving))
-    assert rows(scored.where("suspicious"), "seq", "main_reason") == [(1, "pay_method"), (2, "pay_method")]
+    # Fifty own uses against the weight of one use among everyone's 1,450.
+    unseen = pytest.approx(np.log(50 / (8 / 1450)), abs=0.01)
+    assert rows(scored, "seq", "score") == [(0, pytest.approx(0, abs=0.01)), (1, unseen), (2, unseen)]
 
 
 def test_screening_scores_every_arriving_sale_and_flags_the_bulk_orders(spark, folder, awkward_dir):
