@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, by_id, with_clashing_columns
-from tests.support import rows
 from tillroll.llm.bpe import tokenizer_file
 from tillroll.llm.chat import ChatTemplate, ChatTokenizer, prefix_trees, read_back
 from tillroll.session import session_options
@@ -52,7 +51,8 @@ def test_shared_turns_are_emitted_once_depth_first_and_see_only_their_ancestors(
     conversations = branching(80)
     turns = as_turns(spark, conversations)
     trees = prefix_trees(turns, tokenizer).collect()
-    alone = {tree.conversations[0].conv_id: tree for tree in prefix_trees(turns, tokenizer, max_conversations=1).collect()}
+    singles = prefix_trees(turns, tokenizer, max_conversations=1).collect()
+    alone = {tree.conversations[0].conv_id: tree for tree in singles}
     prefixes = {tuple(turns[:n]) for turns in conversations for n in range(1, len(turns) + 1)}
     assert len(trees) == 2 and sum(len(tree.turns) for tree in trees) == len(prefixes)
     assert sum(turn.conversations for tree in trees for turn in tree.turns) == sum(map(len, conversations))

@@ -47,8 +47,9 @@ def test_each_histogram_catches_its_own_junk_and_short_texts_are_spared(spark):
         return " ".join(word[::-1] if len(word) < 4 else word for word in text.split())
 
     clean = [prose(n, 300) for n in range(40)]
-    references = language_references(documents(spark, clean + list(map(foreign, clean)), lang=["en"] * 40 + ["xx"] * 40))
-    texts = [prose(50), prose(51).upper(), foreign(prose(52)), foreign(prose(53)), foreign(prose(54)), prose(55, 12).upper()]
+    corpus = documents(spark, [*clean, *map(foreign, clean)], lang=["en"] * 40 + ["xx"] * 40)
+    references = language_references(corpus)
+    texts = [prose(50), prose(51).upper(), *(foreign(prose(n)) for n in (52, 53, 54)), prose(55, 12).upper()]
     docs = documents(spark, texts, lang=["en", "en", "en", "xx", None, "en"])
     judged = by_id(with_quality_rules(docs, references))
     assert [row["kept"] for row in judged] == [True, False, False, True, True, True]

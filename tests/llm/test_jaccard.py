@@ -39,7 +39,8 @@ def edited(text: str, dice: random.Random, edits: int) -> str:
 
 def test_matches_sql_on_the_corpus(spark):
     folder = data_dir("sf0.01")
-    assert_same_rows(near_duplicate_components(spark, folder), run_sql(sql.statement("near_duplicate_components"), folder))
+    expected = run_sql(sql.statement("near_duplicate_components"), folder)
+    assert_same_rows(near_duplicate_components(spark, folder), expected)
 
 
 @pytest.mark.parametrize(("size", "threshold"), [(4, "0.85"), (5, "0.8"), (1, "0.7")])
@@ -50,7 +51,8 @@ def test_chains_and_crowds_around_the_threshold_match_brute_force(spark, monkeyp
     for _ in range(250):
         texts.append(edited(dice.choice(texts), dice, dice.randint(1, 3)))
     texts += [" ".join(dice.sample("abcdefghijklmnop", dice.randint(1, 9))) for _ in range(150)]
-    texts += [" ".join(f"{word}{n}" for n in range(count + size - 1)) for word, count in zip("ppqqrr", (17, 20, 16, 20, 14, 20))]
+    at_the_thresholds = zip("ppqqrr", (17, 20, 16, 20, 14, 20), strict=True)
+    texts += [" ".join(f"{word}{n}" for n in range(count + size - 1)) for word, count in at_the_thresholds]
     texts += [*ODD_TEXTS, *ODD_TEXTS[:4], "ONE", "Ü", "ü"]
     dice.shuffle(texts)
     found = near_duplicate_classes(documents(spark, texts), size, float(threshold), counters=4096)
@@ -59,9 +61,12 @@ def test_chains_and_crowds_around_the_threshold_match_brute_force(spark, monkeyp
 
 def test_a_crowd_of_near_copies_costs_a_few_comparisons_each(spark, monkeypatch):
     verify, compared = jaccard._GroupedPrefixJoin._verified, []
-    monkeypatch.setattr(
-        jaccard._GroupedPrefixJoin, "_verified", lambda join, pairs: compared.append(pairs.count()) or verify(join, pairs)
-    )
+
+    def count_and_verify(join, pairs):
+        compared.append(pairs.count())
+        return verify(join, pairs)
+
+    monkeypatch.setattr(jaccard._GroupedPrefixJoin, "_verified", count_and_verify)
     dice, boilerplate = random.Random(7), prose(2, 60)
     texts = [edited(prose(1, 200), dice, 1) for _ in range(1500)] + [prose(3)] * 1000
     texts += [f"{boilerplate} {prose(n, 20)}" for n in range(100, 600)]

@@ -25,21 +25,25 @@ def mentions_by_hand(text: str | None) -> tuple:
 @pytest.mark.parametrize("data", ["corpus", "odd"])
 def test_mentions_match_a_plain_scan(spark, tmp_path, capsys, data):
     dice = random.Random(8)
-    pieces = ["GNU General Public ", "LICENSE", "license ", "apache\n", "CC-", "by ", "MIT_", "é", "licenses ", " ", "mİt "]
+    pieces = ["GNU General Public ", "LICENSE", "license ", "apache\n", "CC-", "by ", "MIT_"]
+    pieces += ["é", "licenses ", " ", "mİt "]
     texts = [*ODD_TEXTS, "cc by " * 20_000, "license", *("".join(dice.choices(pieces, k=12)) for _ in range(300))]
     folder = data_dir("sf0.01") if data == "corpus" else write_folder(tmp_path, documents=documents_table(texts))
     result = license_labels(spark, folder)
     found = rows(result)
-    expected = sorted((record["doc_id"], *mentions_by_hand(record["text"])) for record in read_records(folder, "documents"))
+    records = read_records(folder, "documents")
+    expected = sorted((record["doc_id"], *mentions_by_hand(record["text"])) for record in records)
     assert [row[:6] for row in found] == expected
-    assert all(set(base.split(",")) <= {"", *labels.split(",")} and 0 <= score <= 1 for *_, base, labels, score in found)
+    for *_, base, labels, score in found:
+        assert set(base.split(",")) <= {"", *labels.split(",")} and 0 <= score <= 1
     result.explain()
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", capsys.readouterr().out)
 
 
 def test_every_template_is_found_and_taken_for_no_other(spark):
     texts = [f"{prose(n, 7 + n)}\n# {template.text.upper()}\n{prose(n)}" for n, template in enumerate(TEMPLATES)]
-    found = [[(notice["label"], notice["score"]) for notice in row["notices"]] for row in by_id(scan_licenses(documents(spark, texts)))]
+    scanned = by_id(scan_licenses(documents(spark, texts)))
+    found = [[(notice["label"], notice["score"]) for notice in row["notices"]] for row in scanned]
     assert found == [[(template.label, 1.0)] for template in TEMPLATES]
 
 
@@ -62,7 +66,8 @@ def test_rarity_is_counted_by_documents(spark):
 
 
 def test_null_and_repeated_ids_clashing_columns_and_no_rows(spark):
-    docs = with_clashing_columns(documents(spark, ["All rights reserved", "", "CC0 1.0 Universal"], doc_id=[1, 1, None]))
+    texts = ["All rights reserved", "", "CC0 1.0 Universal"]
+    docs = with_clashing_columns(documents(spark, texts, doc_id=[1, 1, None]))
     found = rows(scan_licenses(docs).select("doc_id", "notices.label"))
     assert found == [(None, ("cc0-1.0",)), (1, ()), (1, ("all-rights-reserved",))]
     assert scan_licenses(documents(spark, [])).collect() == []

@@ -1,14 +1,23 @@
 import pyarrow as pa
 
 import corpus_pipeline
-from tests.llm.support import CLASHING, assert_clashing_columns_kept, by_id, documents_table, numbered_table, prose, write_folder
+from tests.llm.support import (
+    CLASHING,
+    assert_clashing_columns_kept,
+    by_id,
+    documents_table,
+    numbered_table,
+    prose,
+    write_folder,
+)
 from tillroll.llm.queries import read
 from tillroll.session import materialize
 
 
 def data_folder(path, docs: pa.Table, marks: list[int], items: list[str]) -> str:
     labels = numbered_table("doc_id", "quality", marks, pa.int32())
-    return write_folder(path, documents=docs, labels=labels, benchmark=numbered_table("item_id", "text", items, pa.string()))
+    benchmark = numbered_table("item_id", "text", items, pa.string())
+    return write_folder(path, documents=docs, labels=labels, benchmark=benchmark)
 
 
 def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path):

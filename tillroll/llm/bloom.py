@@ -51,14 +51,17 @@ def only_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
     return possible.join(listed.select(key), key)
 
 
-def with_listed(rows: DataFrame, listed: DataFrame, key: str, flag: str, bits_per_key: float = BITS_PER_KEY) -> DataFrame:
+def with_listed(
+    rows: DataFrame, listed: DataFrame, key: str, flag: str, bits_per_key: float = BITS_PER_KEY
+) -> DataFrame:
     """Add ``flag``: exactly whether ``key`` is in ``listed``, a stored table that holds no key twice.
 
     Possible hits go through a hash join, in which adaptive execution splits a crowded key. The rest stay in place.
     """
     possible, absent = split_by_filter(rows.drop(flag), listed, key, bits_per_key)
     entry = spare_name(rows, "entry")
-    checked = possible.join(listed.select(F.col(key).alias(entry)).hint("shuffle_hash"), F.col(key) == F.col(entry), "left")
+    entries = listed.select(F.col(key).alias(entry)).hint("shuffle_hash")
+    checked = possible.join(entries, F.col(key) == F.col(entry), "left")
     return checked.withColumn(flag, F.col(entry).isNotNull()).drop(entry).union(absent.withColumn(flag, F.lit(False)))
 
 

@@ -170,7 +170,9 @@ def read_back(trees: DataFrame, tokenizer: ChatTokenizer) -> DataFrame:
     return escaped.withColumns({"turns": F.transform("turns", plain), "loss_text": unescape(F.col("loss_text"))})
 
 
-def _grow_trees(rows: Iterator[dict], tokenizer: ChatTokenizer, max_tokens: int, max_conversations: int) -> Iterator[dict]:
+def _grow_trees(
+    rows: Iterator[dict], tokenizer: ChatTokenizer, max_tokens: int, max_conversations: int
+) -> Iterator[dict]:
     def tokenize(role: str, text: str) -> tuple[list[int], list[bool]]:
         header, body = [tokenizer.opening, *tokenizer.encode(role), tokenizer.divider], tokenizer.encode(text)
         return [*header, *body, tokenizer.closing], [False] * len(header) + [role == ASSISTANT] * len(body) + [False]

@@ -57,7 +57,8 @@ def language_references(docs: DataFrame, common_words: int = 32) -> dict[str, Re
     counts = word_counts(docs, F.col("text"), language, ALPHANUMERIC, lower=True)
     # Each task keeps only its own leaders of a language before the shuffle.
     leading = counts.withColumn("rank", F.row_number().over(by_frequency)).where(F.col("rank") <= common_words)
-    common = leading.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("common"))
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word", "count")))
+    common = leading.groupBy("group").agg(in_order.alias("common"))
 
     def profile(texts: Texts) -> dict:
         chars = _char_counts(texts)
@@ -75,7 +76,8 @@ def language_references(docs: DataFrame, common_words: int = 32) -> dict[str, Re
     references = {}
     for row in languages:
         _, words, counts = zip(*row.common, strict=True)
-        references[row.group] = Reference(np.array(row.chars), list(words), np.array([*counts, row.words - sum(counts)]))
+        others = row.words - sum(counts)
+        references[row.group] = Reference(np.array(row.chars), list(words), np.array([*counts, others]))
     return references
 
 
@@ -131,8 +133,8 @@ def _measure(shared: Broadcast, limits: Limits, texts: Texts, languages: pa.Arra
         "n_symbols": chars[:, _SYMBOL],
         "n_dup_lines": _duplicate_lines(texts, words),
         "n_repeat_words": words.count_per_row(repeated),
-        "char_distance": pa.array(by_chars, mask=np.isinf(by_chars) | (chars.sum(axis=1) < limits.min_chars_to_compare)),
-        "word_distance": pa.array(by_words, mask=np.isinf(by_words) | (plain_words.counts < limits.min_words_to_compare)),
+        "char_distance": pa.array(by_chars, mask=np.isinf(by_chars) | few_chars),
+        "word_distance": pa.array(by_words, mask=np.isinf(by_words) | few_words),
     }
 
 
@@ -153,7 +155,8 @@ def _distances(references: dict[str, Reference], languages: list[str], chars: np
         reference = references[name]
         other = len(reference.common_words)
         bins = pc.index_in(spellings, pa.array(reference.common_words, spellings.type)).fill_null(other).to_numpy()
-        by_words = jensen_shannon_distance(histograms(words.rows, bins[codes], len(chars), other + 1), reference.word_counts)
+        own_words = histograms(words.rows, bins[codes], len(chars), other + 1)
+        by_words = jensen_shannon_distance(own_words, reference.word_counts)
         found = np.stack([jensen_shannon_distance(chars, reference.char_weights), by_words])
         applies = unknown | np.array([language == name for language in languages])
         nearest = np.where(applies & (found.sum(axis=0) < nearest.sum(axis=0)), found, nearest)

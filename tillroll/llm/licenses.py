@@ -37,7 +37,8 @@ def _constant(value, schema: str) -> Column:
 
 def inverse_document_frequencies(docs: DataFrame, vocabulary: set[str]) -> dict[str, float]:
     """The smoothed IDF of each word of ``vocabulary``, over all documents."""
-    present = F.array_distinct(F.filter(alphanumeric_words(F.lower("text")), lambda word: word.isin(*sorted(vocabulary))))
+    words = alphanumeric_words(F.lower("text"))
+    present = F.array_distinct(F.filter(words, lambda word: word.isin(*sorted(vocabulary))))
     # Every document also counts for the empty word, which gives their number.
     counts = dict(docs.select(F.explode(F.array_append(present, "")).alias("word")).groupBy("word").count().collect())
     return {word: 1 + math.log((1 + counts.get("", 0)) / (1 + counts.get(word, 0))) for word in vocabulary}
@@ -73,7 +74,8 @@ def scan_licenses(
     index = docs.sparkSession.range(1).select(F.inline(_constant(postings, f"array<struct<{_POSTING}>>")))
     hits = files.select("file", F.inline("places")).join(F.broadcast(index), "term")
     family = _constant(families, "map<string, string>")
-    named = F.transform("places", lambda at: F.struct(at.start.alias("start"), F.try_element_at(family, at.term).alias("label")))
+    labels = F.transform("places", lambda place: F.try_element_at(family, place.term))
+    named = F.arrays_zip(F.col("places.start").alias("start"), labels.alias("label"))
     return files.join(_notices(hits, min_score, slack_words), "file", "left").select(
         "doc_id",
         "n_words",
@@ -93,7 +95,8 @@ def _postings(number: int, template: Template, idf: Mapping[str, float]) -> list
         if not phrase or not offsets:
             raise ValueError(f"the key phrase {' '.join(phrase)!r} is not part of the template for {template.label}")
         terms.append({"term": " ".join(phrase), "offset": offsets[0], "weight": 0.0, "is_key": True})
-    return [term | {"template": number, "label": template.label, "key_count": len(terms) - len(rarest)} for term in terms]
+    shared = {"template": number, "label": template.label, "key_count": len(terms) - len(rarest)}
+    return [term | shared for term in terms]
 
 
 def _places(terms: set[str], idf: Mapping[str, float]) -> Column:
@@ -107,7 +110,8 @@ def _places(terms: set[str], idf: Mapping[str, float]) -> Column:
 
     def terms_at(word: Column, position: Column) -> Column:
         def stands_here(term: Column) -> Column:
-            return F.when(term.offset <= position, F.slice("words", position - term.offset + 1, F.size(term.words)) == term.words)
+            around = F.slice("words", position - term.offset + 1, F.size(term.words))
+            return F.when(term.offset <= position, around == term.words)
 
         def place(term: Column) -> Column:
             return F.struct(term.term.alias("term"), (position - term.offset).alias("start"))

@@ -29,7 +29,8 @@ class Merges:
             ids = self._merge_alone(symbols[bounds[word] : bounds[word + 1]].tolist())
             finished.append((np.full(len(ids), word), np.array(ids)))
         owners, ids = (np.concatenate(parts) for parts in zip(*finished))
-        return lists_of(ids[np.argsort(owners, kind="stable")].astype(np.int32), np.bincount(owners, minlength=len(sizes)))
+        in_order = ids[np.argsort(owners, kind="stable")].astype(np.int32)
+        return lists_of(in_order, np.bincount(owners, minlength=len(sizes)))
 
     def _merge_together(self, symbols: np.ndarray, owners: np.ndarray):
         """Make one merge in every word per step, and give out the words as they finish."""

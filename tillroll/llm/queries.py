@@ -29,7 +29,8 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of the benchmark, and from which items."""
-    scanned = decontamination.with_benchmark_hits(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    docs, items = read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")
+    scanned = decontamination.with_benchmark_hits(docs, items)
     return scanned.select(
         "doc_id",
         "n_words",
@@ -77,7 +78,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda secret: secret[field].isin(*values))
 
     def listed(found: Column) -> Column:
-        return F.array_join(F.transform(found, lambda secret: F.concat_ws(":", secret.kind, secret.start, secret.end)), ",")
+        spans = F.transform(found, lambda secret: F.concat_ws(":", secret.kind, secret.start, secret.end))
+        return F.array_join(spans, ",")
 
     certain = [detector.kind for detector in secrets.DETECTORS if detector.certain]
     return secrets.with_secrets(read(spark, data_dir, "documents")).select(
@@ -126,4 +128,5 @@ def _count(values: Column | str) -> Column:
 
 def _predictions(scored: DataFrame, positive_from: float) -> DataFrame:
     predicted = (F.col("score") >= positive_from).cast("int")
-    return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", predicted.alias("predicted"))
+    held_out = is_held_out(F.col("doc_id"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

@@ -70,7 +70,8 @@ def with_url_verdicts(
     entries count once.
     """
     url = F.col("url")
-    listed = materialize(blocked_urls.select(canonical_url(url).alias("canonical_url")).distinct().dropna(), "blocklist")
+    entries = blocked_urls.select(canonical_url(url).alias("canonical_url"))
+    listed = materialize(entries.distinct(), "blocklist")
     parts = F.struct(host_of(url).alias("host"), path_of(url).alias("path"), canonical_url(url).alias("canonical_url"))
     checked = with_listed(with_fields(pages, parts), listed, "canonical_url", "listed", bits_per_key)
 
