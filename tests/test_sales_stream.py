@@ -36,7 +36,7 @@ from tillroll.sinks.refusals import refusals_spec
 from tillroll.sinks.targets import folder_table, open_target
 from tillroll.sources import parquet
 from tillroll.sources.parquet import read_table
-from tillroll.streaming import ranges
+from tillroll.streaming import landing, ranges
 from tillroll.streaming.change_feed import RUNNING_TOTALS
 from tillroll.streaming.landing import ARCHIVE, read_landed, run_landing
 from tillroll.streaming.runner import Streams
@@ -280,7 +280,8 @@ def test_subscribers_get_the_new_value_of_each_total_that_a_batch_changed(spark,
     ]
 
 
-def test_each_message_lands_once_and_unchanged_in_the_folder_of_its_day(spark, settings, awkward_dir):
+def test_each_message_lands_once_and_unchanged_in_the_folder_of_its_day(spark, settings, awkward_dir, monkeypatch):
+    monkeypatch.setattr(landing, "_MESSAGES_PER_BLOCK", 5)
     records = read_records(awkward_dir, "txn_messages")
     for batch in in_slices(records, 3):
         forget_last_commits(settings.state)

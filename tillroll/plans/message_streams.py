@@ -4,16 +4,14 @@ from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.functions.times import time_literal
 from tillroll.operators.legacy_totals import LEGACY_TOTALS
 from tillroll.operators.totals import listed
 from tillroll.plans import trial
 from tillroll.settings import INDEX_NAME, Settings, Topic
 from tillroll.sinks.targets import folder_table
-from tillroll.sources.dataset import CHECKOUTS, read_messages
+from tillroll.sources.dataset import CHECKOUTS, MESSAGES
 from tillroll.sources.parquet import read_table
 from tillroll.streaming.change_feed import RUNNING_TOTALS
 from tillroll.streaming.landing import read_landed, run_landing
@@ -43,10 +41,8 @@ def backfill_to_live_handover(
     live_from: datetime = datetime(2024, 10, 9),
 ) -> DataFrame:
     """Each stored amount after an archive was loaded, and after the stream went on from a log that overlaps it."""
-    settings, messages = trial.on_messages(spark, data_dir), read_messages(spark, data_dir)
-    settings = replace(settings, input=settings.output_path("archive"), topic=Topic(settings.output_path("live")))
-    messages.where(F.col("msg_time") < time_literal(archive_before)).write.parquet(settings.input)
-    messages.where(F.col("msg_time") >= time_literal(live_from)).write.parquet(settings.topic.folder)
+    settings = trial.on_table(spark, data_dir, MESSAGES, as_of=archive_before)
+    settings = replace(settings, topic=Topic(folder=settings.input, start="latest", start_time=live_from))
     run_history_load(spark, settings)
     loaded = _stored_amounts(spark, settings).withColumnRenamed("amount", "backfill_amount")
     run_sales_stream(spark, settings)

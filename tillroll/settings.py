@@ -94,7 +94,7 @@ class Settings:
     console: also print each line of the text log, and the publisher's records and receipts.
     repair: have the sales stream deliver the messages that can be mended instead of quarantining them.
     strict: have the sales stream and strict ingest end in an error that names an invalid message.
-    as_of: the moment at which history ends, for point-in-time recovery.
+    as_of: the moment at which history ends, for point-in-time recovery and for loading history.
     learn_through: the last ``seq`` from which screening learns. Every later arrival is scored.
     state_partitions: partitions of streaming state, fixed at a job's first start.
     """

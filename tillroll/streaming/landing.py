@@ -28,6 +28,7 @@ ARCHIVE = "message_archive"
 _COMMIT_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 # A batch that spans many days costs a file per day however small it is, so it is not left to one task.
 _USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+_JOIN_WITHIN_BLOCKS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 _MESSAGES_PER_BLOCK = 4096
 
 
@@ -55,14 +56,13 @@ def _land(archive: Location, messages: DataFrame, batch: Batch) -> None:
     blocks = f"coalesce(try_element_at(map({', '.join(busy)}), STRING(landing_date)), 1)" if busy else "1"
     number = F.expr(f"pmod(hash(msg_partition, msg_offset), {blocks}) AS block")
     block = F.expr("DATE(msg_time) AS landing_date"), number
-    fresh = messages.groupBy(*block).agg(F.collect_set(F.struct(*MESSAGE.names)).alias("messages"))
+    distinct = messages.groupBy(*block).agg(F.collect_set(F.struct(*MESSAGE.names)).alias("messages"))
+    fresh = distinct.select(F.inline("messages"), "landing_date", "block")
 
     if reached := [f"{archive.path}/{name}" for name in archive.names() if name.partition("=")[2] in per_day]:
         landed = sieve(archive.spark.read.schema(MESSAGE).parquet(*reached), messages.select(*POSITION))
-        landed = landed.join(messages.select(*POSITION).distinct(), list(POSITION), "left_semi")
-        known = landed.groupBy(*block).agg(F.collect_list(F.struct(*POSITION)).alias("known"))
-        unknown = "filter(messages, m -> known IS NULL OR NOT array_contains(known, (m.msg_partition, m.msg_offset)))"
-        fresh = fresh.join(known, ["landing_date", "block"], "left").withColumn("messages", F.expr(unknown))
-    writer = fresh.select(F.inline("messages"), "landing_date").write.options(**_COMMIT_PER_TASK)
-    with session_options(messages.sparkSession, _USE_ALL_CORES):
+        known = landed.select(*block, *POSITION)
+        fresh = fresh.join(known, known.columns, "left_anti")
+    writer = fresh.select(*MESSAGE.names, "landing_date").write.options(**_COMMIT_PER_TASK)
+    with session_options(messages.sparkSession, _USE_ALL_CORES | _JOIN_WITHIN_BLOCKS):
         writer.parquet(archive.path, mode="append", partitionBy="landing_date")

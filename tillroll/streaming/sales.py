@@ -8,6 +8,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.functions.times import time_literal
 from tillroll.operators.decode import ACCEPTED, QUARANTINED
 from tillroll.operators.documents import as_documents
 from tillroll.operators.latest import latest_per_key
@@ -37,10 +38,12 @@ def run_sales_stream(spark: SparkSession, settings: Settings) -> None:
 def run_history_load(spark: SparkSession, settings: Settings) -> None:
     """Load a message archive into the targets so that the sales stream can carry on from there.
 
-    The stream then adds to these totals, and passes over the messages that were in the archive as well.
+    The archive ends before ``as_of``, if that is set. The stream then adds to these totals, and passes over the
+    messages that were in the archive as well.
     """
     tables = _create_tables(spark, settings)
-    admit(settings, read_table(spark, settings.required("input"), MESSAGE))
+    archive = read_table(spark, settings.required("input"), MESSAGE)
+    admit(settings, archive.where(archive.msg_time < time_literal(settings.as_of)) if settings.as_of else archive)
     with Streams(spark, replace(settings, follow=False)) as streams:
         _start_targets(streams, tables)
 
