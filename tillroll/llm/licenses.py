@@ -9,6 +9,7 @@ import json
 import math
 import re
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,9 @@ SLACK_WORDS = 6
 # The index is part of the query plan.
 MAX_POSTINGS = 100_000
 
-_RARE_WORDS_PER_TEMPLATE = 12
+# A template is indexed under its rarest words until they carry this share of its IDF, or are this many.
+_RARE_SHARE = 0.8
+_RARE_WORDS = 12
 _POSTING = "term string, template int, label string, offset int, weight double, is_key boolean, key_count int"
 
 
@@ -68,7 +71,11 @@ def scan_licenses(
 
     worded = with_fields(docs.select("doc_id", "text"), F.struct(alphanumeric_words(F.lower("text")).alias("words")))
     places = _places({*families, *(posting["term"] for posting in postings)}, idf)
-    files = worded.select(F.monotonically_increasing_id(), "doc_id", F.size("words").cast("long"), places)
+    placed = with_fields(worded, F.struct(places.alias("places")))
+    # Without any key phrase or family name, a file's rare words can lead to nothing.
+    telling = {*families, *(posting["term"] for posting in postings if posting["is_key"])}
+    kept = F.when(F.exists("places", lambda place: place.term.isin(*telling)), F.col("places")).otherwise(F.array())
+    files = placed.select(F.monotonically_increasing_id(), "doc_id", F.size("words").cast("long"), kept)
     files = materialize(files.toDF("file", "doc_id", "n_words", "places"), "places")
 
     index = docs.sparkSession.range(1).select(F.inline(_constant(postings, f"array<struct<{_POSTING}>>")))
@@ -87,7 +94,11 @@ def scan_licenses(
 def _postings(number: int, template: Template, idf: Mapping[str, float]) -> list[dict]:
     """Where a template has its rarest words, with their shares of the score, and where its key phrases start."""
     words = _words(template.text)
-    rarest = sorted(range(len(words)), key=lambda offset: -idf[words[offset]])[:_RARE_WORDS_PER_TEMPLATE]
+    if not template.key_phrases:
+        raise ValueError(f"the template for {template.label} needs a key phrase")
+    by_rarity = sorted(range(len(words)), key=lambda offset: -idf[words[offset]])
+    carried = list(accumulate((idf[words[offset]] for offset in by_rarity), initial=0))
+    rarest = [offset for offset, before in zip(by_rarity[:_RARE_WORDS], carried) if before < _RARE_SHARE * carried[-1]]
     total = sum(idf[words[offset]] for offset in rarest)
     terms = [{"term": words[n], "offset": n, "weight": idf[words[n]] / total, "is_key": False} for n in rarest]
     for phrase in {tuple(_words(phrase)) for phrase in template.key_phrases}:
