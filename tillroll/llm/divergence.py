@@ -127,6 +127,8 @@ def _measure(shared: Broadcast, limits: Limits, texts: Texts, languages: pa.Arra
     repeated = words.covered(windows[np.bincount(codes)[codes] > 1], _REPEAT_WINDOW)
     plain_words = texts.lowered().words(ALPHANUMERIC)
     by_chars, by_words = _distances(shared.value, languages.to_pylist(), chars, plain_words)
+    few_chars = chars.sum(axis=1) < limits.min_chars_to_compare
+    few_words = plain_words.counts < limits.min_words_to_compare
     return {
         "n_words": words.counts,
         "word_chars": chars.sum(axis=1) - chars[:, _SPACE] - chars[:, _LINE_BREAK],
