@@ -37,7 +37,7 @@ def round_trip():
 def compiled(tmp_path_factory):
     def compile_and_map(entries: dict) -> Lexicon:
         path = tmp_path_factory.mktemp("lexicon") / "words.arrow"
-        path.write_bytes(compile_lexicon(entries))
+        path.write_bytes(compile_lexicon(sorted(entries.items())))
         return Lexicon.open(str(path))
 
     return compile_and_map

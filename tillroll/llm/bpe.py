@@ -5,6 +5,7 @@ These are compiled into a lexicon file, which every executor fetches once and al
 Only words that the lexicon lacks are normalised, split and merged while the corpus is encoded.
 """
 
+import heapq
 import json
 import os
 from functools import cached_property
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import PreTokenizedString, Tokenizer
 
 from tillroll.files import Location
-from tillroll.llm.frames import BATCH_BYTES, share, with_fields, with_measures, word_counts
+from tillroll.llm.frames import share, with_measures, word_counts
 from tillroll.llm.lexicon import Lexicon, compile_lexicon
 from tillroll.llm.merges import Merges
 from tillroll.llm.texts import NON_SPACE, Texts, bounds_of, codes_of, lists_of
@@ -102,13 +103,14 @@ def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, max_words: int = LEXI
     """Compile the ``max_words`` most frequent words of all texts into a file in the shared checkpoint folder."""
     spark, shared = docs.sparkSession, share(docs.sparkSession, vocabulary)
     counts = word_counts(docs, F.make_valid_utf8("text"), F.lit(""), NON_SPACE, lower=False)
-    frequent = counts.where(F.length("word") <= _LONGEST_LEXICON_WORD).orderBy(F.desc("count"), "word").limit(max_words)
+    specials = [(token.encode(), [number]) for token, number in sorted(vocabulary.special_ids.items())]
+    is_plain = (F.length("word") <= _LONGEST_LEXICON_WORD) & ~F.col("word").cast("string").isin(*vocabulary.special_ids)
+    frequent = counts.where(is_plain).orderBy(F.desc("count"), "word").limit(max_words)
     encoded = with_measures(frequent, lambda words: {"ids": shared.value.encode_words(words)}, "ids array<int>", "word")
-    entries = encoded.select("word", "ids").toArrow()
-    ids_of_word = dict(zip(entries["word"].to_pylist(), entries["ids"].to_pylist(), strict=True))
-    ids_of_word |= {token.encode(): [number] for token, number in vocabulary.special_ids.items()}
+    batches = encoded.select("word", "ids").toArrow().sort_by("word").to_batches(max_chunksize=4096)
+    entries = (entry for batch in batches for entry in zip(*batch.to_pydict().values()))
     file = Location(spark, f"{scratch_path(spark, 'lexicon')}.arrow")
-    file.create_bytes(compile_lexicon(ids_of_word))
+    file.create_bytes(compile_lexicon(heapq.merge(entries, specials)))
     return file.uri()
 
 
@@ -131,7 +133,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, lexicon_path: str | None = N
         ids = pa.concat_arrays([known_ids, unseen_ids]).take(places[codes])
         return {"token_ids": _joined(ids, bounds_of(words.counts))}
 
-    return with_measures(docs, encode_texts, "token_ids array<int>", F.make_valid_utf8("text"), slice_bytes=BATCH_BYTES)
+    return with_measures(docs, encode_texts, "token_ids array<int>", F.make_valid_utf8("text"))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -149,4 +151,4 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         sizes = np.diff(valid_before[bounds_of(token_ids.value_lengths().fill_null(0).to_numpy())])
         return pc.binary_join(lists_of(tokens.drop_null(), sizes), " ")
 
-    return with_fields(encoded, F.struct(spell("token_ids").alias("decoded")))
+    return encoded.withColumn("decoded", spell("token_ids"))

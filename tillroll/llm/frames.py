@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from tillroll.llm.texts import SLICE_BYTES, Texts, codes_of
+from tillroll.llm.texts import Texts, codes_of
 
 _BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 1 << 22
@@ -30,7 +30,8 @@ class _ByValue:
 
 
 def share(spark: SparkSession, model: Any):
-    """Broadcast a ``model`` whose size the caller has bounded."""
+    """Broadcast a ``model`` whose size the caller has bounded, and give back the memory that making it took."""
+    pa.default_memory_pool().release_unused()
     return spark.sparkContext.broadcast(_ByValue(model))
 
 
@@ -59,12 +60,7 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
 
 
 def with_measures(
-    rows: DataFrame,
-    measure: Callable[..., Mapping[str, Any]],
-    schema: str,
-    text: Column | str,
-    *others: Column | str,
-    slice_bytes: int = SLICE_BYTES,
+    rows: DataFrame, measure: Callable[..., Mapping[str, Any]], schema: str, text: Column | str, *others: Column | str
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``measure(texts, *others)`` returns by name for a slice of rows.
 
@@ -78,10 +74,11 @@ def with_measures(
     def measured(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             strings, *rest = batch.flatten()
-            for part, texts in Texts.of(strings).slices(slice_bytes):
+            for part, texts in Texts.of(strings).slices():
                 columns = measure(texts, *(values[part] for values in rest))
                 arrays = [pa.array(columns[field.name], field.type) for field in fields]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+        pa.default_memory_pool().release_unused()
 
     return with_fields(rows, measured(F.struct(text, *others)))
 
@@ -113,10 +110,14 @@ def tally(rows: DataFrame, slots_of: Callable[..., np.ndarray], size: int) -> np
     block in a shuffle, so that no more than ``size`` numbers are ever held or collected.
     """
     bound_batches(rows.sparkSession)
-    schema = "start long, counts array<long>"
+    schema = "start long, width long, counts binary"
 
     def block(start: int, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"start": [start], "counts": [counts]})
+        narrow = counts.astype(np.min_scalar_type(counts.max()))
+        return pa.record_batch({"start": [start], "width": [narrow.itemsize], "counts": [narrow.tobytes()]})
+
+    def counts_of(row: Mapping) -> np.ndarray:
+        return np.frombuffer(row["counts"], f"u{row['width']}").astype(np.int64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.int64)
@@ -128,11 +129,9 @@ def tally(rows: DataFrame, slots_of: Callable[..., np.ndarray], size: int) -> np
                 yield block(start, counts[start : start + _SUM_BLOCK])
 
     def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch["counts"].flatten().to_numpy().reshape(len(batch), -1).sum(axis=0) for batch in batches)
-        yield block(key[0].as_py(), sum(parts))
+        yield block(key[0].as_py(), sum(counts_of(row) for batch in batches for row in batch.to_pylist()))
 
-    sums = rows.mapInArrow(count, schema).groupBy("start").applyInArrow(add, schema).toArrow()
     total = np.zeros(size, np.int64)
-    for start, counts in zip(sums["start"].to_pylist(), sums["counts"], strict=True):
-        total[start : start + _SUM_BLOCK] = counts.values.to_numpy()
+    for row in rows.mapInArrow(count, schema).groupBy("start").applyInArrow(add, schema).collect():
+        total[row.start : row.start + _SUM_BLOCK] = counts_of(row)
     return total

@@ -113,7 +113,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, th
 def _signatures(texts: DataFrame, similarity: _Similarity, counters: int) -> DataFrame:
     """Each document's set as its ``size``, a ``digest`` and the ``prefix`` of its rarest shingles."""
     counts = tally(texts.select("text"), lambda batch: similarity.shingles(batch)[0] % counters, counters)
-    ranks = share(texts.sparkSession, (1000 * np.log2(counts + 1, dtype=np.float32)).astype(np.uint16))
+    on_log_scale = [(1400 * np.log1p(part)).astype(np.uint16) for part in np.array_split(counts, 64)]
+    ranks = share(texts.sparkSession, np.concatenate(on_log_scale))
 
     def sign(batch: Texts) -> dict:
         sets = similarity.sets(batch)

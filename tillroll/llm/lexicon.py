@@ -4,9 +4,10 @@ Each id is emitted on the first arc that determines it. Words that end alike the
 stored once (Mihov and Maurel, 2001).
 """
 
-from collections.abc import Mapping, Sequence
+from array import array
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain
 from os.path import commonprefix
 
 import numpy as np
@@ -19,27 +20,46 @@ _END = 256
 _LABELS = _END + 1
 
 
-def compile_lexicon(ids_of_word: Mapping[bytes, Sequence[int]]) -> bytes:
-    """The transducer as an Arrow file with one row per arc, ordered by state and label. The start state is last."""
-    states: dict[tuple, int] = {(): 0}
-
-    def state_for(entries: list[tuple[bytes, tuple[int, ...]]], depth: int, emitted: int) -> int:
-        arcs = []
-        for label, following in groupby(entries, lambda entry: entry[0][depth] if depth < len(entry[0]) else _END):
-            following = list(following)
-            certain = commonprefix([ids for _, ids in following]) if following[1:] else following[0][1]
-            arcs.append((label, certain[emitted:], 0 if label == _END else state_for(following, depth + 1, len(certain))))
-        return states.setdefault(tuple(sorted(arcs)), len(states))
-
-    # The empty word gives even an empty lexicon a start state.
-    state_for(sorted((word, tuple(ids)) for word, ids in {**ids_of_word, b"": ()}.items()), 0, 0)
-    table = pa.table(
-        {
-            "key": pa.array((state * _LABELS + arc[0] for arcs, state in states.items() for arc in arcs), pa.int64()),
-            "output": pa.array((arc[1] for arcs in states for arc in arcs), pa.list_(pa.int32())),
-            "target": pa.array((arc[2] for arcs in states for arc in arcs), pa.int64()),
-        }
-    )
+def compile_lexicon(entries: Iterable[tuple[bytes, Sequence[int]]]) -> bytes:
+    """The transducer for (word, ids) ``entries`` in ascending order, as an Arrow file.
+
+    It has one row per arc, ordered by state and label, with the start state last. Only the states along the
+    latest word are open at any time; the others are already minimal.
+    """
+    numbers: dict[str, int] = {}
+    keys, targets, output_sizes, output_ids = array("q"), array("q"), array("i"), array("i")
+    open_states: list[list[tuple]] = [[]]
+    latest = b""
+
+    def number_of(arcs: list[tuple]) -> int:
+        if (signature := repr(arcs)) not in numbers:
+            numbers[signature] = len(numbers) + 1
+            for label, output, target in sorted(arcs):
+                keys.append(len(numbers) * _LABELS + label)
+                targets.append(target)
+                output_sizes.append(len(output))
+                output_ids.extend(output)
+        return numbers[signature]
+
+    def close_states_beyond(depth: int) -> None:
+        """The ids that all arcs of a state begin with move up to the arc that leads there."""
+        for label in reversed(latest[depth:]):
+            arcs = open_states.pop()
+            certain = commonprefix([output for _, output, _ in arcs]) if arcs[1:] else arcs[0][1]
+            state = number_of([(label, output[len(certain) :], target) for label, output, target in arcs])
+            open_states[-1].append((label, certain, state))
+
+    # The empty word gives even an empty lexicon an arc.
+    for word, ids in chain([(b"", ())], entries):
+        close_states_beyond(depth := len(commonprefix([latest, word])))
+        open_states += [[] for _ in word[depth:]]
+        open_states[-1].append((_END, tuple(ids), 0))
+        latest = word
+    close_states_beyond(0)
+    number_of(open_states[0])
+
+    outputs = lists_of(np.asarray(output_ids), np.asarray(output_sizes))
+    table = pa.table({"key": np.asarray(keys), "output": outputs, "target": np.asarray(targets)})
     sink = pa.BufferOutputStream()
     with pa.ipc.new_file(sink, table.schema) as writer:
         writer.write_table(table)

@@ -86,14 +86,16 @@ def train_quality_model(
         return {"terms": lists_of(term_frequencies(texts).ravel(), np.full(len(texts), _TERMS))}
 
     described = with_measures(labelled_sample(docs, labels, "quality", max_rows), describe, "terms array<float>", "text")
-    examples = described.groupBy("doc_id", "label").agg(F.min("terms").alias("terms")).toArrow().sort_by("doc_id")
-    frequencies = examples["terms"].combine_chunks().flatten().to_numpy().reshape(-1, _TERMS)
-    idf = 1 + np.log((1 + len(frequencies)) / (1 + np.count_nonzero(frequencies, axis=0)))
-    weighted = _unit(frequencies * idf)
+    examples = described.groupBy("doc_id", "label").agg(F.min("terms").alias("terms")).toArrow()
+    blocks = [batch["terms"].flatten().to_numpy().reshape(-1, _TERMS) for batch in examples.to_batches(8 * _BLOCK_ROWS)]
+    holders = sum((np.count_nonzero(block, axis=0) for block in blocks), np.zeros(_TERMS))
+    idf = 1 + np.log((1 + len(examples)) / (1 + holders))
+    weighted = (_unit(block * idf) for block in blocks)
     # The right singular vectors are the eigenvectors of the small terms-by-terms product, the largest last.
-    strengths, directions = np.linalg.eigh(weighted.T @ weighted)
+    strengths, directions = np.linalg.eigh(sum((block.T @ block for block in weighted), np.zeros((_TERMS, _TERMS))))
     projection = idf[:, None] * directions[:, strengths > _TIE][:, -dimensions:]
-    return QualityModel(projection, _unit(frequencies @ projection), examples["label"].to_numpy(), neighbours)
+    vectors = np.vstack([projection[:0], *(_unit(block @ projection) for block in blocks)])
+    return QualityModel(projection, vectors, examples["label"].to_numpy(), neighbours)
 
 
 def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
