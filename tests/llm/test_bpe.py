@@ -61,7 +61,8 @@ def test_odd_texts_match_the_library_whatever_the_lexicon_holds(spark, vocabular
     texts += ["".join(chr(dice.choice([dice.randrange(0xD800), dice.randrange(0xE000, 0x20000)])) for _ in range(9000))]
     docs = documents(spark, texts)
     encoded = encode(docs, vocabulary, build_lexicon(docs, vocabulary, lexicon_words))
-    assert [(row["token_ids"], row["decoded"]) for row in by_id(decode(encoded, vocabulary))] == list(map(round_trip, texts))
+    found = [(row["token_ids"], row["decoded"]) for row in by_id(decode(encoded, vocabulary))]
+    assert found == list(map(round_trip, texts))
 
 
 def test_repeated_rows_clashing_columns_and_no_rows(spark, vocabulary, round_trip):
@@ -96,7 +97,7 @@ def test_the_lexicon_knows_exactly_its_words(compiled, entries, others):
 
 def test_words_that_end_alike_share_their_states_in_a_mapped_file(compiled):
     stems, endings = {b"walk": 1, b"talk": 2, b"balk": 3}, {b"": [], b"ed": [7], b"ing": [8]}
-    lexicon = compiled({stem + ending: [number, *ids] for stem, number in stems.items() for ending, ids in endings.items()})
+    lexicon = compiled({stem + ending: [stems[stem], *ids] for stem in stems for ending, ids in endings.items()})
     # The start, four for the stem, "e", "i" and "in", the end of a longer word, and the final state.
     assert lexicon.state_count == 10
     assert not lexicon.keys.flags.owndata and not lexicon.keys.flags.writeable

@@ -72,7 +72,8 @@ class QualityModel:
                 least = np.partition(cosines, last_place, axis=1)[:, last_place, None]
                 rows, voters = np.divmod(np.flatnonzero(cosines >= np.maximum(least - _TIE, _TIE)), len(self.labels))
                 weights = cosines[rows, voters]
-                votes, total = (np.bincount(rows, cast, len(cosines)) for cast in (weights * self.labels[voters], weights))
+                votes = np.bincount(rows, weights * self.labels[voters], len(cosines))
+                total = np.bincount(rows, weights, len(cosines))
                 np.divide(votes, total, out=scores[start : start + _BLOCK_ROWS], where=total > 0)
         return scores
 
@@ -85,7 +86,8 @@ def train_quality_model(
     def describe(texts: Texts) -> dict:
         return {"terms": lists_of(term_frequencies(texts).ravel(), np.full(len(texts), _TERMS))}
 
-    described = with_measures(labelled_sample(docs, labels, "quality", max_rows), describe, "terms array<float>", "text")
+    sample = labelled_sample(docs, labels, "quality", max_rows)
+    described = with_measures(sample, describe, "terms array<float>", "text")
     examples = described.groupBy("doc_id", "label").agg(F.min("terms").alias("terms")).toArrow()
     blocks = [batch["terms"].flatten().to_numpy().reshape(-1, _TERMS) for batch in examples.to_batches(8 * _BLOCK_ROWS)]
     holders = sum((np.count_nonzero(block, axis=0) for block in blocks), np.zeros(_TERMS))
