@@ -1,8 +1,11 @@
 """Classes of near-duplicate documents, by a grouped prefix join on their sets of word shingles.
 
 With all shingles in one order, rare ones first, two sets can only reach the threshold if their short prefixes
-share a shingle. Documents with the same size and prefix form a group; pairs of groups are filtered by length,
-position and prefix overlap; and only then are their members paired and verified (Bouros, Ge and Mamoulis, 2012).
+overlap. Documents with the same size and prefix form a group; pairs of groups are filtered by length, position
+and prefix overlap; and only then are their members paired and verified (Bouros, Ge and Mamoulis, 2012).
+
+Prefixes are half as long again as one common shingle would need. Similar sets then share a third of their
+prefixes, which rules out at once the documents that meet others only by chance.
 
 Documents that are already connected need no comparing. So each group first meets just a leader, and later passes
 pair only across classes, with more and more of the documents taking their turn until all have. A crowd of
@@ -59,11 +62,21 @@ class _Similarity:
         ordered = map(np.sort, np.split(hashes, np.cumsum(counts)[:-1]))
         return [np.delete(part, np.flatnonzero(part[1:] == part[:-1])) for part in ordered]
 
+    @property
+    def suffix_share(self) -> Fraction:
+        return max(self.threshold - (1 - self.threshold) / 2, Fraction(0))
+
     def prefix_length(self, size: int) -> int:
-        return size - (size * self.threshold.numerator - 1) // self.threshold.denominator
+        return size - max(size * self.suffix_share.numerator - 1, 0) // self.suffix_share.denominator
 
     def suffix_length(self, size: Column) -> Column:
-        return F.call_function("div", size * self.threshold.numerator - 1, F.lit(self.threshold.denominator))
+        part, whole = self.suffix_share.as_integer_ratio()
+        return F.call_function("div", F.greatest(size * part - 1, F.lit(0)), F.lit(whole))
+
+    def may_have_partner(self, size: Column, shared_in_prefix: Column) -> Column:
+        """A pair shares ``threshold`` of the larger set, and no more than that one's suffix outside the prefixes."""
+        part, whole = (self.threshold - self.suffix_share).as_integer_ratio()
+        return shared_in_prefix.cast("long") * whole >= size * part
 
     def largest_partner(self, size: Column, overlap: Column) -> Column:
         """The largest set that is similar to one of ``size`` when the two share ``overlap`` shingles."""
@@ -153,9 +166,11 @@ class _GroupedPrefixJoin:
         repeated = materialize(postings.groupBy("shingle").count().where("count > 1").select("shingle"), "shingles")
         prefix = F.sort_array(F.collect_set(F.struct("position", "shingle"))).alias("prefix")
         prefixes = only_listed(postings, repeated, "shingle").groupBy("doc_id", "size").agg(prefix)
-        keyed = materialize(prefixes.withColumn("key", F.unhex(F.sha2(F.to_json(F.struct("size", "prefix")), 256))), "keys")
-        leaders = keyed.groupBy("key").agg(F.min("doc_id").alias("group"), *(F.first(c).alias(c) for c in ("size", "prefix")))
-        self.groups = materialize(leaders, "groups")
+        prefixes = prefixes.where(similarity.may_have_partner(F.col("size"), F.size("prefix")))
+        key = F.unhex(F.sha2(F.to_json(F.struct("size", "prefix")), 256))
+        keyed = materialize(prefixes.withColumn("key", key), "keys")
+        alike = (F.first(name).alias(name) for name in ("size", "prefix"))
+        self.groups = materialize(keyed.groupBy("key").agg(F.min("doc_id").alias("group"), *alike), "groups")
         members = keyed.select("key", "doc_id").join(self.groups.select("key", "group"), "key")
         self.members = materialize(members.select("doc_id", "group"), "members")
 
@@ -164,24 +179,24 @@ class _GroupedPrefixJoin:
         compared = materialize(self._pairs_with_leaders(), "pairs")
         nothing = compared.limit(0).toDF("node", "component")
         labelling = add_links(nothing, known_links.union(self._verified(compared)))
-        allowance, crowd = _GROWTH, None
+        allowance, postings = _GROWTH, self._postings()
         while True:
-            crowd = crowd or _Unconnected(self.members, self._postings(), labelling)
+            crowd = _Unconnected(self.members, postings, labelling)
             pairs = crowd.members_of(self._overlapping(crowd.cell_pairs(allowance)))
             pairs = materialize(pairs.join(compared, ["a", "b"], "anti"), "pairs")
-            is_last = crowd.most_strangers <= allowance
             if not pairs.isEmpty():
-                compared, before = compared.union(pairs), labelling
-                labelling = add_links(labelling, self._verified(pairs))
-                crowd = crowd if labelling is before else None
-            if is_last:
+                compared, labelling = compared.union(pairs), add_links(labelling, self._verified(pairs))
+            unfinished = crowd.crowding.where(F.col("strangers") > allowance).select("shingle")
+            if unfinished.isEmpty():
                 return labelling
-            allowance *= _GROWTH
+            allowance, postings = allowance * _GROWTH, self._postings().join(materialize(unfinished, "shingles"), "shingle")
 
     def _postings(self) -> DataFrame:
+        """The shingles of each group that can be the first which it has in common with a partner."""
         entries = self.groups.select("group", "size", F.inline("prefix"))
-        largest = self.similarity.largest_partner(F.col("size"), F.col("size") - F.col("position"))
-        return entries.select("shingle", "group", "size", largest.alias("largest_partner"))
+        rest = F.col("size") - F.col("position")
+        largest = self.similarity.largest_partner(F.col("size"), rest)
+        return entries.where(largest >= rest).select("shingle", "group", "size", largest.alias("largest_partner"))
 
     def _pairs_with_leaders(self) -> DataFrame:
         """Each member with its group's leader, and each group with the most typical one for each of its shingles."""
@@ -250,7 +265,6 @@ class _Unconnected:
         # How many seekers of other classes a document of the shingle faces on average.
         strangers = F.sum("seekers") - F.sum(F.col("seekers") * F.col("docs")) / F.sum("docs")
         self.crowding = materialize(self.classes.groupBy("shingle").agg(strangers.alias("strangers")).dropna(), "crowding")
-        self.most_strangers = self.crowding.agg(F.max("strangers")).first()[0] or 0
 
     def cell_pairs(self, allowance: int) -> DataFrame:
         """Pairs of cells in different classes, so many that a document meets about ``allowance`` per shingle."""
