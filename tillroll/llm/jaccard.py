@@ -33,7 +33,7 @@ COUNTERS = 1 << 22
 
 # By this factor the comparisons allowed per document and prefix shingle grow from pass to pass.
 _GROWTH = 32
-_MIN_SALTED_COPIES = 256
+_MIN_SALTED_ROWS = 256
 
 
 @dataclass(frozen=True)
@@ -107,7 +107,7 @@ def near_duplicate_classes(
     copies = linkable.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
     originals = materialize(copies.where("copies > 1").drop("copies"), "originals")
     digests = linkable.select("doc_id", "digest")
-    pieces = pieces_per_key(digests, "digest", _MIN_SALTED_COPIES)
+    pieces = pieces_per_key(digests, "digest", _MIN_SALTED_ROWS)
     copy_links = salted_lookup(digests, originals, "digest", pieces, "doc_id").where("original < doc_id")
     copy_links = materialize(copy_links.select(F.col("original").alias("a"), F.col("doc_id").alias("b")), "copies")
 
@@ -117,7 +117,9 @@ def near_duplicate_classes(
     return relabel(sizes, "component_id", labelling)
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+) -> DataFrame:
     """The documents, with all their columns, that have the smallest id of their class or no id."""
     surplus = near_duplicate_classes(docs, shingle_words, threshold).where("component_id < doc_id")
     return without_listed(docs, materialize(surplus.select("doc_id").distinct(), "duplicates"), "doc_id")
@@ -153,7 +155,7 @@ def _side(rows: DataFrame, side: str, *shared: str) -> DataFrame:
 
 
 # The length and position filters: neither set is too large for what the other has left from this shingle on.
-_SIZES_FIT = "size_a <= size_b AND size_b <= largest_partner_a AND size_a <= largest_partner_b"
+_SIZES_FIT = "size_b <= largest_partner_a AND size_a <= largest_partner_b"
 
 
 class _GroupedPrefixJoin:
@@ -189,7 +191,8 @@ class _GroupedPrefixJoin:
             unfinished = crowd.crowding.where(F.col("strangers") > allowance).select("shingle")
             if unfinished.isEmpty():
                 return labelling
-            allowance, postings = allowance * _GROWTH, self._postings().join(materialize(unfinished, "shingles"), "shingle")
+            postings = self._postings().join(materialize(unfinished, "shingles"), "shingle")
+            allowance *= _GROWTH
 
     def _postings(self) -> DataFrame:
         """The shingles of each group that can be the first which it has in common with a partner."""
@@ -205,7 +208,7 @@ class _GroupedPrefixJoin:
         leader = F.min(F.struct(oddness, "group", "size", "largest_partner")).alias("leader")
         leaders = materialize(postings.groupBy("shingle").agg(leader).select("shingle", "leader.*"), "leaders")
         met = _side(leaders, "a", "shingle").join(_side(postings, "b", "shingle"), "shingle")
-        met = met.where("group_a != group_b AND size_b <= largest_partner_a AND size_a <= largest_partner_b")
+        met = met.where(f"group_a != group_b AND {_SIZES_FIT}")
         between = met.select("group_a", "group_b", F.col("group_b").alias("doc_id")).distinct()
         within = self.members.where("doc_id != group").select("group", "group", "doc_id")
         return _distinct_pairs(self._overlapping(between.union(within)), "group_a", "doc_id")
@@ -226,7 +229,9 @@ class _GroupedPrefixJoin:
         texts = only_listed(self.texts, needed, "doc_id")
         sets = with_measures(texts, lambda batch: {"set": _as_lists(similarity.sets(batch))}, "set array<long>", "text")
         sets = materialize(sets.drop("text"), "sets")
-        both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+        # A leader's pairs are still too narrow here for adaptive execution to see that they crowd one task.
+        pieces = pieces_per_key(pairs, "a", _MIN_SALTED_ROWS)
+        both = salted_lookup(pairs, sets.toDF("a", "set_a"), "a", pieces, by="b").join(sets.toDF("b", "set_b"), "b")
         largest = similarity.largest_partner(F.size("set_a"), F.size(F.array_intersect("set_a", "set_b")))
         return both.where(F.size("set_b") <= largest).select("a", "b")
 
@@ -264,24 +269,26 @@ class _Unconnected:
         self.classes = materialize(best_cases, "classes")
         # How many seekers of other classes a document of the shingle faces on average.
         strangers = F.sum("seekers") - F.sum(F.col("seekers") * F.col("docs")) / F.sum("docs")
-        self.crowding = materialize(self.classes.groupBy("shingle").agg(strangers.alias("strangers")).dropna(), "crowding")
+        crowding = self.classes.groupBy("shingle").agg(strangers.alias("strangers"))
+        self.crowding = materialize(crowding.dropna(), "crowding")
 
     def cell_pairs(self, allowance: int) -> DataFrame:
         """Pairs of cells in different classes, so many that a document meets about ``allowance`` per shingle."""
         reach = (allowance / F.greatest("strangers", F.lit(1.0))).alias("reach")
         seeking = self.classes.join(self.crowding.select("shingle", reach), "shingle").where("turn < reach")
         pairs = _side(seeking, "a", "shingle", "reach").join(_side(self.classes, "b", "shingle"), "shingle")
-        pairs = pairs.where("component_a != component_b AND size_b <= largest_partner_a AND size_a <= largest_partner_b")
+        pairs = pairs.where(f"component_a != component_b AND {_SIZES_FIT}")
 
         def down_to_cells(pairs: DataFrame, entries: DataFrame, side: str) -> DataFrame:
             class_figures = [f"{name}_{side}" for name in ("docs", "turn", "size", "largest_partner")]
             return pairs.drop(*class_figures).join(_side(entries, side, "shingle"), ["shingle", f"component_{side}"])
 
         pairs = down_to_cells(pairs, self.entries.where("size <= largest_partner"), "a")
-        pairs = pairs.where("turn_a < reach AND size_b <= largest_partner_a AND size_a <= largest_partner_b")
-        pairs = down_to_cells(pairs, self.entries, "b").where(_SIZES_FIT)
+        pairs = pairs.where(f"turn_a < reach AND {_SIZES_FIT}")
+        pairs = down_to_cells(pairs, self.entries, "b").where(f"size_a <= size_b AND {_SIZES_FIT}")
         return pairs.groupBy("group_a", "component_a", "group_b", "component_b").agg(F.max("reach").alias("reach"))
 
     def members_of(self, cell_pairs: DataFrame) -> DataFrame:
         seekers = cell_pairs.join(_side(self.members, "a"), ["group_a", "component_a"]).where("turn_a < reach")
-        return _distinct_pairs(seekers.join(_side(self.members, "b"), ["group_b", "component_b"]), "doc_id_a", "doc_id_b")
+        pairs = seekers.join(_side(self.members, "b"), ["group_b", "component_b"])
+        return _distinct_pairs(pairs, "doc_id_a", "doc_id_b")
