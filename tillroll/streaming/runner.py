@@ -108,10 +108,10 @@ class Streams:
             query.processAllAvailable()
 
     def _trigger(self) -> dict[str, str | bool]:
-        """A second stage takes each batch as soon as the first stage has written it."""
-        if self._first_stage:
-            return {"processingTime": "0 seconds"}
-        return {"processingTime": self.settings.interval} if self.settings.follow else {"availableNow": True}
+        """Unless the job follows its source, a second stage takes each batch as soon as it is written."""
+        if self.settings.follow:
+            return {"processingTime": self.settings.interval}
+        return {"processingTime": "0 seconds"} if self._first_stage else {"availableNow": True}
 
     def _options(self, checkpoint: str, few_keys: bool) -> dict[str, str]:
         """The job's preferences, where the session states none of its own."""
