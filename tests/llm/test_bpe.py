@@ -60,7 +60,7 @@ def test_odd_texts_match_the_library_whatever_the_lexicon_holds(spark, vocabular
     texts += ["".join(dice.choices(pieces, k=60)) for _ in range(300)]
     texts += ["".join(chr(dice.choice([dice.randrange(0xD800), dice.randrange(0xE000, 0x20000)])) for _ in range(9000))]
     docs = documents(spark, texts)
-    encoded = encode(docs, vocabulary, build_lexicon(docs, vocabulary, lexicon_words))
+    encoded = encode(docs, vocabulary, build_lexicon(docs.union(docs), vocabulary, lexicon_words))
     found = [(row["token_ids"], row["decoded"]) for row in by_id(decode(encoded, vocabulary))]
     assert found == list(map(round_trip, texts))
 

@@ -9,6 +9,7 @@ import heapq
 import json
 import os
 from functools import cached_property
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +25,7 @@ from tillroll.llm.frames import share, with_measures, word_counts
 from tillroll.llm.lexicon import Lexicon, compile_lexicon
 from tillroll.llm.merges import Merges
 from tillroll.llm.texts import NON_SPACE, Texts, bounds_of, codes_of, lists_of
-from tillroll.session import scratch_path
+from tillroll.session import materialize, scratch_path
 
 LEXICON_WORDS = 200_000
 
@@ -100,12 +101,12 @@ def _joined(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
 
 
 def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, max_words: int = LEXICON_WORDS) -> str:
-    """Compile the ``max_words`` most frequent words of all texts into a file in the shared checkpoint folder."""
+    """Compile the most frequent words of all texts, at most ``max_words``, into a file in the checkpoint folder."""
     spark, shared = docs.sparkSession, share(docs.sparkSession, vocabulary)
     counts = word_counts(docs, F.make_valid_utf8("text"), F.lit(""), NON_SPACE, lower=False)
     specials = [(token.encode(), [number]) for token, number in sorted(vocabulary.special_ids.items())]
     is_plain = (F.length("word") <= _LONGEST_LEXICON_WORD) & ~F.col("word").cast("string").isin(*vocabulary.special_ids)
-    frequent = counts.where(is_plain).orderBy(F.desc("count"), "word").limit(max_words)
+    frequent = _most_frequent(counts.where(is_plain), max_words)
     encoded = with_measures(frequent, lambda words: {"ids": shared.value.encode_words(words)}, "ids array<int>", "word")
     batches = encoded.select("word", "ids").toArrow().sort_by("word").to_batches(max_chunksize=4096)
     entries = (entry for batch in batches for entry in zip(*batch.to_pydict().values()))
@@ -114,6 +115,18 @@ def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, max_words: int = LEXI
     return file.uri()
 
 
+def _most_frequent(counts: DataFrame, max_words: int) -> DataFrame:
+    """The repeated words above the lowest count that leaves no more than ``max_words``.
+
+    A sort with a limit would lead that many words from every partition through one task.
+    """
+    repeated = materialize(counts.where("count > 1").select("word", "count"), "words")
+    levels = repeated.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).take(max_words + 1)
+    words_so_far = accumulate(level.words for level in levels)
+    too_low = next((level["count"] for level, words in zip(levels, words_so_far) if words > max_words), 0)
+    return repeated.where(F.col("count") > too_low)
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, lexicon_path: str | None = None) -> DataFrame:
     """Add ``token_ids`` for each ``text``, with no tokens added, cut or padded; none for a null or blank text.
 

@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 from tillroll.llm.texts import Texts, codes_of
 
 _BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 1 << 22
-
+_BATCH_BYTES = 1 << 22
+_COUNTED_AT_ONCE = 1 << 20
 _SUM_BLOCK = 1 << 13
 
 
@@ -38,7 +38,7 @@ def share(spark: SparkSession, model: Any):
 def bound_batches(spark: SparkSession) -> None:
     """Keep the batches that Python workers get to a few megabytes, unless the session sets a size of its own."""
     if spark.conf.get(_BATCH_BYTES_OPTION, None) is None:
-        spark.conf.set(_BATCH_BYTES_OPTION, str(BATCH_BYTES))
+        spark.conf.set(_BATCH_BYTES_OPTION, str(_BATCH_BYTES))
 
 
 def spare_name(rows: DataFrame, name: str) -> str:
@@ -89,7 +89,7 @@ def word_counts(docs: DataFrame, text: Column, group: Column, word_bytes: np.nda
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, texts in Texts.of(batch["text"]).slices(BATCH_BYTES):
+            for part, texts in Texts.of(batch["text"]).slices(_COUNTED_AT_ONCE):
                 words = (texts.lowered() if lower else texts).words(word_bytes)
                 group_codes, groups = codes_of(batch["group"][part])
                 word_codes, spellings = codes_of(words.spelling.to_arrow())
