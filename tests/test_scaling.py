@@ -18,7 +18,7 @@ from tillroll.operators.feed import countable
 from tillroll.operators.history import version_history
 from tillroll.operators.log_health import offset_gaps
 from tillroll.operators.repair import decode_with_repairs
-from tillroll.operators.running import running_sums, running_totals, with_rank
+from tillroll.operators.running import running_sums, running_totals, with_rank, with_row_numbers
 from tillroll.operators.sieve import on_days_reached, sieve
 from tillroll.operators.skew import pieces_per_key, salted_lookup
 from tillroll.plans import audits, reports, totals
@@ -70,6 +70,18 @@ def test_one_key_with_lopsided_order_values_is_summed_by_all_tasks(spark, large)
     assert largest_task_share(summed) < 0.2
 
 
+@pytest.mark.parametrize("count", [0, 1, 5000])
+def test_rows_are_numbered_per_key_in_reading_order_without_a_shuffle(spark, capsys, count):
+    entries = spark.range(count, numPartitions=7).selectExpr("-id AS id", "least(id % 10, 2) AS key")
+    numbered, seen, expected = with_row_numbers(entries, "number", "key"), Counter(), []
+    for entry in entries.collect():
+        seen[entry.key] += 1
+        expected.append((*entry, seen[entry.key]))
+    numbered.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert rows(numbered) == sorted(expected)
+
+
 def test_running_sums_get_more_blocks_as_the_rows_grow(spark, large, monkeypatch):
     monkeypatch.setattr(running, "ROWS_PER_BLOCK", 1000)
     entries = spark.range(40_000).selectExpr("id AS seq", "'k' AS key", "1L AS one")

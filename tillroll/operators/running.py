@@ -50,13 +50,26 @@ def running_sums(
     )
 
 
+def with_row_numbers(rows: DataFrame, name: str, *keys: str) -> DataFrame:
+    """Number the rows of each key from 1, in the order in which they are read. No key is null.
+
+    Each task numbers its own rows, and each of its runs is then shifted by the rows that earlier tasks had. Only
+    one figure per task and key is shuffled, and the rows stay in place while those figures can be broadcast.
+    """
+    if keys:
+        rows = rows.withColumn(name, F.monotonically_increasing_id()).sortWithinPartitions(*keys, name)
+    in_task = {name: F.monotonically_increasing_id(), "_task": F.spark_partition_id()}
+    numbered = materialize(rows.withColumns(in_task), "numbered")
+    runs = numbered.groupBy("_task", *keys).agg(F.count("*").alias("_rows"), F.max(name).alias("_last"))
+    shift = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_task")) - F.col("_last")
+    shifts = materialize(runs.select("_task", *keys, shift.alias("_shift")), "shifts")
+    shifted = numbered.join(shifts, ["_task", *keys]).withColumn(name, F.col(name) + F.col("_shift"))
+    return shifted.select(numbered.drop("_task").columns)
+
+
 def with_rank(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Add each row's ``rank``, from 1, in a total ``order``, without sorting all rows in one task."""
-    positioned = rows.orderBy(*order).selectExpr(
-        "*", "monotonically_increasing_id() AS position", "1L AS one", "true AS everything"
-    )
-    counted = running_sums(materialize(positioned, "positions"), "one", "position", {"rank": "everything"})
-    return materialize(counted.select(*rows.columns, "rank"), "ranks")
+    return materialize(with_row_numbers(rows.orderBy(*order), "rank"), "ranks")
 
 
 def _opening_balances(blocked: DataFrame, value: str, keys: list[str]) -> DataFrame:

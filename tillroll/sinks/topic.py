@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from tillroll.files import Location, last_number
 from tillroll.functions.times import utc_time
-from tillroll.operators.running import running_sums
+from tillroll.operators.running import with_row_numbers
 from tillroll.schemas import MESSAGE
-from tillroll.session import materialize
 from tillroll.settings import Topic
 from tillroll.sinks.versions import Batch
 from tillroll.sources.parquet import read_table
@@ -73,14 +72,8 @@ def _deliver(messages: DataFrame, topic: Topic, batch: Batch | None) -> Location
 
 def _with_positions(messages: DataFrame, topic: Topic, ends: dict[str, int]) -> DataFrame:
     """Number each log partition's messages without gaps, in the order in which they are read."""
-    routed = messages.select(
-        F.pmod(F.hash("msg_key"), F.lit(topic.partitions)).alias("msg_partition"),
-        F.monotonically_increasing_id().alias("order"),
-        F.lit(1).alias("one"),
-        "msg_key",
-        "msg_value",
-    )
-    counted = running_sums(materialize(routed, "outbox"), "one", "order", {"place": "msg_partition"})
+    log_partition = F.pmod(F.hash("msg_key"), F.lit(topic.partitions)).alias("msg_partition")
+    counted = with_row_numbers(messages.select(log_partition, "msg_key", "msg_value"), "place", "msg_partition")
     end = F.lit([ends.get(str(partition), 0) for partition in range(topic.partitions)])[F.col("msg_partition")]
     now = utc_time("date_trunc('MILLISECOND', current_timestamp())")
     return counted.withColumns({"msg_time": now, "msg_offset": end + F.col("place") - 1}).select(MESSAGE.names)
