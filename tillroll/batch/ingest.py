@@ -12,7 +12,7 @@ from tillroll.operators.repair import decode_with_repairs
 from tillroll.schemas import ARRIVAL_TYPES, MESSAGE, POSITION, QUARANTINE, TRANSACTION_TYPES, TableSpec, schema_of
 from tillroll.session import materialize
 from tillroll.settings import Settings
-from tillroll.sinks.targets import folder_table
+from tillroll.sinks.targets import folder_table, write_together
 from tillroll.sources.parquet import read_table
 
 DECODED = TableSpec("decoded_transactions", schema_of(**ARRIVAL_TYPES, **TRANSACTION_TYPES), POSITION)
@@ -27,8 +27,8 @@ def run_ingest(spark: SparkSession, settings: Settings) -> None:
     """Decode archived messages into a table of typed transactions and a quarantine."""
     messages = read_table(spark, settings.required("input"), MESSAGE)
     outcomes = materialize(stored_once(decode(messages)), "outcomes")
-    folder_table(spark, settings, DECODED).write(accepted(outcomes))
-    folder_table(spark, settings, QUARANTINE).write(quarantined(outcomes))
+    decoded, quarantine = folder_table(spark, settings, DECODED), folder_table(spark, settings, QUARANTINE)
+    write_together(spark, {decoded: accepted(outcomes), quarantine: quarantined(outcomes)})
 
 
 def run_quarantine(spark: SparkSession, settings: Settings) -> None:

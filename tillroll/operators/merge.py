@@ -9,16 +9,12 @@ from tillroll.functions.money import cents, from_cents
 
 
 def with_outcomes(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys of ``stored`` once ``incoming`` is merged in, each with its ``outcome``.
+    """The keys of ``incoming``, each with the ``outcome`` of merging its row into ``stored``.
 
-    That is 'inserted' for a new key, 'changed' or 'unchanged' for a replaced row, and 'kept' for a row that
-    was left alone. Both sides have one row per key.
+    That is 'inserted' for a new key, and 'changed' or 'unchanged' for a replaced row. Both sides have one row per key.
     """
-    return _paired(stored, incoming, key).selectExpr(
-        *key,
-        """CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'kept'
-                WHEN old <=> new THEN 'unchanged' ELSE 'changed' END AS outcome""",
-    )
+    outcome = "CASE WHEN old IS NULL THEN 'inserted' WHEN old <=> new THEN 'unchanged' ELSE 'changed' END AS outcome"
+    return _paired(stored, incoming, key, "right").selectExpr(*key, outcome)
 
 
 def affected_days(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -45,8 +41,8 @@ def affected_days(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def _paired(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+def _paired(stored: DataFrame, incoming: DataFrame, key: Sequence[str], how: str = "full") -> DataFrame:
     """Each key with its stored values as ``old`` and its incoming values as ``new``, null where absent."""
     values = f"struct({', '.join(column for column in stored.columns if column not in key)})"
     old, new = stored.selectExpr(*key, f"{values} AS old"), incoming.selectExpr(*key, f"{values} AS new")
-    return old.join(new, list(key), "full")
+    return old.join(new, list(key), how)

@@ -1,8 +1,9 @@
 """Choosing the storage of a table from the settings."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.schemas import INDEX, TableSpec
+from tillroll.session import concurrently
 from tillroll.settings import Settings
 from tillroll.sinks.database import DatabaseTable
 from tillroll.sinks.folder_table import FolderTable
@@ -29,3 +30,8 @@ def folder_table(spark: SparkSession, settings: Settings, spec: TableSpec) -> Fo
 def state_table(spark: SparkSession, settings: Settings, spec: TableSpec) -> FolderTable:
     """A table that a job keeps for itself, beside its checkpoints."""
     return FolderTable(spark, settings.state_path(spec.name), spec)
+
+
+def write_together(spark: SparkSession, rows_for: dict[Target, DataFrame]) -> None:
+    """Write to several targets at once. A failure can leave any of them written, so each must be keyed."""
+    concurrently(spark, lambda target: target.write(rows_for[target]), rows_for)
