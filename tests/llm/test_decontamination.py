@@ -70,3 +70,9 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, []), benchmark(spark, ITEMS)).count() == 0
     assert drop_contaminated(documents(spark, TEXTS), benchmark(spark, [])).count() == len(TEXTS)
+
+
+def test_a_window_of_many_items_that_fills_a_long_text(spark):
+    items = benchmark(spark, ["again " * 10] * 5000)
+    (found,) = by_id(with_benchmark_hits(documents(spark, ["again " * 200_000]), items))
+    assert len(found["hit_words"]) == 200_000 and found["item_ids"] == sorted(map(str, range(5000)))

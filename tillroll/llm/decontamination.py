@@ -119,8 +119,10 @@ def _scan(shared: Broadcast, texts: Texts, earlier_words: pa.ListArray, earlier_
     for size in window_set.sizes:
         firsts, found = window_set.find(words, word_hashes, size)
         hit |= words.covered(firsts, size)
+        # A window can recur all through a text and belong to many items, so each is named once per text.
+        rows, found = np.divmod(np.unique(words.rows[firsts] << 32 | found), 1 << 32)
         named = window_set.item_ids.take(found)
-        rows = words.rows[firsts][named.value_parent_indices().to_numpy()]
+        rows = rows[named.value_parent_indices().to_numpy()]
         for row, item_id in set(zip(rows.tolist(), named.flatten().to_pylist())):
             item_ids[row].append(item_id)
 
