@@ -79,6 +79,24 @@ def test_a_common_opening_is_shared_out_among_tasks_and_trees(spark, tokenizer):
     assert sizes.groupby("task").conversations.sum().max() < 250
 
 
+def test_conversations_with_an_opening_of_their_own_stay_whole_beside_those_that_share(spark, tokenizer):
+    conversations = [[("user", f"Question {n}"), ("assistant", "No")] for n in range(200)] + branching(40)
+    trees = prefix_trees(as_turns(spark, conversations), tokenizer)
+    assert trees.count() == 202
+    assert list(map(said, by_id(read_back(trees, tokenizer), "conv_id"))) == conversations
+
+
+def test_an_opening_is_shared_even_if_it_ties_with_another_turn(spark, tokenizer):
+    records = [(number, 0, "user", text) for number in range(20) for text in ("a", f"b{number}")]
+    (tree,) = prefix_trees(spark.createDataFrame(records, TURNS), tokenizer).collect()
+    assert [turn.conversations for turn in tree.turns] == [20] + [1] * 20
+
+
+def test_invalid_utf8_is_read_as_the_replacement_character(spark, tokenizer):
+    turns = spark.sql("SELECT 1 AS conv_id, 0 AS turn, 'assistant' AS role, STRING(X'61FF62') AS text")
+    assert read_back(prefix_trees(turns, tokenizer), tokenizer).first().loss_text == "a\ufffdb"
+
+
 def test_nulls_ties_repeated_rows_clashing_columns_and_no_rows(spark, tokenizer):
     records = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (None, 0, None, None)]
     turns = with_clashing_columns(spark.createDataFrame(records, TURNS))

@@ -2,7 +2,8 @@
 
 Spark sorts the conversations by their sequence of turns, which is depth-first order, and cuts that order into
 even ranges, so that not even the commonest opening crowds a task. A conversation then adds to the current tree
-only the turns in which it differs from its predecessor.
+only the turns in which it differs from its predecessor. One whose opening no other has is a tree by itself, and
+is kept out of the sort.
 """
 
 import base64
@@ -16,13 +17,16 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillroll.llm.bloom import split_by_filter
 from tillroll.llm.frames import bound_batches, share
+from tillroll.llm.texts import Texts
 from tillroll.llm.words import or_empty
+from tillroll.session import materialize
 
 MAX_TREE_TOKENS = 16_384
 MAX_TREE_CONVERSATIONS = 1_024
@@ -74,39 +78,57 @@ class ChatTokenizer:
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
-        controls = dict(zip(astuple(self.template), (self.opening, self.divider, self.closing), strict=True))
-        return tiktoken.Encoding("chat", pat_str=_SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens=controls)
+        return tiktoken.Encoding("chat", pat_str=_SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={})
 
-    def encode(self, text: str) -> list[int]:
-        parts = (text[start : start + _ENCODED_AT_ONCE] for start in range(0, len(text), _ENCODED_AT_ONCE))
-        return [token for part in parts for token in self._encoding.encode_ordinary(part)]
+    @cached_property
+    def _spellings(self) -> pa.Array:
+        by_id = {rank: token for token, rank in self._ranks.items()}
+        return pa.array([*map(by_id.get, range(self.opening)), *astuple(self.template)], pa.large_binary())
+
+    def encode(self, text: str) -> np.ndarray:
+        parts = (text[start : start + _ENCODED_AT_ONCE] for start in range(0, len(text) or 1, _ENCODED_AT_ONCE))
+        return np.concatenate([self._encoding.encode_to_numpy(part, disallowed_special=()) for part in parts])
 
-    def decode(self, ids: np.ndarray) -> str:
-        return self._encoding.decode(ids.tolist())
+    def encode_turn(self, role: str, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of an escaped turn, and which of them are under the loss."""
+        body = self.encode(text)
+        ids = np.concatenate(([self.opening], self.encode(role), [self.divider], body, [self.closing]), dtype=np.int32)
+        mask = np.zeros(len(ids), bool)
+        mask[-1 - len(body) : -1] = role == ASSISTANT
+        return ids, mask
+
+    def spell(self, ids: np.ndarray) -> Texts:
+        """The bytes of each token."""
+        return Texts.of(self._spellings.take(ids))
 
 
 class _Tree:
     """One training sequence as it grows. ``path`` holds the turns of the conversation added last."""
 
     def __init__(self):
-        self.row = {"token_ids": [], "position_ids": [], "loss_mask": [], "turns": [], "conversations": []}
+        self.tokens: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        self.turns: list[dict] = []
+        self.conversations: list[dict] = []
         self.path: list[int] = []
+        self.size = 0
 
-    def add(self, conv_id, shared: int, own_turns: list[tuple[list[int], list[bool]]]) -> None:
+    def add(self, conv_id, shared: int, own_turns: list[tuple[np.ndarray, np.ndarray]]) -> None:
         """Add a conversation that has its first ``shared`` turns in common with the last one."""
-        row, turns = self.row, self.row["turns"]
         del self.path[shared:]
         for ids, mask in own_turns:
-            ancestors = _visible_through(turns[self.path[-1]]) if self.path else []
-            start, position = len(row["token_ids"]), sum(span["end"] - span["start"] for span in ancestors)
-            self.path.append(len(turns))
-            turns.append({"start": start, "end": start + len(ids), "conversations": 0, "ancestors": ancestors})
-            row["token_ids"] += ids
-            row["position_ids"] += range(position, position + len(ids))
-            row["loss_mask"] += mask
+            ancestors = _visible_through(self.turns[self.path[-1]]) if self.path else []
+            position = sum(span["end"] - span["start"] for span in ancestors)
+            start, self.size = self.size, self.size + len(ids)
+            self.path.append(len(self.turns))
+            self.turns.append({"start": start, "end": self.size, "conversations": 0, "ancestors": ancestors})
+            self.tokens.append((ids, np.arange(position, position + len(ids), dtype=np.int32), mask))
         for turn in self.path:
-            turns[turn]["conversations"] += 1
-        row["conversations"].append({"conv_id": conv_id, "last_turn": self.path[-1]})
+            self.turns[turn]["conversations"] += 1
+        self.conversations.append({"conv_id": conv_id, "last_turn": self.path[-1]})
+
+    def as_row(self) -> dict:
+        per_token = zip(("token_ids", "position_ids", "loss_mask"), map(np.concatenate, zip(*self.tokens)))
+        return dict(per_token, turns=self.turns, conversations=self.conversations)
 
 
 def _visible_through(turn: dict) -> list[dict]:
@@ -132,24 +154,30 @@ def prefix_trees(
 
     A tree that would pass either limit is continued as a new one; a longer conversation stays whole in a tree of
     its own. A null role or text is empty, and rows with a null id are one conversation. Rows are ordered by
-    ``turn``, nulls last, then by role and text, and a repeated row is a turn of its own.
+    ``turn``, nulls last, then by role and text, and a repeated row is a turn of its own. Invalid UTF-8 is read as
+    the replacement character.
     """
     bound_batches(turns.sparkSession)
     shared = share(turns.sparkSession, tokenizer)
     schema = StructType.fromDDL(_TREE.format(id_type=turns.schema["conv_id"].dataType.simpleString()))
     arrow_schema, escape = to_arrow_schema(schema), tokenizer.template.escape
 
-    row = F.struct(F.col("turn").isNull(), "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    said = F.transform(F.sort_array(F.collect_list(row)), lambda turn: F.array(escape(turn.role), escape(turn.text)))
-    conversations = turns.groupBy("conv_id").agg(said.alias("said"))
-    # Hashes keep the sort keys short. Turns are shared only if their texts are equal.
-    depth_first = conversations.orderBy(F.transform("said", lambda turn: F.xxhash64(turn)), "conv_id")
-
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
         yield from _in_batches(_grow_trees(rows, shared.value, max_tokens, max_conversations), arrow_schema)
 
-    return depth_first.mapInArrow(pack, schema)
+    def trees_of(conversations: DataFrame) -> DataFrame:
+        escaped = F.transform("said", lambda turn: F.array(escape(turn.role), escape(turn.text)))
+        return conversations.select("conv_id", escaped.alias("said")).mapInArrow(pack, schema)
+
+    content = F.struct(*(F.make_valid_utf8(or_empty(name)).alias(name) for name in ("role", "text")))
+    turns = turns.select("conv_id", "turn", content.alias("content"))
+    said = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "content")))["content"]
+    conversations = turns.groupBy("conv_id").agg(said.alias("said")).withColumn("opening", F.xxhash64(F.col("said")[0]))
+    related, alone = split_by_filter(conversations, _repeated_openings(turns), "opening")
+    # Hashes keep the sort keys short. Turns are shared only if their texts are equal.
+    depth_first = related.orderBy(F.transform("said", lambda turn: F.xxhash64(turn)), "conv_id")
+    return trees_of(depth_first).union(trees_of(alone))
 
 
 def read_back(trees: DataFrame, tokenizer: ChatTokenizer) -> DataFrame:
@@ -170,25 +198,28 @@ def read_back(trees: DataFrame, tokenizer: ChatTokenizer) -> DataFrame:
     return escaped.withColumns({"turns": F.transform("turns", plain), "loss_text": unescape(F.col("loss_text"))})
 
 
+def _repeated_openings(turns: DataFrame) -> DataFrame:
+    """The hashes of the turns that come first, or tie for that, more than once. No text is shuffled."""
+    place = F.rank().over(Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn")))
+    hashed = turns.select("conv_id", "turn", F.xxhash64("content").alias("opening")).withColumn("place", place)
+    return materialize(hashed.where("place = 1").groupBy("opening").count().where("count > 1"), "openings")
+
+
 def _grow_trees(
     rows: Iterator[dict], tokenizer: ChatTokenizer, max_tokens: int, max_conversations: int
 ) -> Iterator[dict]:
-    def tokenize(role: str, text: str) -> tuple[list[int], list[bool]]:
-        header, body = [tokenizer.opening, *tokenizer.encode(role), tokenizer.divider], tokenizer.encode(text)
-        return [*header, *body, tokenizer.closing], [False] * len(header) + [role == ASSISTANT] * len(body) + [False]
-
     tree, said, tokenized = _Tree(), [], []
     for row in rows:
         shared, said = len(commonprefix([said, row["said"]])), row["said"]
-        tokenized[shared:] = [tokenize(*turn) for turn in said[shared:]]
+        tokenized[shared:] = [tokenizer.encode_turn(*turn) for turn in said[shared:]]
         added = sum(len(ids) for ids, _ in tokenized[shared:])
-        too_long = added and len(tree.row["token_ids"]) + added > max_tokens
-        if tree.path and (not shared or too_long or len(tree.row["conversations"]) >= max_conversations):
-            yield tree.row
+        too_long = added and tree.size + added > max_tokens
+        if tree.path and (not shared or too_long or len(tree.conversations) >= max_conversations):
+            yield tree.as_row()
             tree, shared = _Tree(), 0
         tree.add(row["conv_id"], shared, tokenized[shared:])
     if tree.path:
-        yield tree.row
+        yield tree.as_row()
 
 
 def _unpack(tree: pa.StructScalar, tokenizer: ChatTokenizer) -> Iterator[dict]:
@@ -197,18 +228,21 @@ def _unpack(tree: pa.StructScalar, tokenizer: ChatTokenizer) -> Iterator[dict]:
         spans = _visible_through(tree["turns"][conversation["last_turn"]].as_py())
         visible = np.concatenate([np.arange(span["start"], span["end"]) for span in spans])
         ids = all_ids[visible]
-        turns = [
-            (tokenizer.decode(ids[opening + 1 : divider]), tokenizer.decode(ids[divider + 1 : closing]))
-            for opening, divider, closing in np.flatnonzero(ids >= tokenizer.opening).reshape(-1, 3)
-        ]
+        spelled, controls = tokenizer.spell(ids), np.flatnonzero(ids >= tokenizer.opening)
+        between = zip(spelled.bounds[controls[:-1] + 1], spelled.bounds[controls[1:]])
+        parts = [_as_string(spelled.data[start:end]) for start, end in between]
         yield {
             "conv_id": conversation["conv_id"],
-            "formatted": tokenizer.decode(ids),
-            "turns": turns,
-            "loss_text": tokenizer.decode(ids[mask[visible]]),
+            "formatted": _as_string(spelled.data),
+            "turns": list(zip(parts[0::3], parts[1::3])),
+            "loss_text": _as_string(tokenizer.spell(ids[mask[visible]]).data),
         }
 
 
+def _as_string(data: np.ndarray) -> str:
+    return data.tobytes().decode()
+
+
 def _in_batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     while some := [row for _, row in zip(range(_ROWS_AT_ONCE), rows)]:
         yield pa.RecordBatch.from_pylist(some, schema)
