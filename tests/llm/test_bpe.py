@@ -1,6 +1,10 @@
 import hashlib
+import json
 import random
 import struct
+import sys
+from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -10,6 +14,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, assert_clashing_columns_kept, by_id, documents, prose, with_clashing_columns
 from tests.support import data_dir, read_records, rows
+from tillroll.llm import bpe
 from tillroll.llm.bpe import Vocabulary, build_lexicon, decode, encode, tokenizer_file
 from tillroll.llm.lexicon import Lexicon, compile_lexicon
 from tillroll.llm.queries import WORD_VOCABULARY, token_digests
@@ -65,6 +70,57 @@ def test_odd_texts_match_the_library_whatever_the_lexicon_holds(spark, vocabular
     assert found == list(map(round_trip, texts))
 
 
+def test_the_lexicon_holds_the_repeated_words_however_their_counts_are_summed(spark, vocabulary, monkeypatch):
+    monkeypatch.setattr(bpe, "_ENCODED_AT_ONCE", 8)
+    monkeypatch.setattr(bpe, "_SUMMED_AT_ONCE", 5)
+    texts = [" first common ", None, *(f"common\tonce{number}" for number in range(20)), "first<|endoftext|>last", ""]
+    asked = Texts.of(pa.array(["common", "first", "last", "once3"]))
+    for max_words, expected in (1, [True, False, False, False]), (100, [True, True, False, False]):
+        path = build_lexicon(documents(spark, texts), vocabulary, max_words)
+        assert Lexicon.open(path.removeprefix("file:")).look_up(asked)[0].tolist() == expected
+
+
+def calls_made(action) -> Counter:
+    """How often ``action`` calls each compiled function."""
+    calls, before = Counter(), sys.getprofile()
+    sys.setprofile(lambda frame, event, function: event == "c_call" and calls.update([function.__name__]))
+    try:
+        action()
+    finally:
+        sys.setprofile(before)
+    return calls
+
+
+def test_rare_words_and_unspaced_clauses_are_encoded_in_bulk(vocabulary, round_trip):
+    dice = random.Random(5)
+    words = ["".join(dice.choices("aeinrstÉçßЖя7.,", k=dice.randint(1, 20))) for _ in range(5000)]
+    words += ["".join(dice.choices("漢字日本語のです", k=dice.randint(20, 80))) for _ in range(200)]
+    given_words = Texts.of(pa.array(words))
+    calls = calls_made(lambda: vocabulary.encode_words(given_words))
+    assert calls["get_splits"] <= 1 and calls["heappop"] == 0
+    assert vocabulary.encode_words(given_words).to_pylist() == [round_trip(word)[0] for word in words]
+
+
+def test_every_character_and_word_length_matches_the_library(vocabulary, round_trip):
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x10100)])
+    words = [f"A{character}{character}!{character}1\u1100{character}가{character}" for character in characters]
+    words += [(unit * size)[:size] for unit in ("a", "the", "!.") for size in range(300)]
+    assert vocabulary.encode_words(Texts.of(pa.array(words))).to_pylist() == [round_trip(word)[0] for word in words]
+
+
+@pytest.mark.parametrize("changed", ["normalizer", "pattern"])
+def test_a_vocabulary_with_other_rules_follows_them(tmp_path, changed):
+    definition = json.loads(Path(tokenizer_file(WORD_VOCABULARY)).read_text(encoding="utf-8"))
+    if changed == "normalizer":
+        definition["normalizer"] = None
+    else:
+        definition["pre_tokenizer"]["pretokenizers"][0]["pattern"] = {"Regex": r"\w+|\S"}
+    (path := tmp_path / "other.json").write_text(json.dumps(definition))
+    words, library = ["Hello...", "abc123", "É's"], Tokenizer.from_file(str(path))
+    expected = [library.encode(word, add_special_tokens=False).ids for word in words]
+    assert Vocabulary(str(path)).encode_words(Texts.of(pa.array(words))).to_pylist() == expected
+
+
 def test_repeated_rows_clashing_columns_and_no_rows(spark, vocabulary, round_trip):
     encoded = encode(with_clashing_columns(documents(spark, ["Hello"] * 2, doc_id=[None, None])), vocabulary)
     assert rows(encoded, "token_ids") == [(tuple(round_trip("Hello")[0]),)] * 2
@@ -95,6 +151,12 @@ def test_the_lexicon_knows_exactly_its_words(compiled, entries, others):
     assert ids.to_pylist() == [entries[word] for word in asked if word in entries]
 
 
+def test_the_lexicon_finds_arcs_without_searching(compiled):
+    lexicon, words = compiled({b"walk": [1], b"walked": [1, 7]}), Texts.of(pa.array(["walked", "walks"]))
+    assert calls_made(lambda: lexicon.look_up(words))["searchsorted"] == 0
+    assert lexicon.look_up(words)[1].to_pylist() == [[1, 7]]
+
+
 def test_words_that_end_alike_share_their_states_in_a_mapped_file(compiled):
     stems, endings = {b"walk": 1, b"talk": 2, b"balk": 3}, {b"": [], b"ed": [7], b"ing": [8]}
     lexicon = compiled({stem + ending: [stems[stem], *ids] for stem in stems for ending, ids in endings.items()})

@@ -8,29 +8,32 @@ Only words that the lexicon lacks are normalised, split and merged while the cor
 import heapq
 import json
 import os
-from functools import cached_property
+from collections.abc import Iterator
 from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkFiles
+from pyspark import Broadcast, SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import PreTokenizedString, Tokenizer
 
 from tillroll.files import Location
-from tillroll.llm.frames import share, with_measures, word_counts
+from tillroll.llm.frames import bound_batches, share, with_measures
 from tillroll.llm.lexicon import Lexicon, compile_lexicon
 from tillroll.llm.merges import Merges
-from tillroll.llm.texts import NON_SPACE, Texts, bounds_of, codes_of, lists_of
+from tillroll.llm.pieces import Splitter
+from tillroll.llm.texts import Texts, bounds_of, codes_of, joined_lists, lists_of
 from tillroll.session import materialize, scratch_path
 
 LEXICON_WORDS = 200_000
 
 _LONGEST_LEXICON_WORD = 64
-_SPLIT_BYTES = 4096
+# Each distinct word of this much text is looked up or merged once.
+_ENCODED_AT_ONCE = 1 << 20
+# A task adds up about this many partial word counts before it hands them to Spark.
+_SUMMED_AT_ONCE = 1 << 18
 # Byte-level vocabularies write these bytes as the characters of the same number, and the others from 256 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
@@ -43,10 +46,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class Vocabulary:
-    """A tokenizer file in the JSON format of the tokenizers library.
-
-    That library normalises and splits words, as the outcome depends on its own Unicode tables.
-    """
+    """A tokenizer file in the JSON format of the tokenizers library."""
 
     def __init__(self, path: str):
         definition = json.loads(Path(path).read_text(encoding="utf-8"))
@@ -61,51 +61,36 @@ class Vocabulary:
 
         substitutes = iter(range(256, 512))
         letters = [chr(byte if byte in _PRINTABLE_BYTES else next(substitutes)) for byte in range(256)]
-        self._inner_ids = np.array([ids[letter] for letter in letters])
-        self._final_ids = np.array([ids[letter + model["end_of_word_suffix"]] for letter in letters])
+        self._inner_ids = np.array([ids[letter] for letter in letters], np.int32)
+        self._final_ids = np.array([ids[letter + model["end_of_word_suffix"]] for letter in letters], np.int32)
         self._merges = Merges(np.array([(ids[left], ids[right], ids[left + right]) for left, right in model["merges"]]))
-        self._rules_only = json.dumps(definition | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []})
-
-    @cached_property
-    def _rules(self) -> Tokenizer:
-        return Tokenizer.from_str(self._rules_only)
+        self._splitter = Splitter(definition)
 
-    def set_special_tokens_apart(self, texts: Texts) -> Texts:
-        strings = texts.to_arrow()
+    def words_of(self, texts: Texts) -> pa.ListArray:
+        """Each text cut at ASCII white space and around special tokens. Its first and last word may be empty."""
+        strings, content = texts.to_arrow().view(pa.large_string()), texts.data.tobytes()
         for token in self.special_ids:
-            strings = pc.replace_substring(strings, token, f" {token} ")
-        return Texts.of(strings)
+            if token.encode() in content:
+                strings = pc.replace_substring(strings, token, f" {token} ")
+        return pc.ascii_split_whitespace(strings)
 
     def encode_words(self, words: Texts) -> pa.ListArray:
         """The ids of each word, by exact merging. Special tokens are not looked for."""
-        pieces, starts = [], []
-        for rows, part in words.slices(_SPLIT_BYTES):
-            line = PreTokenizedString(b" ".join(part.to_arrow().to_pylist()).decode())
-            if self._rules.normalizer is not None:
-                line.normalize(self._rules.normalizer.normalize)
-            self._rules.pre_tokenizer[0].pre_tokenize(line)
-            splits = line.get_splits("original", "byte")
-            pieces += [split[0] for split in splits]
-            starts.append(np.array([split[1][0] for split in splits], np.int64) + words.bounds[rows.start] + rows.start)
-
-        spelled = Texts.of(pa.array(pieces, pa.large_string()))
-        symbols, finals = self._inner_ids[spelled.data], spelled.bounds[1:] - 1
+        pieces = self._splitter.split(words)
+        codes, distinct = codes_of(pieces.flatten())
+        spelled = Texts.of(distinct)
+        symbols, finals = self._inner_ids.take(spelled.data), spelled.bounds[1:] - 1
         symbols[finals] = self._final_ids[spelled.data[finals]]
-        first_pieces = np.searchsorted(np.concatenate(starts), words.bounds + np.arange(len(words.bounds)))
-        return _joined(self._merges.apply(symbols, np.diff(spelled.bounds)), first_pieces)
-
-
-def _joined(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
-    """Join the consecutive lists that lie between ``bounds``."""
-    return lists_of(lists.flatten(), np.diff(lists.offsets.to_numpy()[bounds]))
+        return joined_lists(self._merges.apply(symbols, np.diff(spelled.bounds)).take(codes), pieces.offsets.to_numpy())
 
 
 def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, max_words: int = LEXICON_WORDS) -> str:
     """Compile the most frequent words of all texts, at most ``max_words``, into a file in the checkpoint folder."""
     spark, shared = docs.sparkSession, share(docs.sparkSession, vocabulary)
-    counts = word_counts(docs, F.make_valid_utf8("text"), F.lit(""), NON_SPACE, lower=False)
+    counts = _word_counts(docs, shared)
     specials = [(token.encode(), [number]) for token, number in sorted(vocabulary.special_ids.items())]
-    is_plain = (F.length("word") <= _LONGEST_LEXICON_WORD) & ~F.col("word").cast("string").isin(*vocabulary.special_ids)
+    is_special = F.col("word").cast("string").isin(*vocabulary.special_ids)
+    is_plain = F.length("word").between(1, _LONGEST_LEXICON_WORD) & ~is_special
     frequent = _most_frequent(counts.where(is_plain), max_words)
     encoded = with_measures(frequent, lambda words: {"ids": shared.value.encode_words(words)}, "ids array<int>", "word")
     batches = encoded.select("word", "ids").toArrow().sort_by("word").to_batches(max_chunksize=4096)
@@ -115,6 +100,32 @@ def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, max_words: int = LEXI
     return file.uri()
 
 
+def _word_counts(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
+    """``word`` (binary) and ``count`` over all texts, cut into words as they are for encoding."""
+    bound_batches(docs.sparkSession)
+
+    def summed(partial: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.concat_batches(partial)
+        codes, words = codes_of(rows["word"])
+        return pa.record_batch({"word": words, "count": np.bincount(codes, rows["count"]).astype(np.int64)})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        partial = []
+        for batch in batches:
+            for _, texts in Texts.of(batch["text"]).slices(_ENCODED_AT_ONCE):
+                words, counts = pc.value_counts(vocabulary.value.words_of(texts).flatten()).flatten()
+                partial.append(pa.record_batch({"word": words.cast(pa.binary()), "count": counts}))
+                if sum(map(len, partial)) >= _SUMMED_AT_ONCE:
+                    yield summed(partial)
+                    partial = []
+        if partial:
+            yield summed(partial)
+        pa.default_memory_pool().release_unused()
+
+    counted = docs.select(F.make_valid_utf8("text").alias("text")).mapInArrow(count, "word binary, count long")
+    return counted.groupBy("word").agg(F.sum("count").alias("count"))
+
+
 def _most_frequent(counts: DataFrame, max_words: int) -> DataFrame:
     """The repeated words above the lowest count that leaves no more than ``max_words``.
 
@@ -138,15 +149,16 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, lexicon_path: str | None = N
     shared, lexicon_name = share(spark, vocabulary), lexicon_path.rpartition("/")[2]
 
     def encode_texts(texts: Texts) -> dict:
-        words = shared.value.set_special_tokens_apart(texts).words(NON_SPACE)
-        codes, distinct = codes_of(words.spelling.to_arrow())
+        words = shared.value.words_of(texts)
+        codes, distinct = codes_of(words.flatten())
         known, known_ids = Lexicon.open(SparkFiles.get(lexicon_name)).look_up(Texts.of(distinct))
         unseen_ids = shared.value.encode_words(Texts.of(distinct.filter(~known)))
         places = np.where(known, np.cumsum(known), len(known_ids) + np.cumsum(~known)) - 1
         ids = pa.concat_arrays([known_ids, unseen_ids]).take(places[codes])
-        return {"token_ids": _joined(ids, bounds_of(words.counts))}
+        return {"token_ids": joined_lists(ids, words.offsets.to_numpy())}
 
-    return with_measures(docs, encode_texts, "token_ids array<int>", F.make_valid_utf8("text"))
+    text = F.make_valid_utf8("text")
+    return with_measures(docs, encode_texts, "token_ids array<int>", text, slice_bytes=_ENCODED_AT_ONCE)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -160,8 +172,10 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def spell(token_ids: pa.Array) -> pa.Array:
         ids = token_ids.flatten().fill_null(-1).to_numpy()
         tokens = shared.value.take(pa.array(ids, mask=(ids < 0) | (ids >= len(shared.value))))
-        valid_before = bounds_of(tokens.is_valid().to_numpy(zero_copy_only=False))
-        sizes = np.diff(valid_before[bounds_of(token_ids.value_lengths().fill_null(0).to_numpy())])
-        return pc.binary_join(lists_of(tokens.drop_null(), sizes), " ")
+        sizes = token_ids.value_lengths().fill_null(0).to_numpy()
+        if tokens.null_count:
+            valid_before = bounds_of(tokens.is_valid().to_numpy(zero_copy_only=False))
+            tokens, sizes = tokens.drop_null(), np.diff(valid_before[bounds_of(sizes)])
+        return pc.binary_join(lists_of(tokens, sizes), " ")
 
     return encoded.withColumn("decoded", spell("token_ids"))

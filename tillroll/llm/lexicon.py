@@ -13,7 +13,7 @@ from os.path import commonprefix
 import numpy as np
 import pyarrow as pa
 
-from tillroll.llm.texts import Texts, lists_of
+from tillroll.llm.texts import Texts, bounds_of, joined_lists, lists_of
 
 # Arcs read a byte, or this mark for the end of the word.
 _END = 256
@@ -23,8 +23,8 @@ _LABELS = _END + 1
 def compile_lexicon(entries: Iterable[tuple[bytes, Sequence[int]]]) -> bytes:
     """The transducer for (word, ids) ``entries`` in ascending order, as an Arrow file.
 
-    It has one row per arc, ordered by state and label, with the start state last. Only the states along the
-    latest word are open at any time; the others are already minimal.
+    It lists the arcs, ordered by state and label with the start state last, and their index. Only the states along
+    the latest word are open at any time; the others are already minimal.
     """
     numbers: dict[str, int] = {}
     keys, targets, output_sizes, output_ids = array("q"), array("q"), array("i"), array("i")
@@ -59,13 +59,22 @@ def compile_lexicon(entries: Iterable[tuple[bytes, Sequence[int]]]) -> bytes:
     number_of(open_states[0])
 
     outputs = lists_of(np.asarray(output_ids), np.asarray(output_sizes))
-    table = pa.table({"key": np.asarray(keys), "output": outputs, "target": np.asarray(targets)})
+    parts = {"keys": np.asarray(keys), "outputs": outputs, "targets": np.asarray(targets, np.int32)}
+    parts["index"] = _index_of(parts["keys"], (len(numbers) + 1) * _LABELS)
+    table = pa.table({name: lists_of(values, [len(values)]) for name, values in parts.items()})
     sink = pa.BufferOutputStream()
     with pa.ipc.new_file(sink, table.schema) as writer:
         writer.write_table(table)
     return sink.getvalue().to_pybytes()
 
 
+def _index_of(keys: np.ndarray, key_count: int) -> np.ndarray:
+    """One number for every 32 possible keys: its low bits mark those in use, the high ones count all earlier arcs."""
+    marks = np.zeros((key_count >> 5) + 1, np.int64)
+    np.add.at(marks, keys >> 5, 1 << (keys & 31))
+    return bounds_of(np.bitwise_count(marks))[:-1] << 32 | marks
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """The arcs of a compiled lexicon. The arrays are views of the mapped file."""
@@ -73,11 +82,13 @@ class Lexicon:
     keys: np.ndarray
     outputs: pa.ListArray
     targets: np.ndarray
+    index: np.ndarray
 
     @classmethod
     def open(cls, path: str) -> "Lexicon":
-        arcs = pa.ipc.open_file(pa.memory_map(path)).get_batch(0)
-        return cls(arcs["key"].to_numpy(), arcs["output"], arcs["target"].to_numpy())
+        parts = pa.ipc.open_file(pa.memory_map(path)).get_batch(0)
+        keys, targets, index = (parts[name].values.to_numpy() for name in ("keys", "targets", "index"))
+        return cls(keys, parts["outputs"].values, targets, index)
 
     @property
     def state_count(self) -> int:
@@ -85,21 +96,18 @@ class Lexicon:
 
     def look_up(self, words: Texts) -> tuple[np.ndarray, pa.ListArray]:
         """Which ``words`` are known, and the ids of those. All words move through the transducer in step."""
-        known, sizes = np.zeros(len(words), bool), np.diff(words.bounds)
-        walking, states = np.arange(len(words)), np.full(len(words), self.state_count - 1)
-        data, steps = np.append(words.data, 0), []
-        while not steps or len(walking):
-            at_end = sizes[walking] == len(steps)
-            wanted = states * _LABELS + np.where(at_end, _END, data[words.bounds[walking] + len(steps)])
-            arcs = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
-            found = self.keys[arcs] == wanted
-            steps.append((walking[found], arcs[found]))
-            known[walking[found & at_end]] = True
-            walking, states = walking[found & ~at_end], self.targets[arcs[found & ~at_end]]
-
-        owners, arcs = (np.concatenate(parts) for parts in zip(*steps))
-        order = np.argsort(owners, kind="stable")
-        order = order[known[owners[order]]]
-        outputs = self.outputs.take(arcs[order])
-        counts = np.bincount(owners[order], outputs.value_lengths().to_numpy(), len(words))
-        return known, lists_of(outputs.flatten(), counts[known])
+        labels, sizes = np.insert(words.data.astype(np.int16), words.bounds[1:], _END), np.diff(words.bounds) + 1
+        bounds, path = bounds_of(sizes), np.full(len(labels), -1, np.int32)
+        places, states = bounds[:-1], np.full(len(words), self.state_count - 1)
+        while len(places):
+            wanted = states.astype(np.int64) * _LABELS + labels.take(places)
+            entries = self.index.take(wanted >> 5)
+            # The wanted key's mark becomes the highest bit, and those of later keys drop out.
+            marks = entries.astype(np.uint32) << (~wanted.astype(np.uint32) & 31)
+            arcs = np.where(marks >= 1 << 31, (entries >> 32) + np.bitwise_count(marks), 0) - 1
+            path[places], states = arcs, self.targets.take(arcs)
+            walking = np.flatnonzero((arcs >= 0) & (states > 0))
+            places, states = places.take(walking) + 1, states.take(walking)
+
+        known = path[bounds[1:] - 1] >= 0
+        return known, joined_lists(self.outputs.take(path[np.repeat(known, sizes)]), bounds_of(sizes[known]))

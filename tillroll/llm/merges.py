@@ -1,6 +1,8 @@
 """Exact byte-pair merging: within a word, always merge the pair of lowest rank, the leftmost of equals."""
 
 import heapq
+from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -9,7 +11,8 @@ import pyarrow as pa
 from tillroll.llm.texts import bounds_of, lists_of
 
 # Words take one step per merge in the joint loop, so longer ones are merged singly, with a heap.
-_LONG_WORD = 48
+_PLACE_BITS = 8
+_LONG_WORD = 1 << _PLACE_BITS
 
 
 class Merges:
@@ -20,37 +23,55 @@ class Merges:
         self._results = table[:, 2]
         self._never = len(table)
 
+    @cached_property
+    def _rank_of(self) -> dict[int, int]:
+        return {pair: rank for rank, pair in enumerate(self._pairs.tolist())}
+
     def apply(self, symbols: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
         """The ids of words that are given as consecutive runs of ``sizes`` symbols."""
-        owners, bounds = np.repeat(np.arange(len(sizes)), sizes), bounds_of(sizes)
-        is_short = sizes[owners] <= _LONG_WORD
-        finished = [(owners[:0], symbols[:0]), *self._merge_together(symbols[is_short], owners[is_short])]
+        bounds, ids, counts = bounds_of(sizes), np.full(len(symbols), -1, np.int32), np.zeros_like(sizes)
+        for words, merged in self._merge_together(symbols, sizes):
+            ids[bounds[words] + np.arange(len(merged))[:, None]], counts[words] = merged, len(merged)
         for word in np.flatnonzero(sizes > _LONG_WORD):
-            ids = self._merge_alone(symbols[bounds[word] : bounds[word + 1]].tolist())
-            finished.append((np.full(len(ids), word), np.array(ids)))
-        owners, ids = (np.concatenate(parts) for parts in zip(*finished))
-        in_order = ids[np.argsort(owners, kind="stable")].astype(np.int32)
-        return lists_of(in_order, np.bincount(owners, minlength=len(sizes)))
-
-    def _merge_together(self, symbols: np.ndarray, owners: np.ndarray):
-        """Make one merge in every word per step, and give out the words as they finish."""
-        ranks, stale = np.full(len(symbols), self._never), np.ones(len(symbols), bool)
-        while len(symbols):
-            is_last = np.append(owners[1:] != owners[:-1], True)
-            pairs = np.flatnonzero(stale & ~is_last)
-            found = self._pairs.get_indexer(symbols[pairs].astype(np.int64) << 32 | symbols[pairs + 1])
-            ranks[pairs], ranks[is_last] = np.where(found < 0, self._never, found), self._never
-
-            bounds = np.append(0, np.flatnonzero(is_last) + 1)
-            best, places = np.divmod(np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), bounds[:-1]), 1 << 32)
-            stays = np.repeat(best < self._never, np.diff(bounds))
-            yield owners[~stays], symbols[~stays]
-
-            places, stale = places[best < self._never], np.zeros(len(symbols), bool)
-            symbols[places] = self._results[ranks[places]]
-            stale[places] = stale[places - 1] = True
-            stays[places + 1] = False
-            symbols, owners, ranks, stale = symbols[stays], owners[stays], ranks[stays], stale[stays]
+            merged = self._merge_alone(symbols[bounds[word] : bounds[word + 1]].tolist())
+            ids[bounds[word] : bounds[word] + len(merged)], counts[word] = merged, len(merged)
+        return lists_of(ids[ids >= 0], counts)
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        found = self._pairs.get_indexer((left.astype(np.int64) << 32 | right).ravel())
+        return np.minimum(found.astype(np.uint32), self._never).reshape(left.shape)
+
+    def _merge_together(self, all_symbols: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Give out the words as they finish, with their ids as the columns of a matrix.
+
+        The longest words make one merge each, and so join those that are one symbol shorter.
+        """
+        bounds, longest = bounds_of(sizes), sizes[sizes <= _LONG_WORD].max(initial=1)
+        words, symbols, ranks = bounds[:0], np.empty((longest, 0), np.int32), np.empty((longest - 1, 0), np.uint32)
+        for size in range(longest, 0, -1):
+            symbols, ranks, rows = symbols[:size], ranks[: size - 1], np.arange(size, dtype=np.uint32)[:, None]
+            if len(joining := np.flatnonzero(sizes == size)):
+                fresh = all_symbols.take(bounds[joining] + rows)
+                words, symbols = np.append(words, joining), np.hstack((symbols, fresh))
+                ranks = np.hstack((ranks, self._ranks(fresh[:-1], fresh[1:])))
+            best = (ranks << _PLACE_BITS | rows[:-1]).min(axis=0, initial=self._never << _PLACE_BITS)
+            if (done := best >> _PLACE_BITS == self._never).any():
+                yield words[done], symbols[:, done]
+                words, symbols, ranks, best = (part.compress(~done, -1) for part in (words, symbols, ranks, best))
+            if len(words):
+                symbols, ranks = self._merge_at(symbols, ranks, best % _LONG_WORD, self._results[best >> _PLACE_BITS])
+
+    def _merge_at(
+        self, symbols: np.ndarray, ranks: np.ndarray, places: np.ndarray, results: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Replace one pair in each column by its result, and rank the two pairs that this is part of."""
+        is_before = np.arange(len(ranks), dtype=np.uint32)[:, None] < places
+        symbols, ranks = np.where(is_before, symbols[:-1], symbols[1:]), np.where(is_before[:-1], ranks[:-1], ranks[1:])
+        cells = places.astype(np.int64) * len(places) + np.arange(len(places))
+        symbols.put(cells, results)
+        lefts = np.append(cells[places > 0] - len(places), cells[places < len(ranks)])
+        ranks.put(lefts, self._ranks(symbols.take(lefts), symbols.take(lefts + len(places))))
+        return symbols, ranks
 
     def _merge_alone(self, symbols: list[int | None]) -> list[int]:
         end, queue = len(symbols), []
@@ -60,8 +81,8 @@ class Merges:
             return symbols[left] << 32 | symbols[after[left]] if symbols[left] is not None and after[left] < end else -1
 
         def offer(left: int) -> None:
-            if left >= 0 and (pair := pair_at(left)) in self._pairs:
-                heapq.heappush(queue, (self._pairs.get_loc(pair), left, pair))
+            if left >= 0 and (pair := pair_at(left)) in self._rank_of:
+                heapq.heappush(queue, (self._rank_of[pair], left, pair))
 
         for left in range(end):
             offer(left)

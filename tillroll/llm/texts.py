@@ -64,6 +64,11 @@ def lists_of(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds_of(sizes), pa.int32()), values)
 
 
+def joined_lists(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
+    """Join the consecutive lists that lie between ``bounds``."""
+    return lists_of(lists.flatten(), np.diff(lists.offsets.to_numpy()[bounds]))
+
+
 def histograms(rows: np.ndarray, bins: np.ndarray, row_count: int, bin_count: int) -> np.ndarray:
     """A matrix that says how often each (row, bin) pair occurs."""
     return np.bincount(rows * bin_count + bins, minlength=row_count * bin_count).reshape(row_count, bin_count)
