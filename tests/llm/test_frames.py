@@ -53,4 +53,5 @@ def test_findings_stay_with_their_documents_although_tasks_fail(spark):
     # The tokens are made up for the test.
     docs = documents(spark, [f"{'x ' * n}token=q{n}w7e8r9" for n in range(30)])
     found = by_id(with_secrets(failing_once(docs)))
-    assert [row["secrets"][0]["start"] for row in found] == [2 * n + 6 for n in range(30)]
+    assert [row["secrets"][0]["start"] for row in found] == [2 * n for n in range(30)]
+    assert [row["secrets"][0]["value_start"] for row in found] == [2 * n + 6 for n in range(30)]
